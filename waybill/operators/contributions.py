@@ -1,0 +1,32 @@
+"""The regional report as sums, to which an order can be added and from which it can be taken."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from waybill.functions.times import HOURS_PER_DAY
+
+SUMS = ("orders", "hours", "scored_orders", "score")
+
+
+def contribution(sign: Column) -> list[Column]:
+    """What one order adds to the sums of a state, or with a sign of -1 takes back.
+
+    Scores are summed as decimals, so taking one back leaves no trace.
+    """
+    score = (sign * F.zeroifnull("review_score")).cast("decimal(28, 16)")
+    parts = (sign, sign * F.col("delivery_time"), sign * F.isnotnull("review_score").cast("int"))
+    return [part.alias(name) for name, part in zip(SUMS, (*parts, score), strict=True)]
+
+
+def summed(contributions: DataFrame, *keys: str) -> DataFrame:
+    return contributions.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in SUMS])
+
+
+def as_scorecard(sums: DataFrame, *keys: str) -> DataFrame:
+    """The report for sums. A state whose orders were all taken back has no row."""
+    return sums.where("orders > 0").select(
+        *keys,
+        "orders",
+        (F.col("hours") / F.col("orders") / HOURS_PER_DAY).alias("avg_delivery_days"),
+        F.try_divide(F.col("score").cast("double"), "scored_orders").alias("avg_review_score"),
+    )

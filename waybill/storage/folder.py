@@ -1,0 +1,70 @@
+"""Small bookkeeping files on whatever file system Spark itself writes to."""
+
+import json
+import re
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder reached through Hadoop's file API, so any path that Spark accepts will do."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._child("").getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _child(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def exists(self, name: str = "") -> bool:
+        return self._fs.exists(self._child(name))
+
+    def create(self) -> None:
+        self._fs.mkdirs(self._child(""))
+
+    def size_in_bytes(self) -> int:
+        return self._fs.getContentSummary(self._child("")).getLength()
+
+    def numbers(self, prefix: str, suffix: str) -> list[int]:
+        """Every n, ascending, for which the entry ``<prefix><n><suffix>`` exists."""
+        found = self._fs.globStatus(self._child(f"{prefix}*{suffix}"))
+        # One string for the whole listing avoids a call into the JVM for each entry.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        pattern = rf"/{re.escape(prefix)}(\d+){re.escape(suffix)}[,}}]"
+        return sorted(int(number) for number in re.findall(pattern, listing))
+
+    def read_json(self, name: str) -> Any:
+        stream = self._fs.open(self._child(name))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def write_json(self, name: str, value: Any) -> None:
+        """Add a new file, which appears whole or not at all."""
+        draft = self._child(f"_draft-{uuid.uuid4().hex}")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(json.dumps(value).encode())
+        finally:
+            stream.close()
+        if self.exists(name) or not self._fs.rename(draft, self._child(name)):
+            raise FileExistsError(f"{self.path}/{name} was written by another run")
+
+
+class ScratchFolder(Folder):
+    """A folder with a fresh random name. It is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/waybill-{label}-{uuid.uuid4().hex}")
+        self.create()
+        self._fs.deleteOnExit(self._child(""))
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._child(""))
+        self._fs.delete(self._child(""), True)

@@ -1,0 +1,60 @@
+"""Working space in the cluster's shared checkpoint folder, where it outlives any executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waybill.storage.folder import ScratchFolder
+
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="waybill-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def scratch_dir(spark: SparkSession, label: str) -> str:
+    """A new empty folder that lasts until the enclosing scope, or else the application, ends."""
+    folder = ScratchFolder(spark, _shared_root(spark), label)
+    if scope := _open_scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block, so long-running jobs don't pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute rows once into a scratch table and continue from there, optionally in another session.
+
+    This cuts the lineage, and it tells the planner the true size of the rows, on which it decides
+    whether they may be broadcast.
+    """
+    spark = spark or rows.sparkSession
+    path = scratch_dir(spark, "rows")
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while a block uses them twice. Lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
