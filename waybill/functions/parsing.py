@@ -15,7 +15,6 @@ _FORMS = {
     IntegerType: r"^ *[+-]?\d+ *\z",
     DecimalType: r"^ *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d{1,3})? *\z",
 }
-_BASE64 = r"^[A-Za-z0-9+/]*+={0,2}\z"
 
 
 def is_parsed(kind: DataType) -> bool:
@@ -40,9 +39,14 @@ def braced_items(text: Column) -> Column:
     return F.when(text.startswith("{") & text.endswith("}"), items)
 
 
-def from_base64(text: Column) -> Column:
-    """The bytes of standard, padded base64."""
-    return F.when((F.octet_length(text) % 4 == 0) & text.rlike(_BASE64), F.unbase64(text))
+def is_standard_base64(text: str, decoded: str) -> Column:
+    """Whether text, which Spark has decoded, is padded and free of white space.
+
+    Spark's decoder forgives both, and both show in the lengths.
+    """
+    digits = f"octet_length(trim(TRAILING '=' FROM {text}))"
+    fits = f"octet_length({text}) % 4 = 0 AND octet_length({decoded}) = {digits} * 3L DIV 4"
+    return F.expr(f"({fits}) IS TRUE")
 
 
 def to_base64(text: Column) -> Column:

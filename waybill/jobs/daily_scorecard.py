@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from waybill.operators.contributions import as_scorecard, contribution, summed
-from waybill.operators.enrichment import with_seller_region
 from waybill.operators.keys import latest_per_key
 from waybill.operators.orders import VERSION, delivered_versions, with_reviews
+from waybill.operators.sums import as_scorecard, scorecard_terms, state_sums, summed
 from waybill.schemas import DOUBLE, LONG, TEXT, TIME, layout
 from waybill.storage.journal import Journal
 from waybill.storage.tables import BatchTable
@@ -31,15 +30,15 @@ def _reports(
     versions: DataFrame, sellers: DataFrame, reviews: DataFrame, days: list[date]
 ) -> DataFrame:
     """The report of each day. Orders are summed once per span of days, not once per day."""
-    in_states = with_seller_region(with_reviews(_reigns(versions), reviews), sellers)
-    span = ("seller_state", "load_date", "replaced_on")
-    spans = summed(in_states.select(*span, *contribution(F.lit(1))), *span)
+    span = ("load_date", "replaced_on")
+    terms = with_reviews(_reigns(versions), reviews).select("seller_ids", *span, *scorecard_terms())
     covered = F.filter(
         F.lit(days),
         lambda day: (day >= F.col("load_date")) & ~(day >= F.col("replaced_on")).eqNullSafe(True),
     )
-    daily = summed(spans.withColumn("load_date", F.explode(covered)), "load_date", "seller_state")
-    return as_scorecard(daily, "load_date", "seller_state")
+    daily = state_sums(terms, sellers, *span).withColumn("load_date", F.explode(covered))
+    key = ("load_date", "seller_state")
+    return as_scorecard(summed(daily.drop("replaced_on"), *key), *key)
 
 
 class DailyScorecard:

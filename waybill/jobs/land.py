@@ -55,9 +55,10 @@ def append_landing(
     messages = messages.withColumn("data", F.when(F.isnotnull("reason"), F.col("data")))
     with scratch_scope(), cached(messages):
         usable, unusable = split_rejects(messages)
-        keep_rejects(unusable, landing.rejects)
-        firsts = first_per_key(usable.drop("data"), keys, prefer or first_published())
-        unseen = new_rows_only(materialize(firsts), existing, keys)
+        firsts = materialize(first_per_key(usable.drop("data"), keys, prefer or first_published()))
+        if not unusable.isEmpty():
+            keep_rejects(unusable, landing.rejects)
+        unseen = new_rows_only(firsts, existing, keys)
         last_id = existing.agg(F.max("id")).first()[0] or 0
         added = with_row_number(unseen, ["ack_id", *keys], "id").withColumns(
             {"id": F.col("id") + last_id, "delivery_attempt": F.lit(None).cast(INT)}

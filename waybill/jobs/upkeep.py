@@ -9,7 +9,7 @@ from pyspark.sql.types import AtomicType
 from waybill.functions.times import month_start
 from waybill.schemas import PURCHASED
 from waybill.storage.scratch import materialize
-from waybill.storage.sinks import DAY, CuratedStore
+from waybill.storage.sinks import DAY, CuratedStore, with_load_date
 from waybill.storage.tables import SnapshotTable
 
 
@@ -27,7 +27,7 @@ def compact_by_month(curated: DataFrame, target: SnapshotTable) -> DataFrame:
 def _stacked(tables: dict[str, DataFrame]) -> DataFrame:
     """The rows of all tables, with the table's name as sink and with their load_date."""
     named = [rows.withColumn("sink", F.lit(name)) for name, rows in tables.items()]
-    return reduce(DataFrame.unionByName, named).withColumn(DAY, F.to_date("load_timestamp"))
+    return with_load_date(reduce(DataFrame.unionByName, named))
 
 
 def _sinks(store: CuratedStore) -> dict[str, DataFrame]:

@@ -35,8 +35,10 @@ def place_hubs(demand: DataFrame, hubs: int = 8, iterations: int = 10) -> DataFr
         if moved == placed:
             break
         placed = moved
-    rows = [(hub + 1, *figures) for hub, figures in enumerate(placed)]
-    return demand.sparkSession.createDataFrame(rows, "hub_no int, lat double, lng double, orders long")
+    figures = F.lit([list(map(float, hub)) for hub in placed]).cast("array<array<double>>")
+    return demand.sparkSession.tvf.posexplode(figures).selectExpr(
+        "pos + 1 AS hub_no", "col[0] AS lat", "col[1] AS lng", "bigint(col[2]) AS orders"
+    )
 
 
 def _serve(demand: DataFrame, placed: list[tuple]) -> dict[int, tuple]:

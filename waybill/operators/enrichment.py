@@ -10,6 +10,7 @@ from waybill.functions.geo import great_circle_km
 from waybill.functions.json_text import json_strings
 from waybill.operators.geography import with_position, with_region, zip_positions
 from waybill.operators.joins import lookup
+from waybill.storage.scratch import materialize
 
 
 def listed_sellers() -> Column:
@@ -87,7 +88,7 @@ def product_categories(products: DataFrame, dictionary: DataFrame) -> DataFrame:
         .groupBy("product_category_name")
         .agg(F.min(english).alias("translation"))
     )
-    return lookup(products, translations, "product_category_name").select(
+    return lookup(products, materialize(translations), "product_category_name").select(
         "product_id",
         "product_category_name",
         F.coalesce("translation", "product_category_name").alias("category"),

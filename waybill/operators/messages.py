@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, VariantType
 
 from waybill.functions.json_text import framed_object, json_strings, parse_framed, spaced_json
-from waybill.functions.parsing import first_failing, from_base64, is_parsed, parse_as, to_base64
+from waybill.functions.parsing import (
+    first_failing,
+    is_parsed,
+    is_standard_base64,
+    parse_as,
+    to_base64,
+)
 from waybill.functions.times import Instant, instant, or_now
 from waybill.operators.keys import Order
 from waybill.operators.rejects import with_parsed
@@ -43,13 +49,13 @@ def open_envelopes(envelopes: DataFrame, kind: DataType) -> DataFrame:
     Where that fails, reason names the stage: no_data, base64, utf8 or json.
     """
     opened = envelopes.select("ack_id", "message.*")
-    opened = with_parsed(opened, "_bytes", from_base64(F.col("data")))
+    opened = with_parsed(opened, "_bytes", F.try_to_binary("data", F.lit("base64")))
     opened = with_parsed(opened, "_frame", parse_framed(F.try_validate_utf8("_bytes"), kind))
     payload = framed_object(F.col("_frame"))
     reason = first_failing(
         {
             "no_data": F.expr("data IS NULL OR data = ''"),
-            "base64": F.isnull("_bytes"),
+            "base64": ~is_standard_base64("data", "_bytes"),
             "utf8": F.isnull("_frame"),
             "json": payload.isNull(),
         }
@@ -91,21 +97,27 @@ def flatten_messages(envelopes: DataFrame, fields: Sequence[str] = RECORD_FIELDS
     reason is null for a usable message. It is ``field`` if a value doesn't fit its type.
     sent_empty names the text fields that were the empty text before they became null.
     """
-    kinds = types_of(LANDED_RECORD)
     emptied = [f"if({name} = '', '{name}', NULL)" for name in fields if name in _TEXT_FIELDS]
     decoded = decode_messages(envelopes, fields)
     decoded = decoded.withColumn("sent_empty", F.concat_ws(",", *map(F.expr, emptied)))
     text = empty_to_null(decoded, fields)
-    values = {name: parse_as(F.col(name), kinds[name]) for name in fields if is_parsed(kinds[name])}
-    if "product_id" in fields:
-        values["product_id"] = json_strings("product_id")
-    if "seller_ids" in fields:
-        text = sellers_to_json(text)
-    typed = with_parsed(text, "_typed", F.struct(*[v.alias(name) for name, v in values.items()]))
-    misfits = [f"{name} IS NOT NULL AND _typed.{name} IS NULL" for name in values]
-    reason = F.coalesce("reason", F.when(F.expr(" OR ".join(["false", *misfits])), "field"))
-    columns = [f"_typed.{name}" if name in values else name for name in text.columns]
-    return typed.withColumn("reason", reason).select(*columns)
+    return _with_landing_types(sellers_to_json(text) if "seller_ids" in fields else text)
+
+
+def _with_landing_types(text: DataFrame) -> DataFrame:
+    kinds = types_of(LANDED_RECORD)
+    as_text = {name: f"_text_{name}" for name in text.columns if kinds.get(name, TEXT) != TEXT}
+    if not as_text:
+        return text
+    values = [
+        (parse_as(F.col(old), kinds[name]) if is_parsed(kinds[name]) else json_strings(old)).alias(name)
+        for name, old in as_text.items()
+    ]
+    # As in with_parsed, a generator keeps later filters from parsing the values again.
+    typed = text.withColumnsRenamed(as_text).select("*", F.inline(F.array(F.struct(*values))))
+    misfit = " OR ".join(f"{old} IS NOT NULL AND {name} IS NULL" for name, old in as_text.items())
+    reason = F.coalesce("reason", F.when(F.expr(misfit), "field"))
+    return typed.withColumn("reason", reason).select(*text.columns)
 
 
 def first_logged() -> Order:

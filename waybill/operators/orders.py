@@ -4,7 +4,7 @@ The landing table has a row for every version, item, payment and redelivery of a
 count each order once, so they start from the operators here.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.curation import drop_incomplete, kept_columns, with_delivery_hours
@@ -16,18 +16,19 @@ from waybill.schemas import EXTRACT
 VERSION = ("log_time", "id")
 
 
-def delivered_versions(landing: DataFrame, *columns: str) -> DataFrame:
-    """The landing rows that curation keeps, with their version, delivery_time and columns."""
-    complete = drop_incomplete(landing, kept_columns(landing))
-    return with_delivery_hours(complete).select("order_id", *VERSION, "delivery_time", *columns)
+def delivered_versions(landing: DataFrame, *columns: str, **derived: Column) -> DataFrame:
+    """The landing rows that curation keeps, with their version, delivery_time and more columns."""
+    complete = with_delivery_hours(drop_incomplete(landing, kept_columns(landing)))
+    more = [*columns, *[column.alias(name) for name, column in derived.items()]]
+    return complete.select("order_id", *VERSION, "delivery_time", *more)
 
 
-def delivered_orders(landing: DataFrame, *columns: str) -> DataFrame:
+def delivered_orders(landing: DataFrame, *columns: str, **derived: Column) -> DataFrame:
     """One row per delivered order: order_id, delivery_time and columns of its latest version.
 
-    Only the columns asked for are shuffled.
+    Only the landing columns asked for, and those derived from them, are shuffled.
     """
-    versions = delivered_versions(landing, *columns)
+    versions = delivered_versions(landing, *columns, **derived)
     return latest_per_key(versions, ["order_id"], VERSION).drop(*VERSION)
 
 
@@ -47,9 +48,11 @@ def with_reviews(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     return orders.join(order_scores(reviews), "order_id", "left")
 
 
-def reviewed_orders(landing: DataFrame, reviews: DataFrame, *columns: str) -> DataFrame:
+def reviewed_orders(
+    landing: DataFrame, reviews: DataFrame, *columns: str, **derived: Column
+) -> DataFrame:
     """Delivered orders with their review_score, if they have one."""
-    return with_reviews(delivered_orders(landing, *columns), reviews)
+    return with_reviews(delivered_orders(landing, *columns, **derived), reviews)
 
 
 def scored_orders(landing: DataFrame, reviews: DataFrame, *columns: str) -> DataFrame:

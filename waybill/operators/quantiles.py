@@ -15,13 +15,12 @@ from waybill.storage.scratch import materialize
 BAND_BITS = 20
 
 
-def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per key and distinct value: its weight, the places_so_far and the key's places in all.
+def with_places(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """To the weight of each key and value, add the places_so_far and the key's places in all.
 
     A key's distinct values share a task, so they should come from a limited range, such as the
     hours of a few years. banded_quantiles has no such limit.
     """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("weight"))
     group = Window.partitionBy(*keys)
     weight = F.sum("weight")
     return counts.withColumns(
@@ -29,6 +28,11 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
 
 
+def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """with_places for rows that have not been counted yet."""
+    return with_places(rows.groupBy(*keys, value).agg(F.count("*").alias("weight")), keys, value)
+
+
 def _reaches(place: Column, fraction: Fraction) -> Column:
     return place * fraction.denominator >= F.col("places") * fraction.numerator
 

@@ -19,6 +19,7 @@ TOPICS = (
     "monitoring",
     "streams",
     "learning",
+    "steps",
 )
 _SQL = resources.files("waybill.plans") / "sql"
 

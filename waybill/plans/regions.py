@@ -104,4 +104,4 @@ def delivery_review_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller state, how often the promised date is missed and what that does to scores."""
     shop = Marketplace(spark, data_dir)
-    return satisfaction.late_delivery_impact(shop.landing, shop.sellers, shop.reviews)
+    return regional.late_delivery_impact(shop.landing, shop.sellers, shop.reviews)

@@ -1 +1 @@
-SELECT * FROM extract_records
+SELECT * EXCLUDE (file_name, line_no) FROM extract_records

@@ -1,6 +1,6 @@
 -- The records of the order lines that have no fault.
-SELECT TIMESTAMP '2024-03-15' AS log_time, f[1] AS order_id, f[2] AS customer_id,
-       f[3] AS order_status,
+SELECT file_name, line_no, TIMESTAMP '2024-03-15' AS log_time, f[1] AS order_id,
+       f[2] AS customer_id, f[3] AS order_status,
        try_cast(f[4] AS TIMESTAMP) AS order_purchase_timestamp,
        try_cast(f[5] AS TIMESTAMP) AS order_approved_at,
        try_cast(f[6] AS TIMESTAMP) AS order_delivered_carrier_date,

@@ -10,8 +10,8 @@ SELECT *,
        body ->> 'payment_type' AS payment_type, body ->> 'payment_sequential' AS payment_sequential,
        body ->> 'payment_installments' AS payment_installments,
        body ->> 'payment_value' AS payment_value, body ->> 'order_item_id' AS order_item_id,
-       nullif(nullif((body -> 'product_id')::VARCHAR, 'null'), '""') AS product_id,
-       nullif(nullif((body -> 'seller_ids')::VARCHAR, 'null'), '""') AS seller_ids,
+       nullif((body -> 'product_id')::VARCHAR, 'null') AS product_id,
+       nullif((body -> 'seller_ids')::VARCHAR, 'null') AS seller_ids,
        body ->> 'shipping_limit_date' AS shipping_limit_date, body ->> 'price' AS price,
        body ->> 'freight_value' AS freight_value
 FROM message_bodies

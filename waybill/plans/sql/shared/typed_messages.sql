@@ -26,7 +26,7 @@ FROM (
            CASE WHEN t.product_id LIKE '[%' THEN t.product_id ->> '$[*]' END AS product_id,
            CASE WHEN t.seller_ids LIKE '[%'
                 THEN '[' || coalesce(array_to_string(t.seller_ids -> '$[*]', ', '), '') || ']'
-                ELSE coalesce(t.seller_ids, 'null')
+                ELSE coalesce(nullif(t.seller_ids, '""'), 'null')
            END AS seller_ids,
            try_cast(t.shipping_limit_date AS TIMESTAMP) AS shipping_limit_date,
            try_cast(t.price AS DECIMAL(12, 4)) AS price,
@@ -36,8 +36,8 @@ FROM (
                t.log_time, t.order_purchase_timestamp, t.order_approved_at,
                t.order_delivered_carrier_date, t.order_delivered_customer_date,
                t.order_estimated_delivery_date, t.payment_sequential, t.payment_installments,
-               t.payment_value, t.order_item_id, t.product_id, t.shipping_limit_date, t.price,
-               t.freight_value
+               t.payment_value, t.order_item_id, nullif(t.product_id, '""'), t.shipping_limit_date,
+               t.price, t.freight_value
            ] IF x <> '']) AS offered
     FROM message_texts AS t
 )

@@ -21,7 +21,7 @@ from waybill.plans.common import AS_OF, new_batch_table, new_store
 from waybill.schemas import DELIVERED, PROMISED, RECORD, RECORD_KEY, REJECTED_RECORD
 from waybill.session import setting
 from waybill.sources.marketplace import Marketplace
-from waybill.sources.replay import Inbox, replay
+from waybill.sources.replay import PERIODS, Inbox, replay
 from waybill.sources.topic import Topic
 from waybill.storage.cursor import FIRST_CURSOR
 from waybill.storage.folder import Folder
@@ -139,11 +139,11 @@ def stream_landing_lag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     ticks = Inbox(spark, end_of_waiting.schema)
 
     def until_all_waits_expire() -> Iterable[DataFrame]:
-        for streams in zip(replay(log, "log_time"), replay(landing, "load_timestamp"), strict=True):
-            overdue = alerts.landing_lag_alerts(*streams, ticks.stream)
-            yield overdue
-        ticks.deliver(end_of_waiting)
-        yield overdue
+        periods = zip(replay(log, "log_time"), replay(landing, "load_timestamp"), strict=True)
+        for period, streams in enumerate(periods, start=1):
+            if period == PERIODS:
+                ticks.deliver(end_of_waiting)
+            yield alerts.landing_lag_alerts(*streams, ticks.stream)
 
     with _state_sized_for(shop, "order_landing"):
         return _emitted(spark, until_all_waits_expire())

@@ -19,7 +19,7 @@ from waybill.sources.marketplace import Marketplace
 from waybill.sources.replay import time_slices
 from waybill.storage.cursor import FIRST_CURSOR, Cursor
 from waybill.storage.scratch import scratch_dir
-from waybill.storage.sinks import DAY
+from waybill.storage.sinks import DAY, with_load_date
 from waybill.storage.tables import BATCH
 
 
@@ -72,7 +72,7 @@ def compact_curated_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the daily Parquet increments by purchase month, and summarise each month."""
     curated = curation.curate_orders(Marketplace(spark, data_dir).landing)
     increments = new_store(spark).folder
-    daily = curated.withColumn(DAY, F.to_date("load_timestamp"))
+    daily = with_load_date(curated)
     increments.append(daily)
     months = compact_by_month(increments.read(like=daily).drop(DAY), new_snapshot(spark, "months"))
     return months.groupBy("purchase_month").agg(

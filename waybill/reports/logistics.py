@@ -1,12 +1,11 @@
 """Where delivery time goes: stages, distances, outliers and the orders still under way."""
 
 from fractions import Fraction
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.functions.measures import mean_days, mean_score, order_count, scorecard_measures
+from waybill.functions.measures import mean_days, mean_score, order_count
 from waybill.functions.times import SECONDS_PER_HOUR, whole_seconds
 from waybill.operators.enrichment import (
     per_route,
@@ -18,36 +17,42 @@ from waybill.operators.enrichment import (
 from waybill.operators.joins import lookup
 from waybill.operators.orders import delivered_orders, reviewed_orders
 from waybill.operators.quantiles import histogram, quantile
+from waybill.operators.sums import as_scorecard, scorecard_terms, state_sums, summed
 from waybill.schemas import APPROVED, DELIVERED, HANDED_OVER, PURCHASED
+from waybill.storage.scratch import materialize
 
+STAGES = {
+    "approval": (PURCHASED, APPROVED),
+    "handling": (APPROVED, HANDED_OVER),
+    "transit": (HANDED_OVER, DELIVERED),
+}
 ABANDONED_STATUSES = ("canceled", "unavailable")
 
 
 def delivery_stage_breakdown(landing: DataFrame, sellers: DataFrame) -> DataFrame:
     """Per seller state, the mean hours of each stage, over the orders whose times are in order."""
-    steps = (PURCHASED, APPROVED, HANDED_OVER, DELIVERED)
-    names = ("approval_hours", "handling_hours", "transit_hours")
-    usable = F.expr(" AND ".join(f"{start} <= {end}" for start, end in pairwise(steps)))
-    stages = [
-        (F.avg(F.when(usable, whole_seconds(start, end))) / SECONDS_PER_HOUR).alias(name)
-        for name, (start, end) in zip(names, pairwise(steps), strict=True)
-    ]
-    in_states = with_seller_region(delivered_orders(landing, "seller_ids", *steps), sellers)
-    return in_states.groupBy("seller_state").agg(
-        order_count(), F.count_if(usable).alias("usable_orders"), *stages
-    )
+    usable = F.expr(" AND ".join(f"{start} <= {end}" for start, end in STAGES.values()))
+    terms = {
+        "orders": F.lit(1),
+        "usable_orders": F.when(usable, 1).otherwise(0),
+        **{name: F.when(usable, whole_seconds(*ends)) for name, ends in STAGES.items()},
+    }
+    orders = delivered_orders(landing, "seller_ids", **terms).select("seller_ids", *terms)
+    means = [f"try_divide({name}, usable_orders) / {SECONDS_PER_HOUR} AS {name}_hours" for name in STAGES]
+    return state_sums(orders, sellers).selectExpr("seller_state", "orders", "usable_orders", *means)
 
 
 def delivery_outliers(landing: DataFrame, sellers: DataFrame, spreads: int = 3) -> DataFrame:
     """The orders beyond their state's third quartile by more than so many interquartile ranges."""
-    in_states = with_seller_region(delivered_orders(landing, "seller_ids"), sellers)
+    in_states = materialize(with_seller_region(delivered_orders(landing, "seller_ids"), sellers))
     q1, q3 = (quantile("delivery_time", Fraction(quarter, 4)) for quarter in (1, 3))
     limits = (
         histogram(in_states, ["seller_state"], "delivery_time")
         .groupBy("seller_state")
         .agg((q3 + spreads * (q3 - q1)).alias("limit_hours"))
     )
-    slow = lookup(in_states, limits, "seller_state", "inner").where("delivery_time > limit_hours")
+    limited = lookup(in_states, materialize(limits), "seller_state", "inner")
+    slow = limited.where("delivery_time > limit_hours")
     return slow.select("order_id", "seller_state", "delivery_time", "limit_hours")
 
 
@@ -89,9 +94,12 @@ def delivery_map_grid(
     landing: DataFrame, reviews: DataFrame, buyers: DataFrame, geo_points: DataFrame
 ) -> DataFrame:
     """The scorecard per one-degree cell of buyer location, with one null cell for the rest."""
-    orders = with_buyer_position(reviewed_orders(landing, reviews, "customer_id"), buyers, geo_points)
-    cell = [F.floor(axis).cast("int").alias(f"cell_{axis}") for axis in ("lat", "lng")]
-    return orders.groupBy(*cell).agg(*scorecard_measures())
+    orders = reviewed_orders(landing, reviews, "customer_id")
+    customers = summed(orders.select("customer_id", *scorecard_terms()), "customer_id")
+    cells = with_buyer_position(customers, buyers, geo_points).selectExpr(
+        "int(floor(lat)) AS cell_lat", "int(floor(lng)) AS cell_lng", *customers.columns[1:]
+    )
+    return as_scorecard(summed(cells, "cell_lat", "cell_lng"), "cell_lat", "cell_lng")
 
 
 def open_order_backlog(headers: DataFrame, buyers: DataFrame) -> DataFrame:

@@ -13,48 +13,56 @@ from waybill.functions.measures import (
     mean_days,
     mean_score,
     order_count,
-    scorecard_measures,
     scored_count,
     share_within,
 )
 from waybill.functions.times import HOURS_PER_DAY, month_start
-from waybill.operators.contributions import as_scorecard, contribution, summed
 from waybill.operators.enrichment import with_customer_state, with_seller_region, with_seller_states
 from waybill.operators.geography import with_region
 from waybill.operators.orders import delivered_orders, reviewed_orders
-from waybill.operators.quantiles import histogram, quantile
-from waybill.schemas import PURCHASED
+from waybill.operators.quantiles import quantile, with_places
+from waybill.operators.sums import (
+    as_scorecard,
+    days_from_sums,
+    score_from_sums,
+    scorecard_terms,
+    speed_terms,
+    state_sums,
+    summed,
+    team_states,
+)
+from waybill.schemas import DELIVERED, PROMISED, PURCHASED
 
 # The mean review score from which a state counts as satisfied.
 GOOD_SCORE = 4.2
 
 
-def order_states(
-    landing: DataFrame, sellers: DataFrame, reviews: DataFrame, *columns: str
+def _state_sums(
+    landing: DataFrame, sellers: DataFrame, reviews: DataFrame, **splits: Column
 ) -> DataFrame:
-    """One row per delivered order and seller_state, with delivery_time and review_score."""
-    return with_seller_region(reviewed_orders(landing, reviews, "seller_ids", *columns), sellers)
+    """The scorecard's sums per seller state, split further by values of the order's landing row."""
+    orders = reviewed_orders(landing, reviews, "seller_ids", **splits)
+    return state_sums(orders.select("seller_ids", *splits, *scorecard_terms()), sellers, *splits)
 
 
 def state_scorecard(landing: DataFrame, sellers: DataFrame, reviews: DataFrame) -> DataFrame:
     """Orders, mean delivery days and mean review score per seller state."""
-    states = order_states(landing, sellers, reviews).groupBy("seller_state")
-    return states.agg(*scorecard_measures())
+    return as_scorecard(_state_sums(landing, sellers, reviews), "seller_state")
 
 
 def scorecard_with_arrivals(
     landing: DataFrame, sellers: DataFrame, reviews: DataFrame, is_new: Column
 ) -> DataFrame:
     """The scorecard, with the new_orders whose latest row meets a condition."""
-    flagged = landing.withColumn("is_new", is_new.eqNullSafe(True))
-    states = order_states(flagged, sellers, reviews, "is_new").groupBy("seller_state")
-    return states.agg(*scorecard_measures(), F.count_if("is_new").alias("new_orders"))
+    orders = reviewed_orders(landing, reviews, "seller_ids", is_new=is_new)
+    terms = orders.select("seller_ids", *scorecard_terms(), F.expr("if(is_new, 1, 0) AS new"))
+    return as_scorecard(state_sums(terms, sellers), "seller_state", new_orders=F.col("new"))
 
 
 def state_speeds(landing: DataFrame, sellers: DataFrame) -> DataFrame:
     """The scorecard without the reviews."""
-    in_states = with_seller_region(delivered_orders(landing, "seller_ids"), sellers)
-    return in_states.groupBy("seller_state").agg(order_count(), mean_days())
+    terms = delivered_orders(landing, "seller_ids").select("seller_ids", *speed_terms())
+    return state_sums(terms, sellers).select("seller_state", "orders", days_from_sums())
 
 
 def order_kpis(landing: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -64,36 +72,30 @@ def order_kpis(landing: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def order_state_facts(landing: DataFrame, sellers: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The dashboard's fact table."""
-    return order_states(landing, sellers, reviews, "customer_id", PURCHASED).select(
-        "order_id",
-        "seller_state",
-        "seller_count",
-        "customer_id",
-        F.to_date(PURCHASED).alias("purchase_date"),
-        "delivery_time",
-        "review_score",
+    """The dashboard's fact table: one row per delivered order and seller state."""
+    orders = reviewed_orders(
+        landing, reviews, "seller_ids", "customer_id", purchase_date=F.to_date(PURCHASED)
     )
+    facts = ("customer_id", "purchase_date", "delivery_time", "review_score")
+    in_states = with_seller_region(orders, sellers)
+    return in_states.select("order_id", "seller_state", "seller_count", *facts)
 
 
 def review_by_state(landing: DataFrame, sellers: DataFrame, reviews: DataFrame) -> DataFrame:
     """The mean score per state, and how its orders spread over one to five stars."""
-    stars = F.floor(F.col("review_score") + 0.5)
-    return (
-        order_states(landing, sellers, reviews)
-        .groupBy("seller_state")
-        .agg(
-            scored_count(),
-            F.count_if(F.isnull("review_score")).alias("unscored_orders"),
-            mean_score(),
-            *[F.count_if(stars == n).alias(f"stars_{n}") for n in range(1, 6)],
-        )
+    stars = {f"stars_{n}": f"if(floor(review_score + 0.5) = {n}, 1, 0)" for n in range(1, 6)}
+    terms = reviewed_orders(landing, reviews, "seller_ids").select(
+        "seller_ids", *scorecard_terms(), *[F.expr(sql).alias(name) for name, sql in stars.items()]
     )
+    unscored = F.expr("orders - scored_orders AS unscored_orders")
+    sums = state_sums(terms, sellers)
+    return sums.select("seller_state", "scored_orders", unscored, score_from_sums(), *stars)
 
 
 def delivery_by_state(landing: DataFrame, sellers: DataFrame) -> DataFrame:
     """The mean, range, exact median and exact 90th percentile of delivery days per state."""
-    in_states = with_seller_region(delivered_orders(landing, "seller_ids"), sellers)
+    terms = delivered_orders(landing, "seller_ids").drop("order_id").withColumn("weight", F.lit(1))
+    counts = state_sums(terms, sellers, "delivery_time")
     hours = {
         "avg_delivery_days": F.expr("sum(delivery_time * weight) / sum(weight)"),
         "min_days": F.min("delivery_time"),
@@ -102,7 +104,7 @@ def delivery_by_state(landing: DataFrame, sellers: DataFrame) -> DataFrame:
         "max_days": F.max("delivery_time"),
     }
     days = [(value / HOURS_PER_DAY).alias(name) for name, value in hours.items()]
-    states = histogram(in_states, ["seller_state"], "delivery_time").groupBy("seller_state")
+    states = with_places(counts, ["seller_state"], "delivery_time").groupBy("seller_state")
     return states.agg(F.sum("weight").alias("orders"), *days)
 
 
@@ -111,20 +113,23 @@ def region_rollup(
 ) -> DataFrame:
     """The scorecard by state, by macro-region and overall.
 
-    orders counts an order once at every grain. The means weigh it once per state.
+    The means weigh an order once per state, while orders counts it once at every grain. All orders
+    of a team of sellers fall into the same cells, so that takes no count of distinct orders.
     """
-    in_regions = with_region(order_states(landing, sellers, reviews), geo_points, "seller_state")
-    grain = F.lit(["state", "region", None, "all"])[F.grouping_id().cast("int")]
-    return (
-        in_regions.fillna({"macro_region": "unknown"})
-        .rollup("macro_region", "seller_state")
-        .agg(
-            grain.alias("grain"),
-            F.count_distinct("order_id").alias("orders"),
-            mean_days(),
-            mean_score(),
-        )
-        .selectExpr("grain", "* EXCEPT (grain)")
+    terms = reviewed_orders(landing, reviews, "seller_ids").select("seller_ids", *scorecard_terms())
+    located = with_region(team_states(terms, sellers), geo_points, "seller_state")
+    cell = ("grain", "macro_region", "seller_state")
+    in_cells = located.fillna({"macro_region": "unknown"}).selectExpr(
+        "* EXCEPT (macro_region, seller_state)",
+        "1 AS states",
+        """stack(3,
+            'state', macro_region, seller_state,
+            'region', macro_region, NULL,
+            'all', NULL, NULL) AS (grain, macro_region, seller_state)""",
+    )
+    teams = summed(in_cells, "team", *cell).withColumn("once", F.expr("orders DIV states"))
+    return summed(teams.drop("team"), *cell).select(
+        *cell, F.col("once").alias("orders"), days_from_sums(), score_from_sums()
     )
 
 
@@ -187,26 +192,44 @@ def lane_scorecard(
     landing: DataFrame, sellers: DataFrame, reviews: DataFrame, buyers: DataFrame
 ) -> DataFrame:
     """The scorecard per route from seller state to buyer state."""
-    lanes = with_customer_state(order_states(landing, sellers, reviews, "customer_id"), buyers)
-    scorecard = lanes.groupBy("seller_state", "customer_state").agg(*scorecard_measures())
-    return scorecard.withColumn("origin_share", share_within("orders", "seller_state"))
+    orders = reviewed_orders(landing, reviews, "seller_ids", "customer_id")
+    terms = with_customer_state(orders, buyers).select(
+        "seller_ids", "customer_state", *scorecard_terms()
+    )
+    lanes = state_sums(terms, sellers, "customer_state")
+    share = share_within("orders", "seller_state")
+    return as_scorecard(lanes, "seller_state", "customer_state", origin_share=share)
+
+
+def late_delivery_impact(landing: DataFrame, sellers: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per seller state, the orders that came before, on and after the promised day."""
+    days_late = F.datediff(DELIVERED, PROMISED)
+    timing = (
+        F.when(days_late < 0, "early")
+        .when(days_late == 0, "on_day")
+        .when(days_late > 0, "late")
+        .otherwise("unknown")
+    )
+    share = share_within("orders", "seller_state").alias("state_share")
+    timings = _state_sums(landing, sellers, reviews, timing=timing)
+    return timings.select("seller_state", "timing", "orders", share, score_from_sums())
 
 
 def monthly_state_trend(landing: DataFrame, sellers: DataFrame, reviews: DataFrame) -> DataFrame:
     """The scorecard per month, beside the month before and the trailing three months."""
-    months = (
-        order_states(landing, sellers, reviews, PURCHASED)
-        .groupBy("seller_state", month_start(PURCHASED).alias("purchase_month"))
-        .agg(*scorecard_measures(), F.sum("delivery_time").alias("hours"))
-    )
     month_no = F.year("purchase_month") * 12 + F.month("purchase_month")
 
     def mean_days_over(first: int, last: int) -> Column:
         span = Window.partitionBy("seller_state").orderBy(month_no).rangeBetween(first, last)
         return F.sum("hours").over(span) / F.sum("orders").over(span) / HOURS_PER_DAY
 
-    trend = {"previous_days": mean_days_over(-1, -1), "trailing_days": mean_days_over(-2, 0)}
-    return months.withColumns(trend).drop("hours")
+    return as_scorecard(
+        _state_sums(landing, sellers, reviews, purchase_month=month_start(PURCHASED)),
+        "seller_state",
+        "purchase_month",
+        previous_days=mean_days_over(-1, -1),
+        trailing_days=mean_days_over(-2, 0),
+    )
 
 
 def dashboard_cube(
@@ -218,15 +241,16 @@ def dashboard_cube(
     several states must count once where that dimension is left out, so it enters once per state
     and once more for all of them. The other dimensions are then rolled up from small sums.
     """
-    orders = reviewed_orders(landing, reviews, "seller_ids", "customer_id", PURCHASED)
-    orders = with_customer_state(with_seller_states(orders, sellers), buyers)
+    orders = reviewed_orders(
+        landing, reviews, "seller_ids", "customer_id", purchase_month=month_start(PURCHASED)
+    )
+    alike = ("seller_ids", "customer_state", "purchase_month")
+    sums = summed(with_customer_state(orders, buyers).select(*alike, *scorecard_terms()), *alike)
     all_then_each = "concat(array(NULL), if(size(seller_states) = 0, array(NULL), seller_states))"
-    entries = orders.selectExpr("*", f"posexplode({all_then_each}) AS (entry, seller_state)").select(
-        F.expr("if(entry = 0, 4, 0) AS omitted"),
-        "seller_state",
-        "customer_state",
-        month_start(PURCHASED).alias("purchase_month"),
-        *contribution(F.lit(1)),
+    entries = (
+        with_seller_states(sums.withColumn("team", F.col("seller_ids")), sellers)
+        .selectExpr("*", f"posexplode({all_then_each}) AS (entry, seller_state)")
+        .selectExpr("* EXCEPT (team, seller_states, entry)", "if(entry = 0, 4, 0) AS omitted")
     )
     cell = ("omitted", "seller_state", "customer_state", "purchase_month")
     coarser = (

@@ -7,17 +7,12 @@ from waybill.functions.measures import (
     correlation,
     days_bucket,
     delivery_days,
-    mean_score,
-    order_count,
     scorecard_measures,
     scored_count,
-    share_within,
     varies,
 )
 from waybill.operators.enrichment import with_seller_region
 from waybill.operators.orders import scored_orders
-from waybill.reports.regional import order_states
-from waybill.schemas import DELIVERED, PROMISED
 
 FIT_PLACES = 9
 
@@ -46,21 +41,3 @@ def delivery_review_regression(
     return in_states.groupBy("seller_state").agg(
         scored_count(), *[F.round(value, FIT_PLACES).alias(name) for name, value in fit.items()]
     )
-
-
-def late_delivery_impact(landing: DataFrame, sellers: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per seller state, the orders that came before, on and after the promised day."""
-    days_late = F.datediff(DELIVERED, PROMISED)
-    timing = (
-        F.when(days_late < 0, "early")
-        .when(days_late == 0, "on_day")
-        .when(days_late > 0, "late")
-        .otherwise("unknown")
-    )
-    timings = (
-        order_states(landing, sellers, reviews, DELIVERED, PROMISED)
-        .groupBy("seller_state", timing.alias("timing"))
-        .agg(order_count(), mean_score())
-    )
-    share = share_within("orders", "seller_state").alias("state_share")
-    return timings.select("seller_state", "timing", "orders", share, "avg_review_score")

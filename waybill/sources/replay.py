@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from waybill.storage.scratch import scratch_dir
 
+PERIODS = 3
+
 
 class Inbox:
     """A scratch folder that is read as a stream."""
@@ -21,7 +23,7 @@ class Inbox:
         rows.write.mode("append").parquet(self._path)
 
 
-def time_slices(rows: DataFrame, clock: str, slices: int = 3) -> list[DataFrame]:
+def time_slices(rows: DataFrame, clock: str, slices: int = PERIODS) -> list[DataFrame]:
     """Cut rows into so many successive periods of about equal size.
 
     Equal times stay together, and rows without a time go with the last period.
@@ -35,7 +37,7 @@ def time_slices(rows: DataFrame, clock: str, slices: int = 3) -> list[DataFrame]
     return [*periods, rows.where(~reached[-1] | time.isNull())]
 
 
-def replay(rows: DataFrame, clock: str, slices: int = 3) -> Iterator[DataFrame]:
+def replay(rows: DataFrame, clock: str, slices: int = PERIODS) -> Iterator[DataFrame]:
     """Yield one stream again and again, each time after the next period has arrived in it."""
     inbox = Inbox(rows.sparkSession, rows.schema)
     for period in time_slices(rows, clock, slices):

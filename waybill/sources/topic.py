@@ -39,7 +39,11 @@ class Topic:
         """
         if together:
             records = records.repartition(*together)
-        self._messages.append(to_envelopes(records, published_at), batch)
+        self.forward(to_envelopes(records, published_at), batch)
+
+    def forward(self, envelopes: DataFrame, batch: int | None = None) -> None:
+        """Publish ready-made envelopes, such as those pulled from another bus."""
+        self._messages.append(envelopes, batch)
 
     def published(self) -> DataFrame:
         return self._messages.read()

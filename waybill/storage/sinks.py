@@ -19,8 +19,12 @@ DAY = "load_date"
 REBUILT = -1
 
 
+def with_load_date(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(DAY, F.to_date("load_timestamp"))
+
+
 def _labelled(curated: DataFrame, batch: int) -> DataFrame:
-    return curated.withColumns({BATCH: F.lit(batch).cast("long"), DAY: F.to_date("load_timestamp")})
+    return with_load_date(curated.withColumn(BATCH, F.lit(batch).cast("long")))
 
 
 def _days_of(rows: DataFrame) -> list[str]:

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill.functions.times import micros, period_start
-from waybill.operators.contributions import as_scorecard, contribution, summed
 from waybill.operators.curation import drop_incomplete
 from waybill.operators.enrichment import with_seller_states
 from waybill.operators.joins import matching, not_matching
 from waybill.operators.keys import latest_per_key
 from waybill.operators.orders import VERSION, delivered_orders, with_reviews
+from waybill.operators.sums import as_scorecard, scorecard_terms, summed
 from waybill.schemas import DELIVERED, DOUBLE, LANDED_MONEY, LONG, TEXT, TEXT_LIST, TIME, layout
 from waybill.storage.scratch import materialize
 from waybill.storage.tables import KeyedTable, SnapshotTable
@@ -201,12 +201,14 @@ class LiveScorecard(LiveView):
         if batch:
             replaced = self._orders.read(keys=changes, before=batch)
             terms = terms.union(self._terms(replaced, -1)).union(self._sums.read(batch - 1))
-        self._sums.replace(summed(terms, "seller_state"), batch)
+        self._sums.replace(summed(terms, "seller_state").where("orders > 0"), batch)
 
     @staticmethod
     def _terms(orders: DataFrame, sign: int) -> DataFrame:
-        state = F.explode("seller_states").alias("seller_state")
-        return orders.select(state, *contribution(F.lit(sign)))
+        """What orders add to their states. Decimal scores can be taken back without a trace."""
+        exact = orders.withColumn("review_score", F.col("review_score").cast("decimal(26, 16)"))
+        terms = exact.select(F.explode("seller_states").alias("seller_state"), *scorecard_terms())
+        return terms.withColumns({name: sign * F.col(name) for name in terms.columns[1:]})
 
     def read(self) -> DataFrame:
         return as_scorecard(self._sums.read(), "seller_state")
