@@ -1,6 +1,8 @@
 """Comparing a DataFrame with the result of DuckDB SQL over the same tables."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -28,20 +30,24 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return in_order(zip(*[column.to_pylist() for column in columns], strict=True))
 
 
+def _is_inexact(value) -> bool:
+    return isinstance(value, float) and not math.isnan(value)
+
+
 def in_order(rows) -> list[tuple]:
     """Sorted by the exact values first, so that noise in floats cannot change the order."""
 
     def key(row):
-        exact = [repr(value) for value in row if not isinstance(value, float)]
-        return exact, [value for value in row if isinstance(value, float)]
+        exact = ["" if _is_inexact(value) else repr(value) for value in row]
+        return exact, [value for value in row if _is_inexact(value)]
 
     return sorted(map(tuple, rows), key=key)
 
 
 def _same(got, expected) -> bool:
-    if isinstance(got, float) and isinstance(expected, float):
+    if _is_inexact(got) and _is_inexact(expected):
         return math.isclose(got, expected, rel_tol=1e-9, abs_tol=2e-9)
-    return got == expected
+    return got == expected or repr(got) == repr(expected) == "nan"
 
 
 def assert_rows(frame: DataFrame, expected) -> None:
@@ -62,3 +68,9 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir) -> None:
         columns = list(zip(result.columns, types, strict=True))
         assert frame.dtypes == columns, f"\n got {frame.dtypes}\nwant {columns}"
         assert_rows(frame, result.fetchall())
+
+
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()

@@ -64,3 +64,10 @@ def table_name() -> str:
 @pytest.fixture
 def store(spark, tmp_path, table_name) -> CuratedStore:
     return CuratedStore.under(spark, str(tmp_path / "store"), table_name)
+
+
+@pytest.fixture
+def database_url(spark, tmp_path) -> str:
+    """An empty database inside Spark's own process."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"

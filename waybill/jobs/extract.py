@@ -9,6 +9,8 @@ from waybill.functions.times import Instant, or_now
 from waybill.operators.extract import order_fields, stamp_arrival, type_orders
 from waybill.operators.rejects import split_rejects
 from waybill.schemas import RECORD, REJECTED_LINE
+from waybill.sources.csv_files import IS_DATA_LINE
+from waybill.storage.journal import Journal
 from waybill.storage.scratch import cached
 from waybill.storage.tables import BatchTable
 
@@ -19,25 +21,51 @@ class OrderLog:
 
     records: BatchTable
     rejects: BatchTable
+    loads: Journal
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> "OrderLog":
         return cls(
             BatchTable(spark, f"{path}/records", RECORD),
             BatchTable(spark, f"{path}/rejects", REJECTED_LINE),
+            Journal(spark, f"{path}/loads"),
         )
 
 
-def append_order_log(lines: DataFrame, log: OrderLog, log_time: Instant | None = None) -> None:
+@dataclass(frozen=True)
+class Tally:
+    """What became of an extract's lines. Headers and empty lines are the skipped ones."""
+
+    accepted: int
+    rejected: int
+    skipped: int
+
+
+def append_order_log(lines: DataFrame, log: OrderLog, log_time: Instant | None = None) -> Tally:
     """Parse, type and stamp extract lines, append them to the log, and keep the faulty ones.
 
-    The log time, in whole seconds, names the load: repeating a load under it adds nothing.
+    The log time, in whole seconds, names the load. Repeating a load under it adds nothing, and
+    other lines are refused under it, since the collector's cursor may already have passed.
     """
     log_time = or_now(log_time)
     load = int(log_time.timestamp())
-    typed = type_orders(order_fields(lines))
-    typed = typed.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
-    with cached(typed):
-        accepted, rejected = split_rejects(typed)
-        log.rejects.append(rejected, load)
-        log.records.append(stamp_arrival(accepted, "log_time", log_time, "second"), load)
+    content = lines.selectExpr(
+        "count(*) AS lines",
+        f"count_if({IS_DATA_LINE}) AS data_lines",
+        "string(sum(CAST(xxhash64(line_no, line_text) AS decimal(28, 0)))) AS checksum",
+    ).first()
+    if not log.loads.is_begun(load):
+        log.loads.begin(load, content.checksum)
+    elif log.loads.plan(load) != content.checksum:
+        raise ValueError(f"another extract has been loaded under the log time {log_time}")
+
+    if not log.loads.is_finished(load):
+        typed = type_orders(order_fields(lines))
+        typed = typed.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
+        with cached(typed):
+            accepted, rejected = split_rejects(typed)
+            log.rejects.append(rejected, load)
+            log.records.append(stamp_arrival(accepted, "log_time", log_time, "second"), load)
+        log.loads.finish(load)
+    faulty = log.rejects.read([load]).count()
+    return Tally(content.data_lines - faulty, faulty, content.lines - content.data_lines)

@@ -5,12 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from waybill.functions.times import Instant
 from waybill.jobs.collect import publish_new_orders
 from waybill.jobs.extract import OrderLog, append_order_log
-from waybill.jobs.land import Landing, append_landing
+from waybill.jobs.land import Landing, land_topic
 from waybill.jobs.load import load_increment
-from waybill.operators.messages import first_logged, flatten_messages
 from waybill.schemas import REJECTED_RECORD
 from waybill.sources.topic import Topic
-from waybill.storage.cursor import Cursor
+from waybill.storage.cursor import Cursor, Increment
 from waybill.storage.sinks import CuratedStore
 from waybill.storage.tables import BatchTable
 
@@ -27,8 +26,8 @@ class OrderFlow:
         self.load_cursor = Cursor(spark, f"{root}/curated/cursor")
         self.store = CuratedStore.under(spark, f"{root}/curated", warehouse_table)
 
-    def run(self, lines: DataFrame, log_time: Instant) -> None:
-        """Take extract lines through all stages.
+    def run(self, lines: DataFrame, log_time: Instant) -> Increment | None:
+        """Take extract lines through all stages, and return the range that reached the store.
 
         Each stage knows what it has done, so after a stop the same call picks up the rest.
         """
@@ -36,6 +35,5 @@ class OrderFlow:
         publish_new_orders(
             self.log.records.read(), self.topic, self.invalid_records, self.collector_cursor
         )
-        for envelopes in self.topic.pulls():
-            append_landing(flatten_messages(envelopes), self.landing, prefer=first_logged())
-        load_increment(self.landing.records.read(), self.store, self.load_cursor)
+        land_topic(self.topic, self.landing)
+        return load_increment(self.landing.records.read(), self.store, self.load_cursor)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from waybill.functions.times import Instant
 from waybill.operators.extract import stamp_arrival
 from waybill.operators.keys import Order, first_per_key, first_published, new_rows_only
-from waybill.operators.messages import flatten_messages
+from waybill.operators.messages import first_logged, flatten_messages
 from waybill.operators.ordering import with_row_number
 from waybill.operators.rejects import split_rejects
 from waybill.schemas import INT, LANDING, RECORD_KEY, REJECTED_MESSAGE
+from waybill.sources.topic import Topic
 from waybill.storage.scratch import cached, materialize, scratch_scope
 from waybill.storage.tables import BatchTable
 
@@ -72,3 +73,15 @@ def land_messages(
 ) -> DataFrame:
     """Decode one pull and land it. Landing the same pull again adds nothing."""
     return append_landing(flatten_messages(envelopes), landing, loaded_at)
+
+
+def land_topic(topic: Topic, landing: Landing) -> int:
+    """Land and acknowledge every waiting batch of a topic, and return how many there were.
+
+    The messages of a batch share their publish time, so the record logged first wins its key.
+    """
+    pulls = 0
+    for envelopes in topic.pulls():
+        append_landing(flatten_messages(envelopes), landing, prefer=first_logged())
+        pulls += 1
+    return pulls

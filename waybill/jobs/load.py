@@ -32,16 +32,15 @@ def backfill_range(
     since: Instant,
     until: Instant,
     clock: str = "publish_time",
-    cursor: Cursor | None = None,
+    loaded_until: Instant | None = None,
 ) -> None:
     """Replace the stored rows of a past range by curating that range afresh.
 
-    Only the load dates that the range touches are rewritten, and no cursor moves. Pass the cursor
-    of the scheduled load to leave it the rows that it has yet to reach and would append again.
+    Only the load dates that the range touches are rewritten, and no cursor moves. Where a
+    scheduled load will go on, pass its position as loaded_until: it appends all later rows itself.
     """
     if clock not in BACKFILL_CLOCKS:
         raise ValueError(f"clock must be one of {BACKFILL_CLOCKS}, not {clock!r}")
-    if cursor:
-        landing = orders_between(landing, None, cursor.position(), "load_timestamp")
+    landing = orders_between(landing, None, loaded_until, "load_timestamp")
     wanted = in_range(clock, since, until)
     store.replace_where(wanted, curate_orders(landing.where(wanted)))

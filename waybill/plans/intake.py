@@ -11,7 +11,7 @@ from waybill.jobs.land import Landing, keep_rejects, land_messages
 from waybill.jobs.load import load_increment
 from waybill.operators import keys, ordering, orders, rejects
 from waybill.operators.extract import order_fields, type_orders
-from waybill.operators.messages import flatten_messages
+from waybill.operators.messages import flatten_messages, open_envelopes
 from waybill.plans.common import (
     AS_OF,
     COLLECTOR_CURSOR,
@@ -22,7 +22,16 @@ from waybill.plans.common import (
     stored,
 )
 from waybill.reports.regional import scorecard_with_arrivals
-from waybill.schemas import RECORD_KEY, REJECTED_LINE, REJECTED_MESSAGE, REJECTED_RECORD
+from waybill.schemas import (
+    INT,
+    RECORD_KEY,
+    REJECTED_LINE,
+    REJECTED_MESSAGE,
+    REJECTED_RECORD,
+    TEXT,
+    TIME,
+    layout,
+)
 from waybill.sources.marketplace import Marketplace
 from waybill.sources.topic import Topic
 from waybill.storage.cursor import Cursor
@@ -81,8 +90,8 @@ def publish_order_messages(spark: SparkSession, data_dir: str, now: Instant = AS
     topic = Topic(spark, scratch_dir(spark, "topic"))
     invalid = new_batch_table(spark, "invalid-records", REJECTED_RECORD)
     publish_new_orders(shop.log, topic, invalid, Cursor(spark, scratch_dir(spark, "cursor")), now)
-    shown = (*RECORD_KEY, "log_time")
-    return flatten_messages(topic.published(), shown).select(*shown, "ordering_key", "data")
+    shown = layout(order_id=TEXT, order_item_id=INT, payment_sequential=INT, log_time=TIME)
+    return open_envelopes(topic.published(), shown).select("payload.*", "ordering_key", "data")
 
 
 def land_order_messages(

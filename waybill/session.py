@@ -9,8 +9,10 @@ from pyspark.sql import SparkSession
 PREFERRED_SETTINGS = {
     # The default, INT96, has no min/max statistics, so a time range could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Split the partition of a dominant join key even where that costs a later shuffle.
+    # Split the partition of a dominant join key early, even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Per-order streaming state outgrows the heap; keep it on disk and upload only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from waybill.operators.rejects import with_parsed
 
+IS_DATA_LINE = r"line_no > 1 AND line_text NOT IN ('', '\r')"
 _DIALECT = {"escape": '"'}
 _FIELD = r'(?>"(?:[^"]++|"")*+"?)?+[^,]*+'
 
@@ -38,11 +39,10 @@ def parse_lines(lines: DataFrame, layout: StructType) -> DataFrame:
     Headers and empty lines are skipped. Empty and missing fields are null, further fields are
     ignored, and too_few_fields tells a short line from one that ends in empty fields.
     """
-    data_lines = lines.where((F.col("line_no") > 1) & ~F.col("line_text").isin("", "\r"))
     text = F.col("line_text")
     text = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     as_text = ", ".join(f"`{name}` string" for name in layout.names)
-    parsed = with_parsed(data_lines, "fields", F.from_csv(text, as_text, _DIALECT))
+    parsed = with_parsed(lines.where(IS_DATA_LINE), "fields", F.from_csv(text, as_text, _DIALECT))
     has_all_commas = F.col("line_text").rlike(f"^(?:{_FIELD},){{{len(layout) - 1}}}")
     too_few = F.isnull(f"fields.{layout.names[-1]}") & ~has_all_commas
     return parsed.select(*lines.columns, "fields.*", too_few.alias("too_few_fields"))

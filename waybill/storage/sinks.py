@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.session import setting
 from waybill.storage.folder import Folder
 from waybill.storage.journal import Journal
 from waybill.storage.scratch import cached
@@ -79,8 +80,7 @@ class WarehouseSink:
         columns = rows.schema.toNullable().toDDL()
         location = f"LOCATION '{self._location}'" if self._location else ""
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({columns}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({DAY}) {location}"
+            f"CREATE TABLE {self.name} ({columns}) USING parquet PARTITIONED BY ({DAY}) {location}"
         )
         if self._location:
             # The files may be older than the catalog, which need not outlive a session.
@@ -97,7 +97,8 @@ class WarehouseSink:
     def replace_days(self, rows: DataFrame, emptied: Sequence[str] = ()) -> None:
         """Overwrite the days that occur in rows, and clear the emptied ones."""
         rows = self._aligned(rows)
-        rows.write.insertInto(self.name, overwrite=True)
+        with setting(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            rows.write.insertInto(self.name, overwrite=True)
         for day in emptied:
             target = f"{self.name} PARTITION ({DAY} = '{day}')"
             self.spark.sql(f"INSERT OVERWRITE {target} TABLE {{none}}", none=rows.drop(DAY).limit(0))

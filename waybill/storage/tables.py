@@ -58,6 +58,7 @@ class BatchTable:
         batch = self.next_batch() if batch is None else batch
         if not self.has(batch):
             writer = rows.select(*self.schema.names).write.format(self._format)
+            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.options(**self._options).mode("overwrite").save(self._batch_path(batch))
         return batch
 
@@ -74,8 +75,18 @@ class BatchTable:
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         return self.read_numbered(batches).drop(BATCH)
 
+    def read_existing(self) -> DataFrame:
+        """All rows of a table that must exist, so that a mistyped path is not taken for no rows."""
+        if not self._folder.exists():
+            raise FileNotFoundError(f"no table has been stored at {self._folder.path}")
+        return self.read()
+
     def stream(self, max_files: int | None = None) -> DataFrame:
-        """The table as a stream that takes at most max_files new files per batch."""
+        """The table as a stream that takes at most max_files new files per batch.
+
+        A stream sees files, not batches. If a writer dies in the moment of committing its files,
+        the rows that were already visible come again with the retry.
+        """
         self._folder.create()
         reader = self.spark.readStream.format(self._format).schema(self.schema)
         reader = reader.options(**self._options, recursiveFileLookup=True)

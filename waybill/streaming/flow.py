@@ -79,4 +79,6 @@ def stream_curate(
 
     The store tells batches apart by number, so it must be fed by this one checkpoint only.
     """
-    return for_each_batch(curate_orders(landing), store.write_fanout, checkpoint, interval)
+    curated = curate_orders(landing)
+    store.declare(curated)
+    return for_each_batch(curated, store.write_fanout, checkpoint, interval)
