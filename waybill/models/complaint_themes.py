@@ -1,22 +1,22 @@
 """Finding what poor reviews complain about.
 
-A comment often strings several complaints together, so it is cut into clauses. The distinct
-clauses are clustered by their words, each weighing as much as it is used.
+A comment often strings several complaints together, so it is cut into clauses, and the clauses
+are clustered by their words.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.measures import mean_days, share_within
+from waybill.models.clustering import tightest_clusters
 from waybill.operators.enrichment import with_seller_region
 from waybill.operators.joins import lookup
 from waybill.operators.orders import delivered_orders
-from waybill.storage.scratch import cached, materialize
+from waybill.storage.scratch import materialize
 
 # Words that say what a learned theme is about. They name themes and play no part in finding them.
 CUE_WORDS = {
@@ -30,7 +30,8 @@ CUE_WORDS = {
     },
     "service": {"answer", "contact", "refund", "reply", "response", "rude", "seller", "support"},
 }
-VOCABULARY_SIZE = 20_000
+WORD = r"[\p{L}\p{M}]+(?:'\p{L}+)?"
+VOCABULARY_SIZE = 5_000
 # The theme of clauses that hold no word of the vocabulary.
 NO_THEME = 0
 
@@ -41,6 +42,11 @@ class Theme:
     subject: str
 
 
+def _word_set(words: list[str]) -> str:
+    """Words as the right side of IN, which Spark turns into a hash set."""
+    return "(" + ", ".join("'" + word.replace("'", r"\'") + "'" for word in words) + ")"
+
+
 def complaint_clauses(reviews: DataFrame, poor_score: int = 2, language: str = "english") -> DataFrame:
     """The distinct clauses of each poor review, each as its sorted words without stop words."""
     poor = reviews.where((F.col("review_score") <= poor_score) & (F.col("review_comment") != ""))
@@ -49,10 +55,11 @@ def complaint_clauses(reviews: DataFrame, poor_score: int = 2, language: str = "
         "order_id",
         F.explode(F.split(F.lower("review_comment"), r"[.,;!?\r\n]+")).alias("clause"),
     )
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords(language))), " ")
-    words = F.regexp_extract_all("clause", F.lit(r"[\p{L}\p{M}]+(?:'\p{L}+)?"), 0)
-    worded = clauses.select(
-        "review_id", "order_id", F.sort_array(F.array_except(words, stop_words)).alias("words")
+    stop_words = _word_set(StopWordsRemover.loadDefaultStopWords(language))
+    worded = clauses.withColumn("words", F.regexp_extract_all("clause", F.lit(WORD), 0)).selectExpr(
+        "review_id",
+        "order_id",
+        f"sort_array(filter(array_distinct(words), word -> word NOT IN {stop_words})) AS words",
     )
     return worded.distinct().where("size(words) > 0")
 
@@ -68,29 +75,22 @@ def _describe(centre: np.ndarray, vocabulary: list[str]) -> Theme:
     return Theme(terms, subject if weights[subject] >= centre.max() / 4 else "other")
 
 
-def learn_themes(clauses: DataFrame, themes: int = 8, attempts: int = 3) -> DataFrame:
-    """Each distinct list of words among the clauses, with its theme_no, terms and subject."""
-    phrases = materialize(clauses.groupBy("words").count())
+def with_themes(clauses: DataFrame, themes: int = 12) -> DataFrame:
+    """Learn themes from the clauses, and give each its theme_no, terms and subject."""
     found = [Theme("", "other")]
-    assigned = phrases.select("words", F.lit(NO_THEME).alias("theme_no"))
-    if not phrases.isEmpty():
+    themed = clauses.withColumn("theme_no", F.lit(NO_THEME))
+    if not clauses.isEmpty():
         counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE)
         counter = counter.fit(clauses)
         vocabulary = counter.vocabulary
-        points = Normalizer(inputCol="counts", outputCol="features").transform(
-            counter.transform(phrases)
-        )
-        with cached(points.select("features", "count")) as weighted:
-            models = [
-                KMeans(k=themes, weightCol="count", seed=seed).fit(weighted)
-                for seed in range(attempts)
-            ]
-        best = min(models, key=lambda model: model.summary.trainingCost)
-        found += [_describe(centre, vocabulary) for centre in best.clusterCenters()]
-        is_known = F.arrays_overlap("words", F.split(F.lit(" ".join(vocabulary)), " "))
+        is_known = F.expr(f"exists(words, word -> word IN {_word_set(vocabulary)})")
+        to_unit_length = Normalizer(inputCol="counts", outputCol="features")
+        points = to_unit_length.transform(counter.transform(clauses))
+        clusters = tightest_clusters(points.where(is_known), themes)
+        found += [_describe(centre, vocabulary) for centre in clusters.clusterCenters()]
         theme_no = F.when(is_known, F.col("prediction") + 1).otherwise(NO_THEME)
-        assigned = best.transform(points).select("words", theme_no.alias("theme_no"))
-    return assigned.withColumns(
+        themed = clusters.transform(points).select(*clauses.columns, theme_no.alias("theme_no"))
+    return themed.withColumns(
         {
             "terms": F.lit([theme.terms for theme in found])[F.col("theme_no")],
             "subject": F.lit([theme.subject for theme in found])[F.col("theme_no")],
@@ -101,7 +101,7 @@ def learn_themes(clauses: DataFrame, themes: int = 8, attempts: int = 3) -> Data
 def complaint_themes(reviews: DataFrame, landing: DataFrame, sellers: DataFrame) -> DataFrame:
     """Per seller state and theme, the poor reviews that raise it and how long their orders took."""
     clauses = materialize(complaint_clauses(reviews))
-    raised = lookup(clauses, learn_themes(clauses), "words").drop("words").distinct()
+    raised = with_themes(clauses).drop("words").distinct()
     in_states = with_seller_region(delivered_orders(landing, "seller_ids"), sellers)
     themes = (
         lookup(raised, in_states, "order_id", "inner")

@@ -1,14 +1,14 @@
 """Grouping sellers that are alike in volume, speed and rating."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.measures import mean_days, mean_score, scored_count, varies
+from waybill.models.clustering import tightest_clusters
 from waybill.operators.enrichment import per_seller
 from waybill.operators.orders import scored_orders
-from waybill.storage.scratch import cached, materialize
+from waybill.storage.scratch import materialize
 
 TRAITS = ("ln(scored_orders)", "avg_delivery_days", "avg_review_score")
 _SPEED = TRAITS.index("avg_delivery_days")
@@ -24,11 +24,8 @@ def seller_profiles(
     return established.join(sellers, "seller_id", "left_semi")
 
 
-def segment_sellers(profiles: DataFrame, segments: int = 4, attempts: int = 3) -> DataFrame:
-    """Add segment, numbered from the fastest, by k-means on the standardised traits.
-
-    k-means can settle on a poor split, so the tightest of several attempts is kept.
-    """
+def segment_sellers(profiles: DataFrame, segments: int = 4) -> DataFrame:
+    """Add segment, numbered from the fastest, by k-means on the standardised traits."""
     profiles = materialize(profiles)
     traits = [F.expr(trait) for trait in TRAITS]
     scales = [F.array(F.avg(trait), F.when(varies(trait), F.stddev_pop(trait))) for trait in traits]
@@ -41,9 +38,7 @@ def segment_sellers(profiles: DataFrame, segments: int = 4, attempts: int = 3) -
         for trait, (mean, spread) in zip(traits, scales, strict=True)
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
-    with cached(points.select("features")) as features:
-        models = [KMeans(k=segments, seed=seed, tol=0.01).fit(features) for seed in range(attempts)]
-    best = min(models, key=lambda model: model.summary.trainingCost)
+    best = tightest_clusters(points, segments)
 
     speeds = [centre[_SPEED] for centre in best.clusterCenters()]
     fastest_first = sorted(range(len(speeds)), key=speeds.__getitem__)
