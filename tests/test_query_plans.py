@@ -5,16 +5,21 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import plan_of
+from tests.compare import assert_rows, plan_of
+from tests.rows import frame, record
+from waybill import schemas
 from waybill.operators.curation import curate_orders
 from waybill.operators.enrichment import with_customer_state, with_seller_region
 from waybill.operators.extract import order_fields, type_orders
-from waybill.operators.increments import orders_between
+from waybill.operators.increments import missed_rows, orders_between
 from waybill.operators.joins import lookup, not_matching
+from waybill.operators.keys import new_rows_only
 from waybill.operators.messages import flatten_messages
+from waybill.operators.orders import build_order_view
 from waybill.operators.rejects import split_rejects
 from waybill.reports.regional import state_scorecard
 from waybill.session import setting
+from waybill.storage.scratch import materialize
 
 
 @pytest.fixture
@@ -61,12 +66,43 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, as_if_large,
     )
     parties = spark.range(1000).selectExpr("string(id)", "string(id % 27)")
     buyers = parties.toDF("customer_id", "customer_state")
+    strangers = buyers.selectExpr("'x' || customer_id AS customer_id")
     joined = {
         "buyers": with_customer_state(orders, buyers),
         "sellers": with_seller_region(orders, parties.toDF("seller_id", "seller_state")),
         "aggregate": lookup(orders, buyers.groupBy("customer_id").count(), "customer_id"),
-        "anti": not_matching(orders, buyers.selectExpr("'x' || customer_id AS customer_id").distinct(), ["customer_id"]),
+        "anti": not_matching(orders, strangers.distinct(), ["customer_id"]),
     }[join]
     total = joined.agg(F.count("*"), F.max(F.hash("*")))
     assert total.collect()[0][0] == 60_000
     assert "skew=true" in plan_of(total, "simple")
+
+
+def copies(spark, schema, row: dict, times: int):
+    many = frame(spark, schema, [row]).withColumn("copy", F.expr(f"explode(sequence(1, {times}))"))
+    return materialize(many.repartition(8, "copy").drop("copy"))
+
+
+def test_exact_copies_are_salted_and_all_kept(spark, shop, as_if_large):
+    log = copies(spark, schemas.RECORD, record(order_id="never landed"), 30_000)
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        missed = missed_rows(log, shop.landing, "2024-03-13")
+        tasks = [row["count"] for row in missed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 30_000 and len(tasks) > 1
+
+
+def test_the_view_is_whole_when_items_and_payments_are_both_salted(spark, as_if_large):
+    def table(schema, **times):
+        rows = [copies(spark, schema, {"order_id": order}, n) for order, n in times.items()]
+        return rows[0].union(rows[1])
+
+    payments, items = table(schemas.PAYMENT, a=2, b=10_000), table(schemas.ITEM, a=20_000, b=3)
+    view = build_order_view(table(schemas.HEADER, a=1, b=1), payments, items)
+    assert "_table_salt" in plan_of(view)
+    assert_rows(view.groupBy("order_id").count(), [("a", 40_000), ("b", 30_000)])
+
+
+def test_a_small_pull_narrows_the_landed_keys_before_they_are_shuffled(shop):
+    pull = materialize(shop.log.select(*schemas.RECORD_KEY).distinct())
+    steps = plan_of(new_rows_only(pull, shop.landing), "simple")
+    assert steps.index("Exchange hashpartitioning") < steps.index("LeftSemi")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.parsing import braced_items, first_failing, has_content, is_parsed, parse_as
 from waybill.functions.times import Instant, instant, or_now
+from waybill.operators.row_work import spread
 from waybill.schemas import EXTRACT, ID_COLUMNS, MAX_ID_LENGTH, TIME, types_of
 from waybill.sources.csv_files import parse_lines, read_lines
 
@@ -16,7 +17,7 @@ TIME_COLUMNS = tuple(name for name, kind in _PARSED.items() if kind == TIME)
 
 def order_fields(lines: DataFrame) -> DataFrame:
     """The 18 fields of each order line, verbatim as text, beside the line itself."""
-    return parse_lines(lines, EXTRACT).fillna("", EXTRACT.names)
+    return parse_lines(spread(lines), EXTRACT).fillna("", EXTRACT.names)
 
 
 def read_order_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.times import Instant, instant
-from waybill.operators.joins import not_matching
+from waybill.operators.joins import hot_keys, not_matching
 from waybill.schemas import RECORD_KEY
 
 
@@ -65,4 +65,4 @@ def missed_rows(
 ) -> DataFrame:
     """Source rows that the cursor has passed although their keys were never loaded."""
     passed = orders_between(source, None, cursor, clock)
-    return not_matching(passed, loaded.select(*keys).distinct(), keys)
+    return not_matching(passed, loaded.select(*keys).distinct(), keys, hot_keys(passed, keys))

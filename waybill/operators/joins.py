@@ -1,12 +1,15 @@
 """Joins that stay balanced when one key holds much of the data.
 
 None of them forces a broadcast. Spark broadcasts the right side while its size is below
-``spark.sql.autoBroadcastJoinThreshold``. Beyond that it shuffles both sides, and adaptive
-execution splits the partition of a dominant key over as many tasks as its size needs.
+``spark.sql.autoBroadcastJoinThreshold``. Beyond that both sides are shuffled, and a dominant key
+is split in one of two ways.
 
-Adaptive execution can only split a join that is fed by two shuffles of its own, not one whose
-right side is still partitioned by an aggregate on the same key. Comparing keys with ``<=>``
-guarantees those shuffles, because Spark partitions such a join by derived expressions.
+* Adaptive execution cuts an oversized partition into as many tasks as its bytes need. It can only
+  do so for a join that is fed by two shuffles of its own, not for one whose right side is still
+  partitioned by an aggregate on the same key. Comparing keys with ``<=>`` guarantees those
+  shuffles, because Spark partitions such a join by derived expressions.
+* Exact copies of a row compress so well that their partition does not look oversized. A caller
+  that has to keep copies finds their keys with hot_keys, and those keys are salted.
 """
 
 from collections.abc import Sequence
@@ -14,11 +17,48 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waybill.operators.frequent import frequent_items
 
-def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    theirs = {key: f"_their_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
-    return rows.join(table.withColumnsRenamed(theirs), equal, how).drop(*theirs.values())
+HOT_SHARE = 0.01
+MIN_HOT_ROWS = 10_000
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys worth salting, of which there can be no more than 1 / HOT_SHARE."""
+    frequent = frequent_items(rows.select(F.xxhash64(*keys)), HOT_SHARE)
+    return [row.item for row in frequent.where(F.col("count") >= MIN_HOT_ROWS).collect()]
+
+
+def _salted(
+    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], hot: Sequence[int], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Deal out one side's rows of the hot keys over salts, and copy the other's to every salt."""
+    partitions = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.xxhash64(*keys).isin(*hot), partitions).otherwise(1)
+    return (
+        dealt.withColumn(salt, F.spark_partition_id() % salts),
+        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))),
+    )
+
+
+def _join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot: Sequence[int] = (),
+    hot_in_table: Sequence[int] = (),
+) -> DataFrame:
+    salts = []
+    if hot:
+        salts.append("_salt")
+        rows, table = _salted(rows, table, keys, hot, salts[-1])
+    if hot_in_table:
+        salts.append("_table_salt")
+        table, rows = _salted(table, rows, keys, hot_in_table, salts[-1])
+    theirs = {key: f"_their_{key}" for key in (*keys, *salts)}
+    equal = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items()))
+    return rows.join(table.withColumnsRenamed(theirs), equal, how).drop(*salts, *theirs.values())
 
 
 def lookup(
@@ -27,13 +67,24 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     nulls_match: bool = False,
+    hot: Sequence[int] = (),
 ) -> DataFrame:
     """Attach the columns of table to rows, whose keys may be distributed in any way."""
     keys = [on] if isinstance(on, str) else list(on)
     if not nulls_match:
-        for key in keys:
-            table = table.where(F.isnotnull(key))
-    return _join(rows, table, keys, how)
+        table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    return _join(rows, table, keys, how, hot)
+
+
+def combine(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    hot_left: Sequence[int],
+    hot_right: Sequence[int],
+) -> DataFrame:
+    """An inner join of two tables that may each repeat a key very often. Nulls are equal."""
+    return _join(left, right, keys, "inner", hot_left, hot_right)
 
 
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,6 +92,8 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     return _join(rows, wanted.select(*keys), keys, "left_semi")
 
 
-def not_matching(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def not_matching(
+    rows: DataFrame, unwanted: DataFrame, keys: Sequence[str], hot: Sequence[int] = ()
+) -> DataFrame:
     """The rows whose key is not in unwanted, which should hold each key once. Nulls are equal."""
-    return _join(rows, unwanted.select(*keys), keys, "left_anti")
+    return _join(rows, unwanted.select(*keys), keys, "left_anti", hot)

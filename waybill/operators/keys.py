@@ -83,8 +83,8 @@ def new_rows_only(
 ) -> DataFrame:
     """The rows of a batch, one per key, whose keys the existing table lacks. Nulls are equal.
 
-    The existing keys are first narrowed to those in the batch. While the batch is small enough to
-    broadcast, the large table is therefore scanned for its key columns but never shuffled.
+    The existing keys are narrowed to those in the batch. While the batch is small enough to
+    broadcast, Spark does that in the scan, and the large table is never shuffled.
     """
-    taken = matching(existing.select(*keys), batch, keys).distinct()
+    taken = matching(existing.select(*keys).distinct(), batch, keys)
     return not_matching(batch, taken, keys)

@@ -16,7 +16,7 @@ from waybill.functions.parsing import (
 )
 from waybill.functions.times import Instant, instant, or_now
 from waybill.operators.keys import Order
-from waybill.operators.rejects import with_parsed
+from waybill.operators.row_work import spread, with_parsed
 from waybill.schemas import LANDED_RECORD, LIST_COLUMNS, RECORD, TEXT, TIME, layout, types_of
 
 RECORD_FIELDS = tuple(RECORD.names)
@@ -30,7 +30,7 @@ def encode_orders(records: DataFrame) -> DataFrame:
         for name, kind in types_of(RECORD).items()
     ]
     body = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-    return records.withColumn("data", to_base64(body))
+    return spread(records).withColumn("data", to_base64(body))
 
 
 def to_envelopes(records: DataFrame, published_at: Instant | None = None) -> DataFrame:
@@ -48,7 +48,7 @@ def open_envelopes(envelopes: DataFrame, kind: DataType) -> DataFrame:
 
     Where that fails, reason names the stage: no_data, base64, utf8 or json.
     """
-    opened = envelopes.select("ack_id", "message.*")
+    opened = spread(envelopes.select("ack_id", "message.*"))
     opened = with_parsed(opened, "_bytes", F.try_to_binary("data", F.lit("base64")))
     opened = with_parsed(opened, "_frame", parse_framed(F.try_validate_utf8("_bytes"), kind))
     payload = framed_object(F.col("_frame"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.curation import drop_incomplete, kept_columns, with_delivery_hours
-from waybill.operators.joins import lookup
+from waybill.operators.joins import combine, hot_keys, lookup
 from waybill.operators.keys import latest_per_key
 from waybill.schemas import EXTRACT
 
@@ -71,5 +71,9 @@ def collect_order_members(items: DataFrame) -> DataFrame:
 def build_order_view(headers: DataFrame, payments: DataFrame, items: DataFrame) -> DataFrame:
     """The shop's orders in the layout of the extract: one row per item and payment."""
     orders = headers.join(collect_order_members(items), "order_id")
-    records = items.drop("product_id", "seller_id").join(payments, "order_id")
-    return lookup(records, orders, "order_id", "inner").select(*EXTRACT.names)
+    key = ["order_id"]
+    many_items, many_payments = hot_keys(items, key), hot_keys(payments, key)
+    units = items.drop("product_id", "seller_id")
+    records = combine(units, payments, key, many_items, many_payments)
+    view = lookup(records, orders, key, "inner", hot=many_items + many_payments)
+    return view.select(*EXTRACT.names)

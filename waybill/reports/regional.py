@@ -128,7 +128,9 @@ def region_rollup(
             'all', NULL, NULL) AS (grain, macro_region, seller_state)""",
     )
     teams = summed(in_cells, "team", *cell).withColumn("once", F.expr("orders DIV states"))
-    return summed(teams.drop("team"), *cell).select(
+    overall_anyway = landing.sparkSession.sql("SELECT 'all' AS grain, 0 AS once")
+    entries = teams.drop("team").unionByName(overall_anyway, allowMissingColumns=True)
+    return summed(entries, *cell).select(
         *cell, F.col("once").alias("orders"), days_from_sums(), score_from_sums()
     )
 

@@ -10,15 +10,13 @@ from waybill.functions.times import HOURS_PER_DAY, micros, whole_hours
 from waybill.operators.components import connected_components
 from waybill.operators.cooccurrence import partner_counts
 from waybill.operators.enrichment import listed_sellers, per_seller
+from waybill.operators.frequent import frequent_items
 from waybill.operators.joins import lookup
 from waybill.operators.ordering import with_running_totals
 from waybill.operators.orders import delivered_orders, reviewed_orders
 from waybill.schemas import DELIVERED, HANDED_OVER, PURCHASED
 from waybill.storage.scratch import materialize
 
-# Frequent-item sketches are merged in two steps, through this many intermediate ones.
-SKETCH_LANES = 256
-
 
 def seller_scorecard(landing: DataFrame, sellers: DataFrame, reviews: DataFrame) -> DataFrame:
     """The scorecard per known seller, with slow_rank 1 for the slowest of each state."""
@@ -84,25 +82,9 @@ def shipping_deadline_breaches(items: DataFrame, headers: DataFrame) -> DataFram
 
 
 def heavy_hitter_sellers(landing: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """The sellers with at least min_share of all mentions in landing rows, in one pass.
-
-    Only sketches of a fixed size are shuffled. They overstate a count by less than a tenth of
-    min_share and never understate it, so no seller that qualifies is missed.
-    """
-    candidates, tracked = round(2 / min_share), round(50 / min_share)
+    """The sellers with at least min_share of all mentions in landing rows, with estimated counts."""
     mentions = per_seller(landing.select("seller_ids")).where("seller_id != ''")
-    lanes = mentions.groupBy((F.spark_partition_id() % SKETCH_LANES).alias("lane")).agg(
-        F.expr(f"approx_top_k_accumulate(seller_id, {tracked}) AS sketch"),
-        F.count("*").alias("mentions"),
-    )
-    merged = lanes.agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
-        F.sum("mentions").alias("total_mentions"),
-    )
-    return merged.selectExpr(
-        f"inline(approx_top_k_estimate(sketch, {candidates})) AS (seller_id, mentions)",
-        "total_mentions",
-    ).where(F.col("mentions") / F.col("total_mentions") >= min_share)
+    return frequent_items(mentions, min_share).toDF("seller_id", "mentions", "total_mentions")
 
 
 def seller_networks(landing: DataFrame, sellers: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waybill.operators.rejects import with_parsed
+from waybill.operators.row_work import with_parsed
 
 IS_DATA_LINE = r"line_no > 1 AND line_text NOT IN ('', '\r')"
 _DIALECT = {"escape": '"'}

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from waybill.storage.scratch import scratch_dir
 
 PERIODS = 3
+# Small row groups let several tasks share a period even when it is a single file.
+ROW_GROUP_BYTES = 8 * 1024 * 1024
 
 
 class Inbox:
@@ -20,7 +22,7 @@ class Inbox:
         self.stream = spark.readStream.schema(schema).parquet(self._path)
 
     def deliver(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self._path)
+        rows.write.mode("append").option("parquet.block.size", ROW_GROUP_BYTES).parquet(self._path)
 
 
 def time_slices(rows: DataFrame, clock: str, slices: int = PERIODS) -> list[DataFrame]:

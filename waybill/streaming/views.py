@@ -16,7 +16,7 @@ from waybill.operators.curation import drop_incomplete
 from waybill.operators.enrichment import with_seller_states
 from waybill.operators.joins import matching, not_matching
 from waybill.operators.keys import latest_per_key
-from waybill.operators.orders import VERSION, delivered_orders, with_reviews
+from waybill.operators.orders import VERSION, delivered_orders, order_scores
 from waybill.operators.sums import as_scorecard, scorecard_terms, summed
 from waybill.schemas import DELIVERED, DOUBLE, LANDED_MONEY, LONG, TEXT, TEXT_LIST, TIME, layout
 from waybill.storage.scratch import materialize
@@ -194,7 +194,8 @@ class LiveScorecard(LiveView):
         return delivered_orders(landing, "seller_ids")
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        reviewed = with_reviews(changes, matching(self._reviews, changes, ["order_id"]))
+        scores = matching(order_scores(self._reviews), changes, ["order_id"])
+        reviewed = changes.join(scores, "order_id", "left")
         current = materialize(with_seller_states(reviewed, self._sellers))
         self._orders.merge(current, batch)
         terms = self._terms(current, 1)
