@@ -105,7 +105,9 @@ class _Maker:
             {"Order_Id": "shouted", "gift": {"order_id": "nested"}, "note": ""},
         ]
         body = encoded(row | self.pick(odd + [{}] * 20))
-        broken = [None, "", "%%", body[:-1], *map(encoded, [b"\xff{}", "{bad", "null", "[{}]", "{}"])]
+        broken = [
+            None, "", "%%", body[:-1], *map(encoded, [b"\xff{}", "{bad", "null", "[{}]", "{}"])
+        ]
         published = self.pick([*BOUNDARIES, None])
         return envelope(f"m{number}", self.pick([body] * 50 + broken), published)
 
@@ -141,7 +143,9 @@ def _added_rows(seed: int) -> dict[str, list[dict]]:
     places = [-91.0, -0.5, 0.0, 0.25, 10.5, 90.0, 200.0, float("nan"), None]
     return {
         "order_log": records[:500] + records[:30],
-        "order_landing": [make.landed(n, row) for n, row in enumerate(records[350:] + records[-40:])],
+        "order_landing": [
+            make.landed(n, row) for n, row in enumerate(records[350:] + records[-40:])
+        ],
         "order_messages": [*messages, *messages[:30], {"ack_id": "bare", "message": None}],
         "csv_lines": extract_file(*[make.line() for _ in range(300)]),
         "order_headers": [make.record() | {"order_id": name} for name in sorted(set(ORDERS[5:]))],

@@ -12,7 +12,7 @@ from waybill.sources.database import DatabaseTable
 @pytest.fixture
 def run(spark, tmp_path, table_name, capsys):
     """Run a command, in which @ stands for the test's folder, and return what it prints."""
-    store = f"--warehouse {table_name} --warehouse-location @/table --folder @/folder --state @/load"
+    store = f"--warehouse {table_name} --warehouse-location @/table --folder @/folder --state @/job"
 
     def run(command: str) -> str:
         words = command.replace("STORE", store).split()
@@ -27,7 +27,9 @@ def run(spark, tmp_path, table_name, capsys):
 def test_the_batch_commands_in_turn(spark, run, table_name):
     loaded = run("load-extract --source @/orders.csv --log @/log --log-time 1710460800")
     assert loaded == "2 lines accepted, 1 rejected, 1 skipped\n"
-    assert "up to 2024-03-15 00:00:00" in run("publish --log @/log --topic @/topic --state @/collector")
+    assert "up to 2024-03-15 00:00:00" in run(
+        "publish --log @/log --topic @/topic --state @/collector"
+    )
     assert run("land --topic @/topic --landing @/landing") == "pulls landed: 1\n"
     with pytest.raises(SystemExit, match="no load has finished"):
         run("repair --landing @/landing STORE")
@@ -44,9 +46,13 @@ def test_the_streaming_commands_in_turn(spark, run, table_name):
     run("stream-land --log @/log --topic @/topic --landing @/landing --state @/relay --once")
     run("stream-curate --landing @/landing STORE --once")
     assert_rows(spark.table(table_name).select("order_id"), [("o1",), ("o2",)])
+    with pytest.raises(SystemExit, match="either load or stream-curate"):
+        run("load --landing @/landing STORE")
 
 
-def test_a_load_from_a_database_with_its_own_name_for_the_clock(spark, run, table_name, database_url):
+def test_a_load_from_a_database_with_its_own_name_for_the_clock(
+    spark, run, table_name, database_url
+):
     landing = frame(spark, LANDING, [landed(1)]).withColumnRenamed("load_timestamp", "timestamp")
     DatabaseTable(database_url, "order_landing").append(landing, lists_as_json=True)
     command = f"load --landing {database_url} --load-column timestamp STORE"
@@ -64,6 +70,9 @@ def test_queries_and_static_data(spark, run, rough_dir, tmp_path):
     assert "state_scorecard" in run("list")
     run(f"query order_kpis --data {rough_dir} --output @/kpis")
     assert spark.read.parquet(f"{tmp_path}/kpis").count() == 1
+    assert "false" in run(f"query has_new_rows --data {rough_dir} --set since=2999-01-01")
+    with pytest.raises(SystemExit, match="takes no work_dir"):
+        run(f"query order_kpis --data {rough_dir} --work-dir @/work")
     run(f"export-static --data {rough_dir} --target @/static")
     assert {path.name for path in (tmp_path / "static").iterdir()} == {"buyers", "geo_points"}
     (tmp_path / "names.csv").write_text("name,english\nvelas,candles\n")

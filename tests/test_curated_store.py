@@ -76,10 +76,14 @@ def test_the_warehouse_outlives_a_catalog_that_forgets_it(spark, landing, store,
 
 def test_both_sinks_gain_a_column_and_keep_it(landing, store, cursor):
     load_increment(landing.where("id <= 1"), store, cursor)
-    load_increment(landing.where("id <= 2").withColumn("cover", F.lit(Decimal("1.25"))), store, cursor)
+    load_increment(
+        landing.where("id <= 2").withColumn("cover", F.lit(Decimal("1.25"))), store, cursor
+    )
     load_increment(landing.where("id <= 3"), store, cursor)
     for sink in (store.warehouse, store.folder):
-        assert_rows(sink.read().select("order_id", "cover"), [("o1", None), ("o2", 1.25), ("o3", None)])
+        assert_rows(
+            sink.read().select("order_id", "cover"), [("o1", None), ("o2", 1.25), ("o3", None)]
+        )
 
 
 def test_a_mirror_gets_the_same_rows(spark, tmp_path, landing, store, cursor):

@@ -18,7 +18,9 @@ def test_percentiles_stand_close_to_their_places(spark, rough_dir):
     """)
     hours = dict(connect(rough_dir).sql(groups).fetchall())
     estimates = deliveries.approx_delivery_percentiles(spark, rough_dir).collect()
-    assert {row.seller_state: row.orders for row in estimates} == {s: len(h) for s, h in hours.items()}
+    assert {row.seller_state: row.orders for row in estimates} == {
+        s: len(h) for s, h in hours.items()
+    }
     for state, n, *values in estimates:
         for p, value in zip((0.5, 0.9, 0.99), values, strict=True):
             first, last = max(math.floor((p - 0.002) * n), 1), math.ceil((p + 0.002) * n)

@@ -102,12 +102,16 @@ def test_published_messages_are_the_valid_records(spark, rough_dir):
     assert [m[:5] for m in messages] == [(r[1], r[13], r[10], r[0], None) for r in records]
 
 
-@pytest.mark.parametrize(("step", "empty"), [(steps.decode_messages, ""), (steps.empty_to_null, None)])
+@pytest.mark.parametrize(
+    ("step", "empty"), [(steps.decode_messages, ""), (steps.empty_to_null, None)]
+)
 def test_decoded_fields_agree_with_a_plain_json_parser(spark, shop, rough_dir, step, empty):
     bodies = []
     for ack_id, data in shop.messages.select("ack_id", "message.data").collect():
         try:
-            bodies.append((ack_id, dict(**json.loads(base64.b64decode(data, validate=True).decode()))))
+            bodies.append(
+                (ack_id, dict(**json.loads(base64.b64decode(data, validate=True).decode())))
+            )
         except (TypeError, ValueError):
             continue
     rows = sorted(step(spark, rough_dir).collect(), key=lambda row: row.ack_id)
@@ -121,12 +125,18 @@ def test_decoded_fields_agree_with_a_plain_json_parser(spark, shop, rough_dir, s
 
 def test_the_last_value_of_a_repeated_key_is_audited(spark):
     bodies = ['{"note": null, "note": ""}', '{"note": "", "x": 1, "note": null}', "{}"]
-    envelopes = frame(spark, schemas.ENVELOPE, [envelope(body, encoded(body)) for body in bodies] * 2)
-    assert_rows(payload_key_audit(envelopes).where("key_name = 'note'"), [("note", False, 2, 1, 1, 1)])
+    envelopes = frame(
+        spark, schemas.ENVELOPE, [envelope(body, encoded(body)) for body in bodies] * 2
+    )
+    assert_rows(
+        payload_key_audit(envelopes).where("key_name = 'note'"), [("note", False, 2, 1, 1, 1)]
+    )
 
 
 def test_kafka_records_become_envelopes(spark):
-    layout = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    layout = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
     value = json.dumps({"order_id": "o" * 100}).encode()
     records = frame(spark, layout, [(None, value, "orders", 3, 17, at("2024-03-01"))])
     messages = flatten_messages(envelopes_from_kafka(records), ["order_id"])

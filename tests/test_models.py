@@ -1,6 +1,7 @@
 """The models: against plain versions where they are exact, on held-out orders where they learn."""
 
 from datetime import date, timedelta
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, connect
 from tests.rows import frame, landed
 from waybill import schemas
-from waybill.models import delivery_time
+from waybill.models import delivery_time, review_risk
 from waybill.models.complaint_themes import complaint_themes
 from waybill.models.demand_forecast import forecast_state_orders
 from waybill.models.hubs import place_hubs
@@ -57,19 +58,23 @@ def test_an_order_can_be_scored_knowing_only_its_purchase(shop):
     assert_rows(predicted.select("order_id", "predicted_days"), [("o1", 10.0), ("o2", 10.0)])
 
 
-def test_review_risk_ranks_poor_reviews_higher_and_repeats(spark, sample_dir):
+def test_review_risk_ranks_poor_reviews_higher_and_repeats(spark, sample_dir, tmp_path):
     _, later = orders_of(sample_dir)
-    risks = by_order(learning.predict_low_review(spark, sample_dir))
-    assert risks.is_low.to_dict() == {o: None if np.isnan(s) else s < 4 for o, s in later.score.items()}
+    risks = by_order(learning.predict_low_review(spark, sample_dir, str(tmp_path)))
+    assert risks.is_low.to_dict() == {
+        o: None if np.isnan(s) else s < 4 for o, s in later.score.items()
+    }
     low, fine = risks.risk[later.score < 4].values, risks.risk[later.score >= 4].values
     assert (np.sign(low[:, None] - fine).mean() + 1) / 2 >= 0.68
     assert risks.equals(by_order(learning.predict_low_review(spark, sample_dir)))
+    with mock.patch.object(review_risk, "fit_review_model", side_effect=AssertionError):
+        assert risks.equals(by_order(learning.predict_low_review(spark, sample_dir, str(tmp_path))))
 
 
 @pytest.mark.parametrize("train_before", [learning.TRAIN_BEFORE, "2000-01-01"])
 def test_awkward_orders_all_get_a_risk(spark, rough_dir, train_before):
     later = f"SELECT * FROM delivered_orders WHERE order_purchase_timestamp >= '{train_before}'"
-    risks = by_order(learning.predict_low_review(spark, rough_dir, train_before))
+    risks = by_order(learning.predict_low_review(spark, rough_dir, train_before=train_before))
     assert list(risks.index) == sorted(table(rough_dir, later).order_id)
     assert risks.risk.between(0, 1).all()
 
@@ -119,7 +124,9 @@ def test_segments_are_tight_and_numbered_from_the_fastest(spark, sample_dir):
     traits = (traits - traits.mean()) / traits.std(ddof=0)
     within = traits - traits.groupby("segment").transform("mean")
     assert (within**2).values.sum() <= 0.55 * (traits**2).values.sum()
-    assert list(sellers.groupby("segment").avg_delivery_days.mean().sort_values().index) == [1, 2, 3, 4]
+    assert list(sellers.groupby("segment").avg_delivery_days.mean().sort_values().index) == [
+        1, 2, 3, 4
+    ]
 
 
 @pytest.mark.parametrize(("days", "segments"), [([], []), ([5, 5], [1, 1]), ([9, 5, 5], [2, 1, 1])])
@@ -137,7 +144,9 @@ def test_seller_effects_equal_updates_over_single_orders(spark, rough_dir):
     )
     mean, state_effect, sellers = seen.days.mean(), 0, seen.groupby("seller_id").days
     for _ in range(10):
-        effect = (seen.days - mean - state_effect).groupby(seen.seller_id).sum() / (sellers.size() + 5)
+        effect = (seen.days - mean - state_effect).groupby(seen.seller_id).sum() / (
+            sellers.size() + 5
+        )
         unexplained = seen.days - mean - seen.seller_id.map(effect)
         state_effect = unexplained.groupby(seen.customer_state).transform("mean")
     expected = pd.concat([sellers.size(), sellers.mean(), mean + effect], axis=1)
@@ -173,9 +182,13 @@ def test_themes_tell_delivery_complaints_from_product_complaints(spark):
     comments = {"AA": "Arrived so late! arrived late", "BB": "The wrong size.\nWRONG size"}
     sellers = frame(spark, schemas.SELLER, [(state, None, None, state) for state in comments])
     states = dict(enumerate(list(comments) * 5))
-    landing = frame(spark, schemas.LANDING, [landed(n, seller_ids=f'["{states[n]}"]') for n in states])
+    landing = frame(
+        spark, schemas.LANDING, [landed(n, seller_ids=f'["{states[n]}"]') for n in states]
+    )
     rows = [(n, f"o{n}", 1, comments[state], None) for n, state in states.items()] * 2
-    rows += [(90, "o0", 5, "wrong size", None), (91, "o0", 1, "😠", None), (92, None, 1, "late", None)]
+    rows += [
+        (90, "o0", 5, "wrong size", None), (91, "o0", 1, "😠", None), (92, None, 1, "late", None)
+    ]
     rows += [(93, "o0", 2, "so " * 50_000 + "wrong size", None)]
     reviews = frame(spark, schemas.REVIEW, rows)
 

@@ -6,12 +6,32 @@ from tests.compare import assert_matches_sql
 from waybill.plans.catalog import has_sql, named_queries, sql_for
 
 QUERIES = named_queries()
+RESUMABLE = (
+    "build_order_view",
+    "load_order_extract",
+    "message_rejects",
+    "extract_to_warehouse",
+    "messages_to_scorecard",
+    "curate_orders",
+    "load_increment",
+    "compact_curated_folder",
+    "refresh_scorecard_daily",
+    "stream_to_landing",
+    "stream_curate",
+    "stream_landing_lag_alerts",
+)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
+@pytest.mark.parametrize("name", [n for n in QUERIES if has_sql(n) and n not in RESUMABLE])
 def test_query_matches_its_sql(spark, rough_dir, name):
     assert_matches_sql(QUERIES[name](spark, rough_dir), sql_for(name), rough_dir)
 
 
+@pytest.mark.parametrize("name", RESUMABLE)
+def test_job_matches_its_sql_on_a_first_and_a_second_run(spark, rough_dir, tmp_path, name):
+    for _ in range(2):
+        assert_matches_sql(QUERIES[name](spark, rough_dir, str(tmp_path)), sql_for(name), rough_dir)
+
+
 def test_every_query_says_what_it_does():
     assert all(query.__doc__ for query in QUERIES.values())

@@ -62,7 +62,9 @@ def test_lines_and_messages_are_parsed_once(shop):
 def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, as_if_large, join):
     key = "if(id % 3 = 0, '0', string(id % 1000))"
     orders = spark.range(0, 60_000, 1, 8).selectExpr(
-        "md5(string(id)) AS order_id", f"{key} AS customer_id", f"to_json(array({key})) AS seller_ids"
+        "md5(string(id)) AS order_id",
+        f"{key} AS customer_id",
+        f"to_json(array({key})) AS seller_ids",
     )
     parties = spark.range(1000).selectExpr("string(id)", "string(id % 27)")
     buyers = parties.toDF("customer_id", "customer_state")

@@ -46,7 +46,9 @@ def test_a_snapshot_can_be_rebuilt_from_itself_in_bounded_space(spark, tmp_path)
 def test_a_keyed_table_replaces_by_key_across_full_batches(spark, tmp_path, copies):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], unique=copies == 1)
     with mock.patch.object(KeyedTable, "FULL_EVERY", 2):
-        for batch in ([("a", 9), (None, 9), ("b", 9)], [("a", 2)], [(None, 3)], [("c", 4), ("a", 1)]):
+        for batch in (
+            [("a", 9), (None, 9), ("b", 9)], [("a", 2)], [(None, 3)], [("c", 4), ("a", 1)]
+        ):
             table.merge(frame(spark, PAIRS, batch * copies))
         assert_rows(table.read(), [("a", 1), (None, 3), ("b", 9), ("c", 4)] * copies)
         assert_rows(table.read(frame(spark, PAIRS, [("a", 0)]), before=3), [("a", 2)] * copies)
@@ -83,6 +85,14 @@ def test_an_export_reads_back_exactly_and_replaces_the_last(spark, tmp_path):
     assert_rows(read_dimension(spark, str(tmp_path), schemas.BUYER), buyers)
 
 
+def test_an_export_leaves_other_files_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_dimension(frame(spark, PAIRS, []), str(target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_dictionary_file_with_a_byte_order_mark_and_crlf(spark, tmp_path):
     (tmp_path / "names.csv").write_bytes('\ufeffname,english\r\nx,"a, ""b"""\r\ny,\r\n'.encode())
     dictionary = read_dimension(spark, str(tmp_path), schemas.CATEGORY_DICTIONARY)
@@ -101,7 +111,9 @@ def test_a_dimension_is_republished_only_when_it_changes(spark, tmp_path):
 
 
 def test_a_database_range_is_filtered_there_and_divided_without_loss(spark, database_url):
-    loaded = ["2024-03-07", "2024-03-07 00:00:00.000001", *["2024-03-08"] * 9, "2024-03-08 00:00:01"]
+    loaded = [
+        "2024-03-07", "2024-03-07 00:00:00.000001", *["2024-03-08"] * 9, "2024-03-08 00:00:01"
+    ]
     odd = {"order_status": " é😀" * 20_000, "payment_type": "", "product_id": ["b", None, ""]}
     rows = frame(spark, schemas.LANDING, [landed(n, time, **odd) for n, time in enumerate(loaded)])
     rows = rows.withColumn("channel", F.lit("web"))
@@ -109,7 +121,9 @@ def test_a_database_range_is_filtered_there_and_divided_without_loss(spark, data
     table.append(rows, lists_as_json=True)
 
     for connections in (1, 4):
-        read = read_jdbc_increment(spark, table, "2024-03-07", "2024-03-08", connections=connections)
+        read = read_jdbc_increment(
+            spark, table, "2024-03-07", "2024-03-08", connections=connections
+        )
         assert_rows(read, rows.where("id BETWEEN 1 AND 10"))
         assert read.select(F.spark_partition_id()).distinct().count() == connections
     assert "*GreaterThan(load_timestamp" in plan_of(read)

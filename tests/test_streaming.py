@@ -14,8 +14,8 @@ from waybill.operators.curation import curate_orders
 from waybill.plans import streams
 from waybill.plans.catalog import sql_for, with_shared_views
 from waybill.session import setting
-from waybill.sources.replay import Inbox
 from waybill.sources.topic import Topic
+from waybill.storage.scratch import scratch_dir
 from waybill.storage.tables import BatchTable, KeyedTable, SnapshotTable
 from waybill.streaming import alerts, dedup, flow, views
 from waybill.streaming.runner import CATCH_UP, append_to_folder
@@ -27,8 +27,12 @@ def two_state_partitions(spark):
         yield
 
 
-def deliver(inbox: Inbox, *rows) -> None:
-    inbox.deliver(frame(inbox.stream.sparkSession, inbox.stream.schema, rows))
+def new_inbox(spark, schema) -> BatchTable:
+    return BatchTable(spark, scratch_dir(spark, "inbox"), schema)
+
+
+def deliver(inbox: BatchTable, *rows) -> None:
+    inbox.append(frame(inbox.spark, inbox.schema, rows))
 
 
 def emitted(stream, folder):
@@ -46,27 +50,31 @@ def emitted(stream, folder):
         ("stream_state_scorecard", views.LiveScorecard, (SnapshotTable, "replace")),
     ],
 )
-def test_a_view_minds_neither_disorder_nor_a_stop(shop, rough_dir, tmp_path, name, view_class, stop):
+def test_a_view_minds_neither_disorder_nor_a_stop(
+    shop, rough_dir, tmp_path, name, view_class, stop
+):
     static = (shop.sellers, shop.reviews) if view_class is views.LiveScorecard else ()
     view = view_class(shop.spark, str(tmp_path), *static)
-    inbox = Inbox(shop.spark, schemas.LANDING)
-    inbox.deliver(shop.landing.where("hash(id) > 0"))
-    view.start(inbox.stream, CATCH_UP).awaitTermination()
+    inbox = new_inbox(shop.spark, schemas.LANDING)
+    inbox.append(shop.landing.where("hash(id) > 0"))
+    view.start(inbox.stream(), CATCH_UP).awaitTermination()
     assert not view.read().isEmpty()
 
-    inbox.deliver(shop.landing.where("hash(id) <= 0"))
+    inbox.append(shop.landing.where("hash(id) <= 0"))
     with stopped_at(*stop):
-        view.start(inbox.stream, CATCH_UP).awaitTermination()
-    view.start(inbox.stream, CATCH_UP).awaitTermination()
+        view.start(inbox.stream(), CATCH_UP).awaitTermination()
+    view.start(inbox.stream(), CATCH_UP).awaitTermination()
     assert_matches_sql(view.read(), sql_for(name), rough_dir)
 
 
 def test_curation_resumes_after_a_stop_between_the_sinks(spark, tmp_path, store):
     rows = [landed(1, "2024-03-02"), landed(2, "2024-03-01"), landed(3, "2024-03-02")]
-    inbox = Inbox(spark, schemas.LANDING)
+    inbox = new_inbox(spark, schemas.LANDING)
 
     def catch_up():
-        flow.stream_curate(inbox.stream, store, tmp_path / "checkpoint", CATCH_UP).awaitTermination()
+        flow.stream_curate(
+            inbox.stream(), store, tmp_path / "checkpoint", CATCH_UP
+        ).awaitTermination()
 
     deliver(inbox, rows[0])
     catch_up()
@@ -96,15 +104,17 @@ def test_curation_runs_on_an_interval(spark, tmp_path, store):
 
 
 def test_limited_pulls_and_a_stop_do_not_change_what_lands(spark, tmp_path):
-    inbox = Inbox(spark, schemas.RECORD)
+    inbox = new_inbox(spark, schemas.RECORD)
     topic, landing = Topic(spark, f"{tmp_path}/topic"), Landing.at(spark, f"{tmp_path}/landing")
     invalid = BatchTable(spark, f"{tmp_path}/invalid", schemas.REJECTED_RECORD)
-    logged = [record(order_id=o, log_time=at(f"2024-03-0{day}")) for day in (3, 1, 2) for o in "abcd"]
+    logged = [
+        record(order_id=o, log_time=at(f"2024-03-0{day}")) for day in (3, 1, 2) for o in "abcd"
+    ]
     deliver(inbox, *logged, record(price=None))
 
     def catch_up():
         _, consumer = flow.stream_to_landing(
-            inbox.stream, topic, landing, invalid, f"{tmp_path}/checkpoint", CATCH_UP, max_files=1
+            inbox.stream(), topic, landing, invalid, f"{tmp_path}/checkpoint", CATCH_UP, max_files=1
         )
         consumer.awaitTermination()
 
@@ -138,8 +148,8 @@ def test_bounded_deduplication_forgets_old_keys_and_drops_late_messages(spark, t
     def message(order, published):
         return envelope(f"{order}{published}", encoded({"order_id": order}), published)
 
-    inbox = Inbox(spark, schemas.ENVELOPE)
-    passed = dedup.dedup_within(inbox.stream, timedelta(hours=1))
+    inbox = new_inbox(spark, schemas.ENVELOPE)
+    passed = dedup.dedup_within(inbox.stream(), timedelta(hours=1))
     pulls = [
         [message("a", "2024-03-01 10:00")] * 20 + [message("untimed", None)],
         [message("a", "2024-03-01 10:30"), message("b", "2024-03-02 10:00")],
@@ -160,11 +170,13 @@ def test_bounded_deduplication_of_messages_in_order_loses_no_key(spark, shop, ro
 
 
 def test_a_lag_alert_waits_for_the_deadline_and_fires_during_silence(spark, tmp_path):
-    log, landing = Inbox(spark, schemas.RECORD), Inbox(spark, schemas.LANDING)
-    ticks = Inbox(spark, alerts.wall_clock(spark).schema)
-    overdue = alerts.landing_lag_alerts(log.stream, landing.stream, ticks.stream)
+    log, landing = new_inbox(spark, schemas.RECORD), new_inbox(spark, schemas.LANDING)
+    ticks = new_inbox(spark, alerts.wall_clock(spark).schema)
+    overdue = alerts.landing_lag_alerts(log.stream(), landing.stream(), ticks.stream())
 
-    deliver(log, *[record(order_id=f"o{n}") for n in (1, 2, 3, 3)], record(log_time=at("2024-03-09")))
+    deliver(
+        log, *[record(order_id=f"o{n}") for n in (1, 2, 3, 3)], record(log_time=at("2024-03-09"))
+    )
     assert emitted(overdue, tmp_path).isEmpty()
     deliver(landing, landed(1, "2024-03-01 10:05:00"), landed(2, "2024-03-01 10:05:00.000001"))
     deliver(ticks, (at("2024-03-01 10:07"),))
@@ -173,8 +185,8 @@ def test_a_lag_alert_waits_for_the_deadline_and_fires_during_silence(spark, tmp_
 
 
 def test_a_review_alerts_once_whichever_side_comes_first(spark, tmp_path):
-    reviews, landing = Inbox(spark, schemas.REVIEW), Inbox(spark, schemas.LANDING)
-    flagged = alerts.late_review_alerts(reviews.stream, landing.stream)
+    reviews, landing = new_inbox(spark, schemas.REVIEW), new_inbox(spark, schemas.LANDING)
+    flagged = alerts.late_review_alerts(reviews.stream(), landing.stream())
     late = [landed(n, order_delivered_customer_date=at("2023-05-11")) for n in (1, 2)]
     poor = [(n, f"o{n}", 2, None, None) for n in (1, 2, 3)]
 

@@ -25,6 +25,7 @@ from waybill.sources.database import DatabaseTable, read_jdbc_increment
 from waybill.sources.marketplace import Marketplace
 from waybill.sources.topic import Topic
 from waybill.storage.cursor import FIRST_CURSOR, Cursor, Increment
+from waybill.storage.folder import Folder
 from waybill.storage.sinks import DAY, CuratedStore, FolderSink, WarehouseSink
 from waybill.storage.tables import BATCH, BatchTable, SnapshotTable
 from waybill.streaming import flow as streams
@@ -47,9 +48,12 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 _TIME = {"type": _instant, "metavar": "TIME"}
+_PAIRS = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 OPTIONS = {
     "data": {"help": "folder that holds the marketplace's tables as <name>.parquet"},
     "output": {"help": "new Parquet folder for the result; without it the first rows are shown"},
+    "work-dir": {"help": "folder in which the query keeps what it stores, instead of scratch"},
+    "set": {**_PAIRS, "help": "a time or number that the query takes, such as since=2024-03-01"},
     "source": {"help": "CSV file, or folder of CSV files"},
     "target": {"help": "folder to write to"},
     "root": {"help": "folder for the tables and cursors of all stages"},
@@ -59,7 +63,7 @@ OPTIONS = {
     "landing": {"help": "folder of the landing table, or the jdbc: URL of its database"},
     "table": {"default": "order_landing", "help": "name of the landing table in the database"},
     "load-column": {"default": "load_timestamp", "help": "the database's column of load times"},
-    "jdbc-option": {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"},
+    "jdbc-option": {**_PAIRS, "help": "one of Spark's JDBC options, such as user"},
     "warehouse": {"help": "name of the warehouse table in Spark's catalog"},
     "warehouse-location": {"help": "folder for the warehouse table's files"},
     "folder": {"help": "Parquet folder of curated rows"},
@@ -97,6 +101,12 @@ def _landed(spark: SparkSession, args: Arguments, since: datetime = FIRST_CURSOR
     return rows.withColumnRenamed(args.load_column, "load_timestamp")
 
 
+def _refuse_shared_state(spark: SparkSession, args: Arguments, other: str) -> None:
+    """The load and the stream number their batches independently, so they cannot take turns."""
+    if Folder(spark, args.state).exists(other):
+        raise SystemExit(f"{args.state} holds a {other}: use either load or stream-curate on it")
+
+
 def _tell(increment: Increment | None) -> None:
     if increment:
         print(f"run {increment.run_no}: after {increment.since} up to {increment.until}")
@@ -106,7 +116,13 @@ def _tell(increment: Increment | None) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query."""
-    result = named_queries()[args.name](spark, args.data)
+    run = named_queries()[args.name]
+    given = {name: int(value) if value.isdigit() else value for name, value in args.set}
+    if args.work_dir:
+        given["work_dir"] = args.work_dir
+    if unknown := set(given) - set(inspect.signature(run).parameters):
+        raise SystemExit(f"{args.name} takes no {', '.join(sorted(unknown))}")
+    result = run(spark, args.data, **given)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -135,6 +151,7 @@ def land(spark: SparkSession, args: Arguments) -> None:
 
 def load(spark: SparkSession, args: Arguments) -> None:
     """Curate the landing rows past the cursor into the warehouse table and the Parquet folder."""
+    _refuse_shared_state(spark, args, "checkpoint")
     cursor = _cursor(spark, args)
     _tell(load_increment(_landed(spark, args, cursor.position()), _store(spark, args), cursor))
 
@@ -153,7 +170,8 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 
 def repair(spark: SparkSession, args: Arguments) -> None:
     """Find and mend the rows that the curated sinks have lost or doubled."""
-    loaded = orders_between(_landed(spark, args), None, _load_position(spark, args), "load_timestamp")
+    position = _load_position(spark, args)
+    loaded = orders_between(_landed(spark, args), None, position, "load_timestamp")
     report = repair_sinks(curate_orders(loaded), _store(spark, args))
     report.where("missing_rows + surplus_rows > 0").orderBy("sink", DAY).show(1000)
 
@@ -193,6 +211,7 @@ def stream_land(spark: SparkSession, args: Arguments) -> None:
 
 def stream_curate(spark: SparkSession, args: Arguments) -> None:
     """Keep curating landing rows into the warehouse table and the Parquet folder."""
+    _refuse_shared_state(spark, args, "cursor")
     landing = Landing.at(spark, args.landing).records.stream()
     interval = CATCH_UP if args.once else args.every
     checkpoint = f"{args.state}/checkpoint"
@@ -216,7 +235,7 @@ def export_static(spark: SparkSession, args: Arguments) -> None:
 
 # Each command with its required and its optional options.
 COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, str]] = {
-    query: ("data", "output"),
+    query: ("data", "output work-dir set"),
     load_extract: ("source log", "log-time"),
     publish: ("log topic state", "now"),
     land: ("topic landing", ""),
@@ -243,7 +262,9 @@ def _parser() -> argparse.ArgumentParser:
         if run is query:
             command.add_argument("name", choices=named_queries(), metavar="NAME")
         for option in f"{required} {optional}".split():
-            command.add_argument(f"--{option}", required=option in required.split(), **OPTIONS[option])
+            command.add_argument(
+                f"--{option}", required=option in required.split(), **OPTIONS[option]
+            )
     return parser
 
 

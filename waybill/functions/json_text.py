@@ -35,4 +35,5 @@ def parse_framed(text: Column, kind: DataType) -> Column:
 def framed_object(parsed: Column) -> Column:
     """The parsed object, or null unless the text was exactly one well-formed JSON object."""
     values = parsed["values"]
-    return F.when(parsed["malformed"].isNull() & parsed["closed"] & (F.size(values) == 1), values[0])
+    is_whole = parsed["malformed"].isNull() & parsed["closed"]
+    return F.when(is_whole & (F.size(values) == 1), values[0])

@@ -13,7 +13,7 @@ from waybill.storage.tables import BatchTable
 def fetch_orders(
     log: DataFrame, since: Instant, now: Instant | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The valid records logged after since and up to now, and the invalid ones with their errors."""
+    """The valid records logged after since and up to now, and the invalid ones with errors."""
     return split_invalid(orders_between(log, since, or_now(now)))
 
 

@@ -69,7 +69,11 @@ class DailyScorecard:
         self._runs = Journal(spark, f"{path}/runs")
 
     def refresh(
-        self, landing: DataFrame, sellers: DataFrame, reviews: DataFrame, through: date | None = None
+        self,
+        landing: DataFrame,
+        sellers: DataFrame,
+        reviews: DataFrame,
+        through: date | None = None,
     ) -> None:
         """Add the reports of the load dates after the last reported one.
 

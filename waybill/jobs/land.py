@@ -33,6 +33,10 @@ class Landing:
             records.append(start_with, batch=0)
         return cls(records, BatchTable(spark, f"{path}/rejects", REJECTED_MESSAGE))
 
+    def added_since_start(self) -> DataFrame:
+        """The rows that have landed in a table that was started with older ones."""
+        return self.records.read(self.records.batches()[1:])
+
 
 def keep_rejects(unusable: DataFrame, rejects: BatchTable) -> None:
     """Store each unusable delivery once, however often it is pulled."""

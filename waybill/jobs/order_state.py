@@ -31,8 +31,8 @@ class CurrentOrders:
         self._table = KeyedTable(spark, path, self.SCHEMA, ["order_id"])
 
     def _newest(self, records: DataFrame) -> DataFrame:
-        versions = drop_incomplete(records, ["order_id", "log_time"]).select("order_id", *self.STATE)
-        return latest_per_key(versions, ["order_id"], self.STATE)
+        versions = drop_incomplete(records, ["order_id", "log_time"])
+        return latest_per_key(versions.select("order_id", *self.STATE), ["order_id"], self.STATE)
 
     def fill(self, records: DataFrame) -> None:
         """Give a new table its first content, against which later changes are told."""
@@ -77,7 +77,9 @@ class StatusHistory:
 
     def __init__(self, spark: SparkSession, path: str):
         self._sightings = BatchTable(spark, f"{path}/sightings", self.SIGHTINGS)
-        self._periods = KeyedTable(spark, f"{path}/periods", self.PERIODS, ["order_id"], unique=False)
+        self._periods = KeyedTable(
+            spark, f"{path}/periods", self.PERIODS, ["order_id"], unique=False
+        )
 
     def update(self, records: DataFrame) -> None:
         """Take in an increment and work out the periods anew for the orders that it touches."""

@@ -20,15 +20,10 @@ from waybill.storage.scratch import materialize
 
 # Words that say what a learned theme is about. They name themes and play no part in finding them.
 CUE_WORDS = {
-    "delivery": {
-        "arrive", "arrived", "box", "carrier", "courier", "crushed", "delay", "delayed",
-        "delivered", "delivery", "late", "lost", "package", "parcel", "shipping", "slow", "waiting",
-    },
-    "product": {
-        "broken", "color", "colour", "defective", "fake", "faulty", "missing", "new", "piece",
-        "quality", "size", "used", "wrong",
-    },
-    "service": {"answer", "contact", "refund", "reply", "response", "rude", "seller", "support"},
+    "delivery": """arrive arrived box carrier courier crushed delay delayed delivered delivery late
+        lost package parcel shipping slow waiting""",
+    "product": "broken color colour defective fake faulty missing new piece quality size wrong",
+    "service": "answer contact refund reply response rude seller support",
 }
 WORD = r"[\p{L}\p{M}]+(?:'\p{L}+)?"
 VOCABULARY_SIZE = 5_000
@@ -47,7 +42,9 @@ def _word_set(words: list[str]) -> str:
     return "(" + ", ".join("'" + word.replace("'", r"\'") + "'" for word in words) + ")"
 
 
-def complaint_clauses(reviews: DataFrame, poor_score: int = 2, language: str = "english") -> DataFrame:
+def complaint_clauses(
+    reviews: DataFrame, poor_score: int = 2, language: str = "english"
+) -> DataFrame:
     """The distinct clauses of each poor review, each as its sorted words without stop words."""
     poor = reviews.where((F.col("review_score") <= poor_score) & (F.col("review_comment") != ""))
     clauses = poor.select(
@@ -68,7 +65,7 @@ def _describe(centre: np.ndarray, vocabulary: list[str]) -> Theme:
     heaviest = sorted(zip(-centre.round(6), vocabulary, strict=True))[:4]
     terms = " ".join(word for weight, word in heaviest if -weight >= centre.max() / 4)
     weights = {
-        subject: sum(weight for weight, word in zip(centre, vocabulary, strict=True) if word in cues)
+        subject: centre[np.isin(vocabulary, cues.split())].sum()
         for subject, cues in CUE_WORDS.items()
     }
     subject = max(weights, key=weights.get)

@@ -60,7 +60,8 @@ def forecast_state_orders(daily: DataFrame, first_day: date, days: int = 28) ->
     Where daily reaches into the forecast, actual_orders shows how good the forecast was.
     """
     daily = materialize(daily)
-    history = daily.withColumn("day", F.datediff("purchase_date", F.lit(first_day))).where("day < 0")
+    day = F.datediff("purchase_date", F.lit(first_day))
+    history = daily.withColumn("day", day).where("day < 0")
     recent_orders = F.expr(f"sum(actual_orders * pow(2, day / {SHARE_HALF_LIFE_DAYS})) AS recent")
     totals = _total_forecast(history, days).agg(F.collect_list(F.struct("day", "total")))
     states = history.groupBy("customer_state").agg(recent_orders)

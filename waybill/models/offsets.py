@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import lookup
+from waybill.storage.tables import SnapshotTable
 
 # Sums over tasks differ in their last digits from run to run. Predictions leave those out.
 PREDICTION_PLACES = 6
@@ -26,22 +27,27 @@ def shrunk_offsets(
 
 @dataclass(frozen=True)
 class OffsetModel:
-    """A fitted pipeline that yields ``baseline``, and the offsets of the groups."""
+    """Fitted Spark ML stages that yield ``baseline``, and the offsets of the groups."""
 
-    pipeline: PipelineModel
+    stages: PipelineModel
     offsets: DataFrame
 
     def save(self, path: str) -> None:
-        """Store the model in a new folder."""
-        self.pipeline.save(f"{path}/pipeline")
-        self.offsets.write.parquet(f"{path}/offsets")
+        """Store the model. The offsets come last, and with them the model counts as stored."""
+        self.stages.write().overwrite().save(f"{path}/stages")
+        SnapshotTable(self.offsets.sparkSession, f"{path}/offsets").replace(self.offsets)
+
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        return SnapshotTable(spark, f"{path}/offsets").version() is not None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "OffsetModel":
-        return cls(PipelineModel.load(f"{path}/pipeline"), spark.read.parquet(f"{path}/offsets"))
+        offsets = SnapshotTable(spark, f"{path}/offsets").read()
+        return cls(PipelineModel.load(f"{path}/stages"), offsets)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add score: the baseline plus the offset, which is 0 for a group never seen."""
-        scored = self.pipeline.transform(rows).select(*rows.columns, "baseline")
+        scored = self.stages.transform(rows).select(*rows.columns, "baseline")
         corrected = lookup(scored, self.offsets, self.offsets.columns[0])
         return corrected.select(*rows.columns, F.expr("baseline + zeroifnull(offset) AS score"))

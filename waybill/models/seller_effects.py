@@ -21,7 +21,9 @@ def seller_destinations(landing: DataFrame, sellers: DataFrame, buyers: DataFram
     return cells.join(sellers, "seller_id", "left_semi")
 
 
-def seller_delay_effects(cells: DataFrame, iterations: int = 10, prior_orders: int = 5) -> DataFrame:
+def seller_delay_effects(
+    cells: DataFrame, iterations: int = 10, prior_orders: int = 5
+) -> DataFrame:
     """Fit days = mean + seller effect + state effect by updating the two effects in turn.
 
     A seller's effect is shrunk as if it had prior_orders more orders of no effect. The updates
@@ -32,7 +34,8 @@ def seller_delay_effects(cells: DataFrame, iterations: int = 10, prior_orders: i
     seller = Window.partitionBy("seller_id")
     effect_in_cell = unexplained.over(seller) / (F.sum("orders").over(seller) + prior_orders)
 
-    with cached(materialize(cells).repartition("seller_id")) as cells:
+    cells = materialize(cells)
+    with cached(cells.repartition(len(cells.inputFiles()), "seller_id")) as cells:
         mean = F.lit(cells.agg(F.expr("sum(days) / sum(orders)")).first()[0]).cast("double")
         # A state's baseline is the overall mean plus the state's effect.
         based = cells.withColumn("baseline", mean)

@@ -27,7 +27,9 @@ def round_money(rows: DataFrame, columns: Sequence[str] = AMOUNTS, scale: int =
     return rows.withColumns({name: F.round(name, scale) for name in columns})
 
 
-def parse_order_times(rows: DataFrame, columns: Sequence[str] = (PURCHASED, DELIVERED)) -> DataFrame:
+def parse_order_times(
+    rows: DataFrame, columns: Sequence[str] = (PURCHASED, DELIVERED)
+) -> DataFrame:
     """Make timestamps of columns that a source may deliver as text. Bad text becomes null."""
     return rows.withColumns({name: F.col(name).try_cast("timestamp") for name in columns})
 

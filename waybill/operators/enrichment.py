@@ -63,7 +63,8 @@ def with_buyer_position(orders: DataFrame, buyers: DataFrame, geo_points: DataFr
 
 def with_customer_geo(orders: DataFrame, buyers: DataFrame, geo_points: DataFrame) -> DataFrame:
     """Like with_buyer_position, with the macro_region of the buyer's state as well."""
-    return with_buyer_position(orders, with_region(buyers, geo_points, "customer_state"), geo_points)
+    in_regions = with_region(buyers, geo_points, "customer_state")
+    return with_buyer_position(orders, in_regions, geo_points)
 
 
 def per_route(
@@ -96,7 +97,9 @@ def product_categories(products: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def translate_categories(orders: DataFrame, products: DataFrame, dictionary: DataFrame) -> DataFrame:
+def translate_categories(
+    orders: DataFrame, products: DataFrame, dictionary: DataFrame
+) -> DataFrame:
     """One row per order and known product, with the product's category."""
     categories = product_categories(products, dictionary)
     return lookup(per_product(orders), categories, "product_id", "inner")

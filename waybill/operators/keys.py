@@ -46,7 +46,9 @@ def _one_per_key(
     return chosen.select(*columns, *totals)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order, **totals: Column) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Order, **totals: Column
+) -> DataFrame:
     """Each key's least row, with any aggregates over all its rows beside it.
 
     Nulls are least, and ties go to the remaining columns, so the result is deterministic.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, VariantType
 
@@ -30,7 +30,7 @@ def encode_orders(records: DataFrame) -> DataFrame:
         for name, kind in types_of(RECORD).items()
     ]
     body = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-    return spread(records).withColumn("data", to_base64(body))
+    return records.withColumn("data", to_base64(body))
 
 
 def to_envelopes(records: DataFrame, published_at: Instant | None = None) -> DataFrame:
@@ -82,7 +82,9 @@ def decode_messages(envelopes: DataFrame, fields: Sequence[str] = RECORD_FIELDS)
 def empty_to_null(decoded: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """A value that is exactly the empty text means none. White space and list items stay."""
     empty = {name: '""' if name in LIST_COLUMNS else "" for name in fields}
-    return decoded.withColumns({name: F.expr(f"nullif({name}, '{empty[name]}')") for name in fields})
+    return decoded.withColumns(
+        {name: F.expr(f"nullif({name}, '{empty[name]}')") for name in fields}
+    )
 
 
 def sellers_to_json(rows: DataFrame, column: str = "seller_ids") -> DataFrame:
@@ -104,15 +106,16 @@ def flatten_messages(envelopes: DataFrame, fields: Sequence[str] = RECORD_FIELDS
     return _with_landing_types(sellers_to_json(text) if "seller_ids" in fields else text)
 
 
+def _value(text: Column, kind: DataType) -> Column:
+    return parse_as(text, kind) if is_parsed(kind) else json_strings(text)
+
+
 def _with_landing_types(text: DataFrame) -> DataFrame:
     kinds = types_of(LANDED_RECORD)
     as_text = {name: f"_text_{name}" for name in text.columns if kinds.get(name, TEXT) != TEXT}
     if not as_text:
         return text
-    values = [
-        (parse_as(F.col(old), kinds[name]) if is_parsed(kinds[name]) else json_strings(old)).alias(name)
-        for name, old in as_text.items()
-    ]
+    values = [_value(F.col(old), kinds[name]).alias(name) for name, old in as_text.items()]
     # As in with_parsed, a generator keeps later filters from parsing the values again.
     typed = text.withColumnsRenamed(as_text).select("*", F.inline(F.array(F.struct(*values))))
     misfit = " OR ".join(f"{old} IS NOT NULL AND {name} IS NULL" for name, old in as_text.items())

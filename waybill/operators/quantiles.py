@@ -58,9 +58,9 @@ def banded_quantiles(
     for fraction in fractions.values():
         passed = _reaches(F.col("places_before"), fraction)
         holds_a_place |= _reaches(F.col("places_so_far"), fraction) & ~passed
-    wanted = materialize(bands.where(holds_a_place).select(*keys, "band", "places_before", "places"))
+    wanted = bands.where(holds_a_place).select(*keys, "band", "places_before", "places")
 
-    inside = lookup(banded, wanted, [*keys, "band"], "inner", nulls_match=True)
+    inside = lookup(banded, materialize(wanted), [*keys, "band"], "inner", nulls_match=True)
     counts = inside.groupBy(*inside.columns).count()
     in_band = F.sum("count").over(Window.partitionBy(*keys, "band").orderBy(value))
     return (

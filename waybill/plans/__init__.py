@@ -1,6 +1,6 @@
 """Named queries: each runs a job or report on a folder of marketplace tables.
 
 Every public function of the topic modules takes ``(spark, data_dir)`` and returns a DataFrame.
-Queries that store something do so in scratch space and return what they read back. To keep their
-output, call the jobs and reports that they wire together, or use the command line.
+Those that store something also take a ``work_dir`` of their own. Called again with the same one,
+they resume or refresh what is there. Without one they work in scratch space.
 """

@@ -1,10 +1,11 @@
-"""What the named queries share: their default dates and their places in scratch space."""
+"""What the named queries share: their default dates and the place where they store things."""
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from waybill.storage.cursor import Cursor
 from waybill.storage.scratch import scratch_dir
 from waybill.storage.sinks import CuratedStore
 from waybill.storage.tables import BatchTable, SnapshotTable
@@ -16,22 +17,30 @@ COLLECTOR_CURSOR = "2024-03-13 00:00:00"
 PULLED_AT = "2024-03-15 12:00:00"
 
 
-def new_table_name() -> str:
-    return f"curated_orders_{uuid.uuid4().hex}"
+class Workspace:
+    """The tables, cursors and checkpoints of one query, under work_dir or in scratch space."""
 
+    def __init__(self, spark: SparkSession, work_dir: str | None = None):
+        self.spark = spark
+        self.root = str(work_dir).rstrip("/") if work_dir else scratch_dir(spark, "work")
+        digest = hashlib.sha256(self.root.encode()).hexdigest()
+        self.warehouse_table = f"curated_orders_{digest[:16]}"
 
-def new_store(spark: SparkSession) -> CuratedStore:
-    return CuratedStore.under(spark, scratch_dir(spark, "curated"), new_table_name())
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
 
+    def curated_store(self) -> CuratedStore:
+        return CuratedStore.under(self.spark, self.path("curated"), self.warehouse_table)
 
-def new_snapshot(spark: SparkSession, label: str) -> SnapshotTable:
-    return SnapshotTable(spark, scratch_dir(spark, label))
+    def cursor(self) -> Cursor:
+        return Cursor(self.spark, self.path("cursor"))
 
+    def batches(self, name: str, schema: StructType) -> BatchTable:
+        return BatchTable(self.spark, self.path(name), schema)
 
-def new_batch_table(spark: SparkSession, label: str, schema: StructType) -> BatchTable:
-    return BatchTable(spark, scratch_dir(spark, label), schema)
+    def snapshot(self, name: str) -> SnapshotTable:
+        return SnapshotTable(self.spark, self.path(name))
 
-
-def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Publish rows as a table and read them back."""
-    return new_snapshot(rows.sparkSession, label).replace(rows)
+    def stored(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table by rows and read it back."""
+        return self.snapshot(name).replace(rows)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill import schemas
 from waybill.functions.times import Instant
 from waybill.jobs.collect import fetch_orders, publish_new_orders
 from waybill.jobs.extract import OrderLog, append_order_log
@@ -12,51 +13,35 @@ from waybill.jobs.load import load_increment
 from waybill.operators import keys, ordering, orders, rejects
 from waybill.operators.extract import order_fields, type_orders
 from waybill.operators.messages import flatten_messages, open_envelopes
-from waybill.plans.common import (
-    AS_OF,
-    COLLECTOR_CURSOR,
-    PULLED_AT,
-    new_batch_table,
-    new_store,
-    new_table_name,
-    stored,
-)
+from waybill.plans.common import AS_OF, COLLECTOR_CURSOR, PULLED_AT, Workspace
 from waybill.reports.regional import scorecard_with_arrivals
-from waybill.schemas import (
-    INT,
-    RECORD_KEY,
-    REJECTED_LINE,
-    REJECTED_MESSAGE,
-    REJECTED_RECORD,
-    TEXT,
-    TIME,
-    layout,
-)
+from waybill.schemas import RECORD_KEY
 from waybill.sources.marketplace import Marketplace
 from waybill.sources.topic import Topic
-from waybill.storage.cursor import Cursor
-from waybill.storage.scratch import scratch_dir
 
 
-def build_order_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_order_view(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the wide view of the shop's orders: one row per item and payment."""
     shop = Marketplace(spark, data_dir)
-    return stored(orders.build_order_view(shop.headers, shop.payments, shop.items), "order-view")
+    view = orders.build_order_view(shop.headers, shop.payments, shop.items)
+    return Workspace(spark, work_dir).stored("order_view", view)
 
 
-def load_order_extract(spark: SparkSession, data_dir: str, log_time: Instant = AS_OF) -> DataFrame:
-    """Load the received order extracts into a new order log, setting faulty lines aside."""
-    shop = Marketplace(spark, data_dir)
-    log = OrderLog.at(spark, scratch_dir(spark, "log"))
-    append_order_log(shop.order_lines, log, log_time)
+def load_order_extract(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, log_time: Instant = AS_OF
+) -> DataFrame:
+    """Load the received order extracts into an order log, setting faulty lines aside."""
+    lines = Marketplace(spark, data_dir).order_lines
+    log = OrderLog.at(spark, Workspace(spark, work_dir).path("log"))
+    append_order_log(lines, log, log_time)
     return log.records.read()
 
 
-def extract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the extract lines that cannot be loaded, each with its first fault."""
     lines = Marketplace(spark, data_dir).order_lines
     _, faulty = rejects.split_rejects(type_orders(order_fields(lines)))
-    return stored(faulty.select(*REJECTED_LINE.names), "extract-rejects")
+    return Workspace(spark, work_dir).stored("rejects", faulty.select(*schemas.REJECTED_LINE.names))
 
 
 def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +51,15 @@ def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_new_orders(
-    spark: SparkSession, data_dir: str, since: Instant = COLLECTOR_CURSOR, now: Instant = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    since: Instant = COLLECTOR_CURSOR,
+    now: Instant = AS_OF,
 ) -> DataFrame:
     """The valid records logged after a cursor and up to now. Invalid ones are set aside."""
     valid, invalid = fetch_orders(Marketplace(spark, data_dir).log, since, now)
-    new_batch_table(spark, "invalid-records", REJECTED_RECORD).append(invalid)
+    Workspace(spark, work_dir).stored("rejects", invalid)
     return valid
 
 
@@ -84,49 +73,53 @@ def latest_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordering.latest_order(Marketplace(spark, data_dir).log)
 
 
-def publish_order_messages(spark: SparkSession, data_dir: str, now: Instant = AS_OF) -> DataFrame:
+def publish_order_messages(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, now: Instant = AS_OF
+) -> DataFrame:
     """Run the collector once over the log and read the published messages back from the topic."""
-    shop = Marketplace(spark, data_dir)
-    topic = Topic(spark, scratch_dir(spark, "topic"))
-    invalid = new_batch_table(spark, "invalid-records", REJECTED_RECORD)
-    publish_new_orders(shop.log, topic, invalid, Cursor(spark, scratch_dir(spark, "cursor")), now)
-    shown = layout(order_id=TEXT, order_item_id=INT, payment_sequential=INT, log_time=TIME)
+    shop, work = Marketplace(spark, data_dir), Workspace(spark, work_dir)
+    topic = Topic(spark, work.path("topic"))
+    invalid = work.batches("rejects", schemas.REJECTED_RECORD)
+    publish_new_orders(shop.log, topic, invalid, work.cursor(), now)
+    shown = shop.log.select(*RECORD_KEY, "log_time").schema
     return open_envelopes(topic.published(), shown).select("payload.*", "ordering_key", "data")
 
 
 def land_order_messages(
-    spark: SparkSession, data_dir: str, loaded_at: Instant = PULLED_AT
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, loaded_at: Instant = PULLED_AT
 ) -> DataFrame:
     """Land the waiting messages in a copy of the landing table and return the added rows."""
-    shop = Marketplace(spark, data_dir)
-    landing = Landing.at(spark, scratch_dir(spark, "landing"), start_with=shop.landing)
+    shop, work = Marketplace(spark, data_dir), Workspace(spark, work_dir)
+    landing = Landing.at(spark, work.path("landing"), start_with=shop.landing)
     return land_messages(shop.messages, landing, loaded_at).drop("id", "delivery_attempt")
 
 
-def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the waiting messages that are unusable, with the stage at which each fails."""
     _, unusable = rejects.split_rejects(flatten_messages(Marketplace(spark, data_dir).messages))
-    kept = new_batch_table(spark, "message-rejects", REJECTED_MESSAGE)
+    kept = Workspace(spark, work_dir).batches("rejects", schemas.REJECTED_MESSAGE)
     keep_rejects(unusable, kept)
     return kept.read()
 
 
-def extract_to_warehouse(spark: SparkSession, data_dir: str, log_time: Instant = AS_OF) -> DataFrame:
+def extract_to_warehouse(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, log_time: Instant = AS_OF
+) -> DataFrame:
     """Take the order extracts through every stage and return what reaches the warehouse."""
-    shop = Marketplace(spark, data_dir)
-    flow = OrderFlow(spark, scratch_dir(spark, "flow"), new_table_name())
+    shop, work = Marketplace(spark, data_dir), Workspace(spark, work_dir)
+    flow = OrderFlow(spark, work.root, work.warehouse_table)
     flow.run(shop.order_lines, log_time)
     return flow.store.warehouse_rows().drop("ack_id", "publish_time", "load_timestamp")
 
 
 def messages_to_scorecard(
-    spark: SparkSession, data_dir: str, loaded_at: Instant = PULLED_AT
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, loaded_at: Instant = PULLED_AT
 ) -> DataFrame:
     """Land the waiting messages, load the curated store, and report the seller states."""
-    shop = Marketplace(spark, data_dir)
-    landing = Landing.at(spark, scratch_dir(spark, "landing"), start_with=shop.landing)
-    added = land_messages(shop.messages, landing, loaded_at)
+    shop, work = Marketplace(spark, data_dir), Workspace(spark, work_dir)
+    landing = Landing.at(spark, work.path("landing"), start_with=shop.landing)
+    land_messages(shop.messages, landing, loaded_at)
     enlarged = landing.records.read()
-    load_increment(enlarged, new_store(spark), Cursor(spark, scratch_dir(spark, "cursor")))
-    is_added = F.col("id") >= added.agg(F.min("id")).scalar()
+    load_increment(enlarged, work.curated_store(), work.cursor())
+    is_added = F.col("id") >= landing.added_since_start().agg(F.min("id")).scalar()
     return scorecard_with_arrivals(enlarged, shop.sellers, shop.reviews, is_added)

@@ -1,5 +1,6 @@
 """The models, fitted to the marketplace and shown on what they have not seen."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,14 +8,21 @@ from pyspark.sql import functions as F
 
 from waybill.functions.measures import delivery_days
 from waybill.functions.times import Instant, instant
-from waybill.models import delivery_time, demand_forecast, review_risk, seller_effects, seller_segments
+from waybill.models import (
+    delivery_time,
+    demand_forecast,
+    review_risk,
+    seller_effects,
+    seller_segments,
+)
 from waybill.models.complaint_themes import complaint_themes
 from waybill.models.hubs import demand_by_prefix, place_hubs
 from waybill.models.offsets import OffsetModel
 from waybill.operators.orders import delivered_orders, reviewed_orders
+from waybill.plans.common import Workspace
 from waybill.schemas import PURCHASED
 from waybill.sources.marketplace import Marketplace
-from waybill.storage.scratch import materialize, scratch_dir
+from waybill.storage.scratch import materialize
 
 TRAIN_BEFORE = "2023-07-01"
 FORECAST_FROM = date(2023, 10, 1)
@@ -27,14 +35,21 @@ def _split_at(features: DataFrame, moment: Instant) -> tuple[DataFrame, DataFram
     return features.where(earlier), features.where(~earlier)
 
 
-def _stored_model(spark: SparkSession, model: OffsetModel) -> OffsetModel:
-    path = scratch_dir(spark, "model")
-    model.save(path)
-    return OffsetModel.load(spark, path)
+def _model(
+    work: Workspace, fit: Callable[[DataFrame], OffsetModel], training: DataFrame
+) -> OffsetModel:
+    """The stored model. It is fitted and stored first if there is none yet."""
+    path = work.path("model")
+    if not OffsetModel.exists(work.spark, path):
+        fit(training).save(path)
+    return OffsetModel.load(work.spark, path)
 
 
 def predict_delivery_days(
-    spark: SparkSession, data_dir: str, train_before: Instant = TRAIN_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    train_before: Instant = TRAIN_BEFORE,
 ) -> DataFrame:
     """Learn delivery times from earlier orders and predict them for the later ones."""
     shop = Marketplace(spark, data_dir)
@@ -43,31 +58,34 @@ def predict_delivery_days(
         orders, shop.sellers, shop.buyers, shop.products, shop.geo_points
     )
     training, later = _split_at(features, train_before)
-    model = _stored_model(spark, delivery_time.fit_delivery_model(training))
+    model = _model(Workspace(spark, work_dir), delivery_time.fit_delivery_model, training)
     predictions = delivery_time.predict_delivery_days(model, later)
     return predictions.select("order_id", delivery_days().alias("actual_days"), "predicted_days")
 
 
 def predict_low_review(
-    spark: SparkSession, data_dir: str, train_before: Instant = TRAIN_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    train_before: Instant = TRAIN_BEFORE,
 ) -> DataFrame:
     """Learn from earlier orders' reviews which of the later orders risk a poor one."""
     shop = Marketplace(spark, data_dir)
     orders = reviewed_orders(shop.landing, shop.reviews, PURCHASED, *review_risk.KNOWN_ON_DELIVERY)
     features = review_risk.delivery_features(orders, shop.sellers, shop.buyers)
     training, later = _split_at(features, train_before)
-    model = _stored_model(spark, review_risk.fit_review_model(training))
+    model = _model(Workspace(spark, work_dir), review_risk.fit_review_model, training)
     risks = review_risk.predict_low_review(model, later)
     return risks.select("order_id", review_risk.is_low(), "risk")
 
 
 def forecast_state_orders(
-    spark: SparkSession, data_dir: str, first_day: date = FORECAST_FROM
+    spark: SparkSession, data_dir: str, first_day: date | str = FORECAST_FROM
 ) -> DataFrame:
     """Forecast four weeks of daily orders per buyer state, beside what really came."""
     shop = Marketplace(spark, data_dir)
     daily = demand_forecast.daily_orders(shop.landing, shop.buyers)
-    return demand_forecast.forecast_state_orders(daily, first_day)
+    return demand_forecast.forecast_state_orders(daily, date.fromisoformat(str(first_day)))
 
 
 def segment_sellers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from waybill.functions.json_text import json_strings
 from waybill.functions.times import Instant
 from waybill.operators import increments
-from waybill.plans.common import COLLECTOR_CURSOR, stored
+from waybill.plans.common import COLLECTOR_CURSOR, Workspace
 from waybill.reports import data_quality, flow_health
 from waybill.sources.marketplace import Marketplace
 
 
-def missed_rows(spark: SparkSession, data_dir: str, cursor: Instant = COLLECTOR_CURSOR) -> DataFrame:
+def missed_rows(
+    spark: SparkSession, data_dir: str, cursor: Instant = COLLECTOR_CURSOR
+) -> DataFrame:
     """The log rows behind the collector's cursor that never landed and need a backfill."""
     shop = Marketplace(spark, data_dir)
     return increments.missed_rows(shop.log, shop.landing, cursor)
@@ -33,10 +35,12 @@ def load_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow_health.load_throughput(Marketplace(spark, data_dir).landing)
 
 
-def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_orders(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Estimate distinct orders and customers per load date and to date, from stored sketches."""
     sketches = flow_health.daily_sketches(Marketplace(spark, data_dir).landing)
-    return flow_health.distinct_counts(stored(sketches, "sketches"))
+    return flow_health.distinct_counts(Workspace(spark, work_dir).stored("sketches", sketches))
 
 
 def curation_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.plans.common import stored
+from waybill.plans.common import Workspace
 from waybill.reports import regional, satisfaction
 from waybill.sources.marketplace import Marketplace
 
@@ -63,18 +63,18 @@ def extreme_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return regional.extreme_states(state_scorecard(spark, data_dir))
 
 
-def order_state_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_state_facts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the dashboard's fact table: one row per delivered order and seller state."""
     shop = Marketplace(spark, data_dir)
     facts = regional.order_state_facts(shop.landing, shop.sellers, shop.reviews)
-    return stored(facts, "facts")
+    return Workspace(spark, work_dir).stored("facts", facts)
 
 
-def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_cube(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the scorecard for every choice of seller state, buyer state and month."""
     shop = Marketplace(spark, data_dir)
     cube = regional.dashboard_cube(shop.landing, shop.sellers, shop.reviews, shop.buyers)
-    return stored(cube, "cube")
+    return Workspace(spark, work_dir).stored("cube", cube)
 
 
 def lane_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-SELECT * FROM geo_points
+SELECT * FROM buyers

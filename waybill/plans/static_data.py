@@ -8,25 +8,26 @@ from waybill.operators import enrichment
 from waybill.operators.geography import geo_dimension
 from waybill.operators.joins import lookup
 from waybill.operators.orders import delivered_orders
-from waybill.plans.common import new_snapshot, stored
+from waybill.plans.common import Workspace
 from waybill.schemas import BUYER, GEO_POINT
 from waybill.sources.csv_files import read_dimension, write_dimension
 from waybill.sources.marketplace import PREVIOUS_DICTIONARY, Marketplace
-from waybill.storage.scratch import scratch_dir
 
 
-def refresh_category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_category_dictionary(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Replace the published category dictionary by its successor, and report what changed."""
     shop = Marketplace(spark, data_dir)
-    published = new_snapshot(spark, "dictionary")
-    published.replace(shop.category_dictionary(PREVIOUS_DICTIONARY))
+    published = Workspace(spark, work_dir).snapshot("dictionary")
+    published.replace(shop.category_dictionary(PREVIOUS_DICTIONARY), version=0)
     return refresh_dimension(shop.category_dictionary(), published)
 
 
-def export_static_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_static_csv(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Export buyers and geography as CSV, and from the files count each buyer's geo_rows."""
     shop = Marketplace(spark, data_dir)
-    target = scratch_dir(spark, "static")
+    target = Workspace(spark, work_dir).root
     write_dimension(shop.buyers, f"{target}/buyers")
     write_dimension(shop.geo_points, f"{target}/geo_points")
 
@@ -37,9 +38,12 @@ def export_static_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(buyers, counts, "customer_zip_prefix").fillna({"geo_rows": 0})
 
 
-def build_geo_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_geo_dimension(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Store one clean row per zip prefix."""
-    return stored(geo_dimension(Marketplace(spark, data_dir).geo_points), "geo-dimension")
+    prefixes = geo_dimension(Marketplace(spark, data_dir).geo_points)
+    return Workspace(spark, work_dir).stored("geo_dimension", prefixes)
 
 
 def translate_categories(spark: SparkSession, data_dir: str) -> DataFrame:

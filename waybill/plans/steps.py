@@ -4,9 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.times import Instant
-from waybill.operators import curation, enrichment, extract, increments, keys, messages, orders, rejects
-from waybill.plans.common import AS_OF, COLLECTOR_CURSOR, new_batch_table, new_store
-from waybill.schemas import AMOUNTS, DELIVERED, EXTRACT, GEO_POINT, PURCHASED, RECORD, RECORD_KEY
+from waybill.operators import (
+    curation,
+    enrichment,
+    extract,
+    increments,
+    keys,
+    messages,
+    orders,
+    rejects,
+)
+from waybill.operators.row_work import spread
+from waybill.plans.common import AS_OF, COLLECTOR_CURSOR, Workspace
+from waybill.schemas import AMOUNTS, BUYER, DELIVERED, EXTRACT, PURCHASED, RECORD, RECORD_KEY
 from waybill.sources import csv_files
 from waybill.sources.marketplace import Marketplace
 from waybill.sources.topic import Topic
@@ -73,18 +83,18 @@ def orders_between(
 
 def encode_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message body of every log row."""
-    encoded = messages.encode_orders(Marketplace(spark, data_dir).log)
+    encoded = messages.encode_orders(spread(Marketplace(spark, data_dir).log))
     return encoded.select("log_time", *RECORD_KEY, "data")
 
 
 def read_messages(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """The waiting envelopes as a subscriber receives them from a topic."""
-    topic = Topic(spark, scratch_dir(spark, "topic"))
+    work = Workspace(spark)
+    topic = Topic(spark, work.path("topic"))
     topic.forward(Marketplace(spark, data_dir).messages)
     envelopes = topic.read_messages(max_files).select("ack_id", "message.*")
-    received = new_batch_table(spark, "received", envelopes.schema)
-    checkpoint = scratch_dir(spark, "checkpoint")
-    for_each_batch(envelopes, received.append, checkpoint, CATCH_UP).awaitTermination()
+    received = work.batches("received", envelopes.schema)
+    for_each_batch(envelopes, received.append, work.path("checkpoint"), CATCH_UP).awaitTermination()
     return received.read()
 
 
@@ -132,7 +142,9 @@ def rows_after(spark: SparkSession, data_dir: str, since: Instant = "2024-03-07"
     return increments.rows_after(Marketplace(spark, data_dir).landing, "load_timestamp", since)
 
 
-def has_new_rows(spark: SparkSession, data_dir: str, since: Instant = COLLECTOR_CURSOR) -> DataFrame:
+def has_new_rows(
+    spark: SparkSession, data_dir: str, since: Instant = COLLECTOR_CURSOR
+) -> DataFrame:
     """Whether a load from the given cursor would find any row."""
     return increments.has_new_rows(Marketplace(spark, data_dir).landing, "load_timestamp", since)
 
@@ -171,7 +183,7 @@ def with_delivery_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated rows as the warehouse table alone stores them, by load date."""
     curated = with_load_date(curation.curate_orders(Marketplace(spark, data_dir).landing))
-    warehouse = new_store(spark).warehouse
+    warehouse = Workspace(spark).curated_store().warehouse
     warehouse.append(curated)
     return warehouse.read()
 
@@ -179,16 +191,16 @@ def append_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated rows as the Parquet folder alone stores them, by load date."""
     curated = with_load_date(curation.curate_orders(Marketplace(spark, data_dir).landing))
-    folder = new_store(spark).folder
+    folder = Workspace(spark).curated_store().folder
     folder.append(curated)
     return folder.read(like=curated)
 
 
 def read_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The geography as it reads back from its CSV export."""
+    """The buyers as they read back from their CSV export."""
     target = scratch_dir(spark, "static")
-    csv_files.write_dimension(Marketplace(spark, data_dir).geo_points, target)
-    return csv_files.read_dimension(spark, target, GEO_POINT)
+    csv_files.write_dimension(Marketplace(spark, data_dir).buyers, target)
+    return csv_files.read_dimension(spark, target, BUYER)
 
 
 def with_seller_region(spark: SparkSession, data_dir: str) -> DataFrame:

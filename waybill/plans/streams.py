@@ -5,10 +5,9 @@ stops, so every period after the first is handled by a query that resumes from i
 """
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,15 +16,14 @@ from waybill.functions.times import Instant
 from waybill.jobs.land import Landing
 from waybill.operators.curation import kept_columns
 from waybill.operators.increments import orders_between
-from waybill.plans.common import AS_OF, new_batch_table, new_store
+from waybill.plans.common import AS_OF, Workspace
 from waybill.schemas import DELIVERED, PROMISED, RECORD, RECORD_KEY, REJECTED_RECORD
 from waybill.session import setting
 from waybill.sources.marketplace import Marketplace
-from waybill.sources.replay import PERIODS, Inbox, replay
+from waybill.sources.replay import PERIODS, replay
 from waybill.sources.topic import Topic
 from waybill.storage.cursor import FIRST_CURSOR
 from waybill.storage.folder import Folder
-from waybill.storage.scratch import scratch_dir
 from waybill.streaming import alerts, dedup, flow, views
 from waybill.streaming.runner import CATCH_UP, append_to_folder
 
@@ -35,7 +33,7 @@ BYTES_PER_STATE_PARTITION = 4 * 1024 * 1024
 def _state_sized_for(shop: Marketplace, table: str) -> AbstractContextManager:
     """Keep state in the session's number of partitions, or in fewer if the table is small.
 
-    Every partition is saved after every batch, and Spark cannot merge them as it does in batch jobs.
+    Every partition is saved after every batch, and Spark cannot merge them as it does elsewhere.
     """
     name = "spark.sql.shuffle.partitions"
     size = Folder(shop.spark, shop.path_of(table)).size_in_bytes()
@@ -43,18 +41,25 @@ def _state_sized_for(shop: Marketplace, table: str) -> AbstractContextManager:
     return setting(shop.spark, name, str(min(needed, int(shop.spark.conf.get(name)))))
 
 
-def _emitted(spark: SparkSession, streams: Iterable[DataFrame]) -> DataFrame:
+def _envelopes(shop: Marketplace, work: Workspace) -> Iterator[DataFrame]:
+    return replay(shop.messages, "message.publish_time", work.path("replayed_messages"))
+
+
+def _landed(shop: Marketplace, work: Workspace, *columns: str) -> Iterator[DataFrame]:
+    return replay(shop.landing.select(*columns), "load_timestamp", work.path("replayed_landing"))
+
+
+def _emitted(work: Workspace, streams: Iterable[DataFrame]) -> DataFrame:
     """Catch up with a stream each time it comes, appending to one table, and read that table."""
-    root = scratch_dir(spark, "emitted")
+    table = work.path("emitted")
     for stream in streams:
-        append_to_folder(stream, f"{root}/rows", f"{root}/checkpoint", CATCH_UP).awaitTermination()
-    return spark.read.schema(stream.schema).parquet(f"{root}/rows")
+        append_to_folder(stream, table, work.path("checkpoint"), CATCH_UP).awaitTermination()
+    return work.spark.read.schema(stream.schema).parquet(table)
 
 
-def _followed(shop: Marketplace, view_at: Callable[..., views.LiveView], *columns: str) -> DataFrame:
-    """The final result of a view that has followed the given columns of the landing table."""
-    view = view_at(shop.spark, scratch_dir(shop.spark, "view"))
-    for stream in replay(shop.landing.select(*columns), "load_timestamp"):
+def _followed(shop: Marketplace, view: views.LiveView, streams: Iterable[DataFrame]) -> DataFrame:
+    """The final result of a view that has caught up with the landing stream each time it came."""
+    for stream in streams:
         with _state_sized_for(shop, "order_landing"):
             query = view.start(stream, CATCH_UP)
         query.awaitTermination()
@@ -62,98 +67,119 @@ def _followed(shop: Marketplace, view_at: Callable[..., views.LiveView], *column
 
 
 def stream_to_landing(
-    spark: SparkSession, data_dir: str, now: Instant = AS_OF, max_files: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    now: Instant = AS_OF,
+    max_files: int | None = None,
 ) -> DataFrame:
-    """Stream the log over the bus into a copy of the landing table, and return the added records."""
-    shop = Marketplace(spark, data_dir)
-    root = scratch_dir(spark, "relay")
-    topic = Topic(spark, f"{root}/topic")
-    landing = Landing.at(spark, f"{root}/landing", start_with=shop.landing)
-    invalid = new_batch_table(spark, "invalid-records", REJECTED_RECORD)
-    for log in replay(orders_between(shop.log, FIRST_CURSOR, now), "log_time"):
+    """Stream the log over the bus into a copy of the landing table, and return what it adds."""
+    shop, work = Marketplace(spark, data_dir), Workspace(spark, work_dir)
+    topic, invalid = Topic(spark, work.path("topic")), work.batches("rejects", REJECTED_RECORD)
+    landing = Landing.at(spark, work.path("landing"), start_with=shop.landing)
+    logged = orders_between(shop.log, FIRST_CURSOR, now)
+    for log in replay(logged, "log_time", work.path("replayed_log")):
         _, consumer = flow.stream_to_landing(
-            log, topic, landing, invalid, f"{root}/checkpoint", CATCH_UP, max_files
+            log, topic, landing, invalid, work.path("checkpoint"), CATCH_UP, max_files
         )
         consumer.awaitTermination()
-    return landing.records.read(landing.records.batches()[1:]).select(*RECORD.names)
+    return landing.added_since_start().select(*RECORD.names)
 
 
-def stream_curate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_curate(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Curate the stream of landing rows into both sinks, and return the warehouse's rows."""
-    landing = Marketplace(spark, data_dir).landing
-    store, checkpoint = new_store(spark), scratch_dir(spark, "checkpoint")
-    for stream in replay(landing, "load_timestamp"):
-        flow.stream_curate(stream, store, checkpoint, CATCH_UP).awaitTermination()
+    shop, work = Marketplace(spark, data_dir), Workspace(spark, work_dir)
+    store = work.curated_store()
+    for landing in _landed(shop, work, "*"):
+        flow.stream_curate(landing, store, work.path("checkpoint"), CATCH_UP).awaitTermination()
     return store.warehouse_rows()
 
 
-def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Pass on each record key of the message stream exactly once."""
-    shop = Marketplace(spark, data_dir)
-    passed = new_batch_table(spark, "passed-keys", dedup.PASSED_KEYS)
-    checkpoint = scratch_dir(spark, "checkpoint")
+    shop, work = Marketplace(spark, data_dir), Workspace(spark, work_dir)
+    passed, checkpoint = work.batches("passed_keys", dedup.PASSED_KEYS), work.path("checkpoint")
     with _state_sized_for(shop, "order_messages"):
-        for envelopes in replay(shop.messages, "message.publish_time"):
+        for envelopes in _envelopes(shop, work):
             dedup.stream_dedup(envelopes, passed, checkpoint, CATCH_UP).awaitTermination()
     return passed.read()
 
 
-def stream_dedup_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_bounded_state(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Pass on each record key once, remembering keys only for a day of publish time."""
-    shop = Marketplace(spark, data_dir)
+    shop, work = Marketplace(spark, data_dir), Workspace(spark, work_dir)
     with _state_sized_for(shop, "order_messages"):
-        return _emitted(spark, map(dedup.dedup_within, replay(shop.messages, "message.publish_time")))
+        return _emitted(work, map(dedup.dedup_within, _envelopes(shop, work)))
 
 
-def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_arrival_windows(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Count arriving records per five minutes of publish time and order status."""
+    shop, work = Marketplace(spark, data_dir), Workspace(spark, work_dir)
+    view = views.ArrivalWindows(spark, work.path("view"))
     columns = ("load_timestamp", "publish_time", "order_status", DELIVERED, "payment_value")
-    return _followed(Marketplace(spark, data_dir), views.ArrivalWindows, *columns)
+    return _followed(shop, view, _landed(shop, work, *columns))
 
 
-def stream_collector_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_collector_sessions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Find the collector's stretches of activity, and so its outages."""
-    shop = Marketplace(spark, data_dir)
-    return _followed(shop, views.CollectorSessions, "load_timestamp", "log_time")
+    shop, work = Marketplace(spark, data_dir), Workspace(spark, work_dir)
+    view = views.CollectorSessions(spark, work.path("view"))
+    return _followed(shop, view, _landed(shop, work, "load_timestamp", "log_time"))
 
 
-def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stalled_orders(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """List the unfinished orders that have been silent for two days."""
+    shop, work = Marketplace(spark, data_dir), Workspace(spark, work_dir)
+    view = views.StalledOrders(spark, work.path("view"))
     columns = ("id", "load_timestamp", "log_time", "order_id", "order_status")
-    return _followed(Marketplace(spark, data_dir), views.StalledOrders, *columns)
+    return _followed(shop, view, _landed(shop, work, *columns))
 
 
-def stream_state_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_state_scorecard(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Keep the regional report live, counting each order once despite copies and corrections."""
-    shop = Marketplace(spark, data_dir)
-    view_at = partial(views.LiveScorecard, sellers=shop.sellers, reviews=shop.reviews)
-    return _followed(shop, view_at, "id", *kept_columns(shop.landing))
+    shop, work = Marketplace(spark, data_dir), Workspace(spark, work_dir)
+    view = views.LiveScorecard(spark, work.path("view"), shop.sellers, shop.reviews)
+    return _followed(shop, view, _landed(shop, work, "id", *kept_columns(shop.landing)))
 
 
-def stream_landing_lag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_landing_lag_alerts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Flag the logged records that don't land within five minutes."""
-    shop = Marketplace(spark, data_dir)
-    log = shop.log.select("log_time", *RECORD_KEY)
-    landing = shop.landing.select("load_timestamp", "log_time", *RECORD_KEY)
-    end_of_waiting = log.agg((F.max("log_time") + F.lit(timedelta(hours=1))).alias("tick"))
-    ticks = Inbox(spark, end_of_waiting.schema)
-
-    def until_all_waits_expire() -> Iterable[DataFrame]:
-        periods = zip(replay(log, "log_time"), replay(landing, "load_timestamp"), strict=True)
-        for period, streams in enumerate(periods, start=1):
+    shop, work = Marketplace(spark, data_dir), Workspace(spark, work_dir)
+    record = ("log_time", *RECORD_KEY)
+    logged = replay(shop.log.select(*record), "log_time", work.path("replayed_log"))
+    landed = _landed(shop, work, "load_timestamp", *record)
+    end_of_waiting = shop.log.agg((F.max("log_time") + F.lit(timedelta(hours=1))).alias("tick"))
+    ticks = work.batches("ticks", end_of_waiting.schema)
+
+    def until_all_waits_expire() -> Iterator[DataFrame]:
+        for period, (log, landing) in enumerate(zip(logged, landed, strict=True), start=1):
             if period == PERIODS:
-                ticks.deliver(end_of_waiting)
-            yield alerts.landing_lag_alerts(*streams, ticks.stream)
+                ticks.append(end_of_waiting, batch=0)
+            yield alerts.landing_lag_alerts(log, landing, ticks.stream())
 
-    with _state_sized_for(shop, "order_landing"):
-        return _emitted(spark, until_all_waits_expire())
+    with _state_sized_for(shop, "order_log"):
+        return _emitted(work, until_all_waits_expire())
 
 
-def stream_late_review_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_review_alerts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Flag the poor reviews of orders that were delivered after the promised date."""
-    shop = Marketplace(spark, data_dir)
-    reviews = replay(shop.reviews.drop("review_comment"), "review_time")
-    deliveries = shop.landing.select("load_timestamp", "order_id", DELIVERED, PROMISED)
+    shop, work = Marketplace(spark, data_dir), Workspace(spark, work_dir)
+    scores = shop.reviews.drop("review_comment")
+    reviewed = replay(scores, "review_time", work.path("replayed_reviews"))
+    landed = _landed(shop, work, "load_timestamp", "order_id", DELIVERED, PROMISED)
     with _state_sized_for(shop, "order_reviews"):
-        streams = map(alerts.late_review_alerts, reviews, replay(deliveries, "load_timestamp"))
-        return _emitted(spark, streams)
+        return _emitted(work, map(alerts.late_review_alerts, reviewed, landed))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.functions.times import Instant, instant
+from waybill.functions.times import Instant, to_utc
 from waybill.jobs import load
 from waybill.jobs.daily_scorecard import DailyScorecard
 from waybill.jobs.order_state import CurrentOrders, StatusHistory
@@ -13,12 +13,11 @@ from waybill.jobs.upkeep import compact_by_month
 from waybill.operators import curation, ordering
 from waybill.operators.increments import cursor_backlog, orders_between
 from waybill.operators.keys import drop_redeliveries
-from waybill.plans.common import COLLECTOR_CURSOR, new_snapshot, new_store, stored
+from waybill.plans.common import COLLECTOR_CURSOR, Workspace
 from waybill.schemas import RECORD_KEY
 from waybill.sources.marketplace import Marketplace
 from waybill.sources.replay import time_slices
-from waybill.storage.cursor import FIRST_CURSOR, Cursor
-from waybill.storage.scratch import scratch_dir
+from waybill.storage.cursor import FIRST_CURSOR
 from waybill.storage.sinks import DAY, with_load_date
 from waybill.storage.tables import BATCH
 
@@ -28,10 +27,10 @@ def _landed_by(landing: DataFrame, moment: Instant | None) -> DataFrame:
     return orders_between(landing, None, moment, "load_timestamp")
 
 
-def curate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def curate_orders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Clean the whole landing table and write it to the warehouse table and to Parquet."""
     curated = curation.curate_orders(Marketplace(spark, data_dir).landing)
-    store = new_store(spark)
+    store = Workspace(spark, work_dir).curated_store()
     store.write_fanout(curated, batch=1)
     return store.warehouse_rows()
 
@@ -39,22 +38,32 @@ def curate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_increment(
     spark: SparkSession,
     data_dir: str,
+    work_dir: str | None = None,
     run_times: Sequence[Instant | None] = ("2024-03-05", "2024-03-09", None, None),
 ) -> DataFrame:
     """Run the scheduled load at several moments. Each row shows its run and that run's cursor."""
     landing = Marketplace(spark, data_dir).landing
-    store, cursor = new_store(spark), Cursor(spark, scratch_dir(spark, "cursor"))
-    run = F.lit(None).cast("struct<run_no: int, cursor_after: timestamp>")
-    for run_no, moment in enumerate(run_times, start=1):
-        if loaded := load.load_increment(_landed_by(landing, moment), store, cursor):
-            this = F.struct(F.lit(run_no).alias("run_no"), instant(loaded.until).alias("cursor_after"))
-            run = F.when(F.col(BATCH) == loaded.run_no, this).otherwise(run)
-    return store.warehouse.read().withColumn("run", run).select("*", "run.*").drop("run", BATCH, DAY)
+    work = Workspace(spark, work_dir)
+    store, cursor = work.curated_store(), work.cursor()
+    for moment in run_times:
+        load.load_increment(_landed_by(landing, moment), store, cursor)
+
+    # Runs that found nothing leave no trace in the cursor, but they count in the schedule.
+    moments = [to_utc(moment) for moment in run_times if moment is not None]
+    reached = [run.until for run in cursor.runs()]
+    run_numbers = [1 + sum(moment < until for moment in moments) for until in reached]
+    place = F.col(BATCH).cast("int") - 1
+    written_by = {
+        "run_no": F.lit(run_numbers).cast("array<int>")[place],
+        "cursor_after": F.lit(reached).cast("array<timestamp>")[place],
+    }
+    return store.warehouse.read().withColumns(written_by).drop(BATCH, DAY)
 
 
 def backfill_range(
     spark: SparkSession,
     data_dir: str,
+    work_dir: str | None = None,
     since: Instant = "2024-03-04",
     until: Instant = "2024-03-08",
     clock: str = "publish_time",
@@ -62,19 +71,21 @@ def backfill_range(
 ) -> DataFrame:
     """Backfill a range into a store that was loaded up to last_load, and return the whole store."""
     landing = Marketplace(spark, data_dir).landing
-    store = new_store(spark)
+    store = Workspace(spark, work_dir).curated_store()
     store.write_fanout(curation.curate_orders(_landed_by(landing, last_load)), batch=1)
     load.backfill_range(landing, store, since, until, clock)
     return store.warehouse_rows()
 
 
-def compact_curated_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_curated_folder(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Compact the daily Parquet increments by purchase month, and summarise each month."""
     curated = curation.curate_orders(Marketplace(spark, data_dir).landing)
-    increments = new_store(spark).folder
-    daily = with_load_date(curated)
-    increments.append(daily)
-    months = compact_by_month(increments.read(like=daily).drop(DAY), new_snapshot(spark, "months"))
+    work = Workspace(spark, work_dir)
+    increments, daily = work.curated_store().folder, with_load_date(curated)
+    increments.replace_days(daily)
+    months = compact_by_month(increments.read(like=daily).drop(DAY), work.snapshot("months"))
     return months.groupBy("purchase_month").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("order_id").alias("orders"),
@@ -100,36 +111,43 @@ def newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordering.newest_first(rows).select("id", "row_no", *shown)
 
 
-def dedupe_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_landing(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the landing table without its redelivered copies. Real changes to a record stay."""
-    records = stored(drop_redeliveries(Marketplace(spark, data_dir).landing), "records")
+    records = drop_redeliveries(Marketplace(spark, data_dir).landing)
+    records = Workspace(spark, work_dir).stored("records", records)
     return records.select(
         "id", "ack_id", "publish_time", "log_time", *RECORD_KEY, "copies", "last_loaded_at"
     )
 
 
-def upsert_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_current_orders(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Fill a table of current orders from landing, then merge the log into it batch by batch."""
     shop = Marketplace(spark, data_dir)
-    current = CurrentOrders(spark, scratch_dir(spark, "current-orders"))
+    current = CurrentOrders(spark, Workspace(spark, work_dir).path("current_orders"))
     current.fill(shop.landing)
     for batch in time_slices(shop.log, "log_time"):
         current.merge(batch)
     return current.read()
 
 
-def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_status_history(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Build the history of order statuses, one increment of load time after another."""
     landing = Marketplace(spark, data_dir).landing
-    history = StatusHistory(spark, scratch_dir(spark, "status-history"))
+    history = StatusHistory(spark, Workspace(spark, work_dir).path("status_history"))
     for increment in time_slices(landing, "load_timestamp"):
         history.update(increment)
     return history.read()
 
 
-def refresh_scorecard_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_scorecard_daily(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Store the regional report as it stood after each day's load."""
     shop = Marketplace(spark, data_dir)
-    scorecard = DailyScorecard(spark, scratch_dir(spark, "daily-scorecard"))
+    scorecard = DailyScorecard(spark, Workspace(spark, work_dir).path("daily_scorecard"))
     scorecard.refresh(shop.landing, shop.sellers, shop.reviews)
     return scorecard.read()

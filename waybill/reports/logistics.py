@@ -38,7 +38,9 @@ def delivery_stage_breakdown(landing: DataFrame, sellers: DataFrame) -> DataFram
         **{name: F.when(usable, whole_seconds(*ends)) for name, ends in STAGES.items()},
     }
     orders = delivered_orders(landing, "seller_ids", **terms).select("seller_ids", *terms)
-    means = [f"try_divide({name}, usable_orders) / {SECONDS_PER_HOUR} AS {name}_hours" for name in STAGES]
+    means = [
+        f"try_divide({name}, usable_orders) / {SECONDS_PER_HOUR} AS {name}_hours" for name in STAGES
+    ]
     return state_sums(orders, sellers).selectExpr("seller_state", "orders", "usable_orders", *means)
 
 
@@ -65,7 +67,8 @@ def approx_delivery_percentiles(
     """
     percents = (50, 90, 99)
     orders = with_seller_states(delivered_orders(landing, "seller_ids"), sellers)
-    grouped = orders.withColumn("seller_state", F.expr("explode(array_append(seller_states, NULL))"))
+    each_and_all = F.expr("explode(array_append(seller_states, NULL))")
+    grouped = orders.withColumn("seller_state", each_and_all)
     estimates = F.percentile_approx("delivery_time", [p / 100 for p in percents], accuracy)
     return grouped.groupBy("seller_state").agg(
         order_count(), *[estimates[i].alias(f"p{p}_hours") for i, p in enumerate(percents)]
@@ -83,7 +86,8 @@ def distance_vs_delivery(
     """The scorecard per band of distance between the buyer and the order's farthest seller."""
     orders = reviewed_orders(landing, reviews, "seller_ids", "customer_id")
     routes = per_route(orders, sellers, buyers, geo_points).where(F.isnotnull("km"))
-    longest = routes.groupBy("order_id", "delivery_time", "review_score").agg(F.max("km").alias("km"))
+    per_order = routes.groupBy("order_id", "delivery_time", "review_score")
+    longest = per_order.agg(F.max("km").alias("km"))
     band = (F.floor(F.col("km") / band_km) * band_km).cast("int")
     return longest.groupBy(band.alias("from_km")).agg(
         order_count(), F.avg("km").alias("avg_km"), mean_days(), mean_score()

@@ -145,7 +145,10 @@ def satisfied_state_share(scorecard: DataFrame, threshold: float = GOOD_SCORE) -
 
 
 def classify_states(
-    scorecard: DataFrame, fast_days: float = 12, slow_days: float = 15, min_score: float = GOOD_SCORE
+    scorecard: DataFrame,
+    fast_days: float = 12,
+    slow_days: float = 15,
+    min_score: float = GOOD_SCORE,
 ) -> DataFrame:
     """Flag the states that need work, serve as a model, or are slow but liked."""
     days, score = comparable("avg_delivery_days"), comparable("avg_review_score")

@@ -21,7 +21,8 @@ def category_scorecard(
     landing: DataFrame, reviews: DataFrame, products: DataFrame, dictionary: DataFrame
 ) -> DataFrame:
     """The scorecard per English category. An order counts once in each of its categories."""
-    bought = translate_categories(reviewed_orders(landing, reviews, "product_id"), products, dictionary)
+    orders = reviewed_orders(landing, reviews, "product_id")
+    bought = translate_categories(orders, products, dictionary)
     once = bought.select("order_id", "category", "delivery_time", "review_score").distinct()
     return once.groupBy("category").agg(*scorecard_measures())
 
@@ -129,8 +130,8 @@ def products_bought_together(items: DataFrame) -> DataFrame:
     baskets = materialize(bought.distinct().toDF("group", "member"))
     pairs = repeated_pairs(baskets).toDF("product_a", "product_b", "together")
     popularity = baskets.groupBy("member").count()
-    for side in "ab":
-        pairs = lookup(pairs, popularity.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+    for product, orders in (("product_a", "orders_a"), ("product_b", "orders_b")):
+        pairs = lookup(pairs, popularity.toDF(product, orders), product)
     all_baskets = baskets.agg(F.count_distinct("group")).scalar()
     expected = F.col("orders_a").cast("double") * F.col("orders_b") / all_baskets
     return pairs.withColumn("lift", F.col("together") / expected)

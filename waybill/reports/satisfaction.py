@@ -17,7 +17,9 @@ from waybill.operators.orders import scored_orders
 FIT_PLACES = 9
 
 
-def delivery_review_trend(landing: DataFrame, reviews: DataFrame, bucket_days: int = 3) -> DataFrame:
+def delivery_review_trend(
+    landing: DataFrame, reviews: DataFrame, bucket_days: int = 3
+) -> DataFrame:
     """The mean score per bucket of delivery days, beside the correlation over all orders."""
     orders = scored_orders(landing, reviews).withColumn("from_days", days_bucket(bucket_days))
     buckets_and_total = orders.rollup("from_days").agg(

@@ -82,7 +82,7 @@ def shipping_deadline_breaches(items: DataFrame, headers: DataFrame) -> DataFram
 
 
 def heavy_hitter_sellers(landing: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """The sellers with at least min_share of all mentions in landing rows, with estimated counts."""
+    """The sellers with at least min_share of all mentions in landing rows, by estimate."""
     mentions = per_seller(landing.select("seller_ids")).where("seller_id != ''")
     return frequent_items(mentions, min_share).toDF("seller_id", "mentions", "total_mentions")
 

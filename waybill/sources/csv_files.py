@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.operators.row_work import with_parsed
+from waybill.storage.folder import Folder
+from waybill.storage.scratch import materialize
 
 IS_DATA_LINE = r"line_no > 1 AND line_text NOT IN ('', '\r')"
 _DIALECT = {"escape": '"'}
@@ -17,7 +19,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The file_name, line_no and line_text of text files, so that faults can be traced.
 
     A large file is read by many tasks. Each numbers the lines of its own block, and the sizes of
-    a file's earlier blocks turn those numbers into line numbers.
+    a file's earlier blocks turn those numbers into line numbers. The blocks are stored in between,
+    because a second scan may cut the files elsewhere.
     """
     block = ["file_name", "block_start"]
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
@@ -26,6 +29,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line_text"),
     )
+    lines = materialize(lines)
     sizes = lines.groupBy(*block).agg(F.count("*").alias("size"), F.max("place").alias("last"))
     last_line = F.sum("size").over(Window.partitionBy("file_name").orderBy("block_start"))
     shifts = sizes.select(*block, (last_line - F.col("last")).alias("shift"))
@@ -52,7 +56,11 @@ def write_dimension(rows: DataFrame, path: str) -> None:
     """Replace a folder of CSV files with rows, in a form that read_dimension gets back exactly.
 
     White space is kept, and null is an empty field while the empty text is a pair of quotes.
+    A folder that holds anything but an earlier export is refused.
     """
+    folder = Folder(rows.sparkSession, path)
+    if folder.is_file() or folder.count("[!_.]*") > folder.count("part-*.csv"):
+        raise FileExistsError(f"{path} holds files that no export wrote")
     rows.write.mode("overwrite").options(**_DIALECT).csv(
         path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )

@@ -5,14 +5,21 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, TimestampNTZType
 
 from waybill.functions.json_text import json_strings
 from waybill.functions.times import Instant, to_utc
 from waybill.operators.increments import orders_between
-from waybill.schemas import TEXT, types_of
+from waybill.schemas import TEXT, TIME, types_of
 
 ROWS_PER_TRIP = 10_000
+# The database's times have no zone. Read as Spark's usual timestamps, they would take the JVM's.
+ZONELESS = TimestampNTZType()
+
+
+def _retyped(rows: DataFrame, old: DataType, new: DataType) -> DataFrame:
+    names = [name for name, kind in types_of(rows.schema).items() if kind == old]
+    return rows.withColumns({name: F.col(f"`{name}`").cast(new) for name in names})
 
 
 @dataclass(frozen=True)
@@ -25,7 +32,7 @@ class DatabaseTable:
 
     def reader(self, spark: SparkSession) -> DataFrameReader:
         options = {"url": self.url, "fetchsize": ROWS_PER_TRIP, **self.options}
-        return spark.read.format("jdbc").options(**options)
+        return spark.read.format("jdbc").options(preferTimestampNTZ=True, **options)
 
     def append(self, rows: DataFrame, lists_as_json: bool = False) -> None:
         """Insert rows, creating the table if it is missing. Not every database has lists."""
@@ -33,7 +40,8 @@ class DatabaseTable:
             lists = [f.name for f in rows.schema if isinstance(f.dataType, ArrayType)]
             rows = rows.withColumns({name: F.to_json(name) for name in lists})
         options = {"url": self.url, "batchsize": ROWS_PER_TRIP, **self.options}
-        rows.write.format("jdbc").options(**options, dbtable=self.name).mode("append").save()
+        writer = _retyped(rows, TIME, ZONELESS).write.format("jdbc").mode("append")
+        writer.options(**options, dbtable=self.name).save()
 
 
 def _sql_time(value: Instant) -> str:
@@ -66,7 +74,7 @@ def read_jdbc_increment(
         reader = reader.options(
             partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=connections
         )
-    rows = orders_between(reader.load(), since, until, clock)
+    rows = orders_between(_retyped(reader.load(), ZONELESS, TIME), since, until, clock)
     if types_of(rows.schema).get("product_id") == TEXT:
         rows = rows.withColumn("product_id", json_strings("product_id"))
     return rows

@@ -3,26 +3,29 @@
 from collections.abc import Iterator
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from waybill.storage.scratch import scratch_dir
+from waybill.storage.folder import Folder
+from waybill.storage.tables import BatchTable
 
 PERIODS = 3
 # Small row groups let several tasks share a period even when it is a single file.
 ROW_GROUP_BYTES = 8 * 1024 * 1024
 
 
-class Inbox:
-    """A scratch folder that is read as a stream."""
+def _cuts(rows: DataFrame, clock: str, slices: int) -> list[int]:
+    """The times, in microseconds, at which all periods but the last end."""
+    fractions = [place / slices for place in range(1, slices + 1)]
+    ends = rows.agg(F.percentile_approx(F.unix_micros(clock), fractions, 100)).first()[0]
+    return (ends or [0] * slices)[:-1]
 
-    def __init__(self, spark: SparkSession, schema: StructType):
-        self._path = scratch_dir(spark, "inbox")
-        self.stream = spark.readStream.schema(schema).parquet(self._path)
 
-    def deliver(self, rows: DataFrame) -> None:
-        rows.write.mode("append").option("parquet.block.size", ROW_GROUP_BYTES).parquet(self._path)
+def _between(rows: DataFrame, clock: str, cuts: list[int]) -> list[DataFrame]:
+    time = F.col(clock)
+    reached = [F.lit(False), *[time <= F.timestamp_micros(F.lit(cut)) for cut in cuts]]
+    periods = [rows.where(~before & through) for before, through in pairwise(reached)]
+    return [*periods, rows.where(~reached[-1] | time.isNull())]
 
 
 def time_slices(rows: DataFrame, clock: str, slices: int = PERIODS) -> list[DataFrame]:
@@ -30,18 +33,20 @@ def time_slices(rows: DataFrame, clock: str, slices: int = PERIODS) -> list[Data
 
     Equal times stay together, and rows without a time go with the last period.
     """
-    fractions = [place / slices for place in range(1, slices + 1)]
-    ends = rows.agg(F.percentile_approx(F.unix_micros(clock), fractions, 100)).first()[0]
-    time = F.col(clock)
-    cuts = [F.timestamp_micros(F.lit(end)) for end in (ends or [0] * slices)[:-1]]
-    reached = [F.lit(False), *[time <= cut for cut in cuts]]
-    periods = [rows.where(~before & through) for before, through in pairwise(reached)]
-    return [*periods, rows.where(~reached[-1] | time.isNull())]
+    return _between(rows, clock, _cuts(rows, clock, slices))
+
 
+def replay(rows: DataFrame, clock: str, path: str, slices: int = PERIODS) -> Iterator[DataFrame]:
+    """Yield the stream of a folder again and again, each time after another period has arrived.
 
-def replay(rows: DataFrame, clock: str, slices: int = PERIODS) -> Iterator[DataFrame]:
-    """Yield one stream again and again, each time after the next period has arrived in it."""
-    inbox = Inbox(rows.sparkSession, rows.schema)
-    for period in time_slices(rows, clock, slices):
-        inbox.deliver(period)
-        yield inbox.stream
+    Periods that are in the folder already are not written again, so a replay can be resumed.
+    """
+    options = {"parquet.block.size": str(ROW_GROUP_BYTES)}
+    inbox = BatchTable(rows.sparkSession, f"{path}/periods", rows.schema, options=options)
+    notes = Folder(rows.sparkSession, path)
+    if not notes.exists("cuts.json"):
+        notes.write_json("cuts.json", _cuts(rows, clock, slices))
+    stream = inbox.stream()
+    for number, period in enumerate(_between(rows, clock, notes.read_json("cuts.json"))):
+        inbox.append(period, number)
+        yield stream

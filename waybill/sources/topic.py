@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from waybill.functions.parsing import to_base64
 from waybill.functions.times import Instant
 from waybill.operators.messages import to_envelopes
+from waybill.operators.row_work import spread
 from waybill.schemas import ENVELOPE
 from waybill.storage.journal import Journal
 from waybill.storage.tables import BatchTable
@@ -37,8 +38,7 @@ class Topic:
 
         Records that agree in the ``together`` columns share a file, so no pull separates them.
         """
-        if together:
-            records = records.repartition(*together)
+        records = records.repartition(*together) if together else spread(records)
         self.forward(to_envelopes(records, published_at), batch)
 
     def forward(self, envelopes: DataFrame, batch: int | None = None) -> None:

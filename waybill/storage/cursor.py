@@ -35,6 +35,11 @@ class Cursor:
         plan = self._journal.plan(run_no)
         return Increment(run_no, to_utc(plan["since"]), to_utc(plan["until"]))
 
+    def runs(self) -> list[Increment]:
+        """The committed runs, from the first."""
+        begun = range(1, self._journal.last_begun() + 1)
+        return [self._increment(run_no) for run_no in begun if self._journal.is_finished(run_no)]
+
     def position(self) -> datetime:
         """The greatest clock value that a committed run has read."""
         run_no = self._journal.last_begun()

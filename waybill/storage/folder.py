@@ -23,6 +23,12 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._child(name))
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._child(""))
+
+    def count(self, glob: str) -> int:
+        return len(self._fs.globStatus(self._child(glob)))
+
     def create(self) -> None:
         self._fs.mkdirs(self._child(""))
 

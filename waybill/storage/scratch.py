@@ -39,7 +39,7 @@ def scratch_scope() -> Iterator[None]:
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute rows once into a scratch table and continue from there, optionally in another session.
+    """Compute rows once into a scratch table and continue from there, in any session.
 
     This cuts the lineage, and it tells the planner the true size of the rows, on which it decides
     whether they may be broadcast.

@@ -101,7 +101,8 @@ class WarehouseSink:
             rows.write.insertInto(self.name, overwrite=True)
         for day in emptied:
             target = f"{self.name} PARTITION ({DAY} = '{day}')"
-            self.spark.sql(f"INSERT OVERWRITE {target} TABLE {{none}}", none=rows.drop(DAY).limit(0))
+            nothing = rows.drop(DAY).limit(0)
+            rows.sparkSession.sql(f"INSERT OVERWRITE {target} TABLE {{nothing}}", nothing=nothing)
 
     def read(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)

@@ -73,7 +73,10 @@ def stream_to_landing(
 
 
 def stream_curate(
-    landing: DataFrame, store: CuratedStore, checkpoint: str, interval: Interval = EVERY_FIVE_MINUTES
+    landing: DataFrame,
+    store: CuratedStore,
+    checkpoint: str,
+    interval: Interval = EVERY_FIVE_MINUTES,
 ) -> StreamingQuery:
     """Curate landing rows as they arrive. An interval without new rows writes nothing.
 

@@ -148,8 +148,9 @@ class StalledOrders(LiveView):
         self._unfinished = SnapshotTable(spark, f"{path}/unfinished")
 
     def aggregate(self, landing: DataFrame) -> DataFrame:
-        known = drop_incomplete(landing, ["order_id", "log_time"])
-        current = latest_per_key(known.select("order_id", *VERSION, "order_status"), ["order_id"], VERSION)
+        statuses = landing.select("order_id", *VERSION, "order_status")
+        known = drop_incomplete(statuses, ["order_id", "log_time"])
+        current = latest_per_key(known, ["order_id"], VERSION)
         return current.select("order_id", "order_status", F.col("log_time").alias("last_log_time"))
 
     def apply(self, changes: DataFrame, batch: int) -> None:
