@@ -1,5 +1,7 @@
 """The commands, run one after another as a scheduler would. The orders are made up."""
 
+import os
+
 import pytest
 
 from tests.compare import assert_rows
@@ -41,6 +43,18 @@ def test_the_batch_commands_in_turn(spark, run, table_name):
     assert months.count() == spark.table(table_name).count() == 2
 
 
+def test_a_late_extract_is_recovered_under_relative_paths(spark, run, tmp_path, table_name):
+    root = os.path.relpath(tmp_path / "flow")
+    flow = f"run-flow --root {root} --warehouse {table_name} --source @/orders.csv --log-time"
+    assert run(f"{flow} 2024-03-15").startswith("run 1")
+    (tmp_path / "orders.csv").write_text(f"header\n{extract_line(order_id='late')}\n")
+    assert run(f"{flow} 2024-03-14") == "nothing new\n"
+    recover = f"recover --log {root}/log --landing {root}/landing --state {root}/collector"
+    assert run(recover) == "rows recovered: 1\n"
+    assert run(f"{flow} 2024-03-14").startswith("run 2")
+    assert_rows(spark.table(table_name).select("order_id"), [("o1",), ("o2",), ("late",)])
+
+
 def test_the_streaming_commands_in_turn(spark, run, table_name):
     run("load-extract --source @/orders.csv --log @/log")
     run("stream-land --log @/log --topic @/topic --landing @/landing --state @/relay --once")

@@ -10,6 +10,7 @@ RESUMABLE = (
     "build_order_view",
     "load_order_extract",
     "message_rejects",
+    "recover_missed_rows",
     "extract_to_warehouse",
     "messages_to_scorecard",
     "curate_orders",

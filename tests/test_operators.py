@@ -5,17 +5,17 @@ import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, pairwise
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.rows import frame
-from waybill.operators import cooccurrence
+from waybill.operators import cooccurrence, quantiles
 from waybill.operators.components import connected_components
 from waybill.operators.keys import first_per_key, latest_per_key, nulls_last
 from waybill.operators.ordering import with_row_number, with_running_totals
-from waybill.operators.quantiles import banded_quantiles
 from waybill.session import setting
 
 
@@ -68,7 +68,23 @@ def test_banded_quantiles_are_exact(spark):
         (key, *[sorted(values)[math.ceil(p * len(values)) - 1] for p in fractions.values()])
         for key, values in groups.items()
     ]
-    assert_rows(banded_quantiles(rows, ["key"], "value", fractions), expected)
+    assert_rows(quantiles.banded_quantiles(rows, ["key"], "value", fractions), expected)
+
+
+@pytest.mark.parametrize("in_memory_bytes", [quantiles.IN_MEMORY_BYTES, 0])
+def test_medians_are_the_same_for_small_and_large_input(
+    spark, monkeypatch, many_ranges, in_memory_bytes
+):
+    monkeypatch.setattr(quantiles, "IN_MEMORY_BYTES", in_memory_bytes)
+    pick = random.Random(5)
+    groups = {
+        key: [pick.randint(-40, 40) / 8 for _ in range(key or 500)] for key in (1, 2, 7, None)
+    }
+    rows = frame(
+        spark, "key int, a double, b double", [(k, v, -v) for k in groups for v in groups[k]]
+    )
+    expected = [(key, median(values), -median(values)) for key, values in groups.items()]
+    assert_rows(quantiles.medians(rows, ["key"], ["a", "b"]), expected)
 
 
 def test_pairs_and_partners_agree_with_pairing_everything(spark, monkeypatch):

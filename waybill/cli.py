@@ -13,6 +13,7 @@ from waybill.jobs.extract import OrderLog, append_order_log
 from waybill.jobs.flow import OrderFlow
 from waybill.jobs.land import Landing, land_topic
 from waybill.jobs.load import BACKFILL_CLOCKS, backfill_range, load_increment
+from waybill.jobs.recover import recover_missed_rows
 from waybill.jobs.static_data import refresh_dimension
 from waybill.jobs.upkeep import compact_by_month, repair_sinks
 from waybill.operators.curation import curate_orders
@@ -149,6 +150,14 @@ def land(spark: SparkSession, args: Arguments) -> None:
     print(f"pulls landed: {pulls}")
 
 
+def recover(spark: SparkSession, args: Arguments) -> None:
+    """Land the log rows that turned up behind the cursor of publish."""
+    log = OrderLog.at(spark, args.log).records.read_existing()
+    position = _cursor(spark, args).position()
+    added = recover_missed_rows(log, Landing.at(spark, args.landing), position)
+    print(f"rows recovered: {added.count()}")
+
+
 def load(spark: SparkSession, args: Arguments) -> None:
     """Curate the landing rows past the cursor into the warehouse table and the Parquet folder."""
     _refuse_shared_state(spark, args, "checkpoint")
@@ -239,6 +248,7 @@ COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, str]] = {
     load_extract: ("source log", "log-time"),
     publish: ("log topic state", "now"),
     land: ("topic landing", ""),
+    recover: ("log landing state", ""),
     load: (f"landing {_STORE}", _DATABASE),
     run_flow: ("source root warehouse log-time", ""),
     backfill: (f"landing {_STORE} since until", f"clock {_DATABASE}"),

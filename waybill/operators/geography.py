@@ -1,22 +1,19 @@
 """Condensing the static geography points, several per zip prefix, into lookups."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.geo import on_globe
 from waybill.operators.joins import lookup
+from waybill.operators.quantiles import medians
 
+LABELS = ("geo_city", "geo_state", "macro_region")
 
-def zip_positions(geo_points: DataFrame) -> DataFrame:
-    """The lat and lng of each zip_prefix: the medians of its points, so strays don't move it.
 
-    The geography is a gazetteer that does not grow with the orders, and Spark reduces a median's
-    input to counts per distinct coordinate before the shuffle.
-    """
+def zip_positions(geo_points: DataFrame) -> DataFrame:
+    """The lat and lng of each zip_prefix: the medians of its points, so strays don't move it."""
     placed = geo_points.where(F.isnotnull("zip_prefix") & on_globe("lat", "lng"))
-    return placed.groupBy("zip_prefix").agg(
-        F.median("lat").alias("lat"), F.median("lng").alias("lng")
-    )
+    return medians(placed, ["zip_prefix"], ["lat", "lng"])
 
 
 def with_position(rows: DataFrame, positions: DataFrame, zip_column: str) -> DataFrame:
@@ -30,19 +27,25 @@ def with_region(rows: DataFrame, geo_points: DataFrame, state_column: str) -> Da
     return lookup(rows, states.agg(F.min("macro_region").alias("macro_region")), state_column)
 
 
+def _most_frequent(kind: str) -> Column:
+    """The label of one kind with the greatest count. Ties go to the least label."""
+    is_candidate = (F.col("kind") == kind) & F.isnotnull("label")
+    return F.min_by("label", F.when(is_candidate, F.struct(-F.col("count"), "label"))).alias(kind)
+
+
 def geo_dimension(geo_points: DataFrame) -> DataFrame:
     """One clean row per zip prefix: its position and its most frequent city, state and region."""
-    placed = on_globe("lat", "lng")
     city = F.nullif(F.lower(F.trim("geo_city")), F.lit(""))
-    return (
-        geo_points.where(F.isnotnull("zip_prefix"))
+    points = geo_points.where(F.isnotnull("zip_prefix")).withColumn("geo_city", city)
+    votes = points.unpivot("zip_prefix", list(LABELS), "kind", "label")
+    labels = (
+        votes.groupBy(*votes.columns)
+        .count()
         .groupBy("zip_prefix")
         .agg(
-            F.count("*").alias("points"),
-            F.median(F.when(placed, F.col("lat"))).alias("lat"),
-            F.median(F.when(placed, F.col("lng"))).alias("lng"),
-            F.mode(city, deterministic=True).alias("geo_city"),
-            F.mode("geo_state", deterministic=True).alias("geo_state"),
-            F.mode("macro_region", deterministic=True).alias("macro_region"),
+            F.expr(f"sum(count) DIV {len(LABELS)} AS points"),
+            *map(_most_frequent, LABELS),
         )
     )
+    located = labels.join(zip_positions(geo_points), "zip_prefix", "left")
+    return located.select("zip_prefix", "points", "lat", "lng", *LABELS)

@@ -1,4 +1,4 @@
-"""Exact quantiles of whole numbers that never gather a group's rows in one task.
+"""Exact quantiles that never gather a large group's rows in one task.
 
 The quantile p of n ascending values is the one at place ``ceil(p * n)``.
 """
@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import lookup
-from waybill.storage.scratch import materialize
+from waybill.operators.ordering import with_running_totals
+from waybill.storage.scratch import estimated_bytes, materialize
 
 BAND_BITS = 20
+IN_MEMORY_BYTES = 16 * 1024 * 1024
 
 
 def with_places(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -45,7 +47,7 @@ def quantile(value: str, fraction: Fraction) -> Column:
 def banded_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, Fraction]
 ) -> DataFrame:
-    """The named quantiles per key of values of any range, such as microseconds.
+    """The named quantiles per key of whole numbers of any range, such as microseconds.
 
     A first pass counts the values in wide bands and finds the bands that hold a wanted place.
     The second pass looks at single values, but only inside those bands.
@@ -68,3 +70,30 @@ def banded_quantiles(
         .groupBy(*keys)
         .agg(*[quantile(value, fraction).alias(name) for name, fraction in fractions.items()])
     )
+
+
+def medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per key, the median of each non-null column: its middle value, or the mean of two.
+
+    Spark's own median keeps a key's distinct values in one task's memory, so it serves only while
+    the whole input is small. Otherwise the middle is found from running totals.
+    """
+    if estimated_bytes(rows) <= IN_MEMORY_BYTES:
+        return rows.groupBy(*keys).agg(*[F.median(name).alias(name) for name in columns])
+
+    group = [*keys, "name"]
+    counts = rows.unpivot(list(keys), list(columns), "name", "value").groupBy(
+        *group, "value"
+    ).count()
+    placed = with_running_totals(counts, group, ["value"], {"places_so_far": "count"})
+    sizes = counts.groupBy(*group).agg(F.sum("count").alias("places"))
+
+    def middle(name: str) -> Column:
+        lower, upper = (
+            F.expr(f"min(value) FILTER (WHERE name = '{name}' AND 2 * places_so_far {past} places)")
+            for past in (">=", ">")
+        )
+        return ((lower + upper) / 2).alias(name)
+
+    sized = lookup(placed, sizes, group, nulls_match=True)
+    return sized.groupBy(*keys).agg(*map(middle, columns))

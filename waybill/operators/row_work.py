@@ -1,11 +1,9 @@
 """Helpers for work that costs far more per row than reading the row, such as parsing it."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.storage.folder import Folder
+from waybill.storage.scratch import estimated_bytes
 
 # Input, in stored bytes, that is worth a task of its own, and that Spark splits by itself.
 MIN_TASK_BYTES = 128 * 1024
@@ -20,9 +18,9 @@ def spread(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = [] if rows.isStreaming else rows.inputFiles()
-    if len(files) >= cores:
+    if not 0 < len(files) < cores:
         return rows
-    size = sum(Folder(spark, unquote(file)).size_in_bytes() for file in files)
+    size = estimated_bytes(rows)
     tasks = min(size // MIN_TASK_BYTES, cores)
     return rows.repartition(tasks) if len(files) < tasks and size < cores * MAX_TASK_BYTES else rows
 

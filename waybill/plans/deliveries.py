@@ -24,6 +24,12 @@ def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
     return logistics.approx_delivery_percentiles(shop.landing, shop.sellers)
 
 
+def promise_by_lane(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route, the promised days beside those within which 95% of the orders arrived."""
+    shop = Marketplace(spark, data_dir)
+    return logistics.promise_by_lane(shop.landing, shop.sellers, shop.buyers)
+
+
 def distance_vs_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery time and review score by the distance between seller and buyer."""
     shop = Marketplace(spark, data_dir)

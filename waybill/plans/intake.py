@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from waybill import schemas
 from waybill.functions.times import Instant
+from waybill.jobs import recover
 from waybill.jobs.collect import fetch_orders, publish_new_orders
 from waybill.jobs.extract import OrderLog, append_order_log
 from waybill.jobs.flow import OrderFlow
@@ -102,6 +103,19 @@ def message_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return kept.read()
 
 
+def recover_missed_rows(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    cursor: Instant = COLLECTOR_CURSOR,
+) -> DataFrame:
+    """Land the valid records that the collector passed over in a copy of the landing table."""
+    shop, work = Marketplace(spark, data_dir), Workspace(spark, work_dir)
+    landing = Landing.at(spark, work.path("landing"), start_with=shop.landing)
+    recover.recover_missed_rows(shop.log, landing, cursor)
+    return landing.added_since_start().select(*schemas.RECORD.names)
+
+
 def extract_to_warehouse(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, log_time: Instant = AS_OF
 ) -> DataFrame:

@@ -63,6 +63,12 @@ def extreme_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return regional.extreme_states(state_scorecard(spark, data_dir))
 
 
+def state_score_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which seller states are rated above or below the rest by more than chance."""
+    shop = Marketplace(spark, data_dir)
+    return satisfaction.state_score_margins(shop.landing, shop.sellers, shop.reviews)
+
+
 def order_state_facts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the dashboard's fact table: one row per delivered order and seller state."""
     shop = Marketplace(spark, data_dir)

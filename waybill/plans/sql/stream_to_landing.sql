@@ -1,18 +1 @@
-SELECT * EXCLUDE (place)
-FROM (
-    SELECT * EXCLUDE (errors) REPLACE (
-        nullif(order_id, '') AS order_id, nullif(customer_id, '') AS customer_id,
-        nullif(order_status, '') AS order_status, nullif(payment_type, '') AS payment_type,
-        payment_value::DECIMAL(12, 4) AS payment_value, price::DECIMAL(12, 4) AS price,
-        freight_value::DECIMAL(12, 4) AS freight_value,
-        coalesce(replace(to_json(seller_ids)::VARCHAR, '","', '", "'), 'null') AS seller_ids
-    )
-    FROM ordered_log
-    WHERE errors = '' AND log_time > '2000-01-01' AND log_time <= '2024-03-15'
-) AS m
-WHERE NOT EXISTS (
-    SELECT 1 FROM order_landing AS l
-    WHERE l.order_id IS NOT DISTINCT FROM m.order_id
-      AND l.order_item_id = m.order_item_id AND l.payment_sequential = m.payment_sequential
-)
-QUALIFY row_number() OVER (PARTITION BY order_id, order_item_id, payment_sequential ORDER BY place) = 1
+SELECT * FROM unlanded_records WHERE log_time > '2000-01-01' AND log_time <= '2024-03-15'

@@ -16,9 +16,9 @@ from waybill.operators.enrichment import (
 )
 from waybill.operators.joins import lookup
 from waybill.operators.orders import delivered_orders, reviewed_orders
-from waybill.operators.quantiles import histogram, quantile
+from waybill.operators.quantiles import histogram, quantile, with_places
 from waybill.operators.sums import as_scorecard, scorecard_terms, state_sums, summed
-from waybill.schemas import APPROVED, DELIVERED, HANDED_OVER, PURCHASED
+from waybill.schemas import APPROVED, DELIVERED, HANDED_OVER, PROMISED, PURCHASED
 from waybill.storage.scratch import materialize
 
 STAGES = {
@@ -75,6 +75,43 @@ def approx_delivery_percentiles(
     )
 
 
+def promise_by_lane(
+    landing: DataFrame, sellers: DataFrame, buyers: DataFrame, kept: Fraction = Fraction(19, 20)
+) -> DataFrame:
+    """Per route, the days that were promised beside the days that would have been safe to promise.
+
+    safe_days is the fewest calendar days within which the fraction ``kept`` of the orders arrived.
+    Only orders with a promised date count.
+    """
+    lane = ["seller_state", "customer_state"]
+    orders = delivered_orders(
+        landing,
+        "seller_ids",
+        "customer_id",
+        taken=F.datediff(DELIVERED, PURCHASED),
+        promised=F.datediff(PROMISED, PURCHASED),
+    ).where(F.isnotnull("promised"))
+    terms = with_customer_state(orders, buyers).selectExpr(
+        "seller_ids",
+        "customer_state",
+        "taken",
+        "promised",
+        "int(taken > promised) AS late",
+        "1 AS weight",
+    )
+    counts = state_sums(terms, sellers, "customer_state", "taken")
+    return (
+        with_places(counts, lane, "taken")
+        .groupBy(*lane)
+        .agg(
+            F.sum("weight").alias("orders"),
+            F.expr("sum(promised) / sum(weight) AS avg_promised_days"),
+            F.expr("sum(late) / sum(weight) AS late_share"),
+            quantile("taken", kept).alias("safe_days"),
+        )
+    )
+
+
 def distance_vs_delivery(
     landing: DataFrame,
     sellers: DataFrame,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.measures import (
+    comparable,
     correlation,
     days_bucket,
     delivery_days,
@@ -13,6 +14,7 @@ from waybill.functions.measures import (
 )
 from waybill.operators.enrichment import with_seller_region
 from waybill.operators.orders import scored_orders
+from waybill.operators.sums import score_from_sums, state_sums
 
 FIT_PLACES = 9
 
@@ -43,3 +45,35 @@ def delivery_review_regression(
     return in_states.groupBy("seller_state").agg(
         scored_count(), *[F.round(value, FIT_PLACES).alias(name) for name, value in fit.items()]
     )
+
+
+def state_score_margins(
+    landing: DataFrame, sellers: DataFrame, reviews: DataFrame, z: float = 1.96
+) -> DataFrame:
+    """Whether a state's mean score differs from the overall one by more than chance would explain.
+
+    A state with three orders can top the ranking with a perfect score. margin is z standard errors
+    of a mean over as many orders as the state has, given the spread of the scores of all states,
+    and verdict is above, below or unclear.
+    """
+    terms = scored_orders(landing, reviews, "seller_ids").selectExpr(
+        "seller_ids",
+        "1 AS scored_orders",
+        "review_score AS score",
+        "pow(review_score, 2) AS squares",
+    )
+    overall, mean_square = (
+        F.sum(name).over(Window.partitionBy()) / F.sum("scored_orders").over(Window.partitionBy())
+        for name in ("score", "squares")
+    )
+    variance = F.greatest(mean_square - overall**2, F.lit(0.0))
+    states = state_sums(terms, sellers).select(
+        "seller_state",
+        "scored_orders",
+        score_from_sums(),
+        overall.alias("overall_score"),
+        (z * F.sqrt(variance / F.col("scored_orders"))).alias("margin"),
+    )
+    lead, margin = comparable(F.expr("avg_review_score - overall_score")), comparable("margin")
+    verdict = F.when(lead > margin, "above").when(lead < -margin, "below").otherwise("unclear")
+    return states.withColumn("verdict", verdict)

@@ -20,6 +20,10 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The absolute form of the path, with its file system."""
+        return self._fs.makeQualified(self._child("")).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._child(name))
 

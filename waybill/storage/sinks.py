@@ -61,7 +61,7 @@ class WarehouseSink:
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark = spark
         self.name = name
-        self._location = location and str(location)
+        self._location = location and Folder(spark, location).uri()
 
     def _aligned(self, rows: DataFrame) -> DataFrame:
         """Rows in the table's column order, after the table has been made to fit them."""
@@ -78,14 +78,14 @@ class WarehouseSink:
 
     def _create(self, rows: DataFrame) -> None:
         columns = rows.schema.toNullable().toDDL()
-        location = f"LOCATION '{self._location}'" if self._location else ""
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({columns}) USING parquet PARTITIONED BY ({DAY}) {location}"
-        )
-        if self._location:
-            # The files may be older than the catalog, which need not outlive a session.
-            Folder(self.spark, self._location).create()
-            self.spark.catalog.recoverPartitions(self.name)
+        create = f"CREATE TABLE {self.name} ({columns}) USING parquet PARTITIONED BY ({DAY})"
+        if not self._location:
+            self.spark.sql(create)
+            return
+        Folder(self.spark, self._location).create()
+        self.spark.sql(f"{create} LOCATION :location", {"location": self._location})
+        # The files may be older than the catalog, which need not outlive a session.
+        self.spark.catalog.recoverPartitions(self.name)
 
     def declare(self, rows: DataFrame) -> None:
         """Make sure that the table exists and has the columns of rows."""
@@ -167,7 +167,8 @@ class CuratedStore:
         if self._appends.is_finished(batch):
             return
         self._finish_rewrite()
-        with cached(_labelled(curated, batch)) as rows:
+        # Each sink would otherwise sort the rows by their partition for itself.
+        with cached(_labelled(curated, batch).sortWithinPartitions(DAY)) as rows:
             if self._appends.is_begun(batch):
                 self._replace(F.col(BATCH) == batch, rows)
             else:
