@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.rows import at, extract_file, extract_line, frame, landed, stopped_at
+from waybill.folder import Folder
 from waybill.functions.times import to_utc
 from waybill.jobs.flow import OrderFlow
 from waybill.jobs.load import backfill_range, load_increment
@@ -14,7 +15,6 @@ from waybill.jobs.upkeep import compact_by_month, repair_sinks
 from waybill.operators.curation import curate_orders
 from waybill.schemas import LANDING, LINE
 from waybill.storage.cursor import FIRST_CURSOR, Cursor
-from waybill.storage.folder import Folder
 from waybill.storage.sinks import ConnectorSink, CuratedStore
 from waybill.storage.tables import SnapshotTable
 

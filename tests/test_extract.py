@@ -8,9 +8,9 @@ from tests.compare import assert_rows, rows_of
 from tests.rows import RECORD, at, extract_file, extract_line, frame, stopped_at
 from waybill import schemas
 from waybill.jobs.extract import OrderLog, Tally, append_order_log
-from waybill.operators.extract import order_fields, read_order_csv, type_orders
+from waybill.operators.extract import order_fields, type_orders
 from waybill.session import setting
-from waybill.sources.csv_files import read_lines
+from waybill.sources.csv_files import read_lines, read_order_csv
 
 ACCEPTED = [
     ("order_status", 'x"y,z', 'x"y,z'),

@@ -2,6 +2,7 @@
 
 import base64
 import json
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
@@ -194,6 +195,15 @@ def test_each_key_lands_once(spark, tmp_path):
     assert_rows(landing.rejects.read().select("ack_id", "reason"), [("f", "base64")])
 
 
+def test_a_look_back_forgets_older_keys_but_not_their_ids(spark, tmp_path):
+    before = frame(spark, schemas.LANDING, [landed(7, "2024-03-01"), landed(2, "2024-03-09")])
+    landing = Landing.at(spark, str(tmp_path), before, look_back=timedelta(days=7))
+    landing.records.append(before.limit(0))
+    again = [envelope(order, encoded(record(order_id=order))) for order in ("o7", "o2")]
+    added = land_messages(frame(spark, schemas.ENVELOPE, again), landing, "2024-03-10")
+    assert_rows(added.select("id", "order_id"), [(8, "o7")])
+
+
 def test_a_pull_is_acknowledged_only_after_it_has_landed(spark, tmp_path):
     topic, landing = Topic(spark, f"{tmp_path}/topic"), Landing.at(spark, f"{tmp_path}/landing")
     # In the log a null comes before the empty text, although both land as null.

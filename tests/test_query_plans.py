@@ -18,8 +18,8 @@ from waybill.operators.messages import flatten_messages
 from waybill.operators.orders import build_order_view
 from waybill.operators.rejects import split_rejects
 from waybill.reports.regional import state_scorecard
+from waybill.scratch import materialize
 from waybill.session import setting
-from waybill.storage.scratch import materialize
 
 
 @pytest.fixture

@@ -11,10 +11,10 @@ from tests.compare import assert_rows, plan_of
 from tests.rows import frame, landed
 from waybill import schemas
 from waybill.jobs.static_data import refresh_dimension
+from waybill.scratch import scratch_dir, scratch_scope
 from waybill.sources.csv_files import read_dimension, write_dimension
 from waybill.sources.database import DatabaseTable, read_jdbc_increment
 from waybill.storage.journal import Journal
-from waybill.storage.scratch import scratch_dir, scratch_scope
 from waybill.storage.tables import BatchTable, KeyedTable, SnapshotTable
 
 PAIRS = schemas.layout(key=schemas.TEXT, value=schemas.INT)

@@ -13,9 +13,9 @@ from waybill.jobs.land import Landing
 from waybill.operators.curation import curate_orders
 from waybill.plans import streams
 from waybill.plans.catalog import sql_for, with_shared_views
+from waybill.scratch import scratch_dir
 from waybill.session import setting
 from waybill.sources.topic import Topic
-from waybill.storage.scratch import scratch_dir
 from waybill.storage.tables import BatchTable, KeyedTable, SnapshotTable
 from waybill.streaming import alerts, dedup, flow, views
 from waybill.streaming.runner import CATCH_UP, append_to_folder

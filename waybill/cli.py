@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill.folder import Folder
 from waybill.functions.times import to_utc
 from waybill.jobs.collect import publish_new_orders
 from waybill.jobs.extract import OrderLog, append_order_log
@@ -16,17 +17,17 @@ from waybill.jobs.load import BACKFILL_CLOCKS, backfill_range, load_increment
 from waybill.jobs.recover import recover_missed_rows
 from waybill.jobs.static_data import refresh_dimension
 from waybill.jobs.upkeep import compact_by_month, repair_sinks
+from waybill.operators.csv_lines import parse_lines
 from waybill.operators.curation import curate_orders
 from waybill.operators.increments import orders_between
 from waybill.plans.catalog import named_queries
 from waybill.schemas import CATEGORY_DICTIONARY, REJECTED_RECORD
 from waybill.session import get_session
-from waybill.sources.csv_files import parse_lines, read_lines, write_dimension
+from waybill.sources.csv_files import read_lines, write_dimension
 from waybill.sources.database import DatabaseTable, read_jdbc_increment
 from waybill.sources.marketplace import Marketplace
 from waybill.sources.topic import Topic
 from waybill.storage.cursor import FIRST_CURSOR, Cursor, Increment
-from waybill.storage.folder import Folder
 from waybill.storage.sinks import DAY, CuratedStore, FolderSink, WarehouseSink
 from waybill.storage.tables import BATCH, BatchTable, SnapshotTable
 from waybill.streaming import flow as streams
@@ -49,6 +50,7 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 _TIME = {"type": _instant, "metavar": "TIME"}
+_SPAN = {"type": _seconds, "metavar": "SECONDS"}
 _PAIRS = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 OPTIONS = {
     "data": {"help": "folder that holds the marketplace's tables as <name>.parquet"},
@@ -73,7 +75,10 @@ OPTIONS = {
     "since": {**_TIME, "help": "start of the range, left out; ISO text or epoch seconds"},
     "until": {**_TIME, "help": "end of the range, included"},
     "clock": {"choices": BACKFILL_CLOCKS, "default": BACKFILL_CLOCKS[0]},
-    "every": {"type": _seconds, "default": EVERY_FIVE_MINUTES, "metavar": "SECONDS"},
+    "every": {**_SPAN, "default": EVERY_FIVE_MINUTES, "help": "how often to look for new rows"},
+    "look-back": {
+        **_SPAN, "help": "check for redeliveries only among the rows loaded this recently"
+    },
     "once": {"action": "store_true", "help": "take what has arrived, then stop"},
     "max-files": {"type": int, "help": "most message files to pull at a time"},
 }
@@ -146,7 +151,9 @@ def publish(spark: SparkSession, args: Arguments) -> None:
 
 def land(spark: SparkSession, args: Arguments) -> None:
     """Pull the waiting messages into the landing table."""
-    pulls = land_topic(Topic(spark, args.topic), Landing.at(spark, args.landing))
+    pulls = land_topic(
+        Topic(spark, args.topic), Landing.at(spark, args.landing, look_back=args.look_back)
+    )
     print(f"pulls landed: {pulls}")
 
 
@@ -206,7 +213,7 @@ def stream_land(spark: SparkSession, args: Arguments) -> None:
     _, consumer = streams.stream_to_landing(
         OrderLog.at(spark, args.log).records.stream(),
         Topic(spark, args.topic),
-        Landing.at(spark, args.landing),
+        Landing.at(spark, args.landing, look_back=args.look_back),
         _invalid_records(spark, args),
         f"{args.state}/checkpoint",
         CATCH_UP if args.once else args.every,
@@ -247,14 +254,14 @@ COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, str]] = {
     query: ("data", "output work-dir set"),
     load_extract: ("source log", "log-time"),
     publish: ("log topic state", "now"),
-    land: ("topic landing", ""),
+    land: ("topic landing", "look-back"),
     recover: ("log landing state", ""),
     load: (f"landing {_STORE}", _DATABASE),
     run_flow: ("source root warehouse log-time", ""),
     backfill: (f"landing {_STORE} since until", f"clock {_DATABASE}"),
     repair: (f"landing {_STORE}", _DATABASE),
     compact: ("folder target", ""),
-    stream_land: ("log topic landing state", "every once max-files"),
+    stream_land: ("log topic landing state", "every once max-files look-back"),
     stream_curate: (f"landing {_STORE}", "every once"),
     refresh_dictionary: ("source target", ""),
     export_static: ("data target", ""),

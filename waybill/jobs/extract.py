@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.times import Instant, or_now
+from waybill.operators.csv_lines import IS_DATA_LINE
 from waybill.operators.extract import order_fields, stamp_arrival, type_orders
 from waybill.operators.rejects import split_rejects
 from waybill.schemas import RECORD, REJECTED_LINE
-from waybill.sources.csv_files import IS_DATA_LINE
+from waybill.scratch import cached
 from waybill.storage.journal import Journal
-from waybill.storage.scratch import cached
 from waybill.storage.tables import BatchTable
 
 

@@ -2,36 +2,62 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.functions.times import Instant
+from waybill.functions.times import Instant, or_now
 from waybill.operators.extract import stamp_arrival
+from waybill.operators.increments import orders_between
 from waybill.operators.keys import Order, first_per_key, first_published, new_rows_only
 from waybill.operators.messages import first_logged, flatten_messages
 from waybill.operators.ordering import with_row_number
 from waybill.operators.rejects import split_rejects
 from waybill.schemas import INT, LANDING, RECORD_KEY, REJECTED_MESSAGE
+from waybill.scratch import cached, materialize, scratch_scope
 from waybill.sources.topic import Topic
-from waybill.storage.scratch import cached, materialize, scratch_scope
 from waybill.storage.tables import BatchTable
 
 
 @dataclass(frozen=True)
 class Landing:
-    """The landing table, and the messages that could not be stored in it."""
+    """The landing table, and the messages that could not be stored in it.
+
+    Each pull is checked against all landed keys. Where the bus is known not to redeliver after
+    some time, ``look_back`` limits the check, and so the cost of a pull, to that much load time.
+    """
 
     records: BatchTable
     rejects: BatchTable
+    look_back: timedelta | None = None
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str, start_with: DataFrame | None = None) -> "Landing":
+    def at(
+        cls,
+        spark: SparkSession,
+        path: str,
+        start_with: DataFrame | None = None,
+        look_back: timedelta | None = None,
+    ) -> "Landing":
         """Open the table at a path. A new one can start with the rows of an older table."""
         records = BatchTable(spark, f"{path}/records", LANDING)
         if start_with is not None:
             records.append(start_with, batch=0)
-        return cls(records, BatchTable(spark, f"{path}/rejects", REJECTED_MESSAGE))
+        return cls(records, BatchTable(spark, f"{path}/rejects", REJECTED_MESSAGE), look_back)
+
+    def remembered(self, now: datetime) -> DataFrame:
+        """The rows whose keys must not land again."""
+        since = None if self.look_back is None else now - self.look_back
+        return orders_between(self.records.read(), since, None, "load_timestamp")
+
+    def last_id(self) -> int:
+        """The greatest id so far. It is in the last batch, unless that is empty."""
+        batches = self.records.batches()
+        for searched in (batches[-1:], batches):
+            if (greatest := self.records.read(searched).agg(F.max("id")).first()[0]) is not None:
+                return greatest
+        return 0
 
     def added_since_start(self) -> DataFrame:
         """The rows that have landed in a table that was started with older ones."""
@@ -56,17 +82,16 @@ def append_landing(
     Of several messages with one key the least by ``prefer`` lands, by default the first
     published. Added rows continue the table's ids in the order of their ack ids.
     """
-    existing = landing.records.read()
+    loaded_at = or_now(loaded_at)
     messages = messages.withColumn("data", F.when(F.isnotnull("reason"), F.col("data")))
     with scratch_scope(), cached(messages):
         usable, unusable = split_rejects(messages)
         firsts = materialize(first_per_key(usable.drop("data"), keys, prefer or first_published()))
         if not unusable.isEmpty():
             keep_rejects(unusable, landing.rejects)
-        unseen = new_rows_only(firsts, existing, keys)
-        last_id = existing.agg(F.max("id")).first()[0] or 0
+        unseen = new_rows_only(firsts, landing.remembered(loaded_at), keys)
         added = with_row_number(unseen, ["ack_id", *keys], "id").withColumns(
-            {"id": F.col("id") + last_id, "delivery_attempt": F.lit(None).cast(INT)}
+            {"id": F.col("id") + landing.last_id(), "delivery_attempt": F.lit(None).cast(INT)}
         )
         batch = landing.records.append(stamp_arrival(added, "load_timestamp", loaded_at))
     return landing.records.read([batch])

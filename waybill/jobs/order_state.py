@@ -9,7 +9,7 @@ from waybill.operators.history import status_periods, status_sightings
 from waybill.operators.joins import matching
 from waybill.operators.keys import latest_per_key
 from waybill.schemas import DELIVERED, INT, TEXT, TIME, layout
-from waybill.storage.scratch import materialize, scratch_scope
+from waybill.scratch import materialize, scratch_scope
 from waybill.storage.tables import BatchTable, KeyedTable
 
 

@@ -7,7 +7,7 @@ from waybill.jobs.land import Landing, append_landing
 from waybill.operators.increments import missed_rows
 from waybill.operators.messages import first_logged, flatten_messages, to_envelopes
 from waybill.operators.rejects import split_invalid
-from waybill.storage.scratch import materialize
+from waybill.scratch import materialize
 
 
 def recover_missed_rows(log: DataFrame, landing: Landing, cursor: Instant) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.storage.scratch import materialize
+from waybill.scratch import materialize
 from waybill.storage.tables import SnapshotTable
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import AtomicType
 
 from waybill.functions.times import month_start
 from waybill.schemas import PURCHASED
-from waybill.storage.scratch import materialize
+from waybill.scratch import materialize
 from waybill.storage.sinks import DAY, CuratedStore, with_load_date
 from waybill.storage.tables import SnapshotTable
 

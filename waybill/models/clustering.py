@@ -3,7 +3,7 @@
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 
-from waybill.storage.scratch import cached
+from waybill.scratch import cached
 
 
 def tightest_clusters(points: DataFrame, k: int, attempts: int = 3) -> KMeansModel:

@@ -16,7 +16,7 @@ from waybill.models.clustering import tightest_clusters
 from waybill.operators.enrichment import with_seller_region
 from waybill.operators.joins import lookup
 from waybill.operators.orders import delivered_orders
-from waybill.storage.scratch import materialize
+from waybill.scratch import materialize
 
 # Words that say what a learned theme is about. They name themes and play no part in finding them.
 CUE_WORDS = {

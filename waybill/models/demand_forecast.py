@@ -13,7 +13,7 @@ from waybill.operators.curation import drop_incomplete
 from waybill.operators.enrichment import with_customer_state
 from waybill.operators.keys import latest_per_key
 from waybill.schemas import PURCHASED
-from waybill.storage.scratch import materialize
+from waybill.scratch import materialize
 
 TREND_DAYS = 26 * 7
 # With fewer days than this, a slope would mostly echo the weekdays, and the trend is kept flat.

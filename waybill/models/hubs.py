@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waybill.functions.measures import order_count
 from waybill.operators.geography import with_position, zip_positions
 from waybill.operators.orders import delivered_orders
-from waybill.storage.scratch import materialize
+from waybill.scratch import materialize
 
 
 def demand_by_prefix(landing: DataFrame, buyers: DataFrame, geo_points: DataFrame) -> DataFrame:

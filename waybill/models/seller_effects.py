@@ -7,7 +7,7 @@ from waybill.functions.times import HOURS_PER_DAY
 from waybill.operators.enrichment import per_seller, with_customer_state
 from waybill.operators.joins import lookup
 from waybill.operators.orders import delivered_orders
-from waybill.storage.scratch import cached, materialize
+from waybill.scratch import cached, materialize
 
 
 def seller_destinations(landing: DataFrame, sellers: DataFrame, buyers: DataFrame) -> DataFrame:

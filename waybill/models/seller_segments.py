@@ -8,7 +8,7 @@ from waybill.functions.measures import mean_days, mean_score, scored_count, vari
 from waybill.models.clustering import tightest_clusters
 from waybill.operators.enrichment import per_seller
 from waybill.operators.orders import scored_orders
-from waybill.storage.scratch import materialize
+from waybill.scratch import materialize
 
 TRAITS = ("ln(scored_orders)", "avg_delivery_days", "avg_review_score")
 _SPEED = TRAITS.index("avg_delivery_days")

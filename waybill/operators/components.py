@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import lookup
-from waybill.storage.scratch import materialize
+from waybill.scratch import materialize
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import lookup, not_matching
-from waybill.storage.scratch import materialize
+from waybill.scratch import materialize
 
 # The number of a group's members that one join key stands for.
 TILE_SIZE = 256

@@ -10,7 +10,7 @@ from waybill.functions.geo import great_circle_km
 from waybill.functions.json_text import json_strings
 from waybill.operators.geography import with_position, with_region, zip_positions
 from waybill.operators.joins import lookup
-from waybill.storage.scratch import materialize
+from waybill.scratch import materialize
 
 
 def listed_sellers() -> Column:

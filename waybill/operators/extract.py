@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.parsing import braced_items, first_failing, has_content, is_parsed, parse_as
 from waybill.functions.times import Instant, instant, or_now
+from waybill.operators.csv_lines import parse_lines
 from waybill.operators.row_work import spread
 from waybill.schemas import EXTRACT, ID_COLUMNS, MAX_ID_LENGTH, TIME, types_of
-from waybill.sources.csv_files import parse_lines, read_lines
 
 _PARSED = {name: kind for name, kind in types_of(EXTRACT).items() if is_parsed(kind)}
 TIME_COLUMNS = tuple(name for name, kind in _PARSED.items() if kind == TIME)
@@ -20,11 +20,6 @@ def order_fields(lines: DataFrame) -> DataFrame:
     return parse_lines(spread(lines), EXTRACT).fillna("", EXTRACT.names)
 
 
-def read_order_csv(spark: SparkSession, path: str) -> DataFrame:
-    """order_fields for the extract files in a folder."""
-    return order_fields(read_lines(spark, path))
-
-
 def blank_times_to_null(rows: DataFrame, columns: Sequence[str] = TIME_COLUMNS) -> DataFrame:
     """A step that has not happened yet is written as nothing or as white space."""
     return rows.withColumns({name: F.when(has_content(rows[name]), rows[name]) for name in columns})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from waybill.operators.joins import lookup
 from waybill.operators.keys import Order
 from waybill.schemas import RECORD_KEY
-from waybill.storage.scratch import materialize
+from waybill.scratch import materialize
 
 
 def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.storage.scratch import estimated_bytes
+from waybill.scratch import estimated_bytes
 
 # Input, in stored bytes, that is worth a task of its own, and that Spark splits by itself.
 MIN_TASK_BYTES = 128 * 1024

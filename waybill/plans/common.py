@@ -5,8 +5,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from waybill.scratch import scratch_dir
 from waybill.storage.cursor import Cursor
-from waybill.storage.scratch import scratch_dir
 from waybill.storage.sinks import CuratedStore
 from waybill.storage.tables import BatchTable, SnapshotTable
 

@@ -21,8 +21,8 @@ from waybill.models.offsets import OffsetModel
 from waybill.operators.orders import delivered_orders, reviewed_orders
 from waybill.plans.common import Workspace
 from waybill.schemas import PURCHASED
+from waybill.scratch import materialize
 from waybill.sources.marketplace import Marketplace
-from waybill.storage.scratch import materialize
 
 TRAIN_BEFORE = "2023-07-01"
 FORECAST_FROM = date(2023, 10, 1)

@@ -17,10 +17,10 @@ from waybill.operators import (
 from waybill.operators.row_work import spread
 from waybill.plans.common import AS_OF, COLLECTOR_CURSOR, Workspace
 from waybill.schemas import AMOUNTS, BUYER, DELIVERED, EXTRACT, PURCHASED, RECORD, RECORD_KEY
+from waybill.scratch import materialize, scratch_dir
 from waybill.sources import csv_files
 from waybill.sources.marketplace import Marketplace
 from waybill.sources.topic import Topic
-from waybill.storage.scratch import materialize, scratch_dir
 from waybill.storage.sinks import with_load_date
 from waybill.streaming.runner import CATCH_UP, for_each_batch
 

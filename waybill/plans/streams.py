@@ -12,6 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.folder import Folder
 from waybill.functions.times import Instant
 from waybill.jobs.land import Landing
 from waybill.operators.curation import kept_columns
@@ -23,7 +24,6 @@ from waybill.sources.marketplace import Marketplace
 from waybill.sources.replay import PERIODS, replay
 from waybill.sources.topic import Topic
 from waybill.storage.cursor import FIRST_CURSOR
-from waybill.storage.folder import Folder
 from waybill.streaming import alerts, dedup, flow, views
 from waybill.streaming.runner import CATCH_UP, append_to_folder
 

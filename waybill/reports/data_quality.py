@@ -11,7 +11,7 @@ from waybill.functions.parsing import all_failing
 from waybill.operators.curation import kept_columns
 from waybill.operators.messages import RECORD_FIELDS, open_envelopes
 from waybill.schemas import APPROVED, DELIVERED, HANDED_OVER, PURCHASED, TEXT
-from waybill.storage.scratch import materialize
+from waybill.scratch import materialize
 
 ANOMALIES = {
     "approved_before_purchase": f"{APPROVED} < {PURCHASED}",

@@ -19,7 +19,7 @@ from waybill.operators.orders import delivered_orders, reviewed_orders
 from waybill.operators.quantiles import histogram, quantile, with_places
 from waybill.operators.sums import as_scorecard, scorecard_terms, state_sums, summed
 from waybill.schemas import APPROVED, DELIVERED, HANDED_OVER, PROMISED, PURCHASED
-from waybill.storage.scratch import materialize
+from waybill.scratch import materialize
 
 STAGES = {
     "approval": (PURCHASED, APPROVED),
@@ -59,7 +59,7 @@ def delivery_outliers(landing: DataFrame, sellers: DataFrame, spreads: int = 3)
 
 
 def approx_delivery_percentiles(
-    landing: DataFrame, sellers: DataFrame, accuracy: int = 10_000
+    landing: DataFrame, sellers: DataFrame, accuracy: int = 2_000
 ) -> DataFrame:
     """Percentiles of delivery hours per seller state and, under a null state, over all orders.
 

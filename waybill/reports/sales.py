@@ -14,7 +14,7 @@ from waybill.operators.joins import lookup
 from waybill.operators.keys import first_per_key, latest_per_key
 from waybill.operators.orders import VERSION, delivered_orders, reviewed_orders
 from waybill.schemas import DELIVERED, MONEY_TOTAL, PURCHASED
-from waybill.storage.scratch import materialize
+from waybill.scratch import materialize
 
 
 def category_scorecard(

@@ -15,7 +15,7 @@ from waybill.operators.joins import lookup
 from waybill.operators.ordering import with_running_totals
 from waybill.operators.orders import delivered_orders, reviewed_orders
 from waybill.schemas import DELIVERED, HANDED_OVER, PURCHASED
-from waybill.storage.scratch import materialize
+from waybill.scratch import materialize
 
 
 def seller_scorecard(landing: DataFrame, sellers: DataFrame, reviews: DataFrame) -> DataFrame:

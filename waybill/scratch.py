@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.storage.folder import ScratchFolder
+from waybill.folder import ScratchFolder
 
 _open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 

@@ -1,4 +1,4 @@
-"""Headed UTF-8 CSV: comma-separated, optionally double-quoted, with inner quotes doubled."""
+"""Headed UTF-8 CSV files: order extracts and static tables."""
 
 import uuid
 
@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waybill.operators.row_work import with_parsed
-from waybill.storage.folder import Folder
-from waybill.storage.scratch import materialize
-
-IS_DATA_LINE = r"line_no > 1 AND line_text NOT IN ('', '\r')"
-_DIALECT = {"escape": '"'}
-_FIELD = r'(?>"(?:[^"]++|"")*+"?)?+[^,]*+'
+from waybill.folder import Folder
+from waybill.operators.csv_lines import DIALECT
+from waybill.operators.extract import order_fields
+from waybill.scratch import materialize
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -37,19 +34,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(shifts, block).select("file_name", line_no, "line_text")
 
 
-def parse_lines(lines: DataFrame, layout: StructType) -> DataFrame:
-    """Bind the fields of each data line, by position and as text, to the layout's columns.
-
-    Headers and empty lines are skipped. Empty and missing fields are null, further fields are
-    ignored, and too_few_fields tells a short line from one that ends in empty fields.
-    """
-    text = F.col("line_text")
-    text = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    as_text = ", ".join(f"`{name}` string" for name in layout.names)
-    parsed = with_parsed(lines.where(IS_DATA_LINE), "fields", F.from_csv(text, as_text, _DIALECT))
-    has_all_commas = F.col("line_text").rlike(f"^(?:{_FIELD},){{{len(layout) - 1}}}")
-    too_few = F.isnull(f"fields.{layout.names[-1]}") & ~has_all_commas
-    return parsed.select(*lines.columns, "fields.*", too_few.alias("too_few_fields"))
+def read_order_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The 18 fields, as text, of every order line in the extract files of a folder."""
+    return order_fields(read_lines(spark, path))
 
 
 def write_dimension(rows: DataFrame, path: str) -> None:
@@ -61,7 +48,7 @@ def write_dimension(rows: DataFrame, path: str) -> None:
     folder = Folder(rows.sparkSession, path)
     if folder.is_file() or folder.count("[!_.]*") > folder.count("part-*.csv"):
         raise FileExistsError(f"{path} holds files that no export wrote")
-    rows.write.mode("overwrite").options(**_DIALECT).csv(
+    rows.write.mode("overwrite").options(**DIALECT).csv(
         path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
@@ -70,5 +57,5 @@ def read_dimension(spark: SparkSession, path: str, schema: StructType) -> DataFr
     """Static CSV files with a declared schema. Values may hold line breaks."""
     # With its default null marker Spark also reads a quoted empty text as null. Under a marker
     # that no file holds, only a field with nothing in it is null.
-    reader = spark.read.schema(schema).options(**_DIALECT, nullValue=uuid.uuid4().hex)
+    reader = spark.read.schema(schema).options(**DIALECT, nullValue=uuid.uuid4().hex)
     return reader.csv(path, header=True, multiLine=True)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill import schemas
+from waybill.operators.csv_lines import parse_lines
 from waybill.session import configure
-from waybill.sources.csv_files import parse_lines
 
 ORDER_FILES = "orders/"
 PREVIOUS_DICTIONARY = "static/categories_v1.csv"

@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.storage.folder import Folder
+from waybill.folder import Folder
 from waybill.storage.tables import BatchTable
 
 PERIODS = 3

@@ -4,7 +4,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from waybill.storage.folder import Folder
+from waybill.folder import Folder
 
 
 class Journal:

@@ -9,10 +9,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.folder import Folder
+from waybill.scratch import cached
 from waybill.session import setting
-from waybill.storage.folder import Folder
 from waybill.storage.journal import Journal
-from waybill.storage.scratch import cached
 from waybill.storage.tables import BATCH
 
 DAY = "load_date"

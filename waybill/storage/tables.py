@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waybill.folder import Folder
 from waybill.operators.joins import lookup, matching
 from waybill.operators.keys import latest_per_key
 from waybill.schemas import LONG, layout, types_of
-from waybill.storage.folder import Folder
 
 BATCH = "batch_id"
 

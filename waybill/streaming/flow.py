@@ -10,8 +10,8 @@ from waybill.operators.curation import curate_orders
 from waybill.operators.messages import first_logged, flatten_messages
 from waybill.operators.rejects import split_invalid
 from waybill.schemas import RECORD_KEY
+from waybill.scratch import cached
 from waybill.sources.topic import Topic
-from waybill.storage.scratch import cached
 from waybill.storage.sinks import CuratedStore
 from waybill.storage.tables import BatchTable
 from waybill.streaming.runner import CATCH_UP, EVERY_FIVE_MINUTES, Interval, for_each_batch

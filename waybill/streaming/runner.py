@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from waybill.functions.times import interval_text
-from waybill.storage.scratch import materialize, scratch_scope
+from waybill.scratch import materialize, scratch_scope
 
 # How often a query looks for new rows. With None it takes all that have arrived and then stops.
 Interval = timedelta | None

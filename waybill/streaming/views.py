@@ -19,7 +19,7 @@ from waybill.operators.keys import latest_per_key
 from waybill.operators.orders import VERSION, delivered_orders, order_scores
 from waybill.operators.sums import as_scorecard, scorecard_terms, summed
 from waybill.schemas import DELIVERED, DOUBLE, LANDED_MONEY, LONG, TEXT, TEXT_LIST, TIME, layout
-from waybill.storage.scratch import materialize
+from waybill.scratch import materialize
 from waybill.storage.tables import KeyedTable, SnapshotTable
 from waybill.streaming.runner import EVERY_FIVE_MINUTES, Interval, for_each_update
 
