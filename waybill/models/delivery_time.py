@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.measures import delivery_days
-from waybill.models.offsets import PREDICTION_PLACES, OffsetModel, shrunk_offsets
+from waybill.models.offsets import OffsetModel, shrunk_offsets
 from waybill.operators.enrichment import per_product, per_route
 from waybill.operators.joins import lookup
 from waybill.operators.keys import latest_per_key
@@ -43,6 +43,8 @@ SELLER_PRIOR_ORDERS = 8
 # One order of this length is always among the examples, so even no history gives a model.
 PRIOR_DAYS = 10
 LONGEST_PREDICTION_DAYS = 365
+# Sums over tasks differ in their last digits from run to run. Predictions leave those out.
+PREDICTION_PLACES = 3
 
 
 def _with_measures(rows: DataFrame) -> DataFrame:

@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from waybill.operators.joins import lookup
 from waybill.storage.tables import SnapshotTable
 
-# Sums over tasks differ in their last digits from run to run. Predictions leave those out.
-PREDICTION_PLACES = 6
-
 
 def shrunk_offsets(
     rows: DataFrame, group: str, residual: Column, weight: Column, prior_weight: float

@@ -10,7 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.models.offsets import PREDICTION_PLACES, OffsetModel, shrunk_offsets
+from waybill.models.offsets import OffsetModel, shrunk_offsets
 from waybill.operators.enrichment import with_customer_state, with_seller_states
 from waybill.schemas import DELIVERED, PROMISED
 
@@ -26,6 +26,8 @@ MEASURES = {
     "is_local": "(seller_state = customer_state) IS TRUE",
 }
 STATE_PRIOR_WEIGHT = 10
+# Later digits would depend on the order in which tasks finish.
+RISK_PLACES = 5
 
 
 def is_low() -> Column:
@@ -71,5 +73,5 @@ def fit_review_model(features: DataFrame) -> OffsetModel:
 
 def predict_low_review(model: OffsetModel, features: DataFrame) -> DataFrame:
     """Add risk, the chance of a poor review, to delivery_features."""
-    risk = F.round(1 / (1 + F.exp(-F.col("score"))), PREDICTION_PLACES)
+    risk = F.round(1 / (1 + F.exp(-F.col("score"))), RISK_PLACES)
     return model.score(_with_measures(features)).select(*features.columns, risk.alias("risk"))
