@@ -67,6 +67,13 @@ def test_a_stopped_load_is_finished_by_the_next(landing, store, cursor, stop):
     assert_both_hold(store, landing.where("id <= 3"))
 
 
+def test_a_full_run_replaces_whatever_was_there(landing, store):
+    with stopped_at(store.folder, "append"):
+        store.replace_all(curate_orders(landing))
+    store.replace_all(curate_orders(landing.where("id > 2")))
+    assert_both_hold(store, landing.where("id > 2"))
+
+
 def test_the_warehouse_outlives_a_catalog_that_forgets_it(spark, landing, store, cursor):
     load_increment(landing.where("id <= 2"), store, cursor)
     spark.sql(f"DROP TABLE {store.warehouse.name}")

@@ -39,20 +39,20 @@ def test_a_snapshot_can_be_rebuilt_from_itself_in_bounded_space(spark, tmp_path)
     for _ in range(4):
         table.replace(table.read().withColumn("value", F.col("value") + 1))
     assert_rows(table.read(), [("a", 4)])
-    assert len(list(tmp_path.glob("slot-*"))) == SnapshotTable.SLOTS
+    assert len(list(tmp_path.glob("slot=*"))) == table.slots
 
 
 @pytest.mark.parametrize("copies", [1, 2])
 def test_a_keyed_table_replaces_by_key_across_full_batches(spark, tmp_path, copies):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], unique=copies == 1)
-    with mock.patch.object(KeyedTable, "FULL_EVERY", 2):
-        for batch in (
-            [("a", 9), (None, 9), ("b", 9)], [("a", 2)], [(None, 3)], [("c", 4), ("a", 1)]
-        ):
-            table.merge(frame(spark, PAIRS, batch * copies))
-        assert_rows(table.read(), [("a", 1), (None, 3), ("b", 9), ("c", 4)] * copies)
-        assert_rows(table.read(frame(spark, PAIRS, [("a", 0)]), before=3), [("a", 2)] * copies)
-        assert not any("batch_id=1" in path for path in table.read().inputFiles())
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], unique=copies == 1, full_every=2)
+    assert table.read().isEmpty()
+    first = [("a", 9), (None, 9), ("b", 9)]
+    for batch in (first, [("a", 8)], [], [(None, 3)], [("a", 2)], [("c", 4), ("a", 1)]):
+        table.merge(frame(spark, PAIRS, batch * copies))
+    assert_rows(table.read(), [("a", 1), (None, 3), ("b", 9), ("c", 4)] * copies)
+    assert_rows(table.read(frame(spark, PAIRS, [("a", 0)]), before=5), [("a", 2)] * copies)
+    assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
+    assert len(list(tmp_path.glob("slot=*"))) == 4
 
 
 def test_a_step_cannot_be_begun_twice(spark, tmp_path):

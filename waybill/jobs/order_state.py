@@ -84,7 +84,7 @@ class StatusHistory:
     def update(self, records: DataFrame) -> None:
         """Take in an increment and work out the periods anew for the orders that it touches."""
         self._sightings.append(status_sightings(records))
-        for batch in range(self._periods.changes.next_batch(), self._sightings.next_batch()):
+        for batch in range(self._periods.next_batch(), self._sightings.next_batch()):
             touched = self._sightings.read([batch]).select("order_id").distinct()
             theirs = matching(self._sightings.read(), touched, ["order_id"])
             self._periods.merge(status_periods(status_sightings(theirs)), batch)

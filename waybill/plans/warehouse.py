@@ -31,7 +31,7 @@ def curate_orders(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     """Clean the whole landing table and write it to the warehouse table and to Parquet."""
     curated = curation.curate_orders(Marketplace(spark, data_dir).landing)
     store = Workspace(spark, work_dir).curated_store()
-    store.write_fanout(curated, batch=1)
+    store.replace_all(curated)
     return store.warehouse_rows()
 
 

@@ -16,7 +16,7 @@ from waybill.storage.journal import Journal
 from waybill.storage.tables import BATCH
 
 DAY = "load_date"
-# The batch_id of rows that a backfill or a repair wrote.
+# The batch_id of rows that no scheduled load wrote, such as those of a backfill.
 REBUILT = -1
 
 
@@ -184,6 +184,13 @@ class CuratedStore:
         self._finish_rewrite()
         self._replace(condition, _labelled(curated, REBUILT))
 
+    def replace_all(self, curated: DataFrame) -> None:
+        """Make both sinks hold exactly the curated rows. A new store needs no staging for that."""
+        if self._appends.is_begun(REBUILT) or Folder(self._spark, self.folder.path).exists():
+            self.replace_where(F.lit(True), curated)
+        else:
+            self.write_fanout(curated, REBUILT)
+
     def replace_days(self, days: Sequence[str], curated: DataFrame) -> None:
         """Make the given load dates hold exactly what curated has for them."""
         self._finish_rewrite()

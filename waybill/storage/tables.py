@@ -9,9 +9,10 @@ from pyspark.sql.types import StructType
 from waybill.folder import Folder
 from waybill.operators.joins import lookup, matching
 from waybill.operators.keys import latest_per_key
-from waybill.schemas import LONG, layout, types_of
+from waybill.schemas import INT, layout, types_of
 
 BATCH = "batch_id"
+SLOT = "slot"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -62,19 +63,14 @@ class BatchTable:
             writer.options(**self._options).mode("overwrite").save(self._batch_path(batch))
         return batch
 
-    def read_numbered(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, by default all, each with its batch number."""
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given batches, by default all."""
         batches = self.batches() if batches is None else batches
-        schema = layout(**types_of(self.schema), **{BATCH: LONG})
         if not batches:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.format(self._format).schema(schema)
-        reader = reader.options(**self._options, basePath=self._folder.path)
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.format(self._format).schema(self.schema).options(**self._options)
         return reader.load([self._batch_path(batch) for batch in batches])
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        return self.read_numbered(batches).drop(BATCH)
-
     def read_existing(self) -> DataFrame:
         """All rows of a table that must exist, so that a mistyped path is not taken for no rows."""
         if not self._folder.exists():
@@ -102,10 +98,9 @@ class SnapshotTable:
     after all its files are written, so a stop leaves the previous one in force.
     """
 
-    SLOTS = 3
-
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, slots: int = 3):
         self.spark = spark
+        self.slots = slots
         self._path = str(path).rstrip("/")
         self._published = Folder(spark, f"{self._path}/versions")
 
@@ -113,20 +108,22 @@ class SnapshotTable:
         """The version in force, counted from 0, or None if there is none yet."""
         return max(self._published.numbers("", ".json"), default=None)
 
+    def next_version(self) -> int:
+        current = self.version()
+        return 0 if current is None else current + 1
+
     def has(self, version: int) -> bool:
         return self._published.exists(f"{version}.json")
 
     def location(self, version: int) -> str:
         """The plain Parquet folder that holds a recent version."""
-        return f"{self._path}/slot-{version % self.SLOTS}"
+        return f"{self._path}/{SLOT}={version % self.slots}"
 
     def replace(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Publish rows as the given version, by default the next one, and return it as stored."""
-        if version is None:
-            current = self.version()
-            version = 0 if current is None else current + 1
+        version = self.next_version() if version is None else version
         if not self.has(version):
             writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
             writer.parquet(self.location(version), partitionBy=list(partition_by) or None)
@@ -137,21 +134,25 @@ class SnapshotTable:
         version = self.version() if version is None else version
         if version is None:
             raise FileNotFoundError(f"no table has been stored at {self._path}")
-        schema = StructType.fromJson(self._published.read_json(f"{version}.json"))
-        return self.spark.read.schema(schema).parquet(self.location(version)).select(*schema.names)
+        return self.read_together([version]).drop(SLOT)
+
+    def read_together(self, versions: Sequence[int]) -> DataFrame:
+        """The rows of several recent versions, each with its slot."""
+        schema = StructType.fromJson(self._published.read_json(f"{versions[-1]}.json"))
+        reader = self.spark.read.schema(layout(**types_of(schema), **{SLOT: INT}))
+        rows = reader.option("basePath", self._path).parquet(*map(self.location, versions))
+        return rows.select(*schema.names, SLOT)
 
 
 class KeyedTable:
     """A table whose rows are replaced key by key.
 
-    A merge appends only the changed rows, and a read takes each key from its newest batch. Every
-    ``FULL_EVERY``-th batch holds the whole table, so a read never goes back further than that.
-    Batches are numbered from 0 without gaps. With ``unique=False`` a key may have several rows,
-    which are replaced together.
+    A merge stores only the changed rows, and a read takes each key from its newest batch. Every
+    ``full_every``-th batch holds the whole table, which bounds both how far back a read goes and
+    the space used. Batches are numbered from 0 without gaps. With ``unique=False`` a key may have
+    several rows, which are replaced together.
     """
 
-    FULL_EVERY = 32
-
     def __init__(
         self,
         spark: SparkSession,
@@ -159,35 +160,42 @@ class KeyedTable:
         schema: StructType,
         key: Sequence[str],
         unique: bool = True,
+        full_every: int = 32,
     ):
-        self.changes = BatchTable(spark, path, schema)
+        self._batches = SnapshotTable(spark, path, slots=2 * full_every)
+        self._schema = schema
         self._key = list(key)
         self._unique = unique
+        self._full_every = full_every
 
-    def _batches_in_force(self, before: int | None) -> list[int]:
-        batches = [batch for batch in self.changes.batches() if before is None or batch < before]
-        last_full = max((batch for batch in batches if batch % self.FULL_EVERY == 0), default=0)
-        return [batch for batch in batches if batch >= last_full]
+    def next_batch(self) -> int:
+        return self._batches.next_version()
 
-    def _newest(self, numbered: DataFrame) -> DataFrame:
+    def _in_force(self, last: int) -> DataFrame:
+        """The batches from the last full one on. Among these, a later batch has a greater slot."""
+        return self._batches.read_together(range(last - last % self._full_every, last + 1))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
         if self._unique:
-            return latest_per_key(numbered, self._key, [BATCH]).drop(BATCH)
-        newest = numbered.groupBy(*self._key).agg(F.max(BATCH).alias(BATCH))
-        return lookup(numbered, newest, [*self._key, BATCH], "inner", nulls_match=True).drop(BATCH)
+            return latest_per_key(rows, self._key, [SLOT]).drop(SLOT)
+        newest = rows.groupBy(*self._key).agg(F.max(SLOT).alias(SLOT))
+        return lookup(rows, newest, [*self._key, SLOT], "inner", nulls_match=True).drop(SLOT)
 
     def read(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current rows, optionally only those of some keys or as they were before a batch."""
-        batches = self._batches_in_force(before)
-        numbered = self.changes.read_numbered(batches)
+        last = (self.next_batch() if before is None else before) - 1
+        if last < 0:
+            return no_rows(self._batches.spark, self._schema)
+        rows = self._in_force(last)
         if keys is not None:
-            numbered = matching(numbered, keys, self._key)
-        return self._newest(numbered) if len(batches) > 1 else numbered.drop(BATCH)
+            rows = matching(rows, keys, self._key)
+        return self._newest(rows) if last % self._full_every else rows.drop(SLOT)
 
     def merge(self, rows: DataFrame, batch: int | None = None) -> None:
         """Put rows in the place of the stored rows that have the same keys."""
-        batch = self.changes.next_batch() if batch is None else batch
-        if batch and batch % self.FULL_EVERY == 0:
-            stored = self.changes.read_numbered(self._batches_in_force(batch))
-            fresh = rows.select(*self.changes.schema.names, F.lit(batch).alias(BATCH))
-            rows = self._newest(stored.unionByName(fresh))
-        self.changes.append(rows, batch)
+        batch = self.next_batch() if batch is None else batch
+        rows = rows.to(self._schema)
+        if batch and batch % self._full_every == 0:
+            latest = rows.withColumn(SLOT, F.lit(self._batches.slots))
+            rows = self._newest(self._in_force(batch - 1).unionByName(latest))
+        self._batches.replace(rows, batch)
