@@ -1,6 +1,7 @@
 """Loading, backfilling, repairing and compacting the two sinks, also across stops."""
 
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,6 +68,22 @@ def test_a_stopped_load_is_finished_by_the_next(landing, store, cursor, stop):
     assert_both_hold(store, landing.where("id <= 3"))
 
 
+def test_a_file_that_arrives_between_the_two_writes_reaches_neither(
+    spark, tmp_path, landing, store
+):
+    source = f"{tmp_path}/source"
+    landing.write.parquet(source)
+    to_folder = store.folder.append
+
+    def after_more_has_landed(rows):
+        landing.write.mode("append").parquet(source)
+        to_folder(rows)
+
+    with mock.patch.object(store.folder, "append", after_more_has_landed):
+        store.write_fanout(curate_orders(spark.read.parquet(source)), 1)
+    assert_both_hold(store, landing)
+
+
 def test_a_full_run_replaces_whatever_was_there(landing, store):
     with stopped_at(store.folder, "append"):
         store.replace_all(curate_orders(landing))

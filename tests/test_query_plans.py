@@ -17,6 +17,7 @@ from waybill.operators.keys import new_rows_only
 from waybill.operators.messages import flatten_messages
 from waybill.operators.orders import build_order_view
 from waybill.operators.rejects import split_rejects
+from waybill.operators.row_work import spread
 from waybill.reports.regional import state_scorecard
 from waybill.scratch import materialize
 from waybill.session import setting
@@ -108,3 +109,15 @@ def test_a_small_pull_narrows_the_landed_keys_before_they_are_shuffled(shop):
     pull = materialize(shop.log.select(*schemas.RECORD_KEY).distinct())
     steps = plan_of(new_rows_only(pull, shop.landing), "simple")
     assert steps.index("Exchange hashpartitioning") < steps.index("LeftSemi")
+
+
+@pytest.mark.parametrize(("row_group_bytes", "is_shuffled"), [(1 << 30, True), (1 << 16, False)])
+def test_only_a_file_that_cannot_be_split_is_shared_out(
+    spark, tmp_path, row_group_bytes, is_shuffled
+):
+    texts = spark.range(0, 50_000, 1, 1).selectExpr("sha2(string(id), 256) AS text")
+    texts.write.option("parquet.block.size", row_group_bytes).parquet(f"{tmp_path}/texts")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "64k"):
+        assert (
+            "Exchange" in plan_of(spread(spark.read.parquet(f"{tmp_path}/texts")))
+        ) == is_shuffled

@@ -11,18 +11,19 @@ MAX_TASK_BYTES = 128 * 1024 * 1024
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share rows from a few modest files among all cores. Larger inputs are not shuffled.
+    """Share out rows that only a few tasks would read. Any other input is not shuffled.
 
     A gzipped file or a single row group is read by one task, which would then do all the work.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = [] if rows.isStreaming else rows.inputFiles()
-    if not 0 < len(files) < cores:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or not 0 < len(rows.inputFiles()) < cores:
         return rows
     size = estimated_bytes(rows)
     tasks = min(size // MIN_TASK_BYTES, cores)
-    return rows.repartition(tasks) if len(files) < tasks and size < cores * MAX_TASK_BYTES else rows
+    if tasks < 2 or size > cores * MAX_TASK_BYTES:
+        return rows
+    readers = rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(tasks) if 2 * readers <= tasks else rows
 
 
 def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:

@@ -27,7 +27,7 @@ from waybill.storage.cursor import FIRST_CURSOR
 from waybill.streaming import alerts, dedup, flow, views
 from waybill.streaming.runner import CATCH_UP, append_to_folder
 
-BYTES_PER_STATE_PARTITION = 4 * 1024 * 1024
+BYTES_PER_STATE_PARTITION = 1024 * 1024
 
 
 def _state_sized_for(shop: Marketplace, table: str) -> AbstractContextManager:

@@ -4,6 +4,7 @@ Both are partitioned by load_date, and each row carries the batch_id of the load
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -167,8 +168,10 @@ class CuratedStore:
         if self._appends.is_finished(batch):
             return
         self._finish_rewrite()
-        # Each sink would otherwise sort the rows by their partition for itself.
-        with cached(_labelled(curated, batch).sortWithinPartitions(DAY)) as rows:
+        rows = _labelled(curated, batch)
+        # A DataFrame over files keeps its list of them, so reading it twice gives the same rows,
+        # and more cheaply than a cache. Any other source, such as a database, is read once.
+        with nullcontext() if rows.inputFiles() else cached(rows):
             if self._appends.is_begun(batch):
                 self._replace(F.col(BATCH) == batch, rows)
             else:
