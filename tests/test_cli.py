@@ -60,6 +60,9 @@ def test_the_streaming_commands_in_turn(spark, run, table_name):
     run("stream-land --log @/log --topic @/topic --landing @/landing --state @/relay --once")
     run("stream-curate --landing @/landing STORE --once")
     assert_rows(spark.table(table_name).select("order_id"), [("o1",), ("o2",)])
+    assert "delivered|        2|" in run(
+        "watch --view arrivals --landing @/landing --target @/v --once"
+    )
     with pytest.raises(SystemExit, match="either load or stream-curate"):
         run("load --landing @/landing STORE")
 

@@ -30,10 +30,17 @@ from waybill.sources.topic import Topic
 from waybill.storage.cursor import FIRST_CURSOR, Cursor, Increment
 from waybill.storage.sinks import DAY, CuratedStore, FolderSink, WarehouseSink
 from waybill.storage.tables import BATCH, BatchTable, SnapshotTable
+from waybill.streaming import alerts, views
 from waybill.streaming import flow as streams
-from waybill.streaming.runner import CATCH_UP, EVERY_FIVE_MINUTES
+from waybill.streaming.runner import CATCH_UP, EVERY_FIVE_MINUTES, Interval, append_to_folder
 
 Arguments = argparse.Namespace
+VIEWS = {
+    "arrivals": views.ArrivalWindows,
+    "sessions": views.CollectorSessions,
+    "stalled": views.StalledOrders,
+    "scorecard": views.LiveScorecard,
+}
 
 
 def _instant(text: str) -> datetime:
@@ -75,6 +82,7 @@ OPTIONS = {
     "since": {**_TIME, "help": "start of the range, left out; ISO text or epoch seconds"},
     "until": {**_TIME, "help": "end of the range, included"},
     "clock": {"choices": BACKFILL_CLOCKS, "default": BACKFILL_CLOCKS[0]},
+    "view": {"choices": VIEWS},
     "every": {**_SPAN, "default": EVERY_FIVE_MINUTES, "help": "how often to look for new rows"},
     "look-back": {
         **_SPAN, "help": "check for redeliveries only among the rows loaded this recently"
@@ -113,6 +121,10 @@ def _refuse_shared_state(spark: SparkSession, args: Arguments, other: str) -> No
         raise SystemExit(f"{args.state} holds a {other}: use either load or stream-curate on it")
 
 
+def _interval(args: Arguments) -> Interval:
+    return CATCH_UP if args.once else args.every
+
+
 def _tell(increment: Increment | None) -> None:
     if increment:
         print(f"run {increment.run_no}: after {increment.since} up to {increment.until}")
@@ -216,7 +228,7 @@ def stream_land(spark: SparkSession, args: Arguments) -> None:
         Landing.at(spark, args.landing, look_back=args.look_back),
         _invalid_records(spark, args),
         f"{args.state}/checkpoint",
-        CATCH_UP if args.once else args.every,
+        _interval(args),
         args.max_files,
     )
     if args.once:
@@ -229,9 +241,32 @@ def stream_curate(spark: SparkSession, args: Arguments) -> None:
     """Keep curating landing rows into the warehouse table and the Parquet folder."""
     _refuse_shared_state(spark, args, "cursor")
     landing = Landing.at(spark, args.landing).records.stream()
-    interval = CATCH_UP if args.once else args.every
-    checkpoint = f"{args.state}/checkpoint"
-    streams.stream_curate(landing, _store(spark, args), checkpoint, interval).awaitTermination()
+    store, checkpoint = _store(spark, args), f"{args.state}/checkpoint"
+    streams.stream_curate(landing, store, checkpoint, _interval(args)).awaitTermination()
+
+
+def watch(spark: SparkSession, args: Arguments) -> None:
+    """Keep a live view of the landing table up to date."""
+    static = ()
+    if args.view == "scorecard":
+        if not args.data:
+            raise SystemExit("the scorecard needs --data, for the sellers and the reviews")
+        shop = Marketplace(spark, args.data)
+        static = (shop.sellers, shop.reviews)
+    view = VIEWS[args.view](spark, args.target, *static)
+    landing = Landing.at(spark, args.landing).records.stream()
+    view.start(landing, _interval(args)).awaitTermination()
+    view.read().show(50)
+
+
+def alert_on_lag(spark: SparkSession, args: Arguments) -> None:
+    """Keep appending an alert for each logged record that does not land within five minutes."""
+    log = OrderLog.at(spark, args.log).records.stream()
+    landing = Landing.at(spark, args.landing).records.stream()
+    overdue = alerts.landing_lag_alerts(log, landing, alerts.wall_clock(spark))
+    append_to_folder(
+        overdue, args.target, f"{args.state}/checkpoint", args.every
+    ).awaitTermination()
 
 
 def refresh_dictionary(spark: SparkSession, args: Arguments) -> None:
@@ -263,6 +298,8 @@ COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, str]] = {
     compact: ("folder target", ""),
     stream_land: ("log topic landing state", "every once max-files look-back"),
     stream_curate: (f"landing {_STORE}", "every once"),
+    watch: ("view landing target", "data every once"),
+    alert_on_lag: ("log landing target state", "every"),
     refresh_dictionary: ("source target", ""),
     export_static: ("data target", ""),
 }

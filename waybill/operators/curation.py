@@ -11,10 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
 from waybill.functions.times import whole_hours
-from waybill.schemas import AMOUNTS, APPROVED, DELIVERED, HANDED_OVER, PROMISED, PURCHASED
+from waybill.schemas import AMOUNTS, DELIVERED, PURCHASED
 
 # The landing columns that the warehouse does not keep.
-UNUSED_COLUMNS = ("id", APPROVED, HANDED_OVER, PROMISED, "ordering_key", "delivery_attempt")
+UNUSED_COLUMNS = (
+    "id",
+    "order_approved_at",
+    "order_delivered_carrier_date",
+    "order_estimated_delivery_date",
+    "ordering_key",
+    "delivery_attempt",
+)
 
 
 def kept_columns(landing: DataFrame) -> list[str]:
@@ -40,6 +47,7 @@ def with_delivery_hours(rows: DataFrame) -> DataFrame:
 
 
 def drop_unused(rows: DataFrame) -> DataFrame:
+    """Drop the unused columns. They are often null, so this must come before drop_incomplete."""
     return rows.drop(*UNUSED_COLUMNS)
 
 

@@ -9,6 +9,7 @@ from waybill.functions.times import Instant, collect_time, to_utc
 from waybill.operators.increments import high_water_mark, orders_between
 from waybill.storage.journal import Journal
 
+# Where a cursor stands before its first run.
 FIRST_CURSOR = datetime(2000, 1, 1, tzinfo=UTC)
 
 
@@ -61,4 +62,5 @@ class Cursor:
         return Increment(run_no + 1, since, until)
 
     def commit(self, increment: Increment) -> None:
+        """Move the cursor to the end of a claimed range, once all its writes are done."""
         self._journal.finish(increment.run_no)
