@@ -5,10 +5,11 @@ import os
 import pytest
 
 from tests.compare import assert_rows
-from tests.rows import extract_file, extract_line, frame, landed
+from tests.rows import extract_file, extract_line, frame, landed, stopped_at
 from waybill.cli import main
 from waybill.schemas import LANDING
 from waybill.sources.database import DatabaseTable
+from waybill.storage.cursor import Cursor
 
 
 @pytest.fixture
@@ -35,6 +36,10 @@ def test_the_batch_commands_in_turn(spark, run, table_name):
     assert run("land --topic @/topic --landing @/landing") == "pulls landed: 1\n"
     with pytest.raises(SystemExit, match="no load has finished"):
         run("repair --landing @/landing STORE")
+    with stopped_at(Cursor, "commit"):
+        run("load --landing @/landing STORE")
+    with pytest.raises(SystemExit, match="interrupted"):
+        run("repair --landing @/landing STORE")
     assert run("load --landing @/landing STORE").startswith("run 1")
     assert run("load --landing @/landing STORE") == "nothing new\n"
     run("backfill --landing @/landing STORE --since 2024-01-01 --until 2999-01-01")

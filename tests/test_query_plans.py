@@ -81,6 +81,22 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, as_if_large,
     assert "skew=true" in plan_of(total, "simple")
 
 
+def test_a_hot_key_is_salted_where_adaptive_execution_would_miss_it(spark, as_if_large):
+    orders = spark.range(0, 60_000, 1, 8).selectExpr("id AS order_id", "id * sign(id % 3) AS key")
+    orders = orders.withColumn("key", F.col("key").cast("long"))
+    buyers = spark.range(60_000).selectExpr("int(id) AS key", "id AS found")
+    assert "_left_salt" not in plan_of(lookup(orders, buyers, "key"))
+    with setting(spark, "spark.sql.shuffle.partitions", "2001"):
+        assert "_left_salt" in plan_of(lookup(orders, buyers, "key"))
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        joined = lookup(orders, buyers, "key").withColumn("task", F.spark_partition_id())
+        figures = (
+            "count(*)", "count_if(key = found)", "count(DISTINCT task) FILTER (WHERE key = 0)"
+        )
+        rows, found, tasks_of_hot_key = joined.selectExpr(*figures).first()
+    assert rows == found == 60_000 and tasks_of_hot_key > 1
+
+
 def copies(spark, schema, row: dict, times: int):
     many = frame(spark, schema, [row]).withColumn("copy", F.expr(f"explode(sequence(1, {times}))"))
     return materialize(many.repartition(8, "copy").drop("copy"))
@@ -101,7 +117,7 @@ def test_the_view_is_whole_when_items_and_payments_are_both_salted(spark, as_if_
 
     payments, items = table(schemas.PAYMENT, a=2, b=10_000), table(schemas.ITEM, a=20_000, b=3)
     view = build_order_view(table(schemas.HEADER, a=1, b=1), payments, items)
-    assert "_table_salt" in plan_of(view)
+    assert "_right_salt" in plan_of(view)
     assert_rows(view.groupBy("order_id").count(), [("a", 40_000), ("b", 30_000)])
 
 

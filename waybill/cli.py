@@ -84,9 +84,7 @@ OPTIONS = {
     "clock": {"choices": BACKFILL_CLOCKS, "default": BACKFILL_CLOCKS[0]},
     "view": {"choices": VIEWS},
     "every": {**_SPAN, "default": EVERY_FIVE_MINUTES, "help": "how often to look for new rows"},
-    "look-back": {
-        **_SPAN, "help": "check for redeliveries only among the rows loaded this recently"
-    },
+    "look-back": {**_SPAN, "help": "look for redeliveries only among rows loaded this recently"},
     "once": {"action": "store_true", "help": "take what has arrived, then stop"},
     "max-files": {"type": int, "help": "most message files to pull at a time"},
 }
@@ -115,6 +113,16 @@ def _landed(spark: SparkSession, args: Arguments, since: datetime = FIRST_CURSOR
     return rows.withColumnRenamed(args.load_column, "load_timestamp")
 
 
+def _load_position(spark: SparkSession, args: Arguments) -> datetime:
+    """How far the load has come, provided that the sinks should hold exactly that much."""
+    cursor = _cursor(spark, args)
+    if cursor.interrupted():
+        raise SystemExit("a load was interrupted: run it again first")
+    if cursor.position() == FIRST_CURSOR:
+        raise SystemExit(f"no load has finished under {args.state}")
+    return cursor.position()
+
+
 def _refuse_shared_state(spark: SparkSession, args: Arguments, other: str) -> None:
     """The load and the stream number their batches independently, so they cannot take turns."""
     if Folder(spark, args.state).exists(other):
@@ -163,9 +171,8 @@ def publish(spark: SparkSession, args: Arguments) -> None:
 
 def land(spark: SparkSession, args: Arguments) -> None:
     """Pull the waiting messages into the landing table."""
-    pulls = land_topic(
-        Topic(spark, args.topic), Landing.at(spark, args.landing, look_back=args.look_back)
-    )
+    landing = Landing.at(spark, args.landing, look_back=args.look_back)
+    pulls = land_topic(Topic(spark, args.topic), landing)
     print(f"pulls landed: {pulls}")
 
 
@@ -204,14 +211,6 @@ def repair(spark: SparkSession, args: Arguments) -> None:
     report.where("missing_rows + surplus_rows > 0").orderBy("sink", DAY).show(1000)
 
 
-def _load_position(spark: SparkSession, args: Arguments) -> datetime:
-    """How far the load has come. Rebuilding by a cursor that never moved would empty the sinks."""
-    position = _cursor(spark, args).position()
-    if position == FIRST_CURSOR:
-        raise SystemExit(f"no load has finished under {args.state}")
-    return position
-
-
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite the curated Parquet folder by purchase month."""
     increments = FolderSink(spark, args.folder).read().drop(BATCH, DAY)
@@ -323,6 +322,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     args = _parser().parse_args(argv)
     if args.run:
         args.run(get_session(f"waybill {args.run.__name__}"), args)

@@ -31,14 +31,12 @@ class Folder:
         return self._fs.isFile(self._child(""))
 
     def count(self, glob: str) -> int:
+        """The number of entries whose names match a pattern."""
         return len(self._fs.globStatus(self._child(glob)))
 
     def create(self) -> None:
         self._fs.mkdirs(self._child(""))
 
-    def size_in_bytes(self) -> int:
-        return self._fs.getContentSummary(self._child("")).getLength()
-
     def numbers(self, prefix: str, suffix: str) -> list[int]:
         """Every n, ascending, for which the entry ``<prefix><n><suffix>`` exists."""
         found = self._fs.globStatus(self._child(f"{prefix}*{suffix}"))
@@ -49,6 +47,7 @@ class Folder:
         return sorted(int(number) for number in re.findall(pattern, listing))
 
     def read_json(self, name: str) -> Any:
+        """The content of a file that write_json wrote."""
         stream = self._fs.open(self._child(name))
         try:
             return json.loads(bytes(stream.readAllBytes()))

@@ -7,6 +7,7 @@ EARTH_RADIUS_KM = 6371
 
 
 def on_globe(lat: str, lng: str) -> Column:
+    """Whether the coordinates are possible ones."""
     return (F.abs(lat) <= 90) & (F.abs(lng) <= 180)
 
 

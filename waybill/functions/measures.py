@@ -9,6 +9,7 @@ COMPARED_PLACES = 6
 
 
 def delivery_days() -> Column:
+    """An order's delivery time in days."""
     return F.col("delivery_time") / HOURS_PER_DAY
 
 
@@ -26,10 +27,12 @@ def mean_days() -> Column:
 
 
 def mean_score() -> Column:
+    """The mean over the orders that have a score."""
     return F.avg("review_score").alias("avg_review_score")
 
 
 def scorecard_measures() -> list[Column]:
+    """The figures of a scorecard: orders, avg_delivery_days and avg_review_score."""
     return [order_count(), mean_days(), mean_score()]
 
 

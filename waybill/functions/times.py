@@ -28,10 +28,12 @@ def or_now(value: Instant | None) -> datetime:
 
 
 def instant(value: Instant) -> Column:
+    """An instant as a timestamp literal."""
     return F.lit(to_utc(value))
 
 
 def micros(span: timedelta) -> int:
+    """A span in whole microseconds."""
     return span // timedelta(microseconds=1)
 
 
@@ -57,6 +59,7 @@ def whole_hours(start: Column | str, end: Column | str) -> Column:
 
 
 def month_start(time: Column | str) -> Column:
+    """The date on which the time's month begins."""
     return F.trunc(time, "month")
 
 

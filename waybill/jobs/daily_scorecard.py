@@ -80,9 +80,9 @@ class DailyScorecard:
         ``through`` is the last date whose load is complete, by default the last in landing.
         """
         dated = landing.withColumn("load_date", F.to_date("load_timestamp"))
+        if unfinished := self._runs.interrupted():
+            self._report(unfinished, dated, sellers, reviews)
         run = self._runs.last_begun()
-        if run and not self._runs.is_finished(run):
-            self._report(run, dated, sellers, reviews)
         waiting = dated.where(F.col("load_date") > self._runs.plan(run)[-1]) if run else dated
         if through:
             waiting = waiting.where(F.col("load_date") <= through)
@@ -100,4 +100,5 @@ class DailyScorecard:
         self._runs.finish(run)
 
     def read(self) -> DataFrame:
+        """All stored reports, one row per load date and seller state."""
         return self._reports.read()

@@ -25,6 +25,7 @@ class OrderLog:
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> "OrderLog":
+        """Open the log at a path. It is created by its first load."""
         return cls(
             BatchTable(spark, f"{path}/records", RECORD),
             BatchTable(spark, f"{path}/rejects", REJECTED_LINE),

@@ -90,4 +90,5 @@ class StatusHistory:
             self._periods.merge(status_periods(status_sightings(theirs)), batch)
 
     def read(self) -> DataFrame:
+        """The periods of all orders."""
         return self._periods.read()

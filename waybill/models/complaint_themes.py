@@ -33,6 +33,8 @@ NO_THEME = 0
 
 @dataclass(frozen=True)
 class Theme:
+    """A cluster of clauses: its heaviest words, and what they suggest that it is about."""
+
     terms: str
     subject: str
 

@@ -40,6 +40,7 @@ class OffsetModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "OffsetModel":
+        """Read a model that save stored."""
         offsets = SnapshotTable(spark, f"{path}/offsets").read()
         return cls(PipelineModel.load(f"{path}/stages"), offsets)
 

@@ -8,6 +8,7 @@ from waybill.operators.enrichment import per_seller, with_customer_state
 from waybill.operators.joins import lookup
 from waybill.operators.orders import delivered_orders
 from waybill.scratch import cached, materialize
+from waybill.sizes import file_count
 
 
 def seller_destinations(landing: DataFrame, sellers: DataFrame, buyers: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def seller_delay_effects(
     effect_in_cell = unexplained.over(seller) / (F.sum("orders").over(seller) + prior_orders)
 
     cells = materialize(cells)
-    with cached(cells.repartition(len(cells.inputFiles()), "seller_id")) as cells:
+    with cached(cells.repartition(file_count(cells), "seller_id")) as cells:
         mean = F.lit(cells.agg(F.expr("sum(days) / sum(orders)")).first()[0]).cast("double")
         # A state's baseline is the overall mean plus the state's effect.
         based = cells.withColumn("baseline", mean)

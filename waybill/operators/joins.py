@@ -4,12 +4,13 @@ None of them forces a broadcast. Spark broadcasts the right side while its size
 ``spark.sql.autoBroadcastJoinThreshold``. Beyond that both sides are shuffled, and a dominant key
 is split in one of two ways.
 
-* Adaptive execution cuts an oversized partition into as many tasks as its bytes need. It can only
-  do so for a join that is fed by two shuffles of its own, not for one whose right side is still
-  partitioned by an aggregate on the same key. Comparing keys with ``<=>`` guarantees those
-  shuffles, because Spark partitions such a join by derived expressions.
-* Exact copies of a row compress so well that their partition does not look oversized. A caller
-  that has to keep copies finds their keys with hot_keys, and those keys are salted.
+* Adaptive execution cuts an oversized partition into as many tasks as its bytes need, at no extra
+  cost. It only does so for a join that is fed by two shuffles of its own, not for one whose right
+  side is still partitioned by an aggregate on the same key. Comparing keys with ``<=>`` guarantees
+  those shuffles, because Spark partitions such a join by derived expressions.
+* The frequent keys are looked for in advance and salted. That happens by itself in a session where
+  adaptive execution is off or cannot see partition sizes. Callers that must keep exact copies of a
+  row ask for it in any session: copies compress so well that their partition never looks oversized.
 """
 
 from collections.abc import Sequence
@@ -18,6 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.frequent import frequent_items
+from waybill.scratch import materialize
+from waybill.session import broadcast_limit, shuffle_partitions, splits_skewed_joins
+from waybill.sizes import estimated_bytes
 
 HOT_SHARE = 0.01
 MIN_HOT_ROWS = 10_000
@@ -33,32 +37,45 @@ def _salted(
     dealt: DataFrame, copied: DataFrame, keys: Sequence[str], hot: Sequence[int], salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Deal out one side's rows of the hot keys over salts, and copy the other's to every salt."""
-    partitions = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.xxhash64(*keys).isin(*hot), partitions).otherwise(1)
+    # Equal values hash alike only if their types are equal too.
+    key_hash = F.xxhash64(*[F.col(key).try_cast(dealt.schema[key].dataType) for key in keys])
+    salts = F.when(key_hash.isin(*hot), shuffle_partitions(dealt.sparkSession)).otherwise(1)
     return (
         dealt.withColumn(salt, F.spark_partition_id() % salts),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 
 
-def _join(
-    rows: DataFrame,
-    table: DataFrame,
+def null_safe_join(
+    left: DataFrame,
+    right: DataFrame,
     keys: Sequence[str],
     how: str,
-    hot: Sequence[int] = (),
-    hot_in_table: Sequence[int] = (),
+    hot_left: Sequence[int] = (),
+    hot_right: Sequence[int] = (),
 ) -> DataFrame:
+    """Join with nulls equal, salting the given hot_keys. Only an inner join may salt the right."""
     salts = []
-    if hot:
-        salts.append("_salt")
-        rows, table = _salted(rows, table, keys, hot, salts[-1])
-    if hot_in_table:
-        salts.append("_table_salt")
-        table, rows = _salted(table, rows, keys, hot_in_table, salts[-1])
+    if hot_left:
+        salts.append("_left_salt")
+        left, right = _salted(left, right, keys, hot_left, salts[-1])
+    if hot_right:
+        salts.append("_right_salt")
+        right, left = _salted(right, left, keys, hot_right, salts[-1])
     theirs = {key: f"_their_{key}" for key in (*keys, *salts)}
     equal = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items()))
-    return rows.join(table.withColumnsRenamed(theirs), equal, how).drop(*salts, *theirs.values())
+    return left.join(right.withColumnsRenamed(theirs), equal, how).drop(*salts, *theirs.values())
+
+
+def _balanced_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int] | None
+) -> DataFrame:
+    spark = rows.sparkSession
+    is_unguarded = hot is None and not splits_skewed_joins(spark)
+    if is_unguarded and estimated_bytes(table) > broadcast_limit(spark):
+        rows = materialize(rows)
+        hot = hot_keys(rows, keys)
+    return null_safe_join(rows, table, keys, how, hot or ())
 
 
 def lookup(
@@ -67,33 +84,22 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     nulls_match: bool = False,
-    hot: Sequence[int] = (),
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """Attach the columns of table to rows, whose keys may be distributed in any way."""
     keys = [on] if isinstance(on, str) else list(on)
     if not nulls_match:
         table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-    return _join(rows, table, keys, how, hot)
-
-
-def combine(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    hot_left: Sequence[int],
-    hot_right: Sequence[int],
-) -> DataFrame:
-    """An inner join of two tables that may each repeat a key very often. Nulls are equal."""
-    return _join(left, right, keys, "inner", hot_left, hot_right)
+    return _balanced_join(rows, table, keys, how, hot)
 
 
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is in wanted, which should hold each key once. Nulls are equal."""
-    return _join(rows, wanted.select(*keys), keys, "left_semi")
+    return _balanced_join(rows, wanted.select(*keys), keys, "left_semi", None)
 
 
 def not_matching(
-    rows: DataFrame, unwanted: DataFrame, keys: Sequence[str], hot: Sequence[int] = ()
+    rows: DataFrame, unwanted: DataFrame, keys: Sequence[str], hot: Sequence[int] | None = None
 ) -> DataFrame:
     """The rows whose key is not in unwanted, which should hold each key once. Nulls are equal."""
-    return _join(rows, unwanted.select(*keys), keys, "left_anti", hot)
+    return _balanced_join(rows, unwanted.select(*keys), keys, "left_anti", hot)

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.operators.joins import lookup
+from waybill.operators.joins import null_safe_join
 from waybill.operators.keys import Order
 from waybill.schemas import RECORD_KEY
 from waybill.scratch import materialize
@@ -62,7 +62,7 @@ def with_running_totals(
     carries = F.broadcast(carries.dropna(subset=list(carried.values())))
     in_range = Window.partitionBy("_range", *keys).orderBy("_place")
     so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return lookup(ranged, carries, [*keys, "_range"], nulls_match=True).select(
+    return null_safe_join(ranged, carries, [*keys, "_range"], "left").select(
         *rows.columns,
         *[
             (F.sum(column).over(so_far) + F.zeroifnull(carried[name])).alias(name)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.curation import drop_incomplete, kept_columns, with_delivery_hours
-from waybill.operators.joins import combine, hot_keys, lookup
+from waybill.operators.joins import hot_keys, lookup, null_safe_join
 from waybill.operators.keys import latest_per_key
 from waybill.schemas import EXTRACT
 
@@ -74,6 +74,6 @@ def build_order_view(headers: DataFrame, payments: DataFrame, items: DataFrame)
     key = ["order_id"]
     many_items, many_payments = hot_keys(items, key), hot_keys(payments, key)
     units = items.drop("product_id", "seller_id")
-    records = combine(units, payments, key, many_items, many_payments)
+    records = null_safe_join(units, payments, key, "inner", many_items, many_payments)
     view = lookup(records, orders, key, "inner", hot=many_items + many_payments)
     return view.select(*EXTRACT.names)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from waybill.operators.joins import lookup
 from waybill.operators.ordering import with_running_totals
-from waybill.scratch import estimated_bytes, materialize
+from waybill.scratch import materialize
+from waybill.sizes import estimated_bytes
 
 BAND_BITS = 20
 IN_MEMORY_BYTES = 16 * 1024 * 1024

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.scratch import estimated_bytes
+from waybill.sizes import estimated_bytes, file_count
 
 # Input, in stored bytes, that is worth a task of its own, and that Spark splits by itself.
 MIN_TASK_BYTES = 128 * 1024
@@ -16,7 +16,7 @@ def spread(rows: DataFrame) -> DataFrame:
     A gzipped file or a single row group is read by one task, which would then do all the work.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not 0 < len(rows.inputFiles()) < cores:
+    if rows.isStreaming or not 0 < file_count(rows) < cores:
         return rows
     size = estimated_bytes(rows)
     tasks = min(size // MIN_TASK_BYTES, cores)

@@ -43,10 +43,12 @@ def state_sums(terms: DataFrame, sellers: DataFrame, *keys: str) -> DataFrame:
 
 
 def days_from_sums() -> Column:
+    """The mean delivery days of a row of sums."""
     return F.expr(f"hours / orders / {HOURS_PER_DAY} AS avg_delivery_days")
 
 
 def score_from_sums() -> Column:
+    """The mean review score of a row of sums, null if none of its orders has one."""
     return F.expr("try_divide(double(score), scored_orders) AS avg_review_score")
 
 

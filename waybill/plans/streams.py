@@ -4,41 +4,24 @@ A table is replayed in a few successive periods. The job is started for each, ca
 stops, so every period after the first is handled by a query that resumes from its checkpoint.
 """
 
-import math
 from collections.abc import Iterable, Iterator
-from contextlib import AbstractContextManager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.folder import Folder
 from waybill.functions.times import Instant
 from waybill.jobs.land import Landing
 from waybill.operators.curation import kept_columns
 from waybill.operators.increments import orders_between
 from waybill.plans.common import AS_OF, Workspace
 from waybill.schemas import DELIVERED, PROMISED, RECORD, RECORD_KEY, REJECTED_RECORD
-from waybill.session import setting
 from waybill.sources.marketplace import Marketplace
 from waybill.sources.replay import PERIODS, replay
 from waybill.sources.topic import Topic
 from waybill.storage.cursor import FIRST_CURSOR
 from waybill.streaming import alerts, dedup, flow, views
-from waybill.streaming.runner import CATCH_UP, append_to_folder
-
-BYTES_PER_STATE_PARTITION = 1024 * 1024
-
-
-def _state_sized_for(shop: Marketplace, table: str) -> AbstractContextManager:
-    """Keep state in the session's number of partitions, or in fewer if the table is small.
-
-    Every partition is saved after every batch, and Spark cannot merge them as it does elsewhere.
-    """
-    name = "spark.sql.shuffle.partitions"
-    size = Folder(shop.spark, shop.path_of(table)).size_in_bytes()
-    needed = max(math.ceil(size / BYTES_PER_STATE_PARTITION), 1)
-    return setting(shop.spark, name, str(min(needed, int(shop.spark.conf.get(name)))))
+from waybill.streaming.runner import CATCH_UP, append_to_folder, state_sized_for
 
 
 def _envelopes(shop: Marketplace, work: Workspace) -> Iterator[DataFrame]:
@@ -60,7 +43,7 @@ def _emitted(work: Workspace, streams: Iterable[DataFrame]) -> DataFrame:
 def _followed(shop: Marketplace, view: views.LiveView, streams: Iterable[DataFrame]) -> DataFrame:
     """The final result of a view that has caught up with the landing stream each time it came."""
     for stream in streams:
-        with _state_sized_for(shop, "order_landing"):
+        with state_sized_for(shop.landing):
             query = view.start(stream, CATCH_UP)
         query.awaitTermination()
     return view.read()
@@ -99,7 +82,7 @@ def stream_dedup(spark: SparkSession, data_dir: str, work_dir: str | None = None
     """Pass on each record key of the message stream exactly once."""
     shop, work = Marketplace(spark, data_dir), Workspace(spark, work_dir)
     passed, checkpoint = work.batches("passed_keys", dedup.PASSED_KEYS), work.path("checkpoint")
-    with _state_sized_for(shop, "order_messages"):
+    with state_sized_for(shop.messages):
         for envelopes in _envelopes(shop, work):
             dedup.stream_dedup(envelopes, passed, checkpoint, CATCH_UP).awaitTermination()
     return passed.read()
@@ -110,7 +93,7 @@ def stream_dedup_bounded_state(
 ) -> DataFrame:
     """Pass on each record key once, remembering keys only for a day of publish time."""
     shop, work = Marketplace(spark, data_dir), Workspace(spark, work_dir)
-    with _state_sized_for(shop, "order_messages"):
+    with state_sized_for(shop.messages):
         return _emitted(work, map(dedup.dedup_within, _envelopes(shop, work)))
 
 
@@ -169,7 +152,7 @@ def stream_landing_lag_alerts(
                 ticks.append(end_of_waiting, batch=0)
             yield alerts.landing_lag_alerts(log, landing, ticks.stream())
 
-    with _state_sized_for(shop, "order_log"):
+    with state_sized_for(shop.log):
         return _emitted(work, until_all_waits_expire())
 
 
@@ -181,5 +164,5 @@ def stream_late_review_alerts(
     scores = shop.reviews.drop("review_comment")
     reviewed = replay(scores, "review_time", work.path("replayed_reviews"))
     landed = _landed(shop, work, "load_timestamp", "order_id", DELIVERED, PROMISED)
-    with _state_sized_for(shop, "order_reviews"):
+    with state_sized_for(shop.reviews):
         return _emitted(work, map(alerts.late_review_alerts, reviewed, landed))

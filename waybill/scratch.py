@@ -38,11 +38,6 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate of the rows' stored size. Where it knows little, it errs upwards."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once into a scratch table and continue from there, in any session.
 

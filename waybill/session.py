@@ -22,6 +22,12 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Settings that only a new application can be given.
+STARTUP_SETTINGS = {
+    # Report the true size of oversized shuffle blocks, however many partitions there are.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session. All order times and calendar dates are UTC."""
@@ -34,10 +40,36 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def get_session(name: str = "waybill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a configured session. The master and resources come from the deployment."""
-    builder = SparkSession.builder.appName(name).config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName(name).config(
+        map={**STARTUP_SETTINGS, **(settings or {})}
+    )
     return configure(builder.getOrCreate())
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return spark._jconf.numShufflePartitions()
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The greatest size, in bytes, of a table that Spark broadcasts unasked."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def splits_skewed_joins(spark: SparkSession) -> bool:
+    """Whether adaptive execution can be relied on to notice and split a join's dominant key.
+
+    Beyond 2,000 partitions Spark by default reports the mean size for all but huge shuffle blocks,
+    which hides the skew.
+    """
+    switches = ("enabled", "skewJoin.enabled", "forceOptimizeSkewedJoin")
+    if any(spark.conf.get(f"spark.sql.adaptive.{name}").lower() != "true" for name in switches):
+        return False
+    exact_up_to = int(spark.conf.get("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+    factor = float(spark.conf.get("spark.shuffle.accurateBlockSkewedFactor", "-1"))
+    return shuffle_partitions(spark) <= exact_up_to or factor > 0
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change one session setting for the length of a block."""

@@ -15,7 +15,7 @@ CURRENT_DICTIONARY = "static/categories_v2.csv"
 
 def _table(name: str, schema: StructType) -> property:
     def read(self: "Marketplace") -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path_of(name))
+        return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{name}.parquet")
 
     return property(read, doc=f"The {name} table.")
 
@@ -25,10 +25,7 @@ class Marketplace:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = configure(spark)
-        self._data_dir = str(data_dir).rstrip("/")
-
-    def path_of(self, table: str) -> str:
-        return f"{self._data_dir}/{table}.parquet"
+        self.data_dir = str(data_dir).rstrip("/")
 
     headers = _table("order_headers", schemas.HEADER)
     items = _table("order_items", schemas.ITEM)

@@ -46,6 +46,7 @@ class Topic:
         self._messages.append(envelopes, batch)
 
     def published(self) -> DataFrame:
+        """Every envelope ever published, acknowledged or not."""
         return self._messages.read()
 
     def pulls(self) -> Iterator[DataFrame]:

@@ -49,17 +49,21 @@ class Cursor:
         last = self._increment(run_no)
         return last.until if self._journal.is_finished(run_no) else last.since
 
+    def interrupted(self) -> Increment | None:
+        """The range of a run that was claimed but never committed, if there is one."""
+        run_no = self._journal.interrupted()
+        return None if run_no is None else self._increment(run_no)
+
     def claim(self, source: DataFrame, clock: str, now: Instant | None = None) -> Increment | None:
         """The range to process next, or None if nothing is new. Rows later than now wait."""
-        run_no = self._journal.last_begun()
-        if run_no and not self._journal.is_finished(run_no):
-            return self._increment(run_no)
-        since = self.position()
+        if unfinished := self.interrupted():
+            return unfinished
+        run_no, since = self._journal.last_begun() + 1, self.position()
         until = collect_time(high_water_mark(orders_between(source, since, now, clock), clock))
         if until is None:
             return None
-        self._journal.begin(run_no + 1, {"since": since.isoformat(), "until": until.isoformat()})
-        return Increment(run_no + 1, since, until)
+        self._journal.begin(run_no, {"since": since.isoformat(), "until": until.isoformat()})
+        return Increment(run_no, since, until)
 
     def commit(self, increment: Increment) -> None:
         """Move the cursor to the end of a claimed range, once all its writes are done."""

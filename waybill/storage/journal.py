@@ -18,12 +18,14 @@ class Journal:
         self._folder = Folder(spark, path)
 
     def begin(self, step: int, plan: Any = None) -> None:
+        """Note a step and its plan. This fails if another run has begun the same step."""
         self._folder.write_json(f"{step}.begun", plan)
 
     def finish(self, step: int) -> None:
         self._folder.write_json(f"{step}.finished", None)
 
     def plan(self, step: int) -> Any:
+        """The plan with which a step was begun."""
         return self._folder.read_json(f"{step}.begun")
 
     def is_begun(self, step: int) -> bool:
@@ -35,3 +37,8 @@ class Journal:
     def last_begun(self) -> int:
         """The greatest step that was begun, or 0 in a new journal."""
         return max(self._folder.numbers("", ".begun"), default=0)
+
+    def interrupted(self) -> int | None:
+        """The last step, of those numbered from 1, if it was begun but not finished."""
+        step = self.last_begun()
+        return step if step and not self.is_finished(step) else None

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from waybill.folder import Folder
 from waybill.scratch import cached
 from waybill.session import setting
+from waybill.sizes import file_count
 from waybill.storage.journal import Journal
 from waybill.storage.tables import BATCH
 
@@ -22,6 +23,7 @@ REBUILT = -1
 
 
 def with_load_date(rows: DataFrame) -> DataFrame:
+    """Add the column by which the sinks are partitioned."""
     return rows.withColumn(DAY, F.to_date("load_timestamp"))
 
 
@@ -153,9 +155,11 @@ class CuratedStore:
         return cls(warehouse, FolderSink(spark, f"{root}/parquet"), f"{root}/state")
 
     def warehouse_rows(self) -> DataFrame:
+        """The curated rows in the warehouse table, without the columns that storage adds."""
         return self.warehouse.read().drop(BATCH, DAY)
 
     def folder_rows(self) -> DataFrame:
+        """The curated rows in the Parquet folder, without the columns that storage adds."""
         return self.folder.read(like=self.warehouse.read()).drop(BATCH, DAY)
 
     def declare(self, curated: DataFrame) -> None:
@@ -171,7 +175,7 @@ class CuratedStore:
         rows = _labelled(curated, batch)
         # A DataFrame over files keeps its list of them, so reading it twice gives the same rows,
         # and more cheaply than a cache. Any other source, such as a database, is read once.
-        with nullcontext() if rows.inputFiles() else cached(rows):
+        with nullcontext() if file_count(rows) else cached(rows):
             if self._appends.is_begun(batch):
                 self._replace(F.col(BATCH) == batch, rows)
             else:
@@ -214,8 +218,7 @@ class CuratedStore:
             self._finish_rewrite()
 
     def _finish_rewrite(self) -> None:
-        step = self._rewrites.last_begun()
-        if step and not self._rewrites.is_finished(step):
+        if step := self._rewrites.interrupted():
             staged = self._spark.read.parquet(self._staging)
             emptied = sorted(set(self._rewrites.plan(step)) - set(_days_of(staged)))
             self.warehouse.replace_days(staged, emptied)

@@ -131,6 +131,7 @@ class SnapshotTable:
         return self.read(version)
 
     def read(self, version: int | None = None) -> DataFrame:
+        """A recent version, by default the one in force."""
         version = self.version() if version is None else version
         if version is None:
             raise FileNotFoundError(f"no table has been stored at {self._path}")

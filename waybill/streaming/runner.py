@@ -8,15 +8,31 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from waybill.functions.times import interval_text
 from waybill.scratch import materialize, scratch_scope
+from waybill.session import setting, shuffle_partitions
+from waybill.sizes import estimated_bytes
 
 # How often a query looks for new rows. With None it takes all that have arrived and then stops.
 Interval = timedelta | None
 EVERY_FIVE_MINUTES = timedelta(minutes=5)
 CATCH_UP = None
+BYTES_PER_STATE_PARTITION = 1024 * 1024
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
+def state_sized_for(table: DataFrame) -> AbstractContextManager:
+    """Have new queries keep their state in fewer partitions than usual if their input is small.
+
+    Every partition is saved after every batch, and Spark cannot merge them as it does elsewhere.
+    A checkpoint keeps its number for good, so this is for replays, whose input is known.
+    """
+    spark = table.sparkSession
+    needed = estimated_bytes(table) // BYTES_PER_STATE_PARTITION + 1
+    return setting(
+        spark, "spark.sql.shuffle.partitions", str(min(needed, shuffle_partitions(spark)))
+    )
+
+
 def _writer(stream: DataFrame, checkpoint: str, interval: Interval) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", str(checkpoint))
     if interval is CATCH_UP:
