@@ -65,8 +65,10 @@ def splits_skewed_joins(spark: SparkSession) -> bool:
     switches = ("enabled", "skewJoin.enabled", "forceOptimizeSkewedJoin")
     if any(spark.conf.get(f"spark.sql.adaptive.{name}").lower() != "true" for name in switches):
         return False
-    exact_up_to = int(spark.conf.get("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
-    factor = float(spark.conf.get("spark.shuffle.accurateBlockSkewedFactor", "-1"))
+    # The session's own settings may hold values that came too late to take effect.
+    at_startup = spark.sparkContext.getConf()
+    exact_up_to = int(at_startup.get("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+    factor = float(at_startup.get("spark.shuffle.accurateBlockSkewedFactor", "-1"))
     return shuffle_partitions(spark) <= exact_up_to or factor > 0
 
 
