@@ -44,6 +44,12 @@ def test_predicted_days_beat_the_median_and_repeat(spark, sample_dir):
     assert predicted.equals(by_order(learning.predict_delivery_days(spark, sample_dir)))
 
 
+def test_awkward_orders_all_get_predicted_days(spark, rough_dir):
+    predicted = by_order(learning.predict_delivery_days(spark, rough_dir))
+    assert list(predicted.index) == list(orders_of(rough_dir)[1].index)
+    assert np.isfinite(predicted.predicted_days).all()
+
+
 def test_an_order_can_be_scored_knowing_only_its_purchase(shop):
     def features(orders):
         static = (shop.sellers, shop.buyers, shop.products, shop.geo_points)
@@ -124,9 +130,8 @@ def test_segments_are_tight_and_numbered_from_the_fastest(spark, sample_dir):
     traits = (traits - traits.mean()) / traits.std(ddof=0)
     within = traits - traits.groupby("segment").transform("mean")
     assert (within**2).values.sum() <= 0.55 * (traits**2).values.sum()
-    assert list(sellers.groupby("segment").avg_delivery_days.mean().sort_values().index) == [
-        1, 2, 3, 4
-    ]
+    speeds = sellers.groupby("segment").avg_delivery_days.mean()
+    assert list(speeds.sort_values().index) == [1, 2, 3, 4]
 
 
 @pytest.mark.parametrize(("days", "segments"), [([], []), ([5, 5], [1, 1]), ([9, 5, 5], [2, 1, 1])])
@@ -144,9 +149,8 @@ def test_seller_effects_equal_updates_over_single_orders(spark, rough_dir):
     )
     mean, state_effect, sellers = seen.days.mean(), 0, seen.groupby("seller_id").days
     for _ in range(10):
-        effect = (seen.days - mean - state_effect).groupby(seen.seller_id).sum() / (
-            sellers.size() + 5
-        )
+        own_days = (seen.days - mean - state_effect).groupby(seen.seller_id).sum()
+        effect = own_days / (sellers.size() + 5)
         unexplained = seen.days - mean - seen.seller_id.map(effect)
         state_effect = unexplained.groupby(seen.customer_state).transform("mean")
     expected = pd.concat([sellers.size(), sellers.mean(), mean + effect], axis=1)

@@ -83,9 +83,8 @@ def medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Dat
         return rows.groupBy(*keys).agg(*[F.median(name).alias(name) for name in columns])
 
     group = [*keys, "name"]
-    counts = rows.unpivot(list(keys), list(columns), "name", "value").groupBy(
-        *group, "value"
-    ).count()
+    values = rows.unpivot(list(keys), list(columns), "name", "value")
+    counts = values.groupBy(*group, "value").count()
     placed = with_running_totals(counts, group, ["value"], {"places_so_far": "count"})
     sizes = counts.groupBy(*group).agg(F.sum("count").alias("places"))
 
