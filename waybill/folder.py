@@ -55,11 +55,14 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, value: Any) -> None:
+        self.write_bytes(name, json.dumps(value).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Add a new file, which appears whole or not at all."""
         draft = self._child(f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._fs.rename(draft, self._child(name)):

@@ -1,18 +1,22 @@
 """Working space in the cluster's shared checkpoint folder, where it outlives any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.folder import ScratchFolder
+from waybill.session import setting
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder that all executors share. Only a local session may go without naming one."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
@@ -24,7 +28,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new empty folder that lasts until the enclosing scope, or else the application, ends."""
-    folder = ScratchFolder(spark, _shared_root(spark), label)
+    folder = ScratchFolder(spark, shared_root(spark), label)
     if scope := _open_scope.get():
         scope.callback(folder.remove)
     return folder.path
@@ -38,6 +42,13 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def _store(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    # Nothing reads the shuffle files once the rows are stored, so their disk is freed at once.
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+        rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once into a scratch table and continue from there, in any session.
 
@@ -45,9 +56,19 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     whether they may be broadcast.
     """
     spark = spark or rows.sparkSession
-    path = scratch_dir(spark, "rows")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_dir(spark, "rows"), spark)
+
+
+def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have an operator materialize its result and remove the scratch tables that led to it."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args, **options) -> DataFrame:
+        path = scratch_dir(rows.sparkSession, "rows")
+        with scratch_scope():
+            return _store(operator(rows, *args, **options), path, rows.sparkSession)
+
+    return run
 
 
 @contextmanager
