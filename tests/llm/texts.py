@@ -1,9 +1,13 @@
 """Small corpora for the tests. All of their text is made up."""
 
 import random
+import re
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 SYLLABLES = "ba ke li mo nu pra sto ven dar gil é ün".split()
 # Names that the operators use for columns of their own.
@@ -26,10 +30,15 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns(extra | {"odd.name": F.create_map(F.lit(1), F.lit(2))})
 
 
+def table(spark: SparkSession, rows, schema: str) -> DataFrame:
+    layout = to_arrow_schema(DataType.fromDDL(schema))
+    records = [dict(zip(layout.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, layout)).coalesce(3)
+
+
 def documents(spark: SparkSession, rows) -> DataFrame:
     """A table of (doc_id, text) rows in three partitions, with extra columns in the way."""
-    table = spark.createDataFrame(list(rows), "doc_id long, text string").coalesce(3)
-    return with_clashing_columns(table.cache())
+    return with_clashing_columns(table(spark, rows, "doc_id long, text string"))
 
 
 def odd_rows(first_id: int) -> list[tuple]:
@@ -50,3 +59,9 @@ def odd_rows(first_id: int) -> list[tuple]:
 def by_id(rows) -> dict[int, str]:
     """The text that counts for each document, in the order of the ids."""
     return dict(sorted((doc_id, text or "") for doc_id, text in rows if doc_id is not None))
+
+
+def shingles(text: str) -> set[tuple]:
+    lowered = re.sub("[A-Z]+", lambda capitals: capitals[0].lower(), text)
+    words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
+    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}

@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.llm.contamination import find_benchmark_items
 from waybill.llm.corpus import read_table
+from waybill.llm.licenses import scan_licenses
+from waybill.llm.line_dedup import drop_repeated_lines
+from waybill.llm.near_duplicates import near_duplicate_classes
 from waybill.llm.repeated_spans import remove_repeated_spans
 from waybill.operators.row_work import spread
 
@@ -21,3 +25,24 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licences that each document is, or names in a line of its own."""
+    return scan_licenses(_documents(spark, data_dir))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold three quarters or more of a benchmark item, with those items."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return find_benchmark_items(_documents(spark, data_dir), benchmark)
+
+
+def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    return near_duplicate_classes(_documents(spark, data_dir))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that are within one edit of an earlier line."""
+    return drop_repeated_lines(_documents(spark, data_dir).select("doc_id", "text"))
