@@ -21,6 +21,14 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def cut_words(data: np.ndarray, offsets: np.ndarray, cuts) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts further, between characters. Also returns the offsets of each text's words."""
+    is_bound = np.zeros(len(data) + 1, bool)
+    is_bound[offsets] = is_bound[cuts] = True
+    bounds = np.flatnonzero(is_bound)
+    return cut_bytes(data, bounds).view(pa.large_string()), bounds.searchsorted(offsets)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where parts of the given sizes begin when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

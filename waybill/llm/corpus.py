@@ -25,6 +25,11 @@ def literal_table(spark: SparkSession, rows: Iterable[tuple], *names: str) -> Da
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name like the given one that no column of rows has."""
+    return unused_name(rows, f"{name}_") if name in map(str.lower, rows.columns) else name
+
+
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out the rows without an id, and of rows that share one keep the greatest content.
 

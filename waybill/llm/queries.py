@@ -1,21 +1,70 @@
 """Each corpus operator applied, with its production settings, to a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.contamination import find_benchmark_items
-from waybill.llm.corpus import read_table
+from waybill.llm.corpus import literal_table, read_table, tokenizer_file
 from waybill.llm.licenses import scan_licenses
 from waybill.llm.line_dedup import drop_repeated_lines
 from waybill.llm.near_duplicates import near_duplicate_classes
+from waybill.llm.packing import cut_pieces, pack_pieces
 from waybill.llm.repeated_spans import remove_repeated_spans
+from waybill.llm.token_counts import UnigramCounter, with_token_counts
+from waybill.llm.top_k import quantized, top_inner_products
+from waybill.llm.toxicity import THRESHOLD, fit_toxicity
+from waybill.llm.url_filter import judge_urls
 from waybill.operators.row_work import spread
 
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+COUNTING_VOCABULARY = "piece_bpe_32k.model"
+URL_RULES = (
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+)
+
+# DuckDB SQL that states what nearest_vectors and url_verdicts return.
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON c.vec_id != q.vec_id
+    WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id, score
+FROM scores
+QUALIFY rank <= 10
+"""
+URL_VERDICTS_SQL = f"""
+WITH rules(host, path, verdict) AS (VALUES {", ".join(map(str, URL_RULES))}), urls AS (
+    SELECT page_id,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, u.host, u.path, r.host || r.path AS rule, coalesce(r.verdict, 'allow') AS verdict
+FROM urls u LEFT JOIN rules r
+    ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path) DESC) = 1
+"""
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 
 
+def is_held_out() -> Column:
+    """The fifth of the documents whose labels are kept from the toxicity model, to test it on."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
     return remove_repeated_spans(_documents(spark, data_dir)).select(
@@ -38,11 +87,43 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_benchmark_items(_documents(spark, data_dir), benchmark)
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product."""
+    vectors = quantized(read_table(spark, data_dir, "embeddings"))
+    return top_inner_products(vectors.where("vec_id % 100 = 0"), vectors)
+
+
 def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one to keep."""
     return near_duplicate_classes(_documents(spark, data_dir))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, and by which of the URL_RULES."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, literal_table(spark, URL_RULES, "host", "path", "verdict")).drop("url")
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The number of pieces in each document's best unigram segmentation."""
+    counter = UnigramCounter.from_sentencepiece(tokenizer_file(COUNTING_VOCABULARY, tokenizer_dir))
+    return with_token_counts(_documents(spark, data_dir), counter).select("doc_id", "n_tokens")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of each piece of each document in sequences of 1,024 tokens, with a checksum."""
+    pieces = cut_pieces(_documents(spark, data_dir), tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the held-out ones."""
+    docs = _documents(spark, data_dir)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), model.score(spark).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that are within one edit of an earlier line."""
     return drop_repeated_lines(_documents(spark, data_dir).select("doc_id", "text"))

@@ -14,7 +14,6 @@ so they travel together as one short *fragment*.
 Hashes only decide where a window goes. Whether it is repeated is decided on its bytes.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -36,7 +35,7 @@ from waybill.llm.arrays import (
 )
 from waybill.llm.corpus import document_texts
 from waybill.llm.suffix_array import SuffixSorter
-from waybill.llm.tasks import Columns, map_groups, map_slices, slices
+from waybill.llm.tasks import Batches, Columns, map_groups, map_slices, sliced
 from waybill.scratch import materialize, stores_result
 from waybill.session import shuffle_partitions
 
@@ -159,9 +158,9 @@ def _fragments(passages: DataFrame, length: int, anchor_length: int) -> DataFram
             _excerpts(data, starts, sizes + length - 1),
         )
 
-    def short_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def short_passages(batches: Batches) -> Batches:
         # Fragments overlap, so they take several times the room of the text that they come from.
-        for batch in (part for batch in batches for part in slices(batch, 4 * _MAX_RUN)):
+        for batch in sliced(batches, 4 * _MAX_RUN):
             if len(batch) > 1:
                 yield batch
                 continue
@@ -174,10 +173,10 @@ def _fragments(passages: DataFrame, length: int, anchor_length: int) -> DataFram
     return map_slices(passages, cut_fragments, schema, short_passages)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], limit: int, whole_anchors: bool) -> Iterator:
+def _blocks(batches: Batches, limit: int, whole_anchors: bool) -> Batches:
     """Gather fragments, sorted by anchor, into blocks of about limit bytes."""
     held = []
-    for part in (part for batch in batches for part in slices(batch, limit)):
+    for part in sliced(batches, limit):
         held.append(part)
         if sum(batch.nbytes for batch in held) >= limit:
             block = pa.concat_batches(held)

@@ -18,6 +18,7 @@ SLICE_BYTES = 4 << 20
 
 # The columns of a result in the order of its schema, each as an array or a list.
 Columns = Sequence[Iterable]
+Batches = Iterator[pa.RecordBatch]
 
 _shipped_to: set[str] = set()
 
@@ -57,31 +58,38 @@ def _batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     layout = to_arrow_schema(DataType.fromDDL(schema))
 
     def make(columns: Columns) -> pa.RecordBatch:
-        columns = columns or [[]] * len(layout)
         arrays = [pa.array(column, kind) for column, kind in zip(columns, layout.types, strict=True)]
         return pa.record_batch(arrays, layout)
 
     return make
 
 
+def sliced(batches: Batches, limit: int = SLICE_BYTES) -> Batches:
+    return (part for batch in batches for part in slices(batch, limit))
+
+
 def map_slices(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Columns],
     schema: str,
-    cut: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] | None = None,
+    cut: Callable[[Batches], Iterable] = sliced,
 ) -> DataFrame:
     """Turn each slice of rows into any number of rows. ``cut`` may choose the slices itself."""
     ship_library(rows.sparkSession)
     make = _batch_maker(schema)
 
     def run(batches):
-        parts = cut(batches) if cut else (part for batch in batches for part in slices(batch))
-        return (make(function(part)) for part in parts)
+        return (make(function(part)) for part in cut(batches))
 
     run.__name__ = function.__name__
     return rows.mapInArrow(run, schema)
 
 
+def fold_slices(rows: DataFrame, function: Callable[[Batches], Columns], schema: str) -> DataFrame:
+    """Reduce all the slices of each task to one summary, whose size the caller must bound."""
+    return map_slices(rows, function, schema, lambda batches: [sliced(batches)])
+
+
 def map_groups(
     groups: GroupedData, function: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
@@ -96,6 +104,20 @@ def map_groups(
     return groups.applyInArrow(run, schema)
 
 
+def map_cogroups(
+    left: GroupedData, right: GroupedData, function: Callable[..., Columns], schema: str
+) -> DataFrame:
+    """Like map_groups, for the two groups that share each key."""
+    ship_library(left.session)
+    make = _batch_maker(schema)
+
+    def run(first, second):
+        return pa.Table.from_batches([make(function(whole(first), whole(second)))])
+
+    run.__name__ = function.__name__
+    return left.cogroup(right).applyInArrow(run, schema)
+
+
 def map_values(
     spark: SparkSession, values: Column, function: Callable[[pa.Array], Iterable], data_type: str
 ) -> Column:
