@@ -15,7 +15,9 @@ is split in one of two ways.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.frequent import frequent_items
@@ -25,6 +27,8 @@ from waybill.sizes import estimated_bytes
 
 HOT_SHARE = 0.01
 MIN_HOT_ROWS = 10_000
+# The most 64-bit words in a filter of keys: 32 MiB. More keys than this only make it less sharp.
+MAX_FILTER_WORDS = 1 << 22
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -33,15 +37,24 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [row.item for row in frequent.where(F.col("count") >= MIN_HOT_ROWS).collect()]
 
 
+def row_lot() -> Column:
+    """A pseudo-random number that follows from a row's place in its scan."""
+    return F.xxhash64(F.monotonically_increasing_id())
+
+
 def _salted(
     dealt: DataFrame, copied: DataFrame, keys: Sequence[str], hot: Sequence[int], salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Deal out one side's rows of the hot keys over salts, and copy the other's to every salt."""
+    """Deal out one side's rows of the hot keys over salts, and copy the other's to every salt.
+
+    Rows are dealt by their place, which spreads exact copies too. They must come straight from
+    files, where a retried task finds them in the same places.
+    """
     # Equal values hash alike only if their types are equal too.
     key_hash = F.xxhash64(*[F.col(key).try_cast(dealt.schema[key].dataType) for key in keys])
     salts = F.when(key_hash.isin(*hot), shuffle_partitions(dealt.sparkSession)).otherwise(1)
     return (
-        dealt.withColumn(salt, F.spark_partition_id() % salts),
+        dealt.withColumn(salt, F.pmod(row_lot(), salts).cast("int")),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 
@@ -98,6 +111,31 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     return _balanced_join(rows, wanted.select(*keys), keys, "left_semi", None)
 
 
+def may_match(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Column:
+    """A Bloom filter for the scan of rows: true for each key in wanted, and for very few others."""
+    size = min(wanted.count() + 1, MAX_FILTER_WORDS)
+    hashed = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    word, bits = F.pmod(hashed, F.lit(size)).cast("int"), F.lit(0)
+    for probe in range(4):
+        place = F.pmod(F.hash(hashed, F.lit(probe)), F.lit(64))
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    used, values = wanted.groupBy(word).agg(F.bit_or(bits)).toArrow().columns
+    words = np.zeros(size, np.int64)
+    words[used.to_numpy()] = values.to_numpy()
+    bloom = rows.sparkSession.createDataFrame(pa.table({"words": [words]})).scalar()
+    return F.get(bloom, word).bitwiseAND(bits) == bits
+
+
+def among(history: DataFrame, increment: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like matching, for a long history that must be narrowed before any of it is shuffled.
+
+    A broadcast of the increment does that. If it is too large for one, a Bloom filter does.
+    """
+    if estimated_bytes(increment.select(*keys)) > broadcast_limit(history.sparkSession):
+        history = history.where(may_match(history, increment, keys))
+    return matching(history, increment, keys)
+
+
 def not_matching(
     rows: DataFrame, unwanted: DataFrame, keys: Sequence[str], hot: Sequence[int] | None = None
 ) -> DataFrame:
