@@ -43,11 +43,16 @@ def test_counts_by_a_real_vocabulary_equal_those_of_both_libraries():
     rng, tokenizer = random.Random(8), unigram_tokenizer(scores, True)
     texts = [prose(rng, size) for size in range(100)] + ["Tokens,  counted.\nTwice\tover 2🦩"]
     counts = UnigramCounter.from_sentencepiece(tokenizer_file(MODEL)).count(pa.array(texts))
-    for text, count in zip(texts, counts):
-        assert count == len(tokenizer.encode(model.normalize(text)))
-        # SentencePiece adds in single precision, which is exact only this far.
-        if sum(map(model.get_score, ids := model.encode(text))) > -(2**24):
-            assert count == len(ids), text
+    best = [tokenizer.encode(model.normalize(text)).tokens for text in texts]
+    assert list(counts) == [len(pieces) for pieces in best]
+
+    def total(pieces) -> float:
+        return sum(scores.get(piece, 0) for piece in pieces)
+
+    # SentencePiece adds in single precision, and so now and then misses the best path.
+    theirs = zip(model.encode(texts, out_type=str), best, counts)
+    agreeing = [len(own) == count for own, pieces, count in theirs if total(own) == total(pieces)]
+    assert len(agreeing) > 60 and all(agreeing)
 
 
 def test_every_row_is_counted_without_a_shuffle(spark):
