@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.operators.joins import may_match
 from waybill.session import configure
 
 
@@ -50,6 +51,26 @@ def document_texts(docs: DataFrame) -> DataFrame:
     return one_row_per_id(texts).fillna({"text": ""})
 
 
+def attach(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join findings to their documents, without sorting the texts.
+
+    Findings grow with the corpus, so they are never broadcast.
+    """
+    return docs.join(findings.hint("shuffle_hash"), "doc_id", how)
+
+
+def pick_documents(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Like attach, where few documents have findings. The others are dropped in the scan."""
+    return attach(docs.where(may_match(docs, findings, ["doc_id"])), findings)
+
+
+def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents whose doc_id is not in unwanted. Only those that may be in it are shuffled."""
+    is_suspect = may_match(docs, unwanted, ["doc_id"])
+    cleared = attach(docs.where(is_suspect), unwanted.select("doc_id").distinct(), "left_anti")
+    return docs.where(~is_suspect).unionByName(cleared)
+
+
 def unicode_text(text: Column | str) -> Column:
     """Text that Python can decode: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from waybill.llm.arrays import ranges
-from waybill.llm.corpus import document_texts
+from waybill.llm.corpus import attach, document_texts, pick_documents
 from waybill.llm.shingles import MISS_CHANCE, SHINGLE_WORDS, hashed_sets, shingle_set
 from waybill.llm.tasks import Columns, map_groups, map_slices
 from waybill.operators.components import connected_components
@@ -84,6 +84,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_slices(texts, sketch, schema)
 
 
+@stores_result
 def _neighbourhoods(sketches: DataFrame) -> DataFrame:
     """For each document, the ``head`` of every inverted list in which it must look for links."""
     postings = sketches.select("doc_id", F.explode("sketch").alias("value"))
@@ -147,7 +148,7 @@ def _components(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> D
         before, after = tile["label"].to_numpy(), _merged_labels(tile, similarity)
         return before[before != after], after[before != after]
 
-    tiles = seats.join(texts, "doc_id").groupBy("head", "tile")
+    tiles = attach(texts, seats).groupBy("head", "tile")
     return connected_components(map_groups(tiles, link_tile, "label long, linked long"))
 
 
@@ -213,13 +214,12 @@ def near_duplicate_classes(
     texts = document_texts(docs)
     sketches = materialize(_sketches(texts, similarity))
     firsts = sketches.dropna(subset="digest").groupBy("digest").agg(F.min("doc_id").alias("label"))
-    originals = sketches.join(firsts.select(F.col("label").alias("doc_id")), "doc_id", "left_semi")
-    members = materialize(_neighbourhoods(originals))
+    members = _neighbourhoods(attach(sketches, firsts.select(F.col("label").alias("doc_id"))))
     sizes = members.groupBy("head").agg(
         F.count("*").alias("size"), F.ceil(F.sum("weight") / block_shingles).alias("blocks")
     )
     members = materialize(lookup(members, sizes.where("size > 1"), "head", "inner"))
-    texts = materialize(texts.join(members, "doc_id", "left_semi"))
+    texts = materialize(pick_documents(texts, members.select("doc_id").distinct()))
 
     merges = [_components(_first_seats(members), texts, similarity)]
     divided = members.where("blocks > 1").withColumn("label", F.col("doc_id"))
