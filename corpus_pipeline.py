@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.contamination import find_benchmark_items
-from waybill.llm.corpus import one_row_per_id, read_table, tokenizer_file, unused_name
+from waybill.llm.corpus import (
+    drop_documents,
+    one_row_per_id,
+    read_table,
+    tokenizer_file,
+    unused_name,
+)
 from waybill.llm.line_dedup import drop_repeated_lines
 from waybill.llm.near_duplicates import near_duplicate_classes
 from waybill.llm.packing import assemble_sequences, cut_pieces, pack_pieces
@@ -44,12 +50,13 @@ def dedupe_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least doc_id of each group of near duplicates."""
-    return _without(docs, near_duplicate_classes(docs).where("NOT kept"))
+    return drop_documents(one_row_per_id(docs), near_duplicate_classes(docs).where("NOT kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    return _without(docs, find_benchmark_items(docs, read_table(spark, sf_dir, "benchmark")))
+    leaks = find_benchmark_items(docs, read_table(spark, sf_dir, "benchmark"))
+    return drop_documents(one_row_per_id(docs), leaks)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,11 +64,6 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_pieces(cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER)))
 
 
-def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    docs, ids = one_row_per_id(docs), unwanted.select("doc_id").distinct()
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
-
-
 STAGES = [
     ("toxicity", drop_toxic),
     ("line_dedup", dedupe_lines),
