@@ -15,7 +15,8 @@ CASES = [
     (textwrap.indent(textwrap.fill(MIT.upper(), 20), " * "), "MIT", ["MIT"]),
     (MIT.replace("sublicense", "sub-licence").replace(" and ", " & "), "MIT", ["MIT"]),
     (f"# © 1999 Example\n# All rights reserved.{BSD}", "BSD-3-Clause", ["BSD-3-Clause"]),
-    (BSD.replace("1.", "(a)").replace("2.", "*").replace("holder", "owner"), "BSD-3-Clause", ["BSD-3-Clause"]),
+    (BSD.replace("1.", "(a)").replace("2.", "*"), "BSD-3-Clause", ["BSD-3-Clause"]),
+    (BSD.replace("holder", "owner"), "BSD-3-Clause", ["BSD-3-Clause"]),
     (TEXTS["Apache-2.0"].replace("http:", "https:"), "Apache-2.0", ["Apache-2.0"]),
     (MIT + "The Software shall not be sold.", None, []),
     (MIT.replace("free of charge", "for a fee"), None, []),
@@ -40,7 +41,8 @@ def test_every_known_wording_is_recognised(spark):
 
 
 def test_own_licences_and_odd_rows(spark):
-    known = [("b", "The greater text."), ("a", "THE GREATER TEXT"), (None, "x"), ("c", None), ("d", "!")]
+    known = [("b", "The greater text."), ("a", "THE GREATER TEXT")]
+    known += [(None, "x"), ("c", None), ("d", "!")]
     known = table(spark, known, "license string, text string")
     found = scan_licenses(documents(spark, odd_rows(0)), known).where("doc_id != 3")
     nothing, greater = (hashlib.sha256(text).hexdigest() for text in (b"", b"thegreatertext"))

@@ -24,7 +24,8 @@ def brute_force(rows):
 
 
 def test_hashes_and_texts_of_shingles_agree():
-    texts = ["", " \t", "A b", "a  B\n", "É é", "a b c d e", "a b a b a b a b", "a\xa0b\x1cc\x0bd", None]
+    texts = ["", " \t", "A b", "a  B\n", "É é", "a b c d e", "a b a b a b a b"]
+    texts += ["a\xa0b\x1cc\x0bd", None]
     hashed = hashed_sets(pa.array(texts), 5)
     assert [len(values) for values in hashed] == [len(shingles(text or "")) for text in texts]
     assert list(hashed[2]) == list(hashed[3])

@@ -18,7 +18,8 @@ from waybill.llm.packing_plan import Pattern, best_fit, plan_sequences
 from waybill.llm.token_ids import Encoder
 
 BYTE_LEVEL = "byte_bpe_50k.json"
-AWKWARD = [*" \n\t\r\x1c\x85\xa0 　.,'aZé中😀1", "  ", "\n\n", "'s", "the", "<|endoftext|>"]
+WHITE_SPACE = [*" \n\t\r\x1c\x85\xa0\u2003\u3000", "  ", "\n\n"]
+AWKWARD = [*WHITE_SPACE, *".,'aZé中😀1", "'s", "the", "<|endoftext|>"]
 
 
 def sequences(patterns) -> int:
@@ -63,7 +64,8 @@ def test_documents_can_be_read_back_from_their_sequences(spark):
     rows = [(n, prose(rng, rng.randrange(60))) for n in range(300)] + odd_rows(400)
     rows += [(300, prose(rng, 20_000)), (301, " a" * 63), (302, " a" * 64), (303, " a" * 127)]
     packed = pack_pieces(cut_pieces(documents(spark, rows), tokenizer_file(BYTE_LEVEL), 64), 64)
-    stored = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    stored = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assembled}
     restored = {}
     for piece in sorted(packed.collect()):
         ids = restored.setdefault(piece.doc_id, [])

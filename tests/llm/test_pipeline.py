@@ -13,7 +13,8 @@ from waybill.llm.queries import PACKING_TOKENIZER
 
 
 def write_corpus(spark, folder, rows, labels, items) -> None:
-    docs = documents(spark, rows).withColumns({"n_chars": F.length("text"), "removed_lines": F.lit(7)})
+    extra = {"n_chars": F.length("text"), "removed_lines": F.lit(7)}
+    docs = documents(spark, rows).withColumns(extra)
     docs.write.parquet(f"{folder}/documents.parquet")
     table(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     table(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
@@ -21,7 +22,8 @@ def write_corpus(spark, folder, rows, labels, items) -> None:
 
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     rng = random.Random(12)
-    texts, item, toxic = {n: prose(rng, 80) for n in range(200)}, prose(rng, 30), set(range(0, 200, 5))
+    texts = {n: prose(rng, 80) for n in range(200)}
+    item, toxic = prose(rng, 30), set(range(0, 200, 5))
     texts |= {n: f"stupid {texts[n]} loser" for n in toxic}
     texts[200] = f"5tup1d {prose(rng, 80)} l o s e r"
     texts[201], texts[202] = texts[1], f"{texts[2]}!\na line of its own"
@@ -32,7 +34,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
 
     docs = original = spark.read.parquet(f"{tmp_path}/documents.parquet")
     left = {*texts, *range(300, 305)}
-    for (name, stage), gone in zip(corpus_pipeline.STAGES, [toxic | {200}, {201}, {203}, {204}, set()], strict=True):
+    planted = [toxic | {200}, {201}, {203}, {204}, set()]
+    for (name, stage), gone in zip(corpus_pipeline.STAGES, planted, strict=True):
         assert docs.schema == original.schema
         stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
         docs = spark.read.parquet(f"{tmp_path}/{name}")

@@ -58,7 +58,8 @@ def test_removed_spans_equal_brute_force(spark, length, block_bytes):
     rows += [(-5, long_text), (3, reworded(rng, long_text, 20)), (4, passage * 2)]
     rows += [(200, "x" * 70_000), (201, "x" * 49), (202, "x" * 50), (203, "y" + "x" * 80_000)]
     # The halves of a window in two successive documents do not make a window.
-    rows += [(210, "0123456789" * 3), (211, "ABCDEFGHIJ" * 3), (212, "0123456789" * 3 + "ABCDEFGHIJ" * 3)]
+    halves = "0123456789" * 3, "ABCDEFGHIJ" * 3
+    rows += [(210, halves[0]), (211, halves[1]), (212, "".join(halves))]
     rows += [(220, "é" * 30 + "è"), (221, "é" * 30 + "ê"), (222, "\0" * 60), (2**62, "\0" * 55)]
     rows += odd_rows(300)
     result = remove_repeated_spans(documents(spark, rows), length, block_bytes)

@@ -16,6 +16,7 @@ from waybill.llm.corpus import tokenizer_file
 from waybill.llm.token_counts import UnigramCounter, with_token_counts
 
 MODEL = "piece_bpe_32k.model"
+PIECES = st.text("abé▁", min_size=1, max_size=4)
 
 
 def unigram_tokenizer(scores: dict, byte_fallback: bool) -> Tokenizer:
@@ -26,7 +27,7 @@ def unigram_tokenizer(scores: dict, byte_fallback: bool) -> Tokenizer:
 
 @settings(deadline=None, database=None, max_examples=300)
 @given(
-    st.dictionaries(st.text("abé▁", min_size=1, max_size=4), st.sampled_from([-1.0, -2.0, -3.0, -25.0]), min_size=1),
+    st.dictionaries(PIECES, st.sampled_from([-1.0, -2.0, -3.0, -25.0]), min_size=1),
     st.lists(st.text("abé▁x中", max_size=25), min_size=1, max_size=8),
     st.booleans(),
 )
@@ -38,7 +39,8 @@ def test_ties_and_unknown_characters_count_as_in_the_tokenizer(scores, texts, by
 
 def test_counts_by_a_real_vocabulary_equal_those_of_both_libraries():
     # These four bytes set the model type in a SentencePiece file to unigram.
-    model = SentencePieceProcessor(model_proto=Path(tokenizer_file(MODEL)).read_bytes() + b"\x12\x02\x18\x01")
+    as_unigram = Path(tokenizer_file(MODEL)).read_bytes() + b"\x12\x02\x18\x01"
+    model = SentencePieceProcessor(model_proto=as_unigram)
     scores = {model.id_to_piece(n): model.get_score(n) for n in range(259, len(model))}
     rng, tokenizer = random.Random(8), unigram_tokenizer(scores, True)
     texts = [prose(rng, size) for size in range(100)] + ["Tokens,  counted.\nTwice\tover 2🦩"]

@@ -26,7 +26,8 @@ def test_the_tree_is_exact_and_skips_far_clusters(spread, most_scored):
     centres = rng.integers(-1000, 1000, (30, 8))
     vectors = centres[rng.integers(30, size=3000)] + rng.integers(-spread, spread + 1, (3000, 8))
     length = float(np.square(vectors).sum(axis=1).max())
-    tree, plain = MetricTree(np.arange(3000), vectors, length, page_size=16), dict(enumerate(vectors.tolist()))
+    tree = MetricTree(np.arange(3000), vectors, length, page_size=16)
+    plain = dict(enumerate(vectors.tolist()))
     for n in range(20):
         found = tree.search(Query(vectors[n], length), 10, n)
         assert list(zip(*found)) == [row[2:] for row in best(plain, n)]
@@ -46,11 +47,15 @@ def test_search_over_many_cells_equals_brute_force(spark):
     assert_rows(found, [row for n in plain if n % 5 == 0 for row in best(plain, n)])
 
 
-@pytest.mark.parametrize("rows, expected", [([], []), ([(1, [1.0]), (2, [-1.0])], [(1, 1, 2, -(2**20)), (2, 1, 1, -(2**20))])])
+@pytest.mark.parametrize(
+    "rows, expected",
+    [([], []), ([(1, [1.0]), (2, [-1.0])], [(1, 1, 2, -(2**20)), (2, 1, 1, -(2**20))])],
+)
 def test_fewer_candidates_than_wanted(spark, rows, expected):
     vectors = quantized(table(spark, rows, EMBEDDINGS))
     assert_rows(top_inner_products(vectors, vectors), expected)
 
 
 def test_query_matches_its_sql(spark, sample_dir):
-    assert_matches_sql(queries.nearest_vectors(spark, sample_dir), queries.NEAREST_VECTORS_SQL, sample_dir)
+    found = queries.nearest_vectors(spark, sample_dir)
+    assert_matches_sql(found, queries.NEAREST_VECTORS_SQL, sample_dir)

@@ -24,7 +24,8 @@ def model(spark):
         words = rng.sample(INSULTS, 2) if n % 4 == 0 else ["a", "good", "looser", "book"]
         rows.append((n, " ".join([prose(rng, rng.randrange(40)), *words])))
     labels = [(n, int(n % 4 == 0)) for n in range(400)] + [(0, 0), (1, None), (None, 1), (999, 1)]
-    return fit_toxicity(documents(spark, rows + odd_rows(400)), table(spark, labels + [(400, 0), (403, 0)], LABELS), 300)
+    labels = table(spark, [*labels, (400, 0), (403, 0)], LABELS)
+    return fit_toxicity(documents(spark, rows + odd_rows(400)), labels, max_examples=300)
 
 
 @pytest.mark.parametrize(
@@ -67,6 +68,7 @@ def test_nothing_is_toxic_without_examples(spark):
 
 def test_held_out_accuracy(spark, sample_dir):
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
-    held_out = queries.toxicity_scores(spark, sample_dir).where("held_out").join(labels, "doc_id").collect()
+    scores = queries.toxicity_scores(spark, sample_dir)
+    held_out = scores.where("held_out").join(labels, "doc_id").collect()
     hits = sum(row.predicted and row.toxic for row in held_out)
     assert 2 * hits / sum(row.predicted + row.toxic for row in held_out) >= 0.85

@@ -2,7 +2,6 @@
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_rows, plan_of
 from tests.llm.texts import table, with_clashing_columns
@@ -41,7 +40,7 @@ CASES = [
 
 
 def test_a_cascade_is_exact_on_its_universe_and_small(spark):
-    universe = spark.range(0, 40_000, numPartitions=2).select(F.col("id").cast("string").alias("key"))
+    universe = spark.range(0, 40_000, numPartitions=2).selectExpr("string(id) AS key")
     cascade = BloomCascade.build(universe.where("key LIKE '%7'"), universe.union(universe), 40_000)
     keys = [str(n) for n in range(40_000)]
     assert list(cascade.holds(pa.array(keys))) == [key.endswith("7") for key in keys]
@@ -51,7 +50,8 @@ def test_a_cascade_is_exact_on_its_universe_and_small(spark):
 
 @pytest.mark.parametrize("rules_per_pass", [100, 4])
 def test_the_longest_fitting_rule_decides(spark, rules_per_pass):
-    pages = with_clashing_columns(table(spark, [(case[0], "old") for case in CASES], "url string, host string"))
+    pages = table(spark, [(case[0], "old") for case in CASES], "url string, host string")
+    pages = with_clashing_columns(pages)
     judged = judge_urls(pages, table(spark, RULES, RULE), rules_per_pass=rules_per_pass)
     assert_rows(judged.select("url", "host", "path", "rule", "verdict"), CASES)
     assert set(judged.columns) == {*pages.columns, "path", "rule", "verdict"}
@@ -61,8 +61,10 @@ def test_the_longest_fitting_rule_decides(spark, rules_per_pass):
 def test_empty_tables(spark):
     pages, rules = table(spark, [("http://a.net/",)], "url string"), table(spark, RULES, RULE)
     assert judge_urls(pages.limit(0), rules).collect() == []
-    assert_rows(judge_urls(pages, rules.limit(0), "block").select("rule", "verdict"), [(None, "block")])
+    by_default = judge_urls(pages, rules.limit(0), default="block")
+    assert_rows(by_default.select("rule", "verdict"), [(None, "block")])
 
 
 def test_query_matches_its_sql(spark, sample_dir):
-    assert_matches_sql(queries.url_verdicts(spark, sample_dir), queries.URL_VERDICTS_SQL, sample_dir)
+    verdicts = queries.url_verdicts(spark, sample_dir)
+    assert_matches_sql(verdicts, queries.URL_VERDICTS_SQL, sample_dir)

@@ -6,6 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# 2**64 over the golden ratio, the usual odd multiplier for hashing.
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets at which each begins and the last ends."""
@@ -70,7 +73,7 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
         return np.argsort(keys, kind="stable")
     packed = keys.astype(np.uint64) << bits | np.arange(len(keys), dtype=np.uint64)
     packed.sort()
-    return (packed & (1 << bits) - 1).view(np.int64)
+    return (packed & ((1 << bits) - 1)).view(np.int64)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

@@ -88,7 +88,8 @@ class BloomCascade:
             while size := members.count():
                 probes = LEVEL_PROBES if levels else (universe_size // size).bit_length() + 1
                 level = BloomFilter.of(members, size, probes, seed=len(levels))
-                mistaken = level.accepted(others) if levels else level.accepted(others).subtract(listed)
+                accepted = level.accepted(others)
+                mistaken = accepted if levels else accepted.subtract(listed)
                 members, others = materialize(mistaken), members
                 levels.append(level)
         return cls(tuple(levels))

@@ -45,7 +45,8 @@ class _SizePartition:
         self._window = min(sizes)
         chance = min(percent / 100 * self._window / (2 * self._window - 1), 0.5)
         functions = math.ceil(math.log(MISS_CHANCE) / math.log1p(-chance))
-        self._multipliers = mixed(np.arange(1, functions + 1, dtype=np.uint64)).astype(np.uint32) | 1
+        seeds = np.arange(1, functions + 1, dtype=np.uint64)
+        self._multipliers = mixed(seeds).astype(np.uint32) | 1
         values = np.concatenate([sets[item] for item in items]).astype(np.uint32)
         starts = offsets_of(sizes)[:-1]
         minima = np.array([np.minimum.reduceat(values * m, starts) for m in self._multipliers])
@@ -54,7 +55,7 @@ class _SizePartition:
         self._occurs = np.zeros((functions, 1 << max(16, len(items).bit_length() + 2)), bool)
         np.put_along_axis(self._occurs, minima % self._occurs.shape[1], True, axis=1)
 
-    def candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
         """Each text that has a window with a minimum of some items, and those items."""
         counts = -(-np.diff(offsets) // self._window)
         rows = np.repeat(np.arange(len(counts)), counts)
@@ -143,4 +144,5 @@ def find_benchmark_items(
         _search_block(texts, items.where(block == number), percent, shingle_words)
         for number in range(blocks)
     ]
-    return reduce(DataFrame.union, finds).withColumn("containment", F.expr("n_shared / n_item_shingles"))
+    containment = F.col("n_shared") / F.col("n_item_shingles")
+    return reduce(DataFrame.union, finds).withColumn("containment", containment)

@@ -8,6 +8,7 @@ and the Viterbi algorithm finds the cheapest path. Costs are negative natural lo
 
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -103,11 +104,17 @@ class _Characters:
         return np.bincount(self.tokens[flags], minlength=len(self.sizes)) > 0
 
 
+def _last_symbols(grams: np.ndarray, count: int) -> np.ndarray:
+    """An n-gram is one number, with its last symbol in the lowest bits."""
+    return grams & ((1 << (count * _SYMBOL_BITS)) - 1)
+
+
 def _cells(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each order from 1, the table cells that count the n-grams and their contexts."""
     for order in range(1, ORDER + 1):
-        keys = grams & (1 << order * _SYMBOL_BITS) - 1 | order << ORDER * _SYMBOL_BITS
-        yield tuple((mixed(key) >> 64 - TABLE_BITS).view(np.int64) for key in (keys, keys | _SILENT))
+        keys = _last_symbols(grams, order) | (order << (ORDER * _SYMBOL_BITS))
+        hashes = mixed(keys), mixed(keys | _SILENT)
+        yield tuple((bits >> (64 - TABLE_BITS)).view(np.int64) for bits in hashes)
 
 
 def _count_grams(batches: Batches) -> Columns:
@@ -120,9 +127,11 @@ def _count_grams(batches: Batches) -> Columns:
         symbols = np.insert(_symbols(text.codes), offsets_of(text.sizes)[1:], _BOUNDARY)
         grams = symbols.copy()
         for _ in range(ORDER - 1):
-            grams[1:] = symbols[1:] | np.where(symbols[:-1] == _BOUNDARY, 0, grams[:-1] << _SYMBOL_BITS)
+            history = np.where(symbols[:-1] == _BOUNDARY, 0, grams[:-1])
+            grams[1:] = (history << _SYMBOL_BITS) | symbols[1:]
         coded = pa.array(grams).dictionary_encode()
-        weights = np.bincount(coded.indices, np.repeat(counts.to_numpy() * is_plain, text.sizes + 1))
+        uses = np.repeat(counts.to_numpy() * is_plain, text.sizes + 1)
+        weights = np.bincount(coded.indices, uses)
         for gram_cells, context_cells in _cells(coded.dictionary.to_numpy()):
             np.add.at(table, gram_cells, weights)
             np.add.at(table, context_cells, weights)
@@ -190,7 +199,7 @@ class Restorer:
         # Very long tokens are searched in chunks, which bounds the number of steps.
         chunks = runs((np.arange(bounds[-1]) - bounds[text.tokens]) % _CHUNK == 0)
         spelled = lattice.shown[self._best_edges(lattice, *chunks)].tobytes().decode("utf-32-le")
-        words = [spelled[start:end].replace("\0", "").strip() for start, end in zip(bounds, bounds[1:])]
+        words = [spelled[start:end].replace("\0", "").strip() for start, end in pairwise(bounds)]
         return pc.replace_with_mask(tokens, pa.array(is_open), pa.array(words, tokens.type))
 
     def _advance(self, states: np.ndarray, symbols) -> tuple[np.ndarray, np.ndarray]:
@@ -203,7 +212,7 @@ class Restorer:
             seen = np.minimum(self._table[gram_cells], np.minimum(seen, offered))
             chance = (seen + _SMOOTHING * chance) / (offered + _SMOOTHING)
         is_idle = (symbols == _SILENT) | (grams == _BOUNDARY)
-        following = np.where(symbols == _BOUNDARY, 0, grams & (1 << (ORDER - 1) * _SYMBOL_BITS) - 1)
+        following = np.where(symbols == _BOUNDARY, 0, _last_symbols(grams, ORDER - 1))
         costs = -np.log(np.maximum(chance, _LEAST_CHANCE))
         return np.where(is_idle, states, following), np.where(is_idle, 0, costs)
 
@@ -234,7 +243,8 @@ class Restorer:
 def _survivors(chunks: np.ndarray, states: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """The cheapest path into each state of each chunk, as far as the beam reaches."""
     starts, sizes = runs(changes(chunks))
-    paths = np.flatnonzero(totals <= np.repeat(np.minimum.reduceat(totals, starts), sizes) + BEAM_COST)
+    cheapest = np.repeat(np.minimum.reduceat(totals, starts), sizes)
+    paths = np.flatnonzero(totals <= cheapest + BEAM_COST)
     paths = paths[np.lexsort((totals[paths], states[paths], chunks[paths]))]
     paths = paths[changes(chunks[paths], states[paths])]
     paths = paths[np.lexsort((totals[paths], chunks[paths]))]

@@ -75,8 +75,9 @@ def _canonical_lines(text: str) -> Column:
 def license_digests(licenses: DataFrame) -> DataFrame:
     """Turn rows of license and text into one per ``digest``, which names the least license."""
     canonical = F.array_join(_canonical_lines("text"), "")
-    worded = licenses.select("license", canonical.alias("canonical")).dropna().where("canonical != ''")
-    return worded.groupBy(F.sha2("canonical", 256).alias("digest")).agg(F.min("license").alias("license"))
+    worded = licenses.select("license", F.nullif(canonical, F.lit("")).alias("canonical")).dropna()
+    by_digest = worded.groupBy(F.sha2("canonical", 256).alias("digest"))
+    return by_digest.agg(F.min("license").alias("license"))
 
 
 def scan_licenses(docs: DataFrame, licenses: DataFrame | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ Scores, and so ties, are exact integers.
 
 import heapq
 import math
-from itertools import count
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
@@ -63,7 +63,9 @@ class _Page(NamedTuple):
 class MetricTree:
     """A bulk-loaded tree. ``scored`` counts the inner products that its searches have computed."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, squared_length: float, page_size: int = PAGE_SIZE):
+    def __init__(
+        self, ids: np.ndarray, vectors: np.ndarray, squared_length: float, page_size=PAGE_SIZE
+    ):
         self._ids, self._vectors, self._page_size = ids, vectors, page_size
         self._points = lifted(vectors, squared_length)
         self._random = np.random.default_rng(0)
@@ -77,7 +79,8 @@ class MetricTree:
         nearest, distances = nearest_pivots(self._points[rows], self._points[rows[picks]])
         # A pivot that draws most rows, as one of many equal vectors does, gets two subtrees.
         groups = [np.flatnonzero(nearest == pivot) for pivot in np.unique(nearest)]
-        groups = [part for own in groups for part in np.array_split(own, 1 + (2 * len(own) > len(rows)))]
+        parts = [np.array_split(own, 2 if 2 * len(own) > len(rows) else 1) for own in groups]
+        groups = list(chain.from_iterable(parts))
         pivots = picks[[nearest[group[0]] for group in groups]]
         return _Page(
             self._vectors[rows[pivots]],
@@ -87,7 +90,7 @@ class MetricTree:
         )
 
     def search(self, query: Query, k: int, skipped_id: int | None = None, floor: int = NO_SCORE):
-        """The ids and scores of the k best vectors that score floor or more, ties to the lesser id."""
+        """The ids and scores of the k best vectors from floor up, ties to the lesser id."""
         ids = best = np.zeros(0, np.int64)
         reach, arrivals = query.reach(floor), count()
         queue = [(0.0, next(arrivals), self._root, 0.0)]
@@ -103,7 +106,8 @@ class MetricTree:
                     heapq.heappush(queue, (bound, next(arrivals), page.children[entry], distance))
             elif (is_high := scores >= floor).any():
                 is_high &= page.ids[near] != skipped_id
-                ids, best = np.append(ids, page.ids[near[is_high]]), np.append(best, scores[is_high])
+                ids = np.append(ids, page.ids[near[is_high]])
+                best = np.append(best, scores[is_high])
                 order = np.lexsort((ids, -best))[:k]
                 ids, best = ids[order], best[order]
                 if len(best) == k:

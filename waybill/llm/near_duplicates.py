@@ -183,11 +183,11 @@ def _remaining_seats(members: DataFrame, block_shingles: int) -> DataFrame:
     )
     strays, own, other = F.col("stray_blocks"), F.col("own"), F.col("other")
     is_stray, total = F.col("label") != F.col("main"), strays + F.col("main_blocks")
-    paired = (
-        lookup(members, layout.where(strays > 0), "head", "inner")
-        .withColumn("own", F.when(is_stray, _block(strays)).otherwise(strays + _block("main_blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_stray, total).otherwise(strays) - 1)))
-    )
+    # The blocks of strays are numbered first.
+    own_block = F.when(is_stray, _block(strays)).otherwise(strays + _block("main_blocks"))
+    other_blocks = F.sequence(F.lit(0), F.when(is_stray, total).otherwise(strays) - 1)
+    paired = lookup(members, layout.where(strays > 0), "head", "inner")
+    paired = paired.withColumn("own", own_block).withColumn("other", F.explode(other_blocks))
     return paired.select(
         "head",
         (F.least(own, other) * total + F.greatest(own, other)).alias("tile"),
@@ -231,4 +231,6 @@ def near_duplicate_classes(
     classes = classes.withColumn("label", F.coalesce("label", "doc_id"))
     for components in merges:
         classes = _relabelled(classes, components)
-    return classes.selectExpr("doc_id", "n_shingles", "label AS component_id", "doc_id = label AS kept")
+    return classes.selectExpr(
+        "doc_id", "n_shingles", "label AS component_id", "doc_id = label AS kept"
+    )

@@ -42,14 +42,16 @@ def cut_pieces(
         ids, offsets = encoder.value.encode(batch["text"])
         ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         counts = -(-sizes // capacity)
-        rows, pieces = np.repeat(np.arange(len(batch)), counts), ranges(np.zeros_like(counts), counts)
+        rows = np.repeat(np.arange(len(batch)), counts)
+        pieces = ranges(np.zeros_like(counts), counts)
         ends = sizes[rows] - (counts[rows] - 1 - pieces) * capacity
         lengths = np.minimum(ends, capacity)
         packed = cut_bytes(ids.astype("<u4", copy=False).view(np.uint8), 4 * offsets_of(lengths))
         return batch["doc_id"].take(rows), pieces, ends - lengths, lengths, packed
 
     texts = document_texts(docs).withColumn("text", unicode_text("text"))
-    return map_slices(texts, tokenize, "doc_id long, piece int, start long, length long, ids binary")
+    schema = "doc_id long, piece int, start long, length long, ids binary"
+    return map_slices(texts, tokenize, schema)
 
 
 def _slots(patterns: Sequence[Pattern]) -> Iterator[tuple]:

@@ -75,7 +75,8 @@ def best_fit(stock: Mapping[int, int], capacity: int) -> list[Pattern]:
             room, pattern = (capacity, Pattern((), waiting)) if is_new else by_room.pop(tightest)
             each = min(room // length, waiting)
             used = min(pattern.copies, waiting // each)
-            insort(by_room, (room - each * length, Pattern(pattern.lengths + (length,) * each, used)))
+            fuller = Pattern(pattern.lengths + (length,) * each, used)
+            insort(by_room, (room - each * length, fuller))
             if not is_new and used < pattern.copies:
                 insort(by_room, (room, Pattern(pattern.lengths, pattern.copies - used)))
             waiting -= used * each

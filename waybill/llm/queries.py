@@ -110,9 +110,12 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return with_token_counts(_documents(spark, data_dir), counter).select("doc_id", "n_tokens")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The place of each piece of each document in sequences of 1,024 tokens, with a checksum."""
-    pieces = cut_pieces(_documents(spark, data_dir), tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
+    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    pieces = cut_pieces(_documents(spark, data_dir), tokenizer)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -120,7 +123,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the labels of the held-out ones."""
     docs = _documents(spark, data_dir)
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
-    scored = docs.select("doc_id", is_held_out().alias("held_out"), model.score(spark).alias("score"))
+    score = model.score(spark).alias("score")
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 

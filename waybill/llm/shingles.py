@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from waybill.llm.arrays import changes, mixed, offsets_of, ranges
+from waybill.llm.arrays import GOLDEN, changes, mixed, offsets_of, ranges
 
 SHINGLE_WORDS = 5
 # The chance that a search by hashes may overlook one given pair that is just at the threshold.
@@ -38,7 +38,7 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     words[np.arange(len(rows)) + rows * width] = word_hashes[codes[is_word]]
     hashes = np.zeros(starts[-1], np.uint64)
     for skip in range(width):
-        hashes = (hashes ^ hashes >> 29) * np.uint64(0x9E3779B97F4A7C15) + words[skip : skip - width]
+        hashes = (hashes ^ (hashes >> 29)) * GOLDEN + words[skip : skip - width]
     sizes = np.maximum(counts - width + 1, counts > 0)
     return mixed(hashes[ranges(starts[:-1], sizes)]), offsets_of(sizes)
 

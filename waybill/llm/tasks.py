@@ -58,8 +58,8 @@ def _batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     layout = to_arrow_schema(DataType.fromDDL(schema))
 
     def make(columns: Columns) -> pa.RecordBatch:
-        arrays = [pa.array(column, kind) for column, kind in zip(columns, layout.types, strict=True)]
-        return pa.record_batch(arrays, layout)
+        typed = zip(columns, layout.types, strict=True)
+        return pa.record_batch([pa.array(column, kind) for column, kind in typed], layout)
 
     return make
 

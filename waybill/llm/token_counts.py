@@ -32,7 +32,10 @@ class UnigramCounter:
     """Counts by a vocabulary of pieces with their scores, after normalizing the text."""
 
     def __init__(
-        self, scores: Mapping[str, float], byte_fallback: bool, normalize: Callable[[str], str] = str
+        self,
+        scores: Mapping[str, float],
+        byte_fallback: bool,
+        normalize: Callable[[str], str] = str,
     ):
         self._scores = {piece.replace(_WORD_MARK, " "): score for piece, score in scores.items()}
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
@@ -42,7 +45,8 @@ class UnigramCounter:
     def from_sentencepiece(cls, path: str) -> "UnigramCounter":
         """The ordinary pieces of a SentencePiece model, with its scores and its normalization."""
         model = SentencePieceProcessor(model_file=path)
-        ids, special = range(len(model)), (model.is_unknown, model.is_control, model.is_unused, model.is_byte)
+        ids = range(len(model))
+        special = (model.is_unknown, model.is_control, model.is_unused, model.is_byte)
         ordinary = [n for n in ids if not any(is_special(n) for is_special in special)]
         scores = {model.id_to_piece(n): model.get_score(n) for n in ordinary}
         return cls(scores, any(map(model.is_byte, ids)), model.normalize)
@@ -95,7 +99,7 @@ class UnigramCounter:
         return counts[-1]
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        """The tokens of each text. It is cut where no piece could span, and each word counted once."""
+        """The tokens of each text, which is cut into words wherever no piece could span."""
         plain = [self._normalize(text).replace(_WORD_MARK, " ") for text in texts.to_pylist()]
         data, offsets = text_bytes(pa.array(plain, pa.large_string()))
         cuts = np.flatnonzero(self._separable[data[:-1].astype(np.uint16) << 8 | data[1:]]) + 1
@@ -103,7 +107,9 @@ class UnigramCounter:
         return np.diff(offsets_of(self._counts_of(words).to_numpy())[first_words])
 
 
-def with_token_counts(docs: DataFrame, counter: UnigramCounter, name: str = "n_tokens") -> DataFrame:
+def with_token_counts(
+    docs: DataFrame, counter: UnigramCounter, name: str = "n_tokens"
+) -> DataFrame:
     """Add the number of tokens in each row's text, without a shuffle.
 
     A null or empty text has none, and a text of any size is counted whole. Each row stands alone,
@@ -115,4 +121,5 @@ def with_token_counts(docs: DataFrame, counter: UnigramCounter, name: str = "n_t
     def count_tokens(texts: pa.Array) -> np.ndarray:
         return shared.value.count(texts)
 
-    return docs.withColumn(name, map_values(docs.sparkSession, unicode_text("text"), count_tokens, "long"))
+    counts = map_values(docs.sparkSession, unicode_text("text"), count_tokens, "long")
+    return docs.withColumn(name, counts)

@@ -19,7 +19,7 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     Those are a space or line feed after a character that is no white space, and a comma or full
     stop after an ASCII letter.
     """
-    at = np.flatnonzero((data == ord(" ")) | (data == ord("\n")) | (data == ord(",")) | (data == ord(".")))
+    at = np.flatnonzero(np.any([data == byte for byte in b" \n,."], axis=0))
     last, second_last = (data.take(at - back, mode="wrap") for back in (1, 2))
     # No character whose UTF-8 form starts with C3 to DF is white space.
     after_ink = (last > 0x20) & (last < 0x7F) | (second_last >= 0xC3) & (second_last <= 0xDF)
@@ -30,12 +30,13 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
 def _splits_into_words(definition: dict) -> bool:
     """Whether a tokenizer gives the same ids when its input is cut at the safe places."""
     split = definition["pre_tokenizer"] or {}
-    is_plain = split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
-    crosses_cuts = any(
-        token["lstrip"] or token["rstrip"] or len(_safe_cuts(np.frombuffer(token["content"].encode(), "u1")))
-        for token in definition["added_tokens"]
-    )
-    return is_plain and not definition["normalizer"] and not crosses_cuts
+    if definition["normalizer"] or split.get("type") != "ByteLevel":
+        return False
+    for token in definition["added_tokens"]:
+        content = np.frombuffer(token["content"].encode(), np.uint8)
+        if token["lstrip"] or token["rstrip"] or len(_safe_cuts(content)):
+            return False
+    return split.get("use_regex", True) and not split["add_prefix_space"]
 
 
 class Encoder:
@@ -56,11 +57,12 @@ class Encoder:
 
         def encode_words(words: pa.Array) -> pa.Array:
             ids, sizes = [], np.zeros(len(words), np.int64)
-            for start in range(0, len(words), _WORDS_PER_CALL):
-                some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            texts = words.to_numpy(zero_copy_only=False).tolist()
+            for start in range(0, len(texts), _WORDS_PER_CALL):
+                some = texts[start : start + _WORDS_PER_CALL]
                 encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
                 ids += encoding.ids
-                sizes[start : start + len(some)] = np.bincount(encoding.word_ids, minlength=len(some))
+                np.add.at(sizes[start:], encoding.word_ids, 1)
             return pa.ListArray.from_arrays(offsets_of(sizes), np.array(ids, np.uint32))
 
         return Memo(encode_words)

@@ -7,7 +7,6 @@ which other cells it must visit.
 """
 
 import math
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +30,8 @@ def quantized(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     component, or are so long that a score could overflow. Of rows that share an id the greatest
     embedding counts, and other columns are ignored.
     """
-    rows = one_row_per_id(embeddings.select(F.col("vec_id").cast("long"), "embedding"), "vec_id", "embedding")
+    rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
+    rows = one_row_per_id(rows, "vec_id", "embedding")
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     squares = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
     vector = F.transform(scaled, lambda x: F.floor(x))
@@ -54,59 +54,71 @@ class _Forest:
 
     def __init__(self, vectors: DataFrame, task_bytes: int):
         squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-        size, width, length = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(squares)).first()
+        extent = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(squares))
+        size, width, length = extent.first()
         self.width, self.length = width, length = width or 1, length or 0.0
         self._task_rows = max(1, task_bytes // (8 * width))
         cells = min(MAX_CELLS, self._task_rows, math.ceil(2 * size / self._task_rows))
         sample = whole(vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(cells).toArrow())
-        self.pivots = _matrix(sample["vector"], width)
-        points = lifted(self.pivots, length)
+        pivots = _matrix(sample["vector"], width)
+        points = lifted(pivots, length)
 
         def assign_cells(batch: pa.RecordBatch) -> Columns:
-            return *batch.columns, *nearest_pivots(lifted(_matrix(batch["vector"], width), length), points)
+            members = lifted(_matrix(batch["vector"], width), length)
+            return *batch.columns, *nearest_pivots(members, points)
 
         schema = "vec_id long, vector array<long>, cell int, distance double"
         self._members = materialize(map_slices(vectors, assign_cells, schema))
         radii = dict(self._members.groupBy("cell").max("distance").collect())
-        self.radii = np.array([radii.get(cell, -math.inf) for cell in range(cells)])
+        # A pivot that repeats another has no members, and no query is sent to it.
+        self.cells = np.array(sorted(radii), np.int32)
+        self.pivots, self.radii = pivots[self.cells], np.array([radii[n] for n in sorted(radii)])
 
-    def search(self, queries: DataFrame, choose_cells: Callable, k: int, skip_own: bool) -> DataFrame:
-        """The best k, from ``floor`` up, of each subtree of the cells chosen for each query."""
-        width, length, pivots, radii = self.width, self.length, self.pivots, self.radii
+    def route(self, queries: DataFrame, by_distance: slice) -> DataFrame:
+        """Each query with those of a slice of its nearest cells that may reach its ``floor``."""
+        width, length = self.width, self.length
+        numbers, pivots, radii = self.cells, self.pivots, self.radii
 
-        def route(batch: pa.RecordBatch) -> Columns:
+        def choose_cells(batch: pa.RecordBatch) -> Columns:
             cells = []
             for vector, floor in zip(_matrix(batch["vector"], width), batch["floor"].to_numpy()):
                 query = Query(vector, length)
                 distances = query.distance(pivots @ vector)
-                order = np.argsort(distances, kind="stable")
-                chosen = choose_cells(order)
-                cells.append(chosen[(distances - radii)[chosen] <= query.reach(floor)])
+                chosen = np.argsort(distances, kind="stable")[by_distance]
+                cells.append(numbers[chosen][(distances - radii)[chosen] <= query.reach(floor)])
             return *batch.columns, cells
 
+        schema = "vec_id long, vector array<long>, floor long, cell array<int>"
+        routed = map_slices(queries.select("vec_id", "vector", "floor"), choose_cells, schema)
+        return materialize(routed).withColumn("cell", F.explode("cell"))
+
+    def search(self, visits: DataFrame, k: int, skip_own: bool) -> DataFrame:
+        """For each routed query, the best k from its floor up in every subtree of its cells."""
+        width, length = self.width, self.length
+
         def search_subtree(members: pa.RecordBatch, visits: pa.RecordBatch) -> Columns:
-            tree = MetricTree(members["vec_id"].to_numpy(), _matrix(members["vector"], width), length)
-            asking, floors = visits["vec_id"].to_numpy(), visits["floor"].to_numpy()
-            found = [
+            stored, asked = (_matrix(side["vector"], width) for side in (members, visits))
+            tree = MetricTree(members["vec_id"].to_numpy(), stored, length)
+            query_ids, floors = visits["vec_id"].to_numpy(), visits["floor"].to_numpy()
+            found = (
                 tree.search(Query(vector, length), k, query_id if skip_own else None, floor)
-                for query_id, vector, floor in zip(asking, _matrix(visits["vector"], width), floors)
-            ]
-            return np.repeat(asking, [len(ids) for ids, _ in found]), *map(np.concatenate, zip(*found))
-
-        vector, visit = ("vec_id", "vector"), ("vec_id", "vector", "floor")
-        schema = "vec_id long, vector array<long>, floor long, cells array<long>"
-        routed = materialize(map_slices(queries.select(*visit), route, schema))
-        visits = routed.withColumn("cell", F.explode(F.col("cells").cast("array<int>"))).drop("cells")
-        # There is one row for each cell.
-        grid = F.broadcast(self._tasks(self._members, "trees").join(self._tasks(visits, "blocks"), "cell"))
-        members = self._members.join(grid, "cell").select(
-            "cell", _one_of("trees").alias("tree"), _each_of("blocks").alias("block"), *vector
-        )
-        visits = visits.join(grid, "cell").select(
-            "cell", _each_of("trees").alias("tree"), _one_of("blocks").alias("block"), *visit
+                for query_id, vector, floor in zip(query_ids, asked, floors)
+            )
+            ids, scores = zip(*found)
+            return np.repeat(query_ids, [*map(len, ids)]), np.hstack(ids), np.hstack(scores)
+
+        grid = self._tasks(self._members, "trees").join(self._tasks(visits, "blocks"), "cell")
+        # The grid has one row for each cell.
+        members, visits = (side.join(F.broadcast(grid), "cell") for side in (self._members, visits))
+        members = members.withColumns({"tree": _one_of("trees"), "block": _each_of("blocks")})
+        visits = visits.withColumns({"tree": _each_of("trees"), "block": _one_of("blocks")})
+        task = ("cell", "tree", "block")
+        return map_cogroups(
+            members.select(*task, "vec_id", "vector").groupBy(*task),
+            visits.select(*task, "vec_id", "vector", "floor").groupBy(*task),
+            search_subtree,
+            "query_id long, vec_id long, score long",
         )
-        sides = [side.groupBy("cell", "tree", "block") for side in (members, visits)]
-        return map_cogroups(*sides, search_subtree, "query_id long, vec_id long, score long")
 
     def _tasks(self, rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / self._task_rows).alias(name))
@@ -136,10 +148,10 @@ def top_inner_products(
     gets them all, and if either table is empty, so is the result.
     """
     forest = _Forest(materialize(candidates.select("vec_id", "vector")), task_bytes)
-    queries = materialize(queries.select("vec_id", F.slice("vector", 1, forest.width).alias("vector")))
-    unbounded = queries.withColumn("floor", F.lit(NO_SCORE))
-    at_home = materialize(_ranked(forest.search(unbounded, lambda cells: cells[:1], k, skip_own), k))
-    floors = at_home.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
-    bounded = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(NO_SCORE)))
-    abroad = forest.search(bounded, lambda cells: cells[1:], k, skip_own)
+    queries = queries.select("vec_id", F.slice("vector", 1, forest.width).alias("vector"))
+    home = forest.route(queries.withColumn("floor", F.lit(NO_SCORE)), slice(1))
+    at_home = materialize(_ranked(forest.search(home, k, skip_own), k))
+    kth = at_home.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score")
+    bounded = home.join(kth, "vec_id", "left").withColumn("floor", F.coalesce("score", "floor"))
+    abroad = forest.search(forest.route(bounded, slice(1, None)), k, skip_own)
     return _ranked(at_home.drop("rank").union(abroad), k)

@@ -33,7 +33,8 @@ _RIDGE, _NEWTON_STEPS = 0.3, 50
 
 
 def _cues(word: str) -> list[str]:
-    return [word[:n] for n in range(_SHORTEST_STEM, min(len(word), _LONGEST_STEM) + 1)] + [word + " "]
+    stems = [word[:n] for n in range(_SHORTEST_STEM, min(len(word), _LONGEST_STEM) + 1)]
+    return [*stems, f"{word} "]
 
 
 class Lexicon:
@@ -45,15 +46,17 @@ class Lexicon:
     @cached_property
     def _weights_of(self) -> Memo:
         def weigh(words: pa.Array) -> pa.Array:
-            found = (map(self.weights.get, _cues(word)) for word in words.to_numpy(zero_copy_only=False))
-            return pa.array([max(filter(None, weights), default=0) for weights in found], pa.float32())
+            cues = map(_cues, words.to_numpy(zero_copy_only=False))
+            found = (filter(None, map(self.weights.get, own)) for own in cues)
+            return pa.array([max(weights, default=0) for weights in found], pa.float32())
 
         return Memo(weigh)
 
     def features(self, restored: pa.Array) -> np.ndarray:
         """For each restored text, the logarithms of its words' weight and of their number."""
         split = pc.ascii_split_whitespace(restored)
-        weights = np.bincount(pc.list_parent_indices(split), self._weights_of(split.flatten()), len(split))
+        rows = pc.list_parent_indices(split)
+        weights = np.bincount(rows, self._weights_of(split.flatten()), len(split))
         return np.log1p(np.column_stack([weights, split.value_lengths()]))
 
 
@@ -79,14 +82,15 @@ class ToxicityModel:
 
         def score_toxicity(texts: pa.Array) -> np.ndarray:
             model = shared.value
-            return _logistic(model.lexicon.features(model.restorer.restore(texts)), model.coefficients)
+            features = model.lexicon.features(model.restorer.restore(texts))
+            return _logistic(features, model.coefficients)
 
         return map_values(spark, unicode_text(text), score_toxicity, "double")
 
 
 def _examples(docs: DataFrame, labels: DataFrame, restorer: Restorer, limit: int) -> DataFrame:
     """Up to limit labelled documents, each with ``toxic`` and its restored text."""
-    known = labels.select("doc_id", "toxic").dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
+    known = labels.select("doc_id", "toxic").dropna().join(docs.select("doc_id"), "doc_id", "semi")
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     chosen = materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
     texts = one_row_per_id(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
@@ -115,8 +119,8 @@ def _lexicons(examples: DataFrame, limit: int) -> list[Lexicon]:
         coded, rows = split.flatten().dictionary_encode(), pc.list_parent_indices(split).to_numpy()
         uses = pc.unique(rows << 32 | coded.indices.to_numpy()).to_numpy()
         is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[uses >> 32]
-        counts = (uses[side] & 0xFFFFFFFF for side in (is_toxic, ~is_toxic))
-        return coded.dictionary, *(np.bincount(words, minlength=len(coded.dictionary)) for words in counts)
+        used = (uses[side] & 0xFFFFFFFF for side in (is_toxic, ~is_toxic))
+        return coded.dictionary, *(np.bincount(n, minlength=len(coded.dictionary)) for n in used)
 
     def list_cues(words: pa.Array) -> list[list[str]]:
         return [_cues(word) if word else [] for word in words.to_numpy(zero_copy_only=False)]
@@ -126,7 +130,8 @@ def _lexicons(examples: DataFrame, limit: int) -> list[Lexicon]:
     words = materialize(words.groupBy("word").agg(*sums))
     totals, toxic, clean = words.agg(*sums).fillna(0).first(), F.col("toxic"), F.col("clean")
     cue = F.explode(map_values(examples.sparkSession, F.col("word"), list_cues, "array<string>"))
-    cues = words.withColumn("cue", cue).groupBy("cue").agg(*sums).where(toxic > 0).select(
+    cues = words.withColumn("cue", cue).groupBy("cue").agg(*sums)
+    cues = cues.where(toxic > 0).select(
         "cue",
         _weight(toxic, clean, *totals),
         _weight(toxic - 1, clean, *totals),
@@ -147,8 +152,9 @@ def _regression(examples: DataFrame, without_toxic: Lexicon, without_clean: Lexi
             features[side] = lexicon.features(batch["text"].filter(side))
         return batch["doc_id"], is_toxic, *features.T
 
-    described = map_slices(examples, describe, "doc_id long, toxic boolean, weight double, words double")
-    _, labels, *features = (column.to_numpy() for column in described.toArrow().sort_by("doc_id").columns)
+    schema = "doc_id long, toxic boolean, weight double, words double"
+    described = map_slices(examples, describe, schema).toArrow().sort_by("doc_id")
+    _, labels, *features = (column.to_numpy() for column in described.columns)
     design, coefficients = np.column_stack([np.ones(len(labels)), *features]), np.zeros(3)
     # The ridge pulls towards a model that finds nothing toxic.
     prior = np.array([-1.0, 0.0, 0.0])

@@ -38,22 +38,24 @@ def _host_and_path(url: str) -> Column:
 def _rule_keys(rules: DataFrame) -> DataFrame:
     """Each rule that could fit a URL, as its key, its ``shape`` and whether it blocks."""
     plain = rules.select(_ascii_lower("host").alias("host"), "path", "verdict").fillna({"path": ""})
-    usable = plain.where("host RLIKE '^[^/]+$' AND left(path, 1) IN ('', '/') AND verdict IN ('allow', 'block')")
-    shape = F.struct(F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("chars"))
+    usable = plain.where("host RLIKE '^[^/]+$' AND left(path, 1) IN ('', '/')")
+    usable = usable.where("verdict IN ('allow', 'block')")
+    shape = F.expr("struct(size(split(host, '[.]')) AS labels, length(path) AS chars)")
     keyed = usable.groupBy(F.concat("host", "path").alias("key"), shape.alias("shape"))
     return keyed.agg(F.max(F.col("verdict") == "block").alias("blocks"))
 
 
 def _url_keys(rules: DataFrame) -> Column:
     """The keys of ``url`` in the shapes that rules have. The longest rule bounds their number."""
-    labels, chars = (rules.select(F.collect_set(f"shape.{part}")).first()[0] for part in ("labels", "chars"))
+    labels, chars = rules.agg(F.collect_set("shape.labels"), F.collect_set("shape.chars")).first()
 
-    def each(sizes: list[int], cut) -> Column:
-        return F.array_distinct(F.transform(F.lit(sorted(sizes)).cast("array<int>"), cut))
+    def each(sizes: list[int], cut: str) -> str:
+        listed = ", ".join(map(str, sorted(sizes) or [0]))
+        return f"array_distinct(transform(array({listed}), n -> {cut}))"
 
-    hosts = each(labels, lambda n: F.call_function("substring_index", F.col("url.host"), F.lit("."), -n))
-    paths = each(chars, lambda n: F.left("url.path", n))
-    return F.flatten(F.transform(hosts, lambda host: F.transform(paths, lambda path: F.concat(host, path))))
+    hosts = each(labels, "substring_index(url.host, '.', -n)")
+    paths = each(chars, "left(url.path, n)")
+    return F.expr(f"flatten(transform({hosts}, host -> transform({paths}, path -> host || path)))")
 
 
 def _best_fit(pages: DataFrame, rules: DataFrame) -> Column:
@@ -70,14 +72,17 @@ def _best_fit(pages: DataFrame, rules: DataFrame) -> Column:
     def fit_rules(key_lists: pa.ListArray) -> pa.Array:
         is_rule, blocks = shared.value
         hits = is_rule.holds(key_lists.flatten())
-        found, rows = key_lists.flatten().filter(hits), pc.list_parent_indices(key_lists).to_numpy()[hits]
+        found = key_lists.flatten().filter(hits)
+        rows = pc.list_parent_indices(key_lists).to_numpy()[hits]
         hosts = pc.list_element(pc.split_pattern(found, "/", max_splits=1), 0)
         size, host_size = pc.utf8_length(found), pc.utf8_length(hosts)
         order = np.lexsort((host_size, size, rows))[::-1]
         best, chosen = order[changes(rows[order])], np.full(len(key_lists), -1)
         chosen[rows[best]] = best
-        fields = {"size": size, "host_size": host_size, "rule": found, "blocks": blocks.holds(found)}
-        return pa.record_batch(fields).to_struct_array().take(pa.array(chosen, mask=chosen < 0))
+        fits = pa.record_batch(
+            {"size": size, "host_size": host_size, "rule": found, "blocks": blocks.holds(found)}
+        )
+        return fits.to_struct_array().take(pa.array(chosen, mask=chosen < 0))
 
     return map_values(pages.sparkSession, F.col("keys"), fit_rules, _FIT)
 
@@ -99,7 +104,8 @@ def judge_urls(
     """
     rules = materialize(_rule_keys(rules))
     passes = math.ceil(rules.count() / rules_per_pass)
-    parsed = with_parsed(pages.select(F.struct("*").alias("row"), "url"), "url", _host_and_path("url"))
+    wrapped = pages.select(F.struct("*").alias("row"), "url")
+    parsed = with_parsed(wrapped, "url", _host_and_path("url"))
     parsed = with_parsed(parsed, "keys", _url_keys(rules))
     judged = parsed.withColumn("fit", F.lit(None).cast(_FIT))
     for number in range(passes):
@@ -108,6 +114,7 @@ def judge_urls(
         judged = judged.withColumn("fit", F.greatest("fit", _best_fit(parsed, part)))
     blocks = F.col("fit.blocks")
     verdict = F.when(blocks, "block").when(~blocks, "allow").otherwise(default)
-    added = {"host": F.col("url.host"), "path": F.col("url.path"), "rule": F.col("fit.rule"), "verdict": verdict}
-    columns = {name: F.col("row")[name] for name in pages.columns if name.lower() not in added} | added
-    return judged.select(*[column.alias(name) for name, column in columns.items()])
+    added = {name: F.col("url")[name] for name in ("host", "path")}
+    added |= {"rule": F.col("fit.rule"), "verdict": verdict}
+    kept = {name: F.col("row")[name] for name in pages.columns if name.lower() not in added}
+    return judged.select(*[column.alias(name) for name, column in (kept | added).items()])
