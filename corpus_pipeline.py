@@ -44,7 +44,8 @@ def dedupe_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     cleaned, is_whole = drop_repeated_lines(docs, removed=removed), F.size(removed) == 0
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        cleaned = cleaned.withColumn("n_chars", F.when(is_whole, F.col("n_chars")).otherwise(length))
+        n_chars = F.when(is_whole, F.col("n_chars")).otherwise(length)
+        cleaned = cleaned.withColumn("n_chars", n_chars)
     return cleaned.where(is_whole | F.col("text").rlike(r"\S")).drop(removed)
 
 
