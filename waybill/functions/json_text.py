@@ -1,39 +1,65 @@
 """Reading and writing JSON as the standard defines it."""
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from waybill.schemas import TEXT, layout
+from waybill.schemas import TEXT, layout, types_of
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Everything up to and including the next comma or colon that is not inside a string.
 _UP_TO_SEPARATOR = r'\G(?:"(?:[^"\\]++|\\.)*+"|[^",:]++)*+[,:]'
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"'
+# A key that no sender can know, and so cannot use to imitate the frame around its text.
+_FRAME_KEY = f"frame_{uuid.uuid4().hex}"
 
 
 def json_strings(text: Column | str) -> Column:
-    """The items of a JSON array, or null for any other text."""
+    """The items, as text, of an array in JSON that is known to be well-formed. Otherwise null."""
     return F.from_json(text, "array<string>", _STRICT)
 
 
+def listed_strings(text: Column | str) -> Column:
+    """The items that are strings if the whole text is one JSON array, and otherwise null."""
+    # A mark in front of each string tells it from other items, and from the end of the frame.
+    framed = F.concat(F.lit("["), F.regexp_replace(text, _STRING, '"s$1"'), F.lit(',["end"]]'))
+
+    def strings_of(frame: Column) -> Column:
+        marked = F.filter(F.get(frame, 0), lambda item: item.startswith("s"))
+        is_whole = F.get(frame, 1) == F.array(F.lit("end"))
+        return F.when(is_whole, F.transform(marked, lambda item: F.substr(item, F.lit(2))))
+
+    return F.transform(F.array(F.from_json(framed, "array<array<string>>", _STRICT)), strings_of)[0]
+
+
 def spaced_json(compact: Column | str) -> Column:
     """Compact JSON with a space after each separator: ``["a", "b"]``."""
     return F.regexp_replace(compact, _UP_TO_SEPARATOR, "$0 ")
 
 
+def with_exact_numbers(text: Column, keys: Sequence[str]) -> Column:
+    """Quote those numbers under the keys that have more digits than the parser's doubles keep."""
+    long_number = r"-?(?=[\d.]{17})(?:0|[1-9]\d*+)\.\d++(?:[eE][+-]?\d++)?"
+    return F.regexp_replace(text, rf'("(?:{"|".join(keys)})"\s*+:\s*+)({long_number})', '$1"$2"')
+
+
 def parse_framed(text: Column, kind: DataType) -> Column:
-    """Parse text for framed_object to pick up.
+    """Parse text, as a struct or a map of strings, for framed_object to pick up.
 
-    ``from_json`` stops at the end of the first value and overlooks whatever follows. Inside a
-    frame the parser has to get past the whole text to reach the frame's last field.
+    ``from_json`` stops at the end of the first value and overlooks whatever follows. So the text
+    is made the first item of an array, whose second item must then be the frame's end.
     """
-    frame = layout(values=ArrayType(kind), closed=BooleanType(), malformed=TEXT)
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    item = layout(**types_of(kind), **{_FRAME_KEY: TEXT}) if isinstance(kind, StructType) else kind
+    frame = layout(**{_FRAME_KEY: ArrayType(item)}, malformed=TEXT)
+    framed = F.concat(F.lit(f'{{"{_FRAME_KEY}":['), text, F.lit(f',{{"{_FRAME_KEY}":"end"}}]}}'))
     return F.from_json(framed, frame, {**_STRICT, "columnNameOfCorruptRecord": "malformed"})
 
 
-def framed_object(parsed: Column) -> Column:
+def framed_object(parsed: Column, kind: DataType) -> Column:
     """The parsed object, or null unless the text was exactly one well-formed JSON object."""
-    values = parsed["values"]
-    is_whole = parsed["malformed"].isNull() & parsed["closed"]
-    return F.when(is_whole & (F.size(values) == 1), values[0])
+    first, second = (F.get(parsed[_FRAME_KEY], place) for place in (0, 1))
+    is_whole = parsed["malformed"].isNull() & (second[_FRAME_KEY] == "end")
+    return F.when(is_whole, first.dropFields(_FRAME_KEY) if isinstance(kind, StructType) else first)

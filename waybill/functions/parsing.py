@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegerType, TimestampType
 
 _FORMS = {
-    TimestampType: r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?)?\z",
+    TimestampType: r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z",
     IntegerType: r"^ *[+-]?\d+ *\z",
     DecimalType: r"^ *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d{1,3})? *\z",
 }
@@ -24,7 +24,11 @@ def is_parsed(kind: DataType) -> bool:
 
 def parse_as(text: Column, kind: DataType) -> Column:
     """An ISO date-time, a 32-bit integer, or an amount rounded half away from zero."""
-    return F.when(text.rlike(_FORMS[type(kind)]), text.try_cast(kind))
+    value = text.try_cast(kind)
+    if isinstance(kind, TimestampType):
+        # The cast accepts a zone only after seconds.
+        value = F.coalesce(value, F.overlay(text, F.lit(":00"), 17, 0).try_cast(kind))
+    return F.when(text.rlike(_FORMS[type(kind)]), value)
 
 
 def has_content(text: Column) -> Column:

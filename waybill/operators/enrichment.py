@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.geo import great_circle_km
-from waybill.functions.json_text import json_strings
+from waybill.functions.json_text import listed_strings
 from waybill.operators.geography import with_position, with_region, zip_positions
 from waybill.operators.joins import lookup
 from waybill.scratch import materialize
@@ -15,7 +15,7 @@ from waybill.scratch import materialize
 
 def listed_sellers() -> Column:
     """The distinct ids in the JSON text of seller_ids. Text that is no array lists none."""
-    return F.array_distinct(json_strings("seller_ids"))
+    return F.array_distinct(listed_strings("seller_ids"))
 
 
 def per_seller(orders: DataFrame, keep_unlisted: bool = False) -> DataFrame:

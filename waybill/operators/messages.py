@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, VariantType
 
-from waybill.functions.json_text import framed_object, json_strings, parse_framed, spaced_json
+from waybill.functions.json_text import (
+    framed_object,
+    json_strings,
+    parse_framed,
+    spaced_json,
+    with_exact_numbers,
+)
 from waybill.functions.parsing import (
     first_failing,
     is_parsed,
@@ -17,7 +23,16 @@ from waybill.functions.parsing import (
 from waybill.functions.times import Instant, instant, or_now
 from waybill.operators.keys import Order
 from waybill.operators.row_work import spread, with_parsed
-from waybill.schemas import LANDED_RECORD, LIST_COLUMNS, RECORD, TEXT, TIME, layout, types_of
+from waybill.schemas import (
+    AMOUNTS,
+    LANDED_RECORD,
+    LIST_COLUMNS,
+    RECORD,
+    TEXT,
+    TIME,
+    layout,
+    types_of,
+)
 
 RECORD_FIELDS = tuple(RECORD.names)
 _TEXT_FIELDS = tuple(name for name, kind in types_of(RECORD).items() if kind == TEXT)
@@ -33,14 +48,14 @@ def encode_orders(records: DataFrame) -> DataFrame:
     return records.withColumn("data", to_base64(body))
 
 
-def to_envelopes(records: DataFrame, published_at: Instant | None = None) -> DataFrame:
-    """One envelope per record, each under an ack id of its own and without an ordering key."""
+def to_envelopes(records: DataFrame, published_at: Instant | None = None, *kept: str) -> DataFrame:
+    """One envelope per record, under an ack id of its own, beside any kept columns."""
     message = F.struct(
         "data",
         instant(or_now(published_at)).alias("publish_time"),
         F.lit(None).cast(TEXT).alias("ordering_key"),
     )
-    return encode_orders(records).select(F.uuid().alias("ack_id"), message.alias("message"))
+    return encode_orders(records).select(F.uuid().alias("ack_id"), message.alias("message"), *kept)
 
 
 def open_envelopes(envelopes: DataFrame, kind: DataType) -> DataFrame:
@@ -48,10 +63,12 @@ def open_envelopes(envelopes: DataFrame, kind: DataType) -> DataFrame:
 
     Where that fails, reason names the stage: no_data, base64, utf8 or json.
     """
-    opened = spread(envelopes.select("ack_id", "message.*"))
+    others = [name for name in envelopes.columns if name not in ("ack_id", "message")]
+    opened = spread(envelopes.select("ack_id", "message.*", *others))
     opened = with_parsed(opened, "_bytes", F.try_to_binary("data", F.lit("base64")))
-    opened = with_parsed(opened, "_frame", parse_framed(F.try_validate_utf8("_bytes"), kind))
-    payload = framed_object(F.col("_frame"))
+    body = with_exact_numbers(F.try_validate_utf8("_bytes"), AMOUNTS)
+    opened = with_parsed(opened, "_frame", parse_framed(body, kind))
+    payload = framed_object(F.col("_frame"), kind)
     reason = first_failing(
         {
             "no_data": F.expr("data IS NULL OR data = ''"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.functions.json_text import json_strings
+from waybill.functions.json_text import listed_strings
 from waybill.functions.times import Instant
 from waybill.operators import increments
 from waybill.plans.common import COLLECTOR_CURSOR, Workspace
@@ -63,7 +63,7 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Marketplace(spark, data_dir)
     landing, items, headers = shop.landing, shop.items, shop.headers
     sellers, buyers, geo_points = shop.sellers, shop.buyers, shop.geo_points
-    listed_sellers = landing.select(F.explode(json_strings("seller_ids")))
+    listed_sellers = landing.select(F.explode(listed_strings("seller_ids")))
     return data_quality.orphan_references(
         {
             "order_items.order_id": (items.select("order_id"), headers),

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 PREFERRED_SETTINGS = {
     # The default, INT96, has no min/max statistics, so a time range could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Of a key that a JSON object repeats, the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Split the partition of a dominant join key early, even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
