@@ -12,7 +12,7 @@ from tests.compare import assert_rows, connect
 from tests.rows import frame, landed
 from waybill import schemas
 from waybill.models import delivery_time, review_risk
-from waybill.models.complaint_themes import complaint_themes
+from waybill.models.complaint_themes import complaint_themes, with_themes
 from waybill.models.demand_forecast import forecast_state_orders
 from waybill.models.hubs import place_hubs
 from waybill.models.seller_segments import segment_sellers
@@ -63,6 +63,10 @@ def test_an_order_can_be_scored_knowing_only_its_purchase(shop):
     predicted = delivery_time.predict_delivery_days(model, features(orders))
     assert_rows(predicted.select("order_id", "predicted_days"), [("o1", 10.0), ("o2", 10.0)])
 
+    slow = features(orders.withColumn("delivery_time", F.lit(800 * 24)))
+    predicted = delivery_time.predict_delivery_days(delivery_time.fit_delivery_model(slow), slow)
+    assert all(700 < row.predicted_days <= 800 for row in predicted.collect())
+
 
 def test_review_risk_ranks_poor_reviews_higher_and_repeats(spark, sample_dir, tmp_path):
     _, later = orders_of(sample_dir)
@@ -118,6 +122,18 @@ def test_the_forecast_follows_a_trend_and_ignores_the_future(spark):
     assert_rows(forecast_state_orders(daily, start, days=2), expected)
 
 
+def test_the_forecast_learns_from_all_history_and_trusts_no_short_slope(spark):
+    start = date(2023, 10, 1)
+
+    def forecast(counts):
+        days = [("AA", start + timedelta(n), count) for n, count in enumerate(counts, -len(counts))]
+        daily = frame(spark, "customer_state string, purchase_date date, actual_orders long", days)
+        return forecast_state_orders(daily, start).agg(F.avg("forecast_orders")).first()[0]
+
+    assert forecast([900] * 70 + [100] * 280) != pytest.approx(100)
+    assert forecast([90, 110]) == pytest.approx(100, abs=1)
+
+
 def test_segments_are_tight_and_numbered_from_the_fastest(spark, sample_dir):
     segments = learning.segment_sellers(spark, sample_dir)
     profiles = """
@@ -208,6 +224,11 @@ def test_themes_tell_delivery_complaints_from_product_complaints(spark):
     assert complaint_themes(reviews.limit(0), landing, sellers).isEmpty()
 
 
+def test_every_clause_gets_a_learned_theme_however_many_words_there_are(spark):
+    clauses = spark.range(6_000).selectExpr("array('word' || id) AS words")
+    assert with_themes(clauses, themes=3).where("theme_no > 0 AND terms != ''").count() == 6_000
+
+
 def test_theme_shares_add_up_in_every_state(spark, sample_dir):
     themes = learning.review_complaint_themes(spark, sample_dir).toPandas()
     assert {"delivery", "product"} <= set(themes.subject)

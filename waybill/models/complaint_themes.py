@@ -6,9 +6,8 @@ are clustered by their words.
 
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizer, Normalizer, StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import HashingTF, Normalizer, StopWordsRemover
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.measures import mean_days, share_within
@@ -26,9 +25,8 @@ CUE_WORDS = {
     "service": "answer contact refund reply response rude seller support",
 }
 WORD = r"[\p{L}\p{M}]+(?:'\p{L}+)?"
-VOCABULARY_SIZE = 5_000
-# The theme of clauses that hold no word of the vocabulary.
-NO_THEME = 0
+# Every word is hashed into one of this many features, so no vocabulary has to be kept or cut.
+WORD_SLOTS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -63,36 +61,47 @@ def complaint_clauses(
     return worded.distinct().where("size(words) > 0")
 
 
-def _describe(centre: np.ndarray, vocabulary: list[str]) -> Theme:
-    heaviest = sorted(zip(-centre.round(6), vocabulary, strict=True))[:4]
-    terms = " ".join(word for weight, word in heaviest if -weight >= centre.max() / 4)
+def _describe(counts: dict[str, int]) -> Theme:
+    """A theme by the number of its clauses that hold each word."""
+    notable = max(counts.values(), default=1) / 4
+    heaviest = sorted(counts, key=lambda word: (-counts[word], word))[:4]
     weights = {
-        subject: centre[np.isin(vocabulary, cues.split())].sum()
+        subject: sum(counts.get(cue, 0) for cue in cues.split())
         for subject, cues in CUE_WORDS.items()
     }
     subject = max(weights, key=weights.get)
-    return Theme(terms, subject if weights[subject] >= centre.max() / 4 else "other")
+    terms = " ".join(word for word in heaviest if counts[word] >= notable)
+    return Theme(terms, subject if weights[subject] >= notable else "other")
+
+
+def _described(themed: DataFrame, themes: int) -> list[Theme]:
+    """The themes in turn. Only each one's four commonest words and the cue words are fetched."""
+    words = themed.select("theme_no", F.explode("words").alias("word"))
+    counts = materialize(words.groupBy("theme_no", "word").count())
+    place = F.row_number().over(Window.partitionBy("theme_no").orderBy(F.desc("count"), "word"))
+    commonest = counts.withColumn("place", place).where("place <= 4").drop("place")
+    cues = counts.where(F.col("word").isin(" ".join(CUE_WORDS.values()).split()))
+    telling = commonest.union(cues).collect()
+    return [
+        _describe({word: count for theme_no, word, count in telling if theme_no == wanted})
+        for wanted in range(1, themes + 1)
+    ]
 
 
 def with_themes(clauses: DataFrame, themes: int = 12) -> DataFrame:
-    """Learn themes from the clauses, and give each its theme_no, terms and subject."""
-    found = [Theme("", "other")]
-    themed = clauses.withColumn("theme_no", F.lit(NO_THEME))
+    """Learn themes from the clauses, and give each its theme_no, from 1, terms and subject."""
+    themed = clauses.withColumn("theme_no", F.lit(1))
     if not clauses.isEmpty():
-        counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE)
-        counter = counter.fit(clauses)
-        vocabulary = counter.vocabulary
-        is_known = F.expr(f"exists(words, word -> word IN {_word_set(vocabulary)})")
+        hashed = HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_SLOTS)
         to_unit_length = Normalizer(inputCol="counts", outputCol="features")
-        points = to_unit_length.transform(counter.transform(clauses))
-        clusters = tightest_clusters(points.where(is_known), themes)
-        found += [_describe(centre, vocabulary) for centre in clusters.clusterCenters()]
-        theme_no = F.when(is_known, F.col("prediction") + 1).otherwise(NO_THEME)
-        themed = clusters.transform(points).select(*clauses.columns, theme_no.alias("theme_no"))
+        points = to_unit_length.transform(hashed.transform(clauses))
+        nearest = tightest_clusters(points, themes).transform(points)
+        themed = nearest.select(*clauses.columns, (F.col("prediction") + 1).alias("theme_no"))
+    found, place = _described(themed, themes), F.col("theme_no") - 1
     return themed.withColumns(
         {
-            "terms": F.lit([theme.terms for theme in found])[F.col("theme_no")],
-            "subject": F.lit([theme.subject for theme in found])[F.col("theme_no")],
+            "terms": F.lit([theme.terms for theme in found])[place],
+            "subject": F.lit([theme.subject for theme in found])[place],
         }
     )
 

@@ -5,7 +5,7 @@ time, close to the median, which a few lost parcels don't drag upwards.
 """
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +42,6 @@ CATEGORY_SLOTS = 512
 SELLER_PRIOR_ORDERS = 8
 # One order of this length is always among the examples, so even no history gives a model.
 PRIOR_DAYS = 10
-LONGEST_PREDICTION_DAYS = 365
 # Sums over tasks differ in their last digits from run to run. Predictions leave those out.
 PREDICTION_PLACES = 3
 
@@ -81,10 +80,12 @@ def fit_delivery_model(features: DataFrame) -> OffsetModel:
     examples = features.where("delivery_time > 0").withColumn("label", F.ln(delivery_days()))
     prior = features.sparkSession.sql(f"SELECT ln({PRIOR_DAYS}) AS label, 1 AS seller_count")
     examples = _with_measures(examples.unionByName(prior, allowMissingColumns=True))
+    longest = examples.agg(F.max("label")).first()[0]
     stages = [
         FeatureHasher(inputCols=list(CATEGORIES), outputCol="kinds", numFeatures=CATEGORY_SLOTS),
         VectorAssembler(inputCols=[*MEASURES, "kinds"], outputCol="features"),
         LinearRegression(predictionCol="baseline", solver="normal", regParam=0.005),
+        SQLTransformer(statement=f"SELECT *, double({longest}) AS longest_seen FROM __THIS__"),
     ]
     pipeline = Pipeline(stages=stages).fit(examples)
     residual = F.col("label") - F.col("baseline")
@@ -94,7 +95,8 @@ def fit_delivery_model(features: DataFrame) -> OffsetModel:
 
 
 def predict_delivery_days(model: OffsetModel, features: DataFrame) -> DataFrame:
-    """Add predicted_days to purchase_features."""
-    days = F.least(F.exp("score"), F.lit(LONGEST_PREDICTION_DAYS))
+    """Add predicted_days, which is never more than the longest delivery that was learned from."""
+    days = F.exp(F.least("score", "longest_seen"))
+    scored = model.score(_with_measures(features), "longest_seen")
     predicted = F.round(days, PREDICTION_PLACES).alias("predicted_days")
-    return model.score(_with_measures(features)).select(*features.columns, predicted)
+    return scored.select(*features.columns, predicted)

@@ -15,10 +15,11 @@ from waybill.operators.keys import latest_per_key
 from waybill.schemas import PURCHASED
 from waybill.scratch import materialize
 
-TREND_DAYS = 26 * 7
-# With fewer days than this, a slope would mostly echo the weekdays, and the trend is kept flat.
-MIN_TREND_DAYS = 8 * 7
+# All history counts, but a day's weight halves with every so many days of age.
+TREND_HALF_LIFE_DAYS = 90
 SHARE_HALF_LIFE_DAYS = 180
+# A slope of this many standard errors is halved. A clearer one loses less, a vaguer one more.
+DOUBTFUL_SLOPE = 2
 
 
 def daily_orders(landing: DataFrame, buyers: DataFrame) -> DataFrame:
@@ -31,26 +32,42 @@ def daily_orders(landing: DataFrame, buyers: DataFrame) -> DataFrame:
     return days.agg(F.count("*").alias("actual_orders"))
 
 
+def _trend(series: DataFrame) -> DataFrame:
+    """The weighted regression of total on day, as a ``line`` of mean day, level and slope.
+
+    The slope shrinks smoothly with its uncertainty, so a short history is forecast nearly flat.
+    """
+    terms = dict(x="day", y="total", xx="day * day", xy="day * total", yy="total * total")
+    means = [f"sum(weight * {term}) / sum(weight) AS {name}" for name, term in terms.items()]
+    freedom = "greatest(pow(sum(weight), 2) / sum(weight * weight) - 2, 0) AS freedom"
+    fitted = series.where("day < 0").selectExpr(*means, freedom)
+    fitted = fitted.selectExpr(
+        "*",
+        "zeroifnull(try_divide(xy - x * y, xx - x * x)) AS slope",
+        "slope * (xy - x * y) AS explained",
+        f"{DOUBTFUL_SLOPE**2} * greatest(yy - y * y - explained, 0) AS doubt",
+    )
+    trust = "zeroifnull(try_divide(explained * freedom, explained * freedom + doubt))"
+    return fitted.selectExpr(f"struct(x AS day, y AS level, slope * {trust} AS slope) AS line")
+
+
 def _total_forecast(history: DataFrame, days: int) -> DataFrame:
     """The forecast total per day, where day 0 is the first to be forecast."""
     calendar = history.agg(F.min("day").alias("first")).select(
-        F.expr(f"explode(sequence(greatest(first, -{TREND_DAYS}), {days - 1})) AS day")
+        F.expr(f"explode(sequence(first, {days - 1})) AS day")
     )
     totals = history.groupBy("day").agg(F.sum("actual_orders").alias("total"))
     series = calendar.join(totals, "day", "left").selectExpr(
-        "day", "if(day < 0, zeroifnull(total), NULL) AS total"
+        "day",
+        "zeroifnull(total) AS total",
+        f"if(day < 0, pow(2, day / {TREND_HALF_LIFE_DAYS}), 0) AS weight",
+    )
+    series = series.withColumn("line", _trend(series).scalar()).withColumn(
+        "trend", F.expr("greatest(line.level + line.slope * (day - line.day), 0)")
     )
-    whole = Window.partitionBy()
-    slope, level = F.regr_slope("total", "day"), F.regr_intercept("total", "day")
-    trend = F.when(
-        F.count("total").over(whole) >= MIN_TREND_DAYS,
-        level.over(whole) + slope.over(whole) * F.col("day"),
-    ).otherwise(F.avg("total").over(whole))
-    series = series.withColumn("trend", F.greatest(trend, F.lit(0.0)))
-
     weekday = Window.partitionBy(F.pmod("day", 7))
-    past_trend = F.sum(F.expr("if(day < 0, trend, NULL)")).over(weekday)
-    factor = F.coalesce(F.try_divide(F.sum("total").over(weekday), past_trend), F.lit(1.0))
+    came, expected = (F.sum(F.expr(f"weight * {n}")).over(weekday) for n in ("total", "trend"))
+    factor = F.coalesce(F.try_divide(came, expected), F.lit(1.0))
     return series.select("day", (F.col("trend") * factor).alias("total")).where("day >= 0")
 
 

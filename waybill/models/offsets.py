@@ -44,8 +44,9 @@ class OffsetModel:
         offsets = SnapshotTable(spark, f"{path}/offsets").read()
         return cls(PipelineModel.load(f"{path}/stages"), offsets)
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add score: the baseline plus the offset, which is 0 for a group never seen."""
-        scored = self.stages.transform(rows).select(*rows.columns, "baseline")
+    def score(self, rows: DataFrame, *outputs: str) -> DataFrame:
+        """Add score, the baseline plus the offset or 0, and any other outputs of the stages."""
+        kept = [*rows.columns, *outputs]
+        scored = self.stages.transform(rows).select(*kept, "baseline")
         corrected = lookup(scored, self.offsets, self.offsets.columns[0])
-        return corrected.select(*rows.columns, F.expr("baseline + zeroifnull(offset) AS score"))
+        return corrected.select(*kept, F.expr("baseline + zeroifnull(offset) AS score"))

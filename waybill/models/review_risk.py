@@ -18,7 +18,7 @@ KNOWN_ON_DELIVERY = ("customer_id", "seller_ids", DELIVERED, PROMISED)
 # A score below this is poor.
 FAIR_SCORE = 4
 MEASURES = {
-    "months_taken": "least(greatest(delivery_time / 720, 0), 2)",
+    "root_days": "sqrt(greatest(delivery_time / 24, 0))",
     "log_days": "ln(greatest(delivery_time / 24, 1))",
     "is_late": "zeroifnull(days_late) > 0",
     "log_days_late": "ln(1 + greatest(days_late, 0))",

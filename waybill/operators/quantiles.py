@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 from waybill.operators.joins import lookup
 from waybill.operators.ordering import with_running_totals
 from waybill.scratch import materialize
-from waybill.sizes import estimated_bytes
 
 BAND_BITS = 20
-IN_MEMORY_BYTES = 16 * 1024 * 1024
 
 
 def with_places(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -76,12 +74,9 @@ def banded_quantiles(
 def medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key, the median of each non-null column: its middle value, or the mean of two.
 
-    Spark's own median keeps a key's distinct values in one task's memory, so it serves only while
-    the whole input is small. Otherwise the middle is found from running totals.
+    Spark's own median keeps a key's values in one task's memory. Here the middle is found from
+    running totals.
     """
-    if estimated_bytes(rows) <= IN_MEMORY_BYTES:
-        return rows.groupBy(*keys).agg(*[F.median(name).alias(name) for name in columns])
-
     group = [*keys, "name"]
     values = rows.unpivot(list(keys), list(columns), "name", "value")
     counts = values.groupBy(*group, "value").count()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.measures import delivery_days
-from waybill.functions.times import Instant, instant
+from waybill.functions.times import Instant, instant, to_utc
 from waybill.models import (
     delivery_time,
     demand_forecast,
@@ -36,10 +36,10 @@ def _split_at(features: DataFrame, moment: Instant) -> tuple[DataFrame, DataFram
 
 
 def _model(
-    work: Workspace, fit: Callable[[DataFrame], OffsetModel], training: DataFrame
+    work: Workspace, fit: Callable[[DataFrame], OffsetModel], training: DataFrame, before: Instant
 ) -> OffsetModel:
-    """The stored model. It is fitted and stored first if there is none yet."""
-    path = work.path("model")
+    """The stored model of the orders before a moment. It is fitted first if there is none yet."""
+    path = work.path(f"model/before_{to_utc(before):%Y%m%d_%H%M%S_%f}")
     if not OffsetModel.exists(work.spark, path):
         fit(training).save(path)
     return OffsetModel.load(work.spark, path)
@@ -58,7 +58,8 @@ def predict_delivery_days(
         orders, shop.sellers, shop.buyers, shop.products, shop.geo_points
     )
     training, later = _split_at(features, train_before)
-    model = _model(Workspace(spark, work_dir), delivery_time.fit_delivery_model, training)
+    work = Workspace(spark, work_dir)
+    model = _model(work, delivery_time.fit_delivery_model, training, train_before)
     predictions = delivery_time.predict_delivery_days(model, later)
     return predictions.select("order_id", delivery_days().alias("actual_days"), "predicted_days")
 
@@ -74,7 +75,7 @@ def predict_low_review(
     orders = reviewed_orders(shop.landing, shop.reviews, PURCHASED, *review_risk.KNOWN_ON_DELIVERY)
     features = review_risk.delivery_features(orders, shop.sellers, shop.buyers)
     training, later = _split_at(features, train_before)
-    model = _model(Workspace(spark, work_dir), review_risk.fit_review_model, training)
+    model = _model(Workspace(spark, work_dir), review_risk.fit_review_model, training, train_before)
     risks = review_risk.predict_low_review(model, later)
     return risks.select("order_id", review_risk.is_low(), "risk")
 

@@ -21,7 +21,7 @@ from waybill.sources.replay import PERIODS, replay
 from waybill.sources.topic import Topic
 from waybill.storage.cursor import FIRST_CURSOR
 from waybill.streaming import alerts, dedup, flow, views
-from waybill.streaming.runner import CATCH_UP, append_to_folder, state_sized_for
+from waybill.streaming.runner import CATCH_UP, append_to_folder, state_partitions
 
 
 def _envelopes(shop: Marketplace, work: Workspace) -> Iterator[DataFrame]:
@@ -43,7 +43,7 @@ def _emitted(work: Workspace, streams: Iterable[DataFrame]) -> DataFrame:
 def _followed(shop: Marketplace, view: views.LiveView, streams: Iterable[DataFrame]) -> DataFrame:
     """The final result of a view that has caught up with the landing stream each time it came."""
     for stream in streams:
-        with state_sized_for(shop.landing):
+        with state_partitions(shop.spark):
             query = view.start(stream, CATCH_UP)
         query.awaitTermination()
     return view.read()
@@ -82,7 +82,7 @@ def stream_dedup(spark: SparkSession, data_dir: str, work_dir: str | None = None
     """Pass on each record key of the message stream exactly once."""
     shop, work = Marketplace(spark, data_dir), Workspace(spark, work_dir)
     passed, checkpoint = work.batches("passed_keys", dedup.PASSED_KEYS), work.path("checkpoint")
-    with state_sized_for(shop.messages):
+    with state_partitions(spark):
         for envelopes in _envelopes(shop, work):
             dedup.stream_dedup(envelopes, passed, checkpoint, CATCH_UP).awaitTermination()
     return passed.read()
@@ -93,7 +93,7 @@ def stream_dedup_bounded_state(
 ) -> DataFrame:
     """Pass on each record key once, remembering keys only for a day of publish time."""
     shop, work = Marketplace(spark, data_dir), Workspace(spark, work_dir)
-    with state_sized_for(shop.messages):
+    with state_partitions(spark):
         return _emitted(work, map(dedup.dedup_within, _envelopes(shop, work)))
 
 
@@ -152,7 +152,7 @@ def stream_landing_lag_alerts(
                 ticks.append(end_of_waiting, batch=0)
             yield alerts.landing_lag_alerts(log, landing, ticks.stream())
 
-    with state_sized_for(shop.log):
+    with state_partitions(spark):
         return _emitted(work, until_all_waits_expire())
 
 
@@ -164,5 +164,5 @@ def stream_late_review_alerts(
     scores = shop.reviews.drop("review_comment")
     reviewed = replay(scores, "review_time", work.path("replayed_reviews"))
     landed = _landed(shop, work, "load_timestamp", "order_id", DELIVERED, PROMISED)
-    with state_sized_for(shop.reviews):
+    with state_partitions(spark):
         return _emitted(work, map(alerts.late_review_alerts, reviewed, landed))

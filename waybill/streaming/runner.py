@@ -4,34 +4,29 @@ from collections.abc import Callable
 from contextlib import AbstractContextManager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from waybill.functions.times import interval_text
 from waybill.scratch import materialize, scratch_scope
-from waybill.session import setting, shuffle_partitions
-from waybill.sizes import estimated_bytes
+from waybill.session import setting
 
 # How often a query looks for new rows. With None it takes all that have arrived and then stops.
 Interval = timedelta | None
 EVERY_FIVE_MINUTES = timedelta(minutes=5)
 CATCH_UP = None
-BYTES_PER_STATE_PARTITION = 1024 * 1024
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def state_sized_for(table: DataFrame) -> AbstractContextManager:
-    """Have new queries keep their state in fewer partitions than usual if their input is small.
+def state_partitions(spark: SparkSession, count: int | None = None) -> AbstractContextManager:
+    """Have queries that start in the block keep their state in count partitions, for good.
 
-    Every partition is saved after every batch, and Spark cannot merge them as it does elsewhere.
-    A checkpoint keeps its number for good, so this is for replays, whose input is known.
+    The default is ``spark.sql.shuffle.partitions`` where that is set, and else one for each core.
     """
-    spark = table.sparkSession
-    needed = estimated_bytes(table) // BYTES_PER_STATE_PARTITION + 1
-    return setting(
-        spark, "spark.sql.shuffle.partitions", str(min(needed, shuffle_partitions(spark)))
-    )
+    name = "spark.sql.shuffle.partitions"
+    count = count or spark.conf.get(name, None) or spark.sparkContext.defaultParallelism
+    return setting(spark, name, str(count))
 
 
 def _writer(stream: DataFrame, checkpoint: str, interval: Interval) -> DataStreamWriter:
