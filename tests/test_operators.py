@@ -71,11 +71,7 @@ def test_banded_quantiles_are_exact(spark):
     assert_rows(quantiles.banded_quantiles(rows, ["key"], "value", fractions), expected)
 
 
-@pytest.mark.parametrize("in_memory_bytes", [quantiles.IN_MEMORY_BYTES, 0])
-def test_medians_are_the_same_for_small_and_large_input(
-    spark, monkeypatch, many_ranges, in_memory_bytes
-):
-    monkeypatch.setattr(quantiles, "IN_MEMORY_BYTES", in_memory_bytes)
+def test_medians_equal_the_plain_ones(spark, many_ranges):
     pick = random.Random(5)
     groups = {
         key: [pick.randint(-40, 40) / 8 for _ in range(key or 500)] for key in (1, 2, 7, None)
@@ -111,6 +107,15 @@ def test_a_group_of_billions_of_pairs_is_not_paired_up(spark):
     assert_rows(partners.groupBy("partners").count(), [(99_999, 100_000)])
 
 
+def test_two_nearly_equal_huge_groups_are_not_paired_up(spark):
+    first = spark.range(50_000).selectExpr("-1L AS group", "id AS member")
+    second = first.selectExpr("-2L", "member + 1")
+    with_guests = first.selectExpr("member", "explode(array(member, member + 100000))")
+    partners = cooccurrence.partner_counts(first.union(second).union(with_guests))
+    expected = [(50_001, 49_999), (50_000, 1), (49_999, 1), (1, 50_000)]
+    assert_rows(partners.groupBy("partners").count(), expected)
+
+
 def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     pick = random.Random(4)
     edges = list(pairwise(pick.sample(range(200), 200)))

@@ -5,14 +5,14 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, plan_of
+from tests.compare import plan_of
 from tests.rows import frame, record
 from waybill import schemas
 from waybill.operators.curation import curate_orders
 from waybill.operators.enrichment import with_customer_state, with_seller_region
 from waybill.operators.extract import order_fields, type_orders
 from waybill.operators.increments import missed_rows, orders_between
-from waybill.operators.joins import lookup, not_matching
+from waybill.operators.joins import lookup, may_match, not_matching
 from waybill.operators.keys import new_rows_only
 from waybill.operators.messages import flatten_messages
 from waybill.operators.orders import build_order_view
@@ -56,7 +56,7 @@ def test_lines_and_messages_are_parsed_once(shop):
     lines, _ = split_rejects(type_orders(order_fields(shop.order_lines)))
     assert plan_of(lines).count("from_csv(") == 1
     messages, _ = split_rejects(flatten_messages(shop.messages))
-    assert plan_of(messages).count('"closed":true') == 1
+    assert plan_of(messages).count('":"end"}]}') == 1
 
 
 @pytest.mark.parametrize("join", ["buyers", "sellers", "aggregate", "anti"])
@@ -99,7 +99,7 @@ def test_a_hot_key_is_salted_where_adaptive_execution_would_miss_it(spark, as_if
 
 def copies(spark, schema, row: dict, times: int):
     many = frame(spark, schema, [row]).withColumn("copy", F.expr(f"explode(sequence(1, {times}))"))
-    return materialize(many.repartition(8, "copy").drop("copy"))
+    return materialize(many.coalesce(1).drop("copy"))
 
 
 def test_exact_copies_are_salted_and_all_kept(spark, shop, as_if_large):
@@ -110,15 +110,28 @@ def test_exact_copies_are_salted_and_all_kept(spark, shop, as_if_large):
     assert sum(tasks) == 30_000 and len(tasks) > 1
 
 
-def test_the_view_is_whole_when_items_and_payments_are_both_salted(spark, as_if_large):
+def test_a_large_order_is_tiled_over_tasks_even_from_one_file(spark, as_if_large):
     def table(schema, **times):
-        rows = [copies(spark, schema, {"order_id": order}, n) for order, n in times.items()]
-        return rows[0].union(rows[1])
-
-    payments, items = table(schemas.PAYMENT, a=2, b=10_000), table(schemas.ITEM, a=20_000, b=3)
-    view = build_order_view(table(schemas.HEADER, a=1, b=1), payments, items)
-    assert "_right_salt" in plan_of(view)
-    assert_rows(view.groupBy("order_id").count(), [("a", 40_000), ("b", 30_000)])
+        rows = [{"order_id": order} for order, n in times.items() for _ in range(n)]
+        return materialize(frame(spark, schema, rows).coalesce(1))
+
+    payments = table(schemas.PAYMENT, a=2, b=10_000, c=2_000, d=1)
+    items = table(schemas.ITEM, a=20_000, b=3, c=2_000, d=2)
+    view = build_order_view(table(schemas.HEADER, a=1, b=1, c=1, d=1), payments, items)
+    tasks = view.groupBy("order_id", F.spark_partition_id()).count().collect()
+    sizes = {order: [n for own, _, n in tasks if own == order] for order in "abcd"}
+    assert [sum(sizes[order]) for order in "abcd"] == [40_000, 30_000, 4_000_000, 2]
+    assert max(sizes["c"]) < 1_500_000
+
+
+def test_landed_keys_are_dropped_in_the_scan_when_the_pull_cannot_be_broadcast(spark, as_if_large):
+    history = materialize(spark.range(200_000).selectExpr("nullif(string(id), '7') AS key"))
+    pull = materialize(spark.range(-1_000, 1_000).selectExpr("nullif(string(id), '7') AS key"))
+    assert 1_000 <= history.where(may_match(history, pull, ["key"])).count() < 1_100
+    unseen = new_rows_only(pull, history, ["key"])
+    steps = plan_of(unseen, "simple").splitlines()
+    bloom = next(place for place, step in enumerate(steps) if "Filter" in step and "xxhash" in step)
+    assert "Exchange" in steps[bloom - 1] and unseen.count() == 1_000
 
 
 def test_a_small_pull_narrows_the_landed_keys_before_they_are_shuffled(shop):

@@ -10,17 +10,21 @@ yields no pairs at all, and neither does a member that occurs once.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.joins import lookup, not_matching
+from waybill.operators.joins import lookup, matching, not_matching
 from waybill.scratch import materialize
 
 # The number of a group's members that one join key stands for.
 TILE_SIZE = 256
 
 
-def _with_homes(memberships: DataFrame) -> DataFrame:
-    """Memberships with their group's size, and the home and home_size of their member."""
+def _sized(memberships: DataFrame) -> DataFrame:
+    """The memberships of groups with several members, each with its group's size."""
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    sized = lookup(memberships, sizes.where("size > 1"), "group", "inner")
+    return lookup(memberships, sizes.where("size > 1"), "group", "inner")
+
+
+def _with_homes(sized: DataFrame) -> DataFrame:
+    """Sized memberships with the home and home_size of their member."""
     largest = F.max(F.struct(F.col("size").alias("home_size"), F.col("group").alias("home")))
     homes = sized.groupBy("member").agg(largest.alias("largest")).select("member", "largest.*")
     return materialize(lookup(sized, homes, "member"))
@@ -41,7 +45,7 @@ def _meet(visitors: DataFrame, others: DataFrame) -> DataFrame:
 
 def repeated_pairs(memberships: DataFrame) -> DataFrame:
     """Every member and greater other that share two or more groups, counted in together."""
-    placed = _with_homes(memberships)
+    placed = _with_homes(_sized(memberships))
     away = placed.where("group != home")
     pairs = _meet(away, away).where("member < other")
     pairs = pairs.groupBy("member", "other", "home", "other_home").count()
@@ -52,12 +56,39 @@ def repeated_pairs(memberships: DataFrame) -> DataFrame:
     return pairs.select("member", "other", together.alias("together")).where("together > 1")
 
 
+def _classes(memberships: DataFrame) -> DataFrame:
+    """Each member with the ``first`` of all that have the same groups, and their ``weight``."""
+    hashes = (F.xxhash64(F.lit(seed), "group").cast("decimal(28, 0)") for seed in (0, 1))
+    signed = memberships.groupBy("member").agg(F.array(*map(F.sum, hashes)).alias("groups"))
+    alike = signed.groupBy("groups").agg(F.expr("min(member) first"), F.expr("count(*) weight"))
+    return materialize(lookup(signed, alike, "groups").drop("groups"))
+
+
 def partner_counts(memberships: DataFrame) -> DataFrame:
-    """The number of distinct partners of each member that shares a group with any."""
-    placed = _with_homes(memberships)
-    met_away = _meet(placed.where("group != home"), placed).select("member", "home", "other")
-    housemates = placed.select(F.col("group").alias("home"), F.col("member").alias("other"))
-    only_away = not_matching(met_away.distinct(), housemates, ["home", "other"])
-    at_home = placed.where("group = home").selectExpr("member", "home_size - 1 AS partners")
-    counted = at_home.unionByName(only_away.selectExpr("member", "1 AS partners"))
+    """The number of distinct partners of each member that shares a group with any.
+
+    Members of the same large groups have the same partners there, so only the first of them is
+    paired, with the firsts of other such classes. Small groups add the partners not met that way.
+    """
+    sized = materialize(_sized(memberships))
+    is_large = F.col("size") > TILE_SIZE
+    classes = _classes(sized.where(is_large))
+    firsts = classes.where("member = first")
+    placed = _with_homes(matching(sized.where(is_large), firsts, ["member"]))
+    housemates = placed.selectExpr("group AS home", "member AS other")
+    met_away = _meet(placed.where("group != home"), placed)
+    met_away = met_away.selectExpr("member AS first", "home", "other").distinct()
+    only_away = materialize(not_matching(met_away, housemates, ["home", "other"]))
+    homes = placed.where("group = home").selectExpr("member AS first", "home", "size - 1 AS weight")
+    met = lookup(only_away, firsts.selectExpr("member AS other", "weight"), "other").drop("other")
+    reach = homes.unionByName(met).groupBy("first", "home").agg(F.sum("weight").alias("partners"))
+    in_large = materialize(lookup(classes.drop("weight"), reach, "first"))
+
+    small = lookup(sized.where(~is_large), in_large, "member")
+    others = small.selectExpr("group", "member AS partner", "first AS other")
+    pairs = small.join(others, "group").where("member != partner")
+    pairs = pairs.select("member", "first", "home", "partner", "other").distinct()
+    for known, keys in ((housemates, ["home", "other"]), (only_away, ["first", "other"])):
+        pairs = not_matching(pairs, known, keys)
+    counted = in_large.select("member", "partners").union(pairs.selectExpr("member", "1"))
     return counted.groupBy("member").agg(F.sum("partners").alias("partners"))

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.joins import matching, not_matching
+from waybill.operators.joins import among, not_matching
 from waybill.schemas import RECORD, RECORD_KEY
 
 Order = Sequence[Column | str]
@@ -85,8 +85,7 @@ def new_rows_only(
 ) -> DataFrame:
     """The rows of a batch, one per key, whose keys the existing table lacks. Nulls are equal.
 
-    The existing keys are narrowed to those in the batch. While the batch is small enough to
-    broadcast, Spark does that in the scan, and the large table is never shuffled.
+    The existing keys are narrowed to those in the batch as they are scanned, and never shuffled.
     """
-    taken = matching(existing.select(*keys).distinct(), batch, keys)
+    taken = among(existing.select(*keys), batch, keys).distinct()
     return not_matching(batch, taken, keys)

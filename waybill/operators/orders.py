@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.curation import drop_incomplete, kept_columns, with_delivery_hours
-from waybill.operators.joins import hot_keys, lookup, null_safe_join
+from waybill.operators.joins import lookup, row_lot
 from waybill.operators.keys import latest_per_key
 from waybill.schemas import EXTRACT
+from waybill.scratch import materialize
+from waybill.session import shuffle_partitions
 
 # Of two landing rows of an order, the one that is greater in these columns is the later.
 VERSION = ("log_time", "id")
+# How many of an order's items meet how many of its payments under one join key.
+TILE_ROWS = 256
 
 
 def delivered_versions(landing: DataFrame, *columns: str, **derived: Column) -> DataFrame:
@@ -60,20 +64,41 @@ def scored_orders(landing: DataFrame, reviews: DataFrame, *columns: str) -> Data
     return delivered_orders(landing, *columns).join(order_scores(reviews), "order_id")
 
 
-def collect_order_members(items: DataFrame) -> DataFrame:
-    """The distinct products and sellers of each order, as ascending lists."""
+def collect_order_members(items: DataFrame, *more: Column) -> DataFrame:
+    """The distinct products and sellers of each order, as ascending lists, and more aggregates."""
     return items.groupBy("order_id").agg(
         F.sort_array(F.collect_set("product_id")).alias("product_id"),
         F.sort_array(F.collect_set("seller_id")).alias("seller_ids"),
+        *more,
     )
 
 
 def build_order_view(headers: DataFrame, payments: DataFrame, items: DataFrame) -> DataFrame:
-    """The shop's orders in the layout of the extract: one row per item and payment."""
-    orders = headers.join(collect_order_members(items), "order_id")
-    key = ["order_id"]
-    many_items, many_payments = hot_keys(items, key), hot_keys(payments, key)
-    units = items.drop("product_id", "seller_id")
-    records = null_safe_join(units, payments, key, "inner", many_items, many_payments)
-    view = lookup(records, orders, key, "inner", hot=many_items + many_payments)
-    return view.select(*EXTRACT.names)
+    """The shop's orders in the layout of the extract: one row per item and payment.
+
+    An order costs its items times its payments, so a large one is cut into a grid of tiles. An item
+    goes to one row of the grid, and a payment to one column.
+    """
+    tiles = F.ceil(F.count("*") / TILE_ROWS)
+    orders = headers.join(collect_order_members(items, tiles.alias("rows")), "order_id")
+    orders = orders.join(payments.groupBy("order_id").agg(tiles.alias("columns")), "order_id")
+    orders = materialize(orders)
+    grids = materialize(orders.select("order_id", "rows", "columns").where("rows * columns > 1"))
+
+    def every(tiled: DataFrame, line: str) -> DataFrame:
+        return tiled.withColumn(line, F.expr(f"explode(sequence(0, coalesce({line}s, 1) - 1))"))
+
+    def dealt(side: DataFrame, line: str, across: str) -> DataFrame:
+        sized = lookup(side.withColumn("lot", row_lot()), grids, "order_id")
+        placed = sized.withColumn(line, F.expr(f"pmod(lot, coalesce({line}s, 1))"))
+        return every(placed, across).drop("lot", "rows", "columns")
+
+    tile = ["order_id", "row", "column"]
+    # Tiles are small going in and large coming out, so their tasks must not be merged by size.
+    return (
+        dealt(items.drop("product_id", "seller_id"), "row", "column")
+        .repartition(shuffle_partitions(items.sparkSession), *tile)
+        .join(every(every(orders, "row"), "column"), tile)
+        .join(dealt(payments, "column", "row"), tile)
+        .select(*EXTRACT.names)
+    )
