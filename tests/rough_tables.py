@@ -192,3 +192,5 @@ def write_rough_tables(source: Path, target: Path, seed: int = 0) -> None:
         sample = pq.read_table(source / f"{name}.parquet")
         both = pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)])
         pq.write_table(both, target / f"{name}.parquet")
+    arrivals = "message_arrivals.parquet"
+    pq.write_table(pq.read_table(source / arrivals), target / arrivals)

@@ -1,13 +1,15 @@
 """The commands, run one after another as a scheduler would. The orders are made up."""
 
 import os
+from unittest import mock
 
 import pytest
 
 from tests.compare import assert_rows
-from tests.rows import extract_file, extract_line, frame, landed, stopped_at
+from tests.rows import extract_file, extract_line, frame, landed, record, stopped_at
 from waybill.cli import main
-from waybill.schemas import LANDING
+from waybill.jobs.database import DatabaseLanding
+from waybill.schemas import LANDING, RECORD
 from waybill.sources.database import DatabaseTable
 from waybill.storage.cursor import Cursor
 
@@ -83,6 +85,39 @@ def test_a_load_from_a_database_with_its_own_name_for_the_clock(
     assert_rows(spark.table(table_name).select("product_id", "delivery_time"), [(["p1"], 48)])
 
 
+def test_multiline_extracts_reach_an_outside_warehouse_in_small_pulls(spark, run, tmp_path):
+    lines = ["header", extract_line(), extract_line(order_id="o2")]
+    text = "\n".join(lines).replace("voucher", '"gift\r\n\ncard"', 1)
+    (tmp_path / "orders.csv").write_bytes(text.encode())
+    assert run("load-extract --source @/orders.csv --log @/log --multiline").startswith("2 lines")
+    run("publish --log @/log --topic @/topic --state @/collector --chunk-size 1")
+    run("stream-land --log @/no --topic @/topic --landing @/in --state @/r --once --max-files 1")
+    for job, command in (("load", "load"), ("stream", "stream-curate --once")):
+        outside = f"--warehouse-format orc --warehouse-option path=@/{job}/outside"
+        run(f"{command} --landing @/in --folder @/{job}/folder --state @/{job} {outside}")
+        stored = spark.read.orc(f"{tmp_path}/{job}/outside")
+        assert_rows(stored.select("payment_type"), [("gift\r\n\ncard",), ("voucher",)])
+    run("archive --landing @/in --state @/load --until 2999-01-01")
+    assert len(list(tmp_path.glob("in/records/_archive/*"))) == 2
+
+
+def test_a_collector_in_a_database_resumes_amid_its_inserts(spark, run, database_url):
+    logged = [record(order_id=order, seller_ids=["b", "a"]) for order in ("o1", "o2", "o2")]
+    log = DatabaseTable(database_url, "order_log")
+    log.append(frame(spark, RECORD, [*logged, record(price=None)]), lists_as_json=True)
+    command, add = f"collect --database {database_url} --topic @/t --state @/s", DatabaseLanding.add
+
+    def add_a_part(landing, rows):
+        add(landing, rows.where("order_id = 'o2'"))
+        raise InterruptedError
+
+    with mock.patch.object(DatabaseLanding, "add", add_a_part), pytest.raises(InterruptedError):
+        run(command)
+    assert run(command) == "nothing new\n"
+    stored = log.reader(spark).load(dbtable="order_landing").select("order_id", "seller_ids")
+    assert_rows(stored, [("o1", '["b", "a"]'), ("o2", '["b", "a"]')])
+
+
 def test_a_mistyped_source_is_an_error(run):
     with pytest.raises(FileNotFoundError):
         run("load --landing @/nowhere STORE")

@@ -11,12 +11,12 @@ from tests.rows import at, extract_file, extract_line, frame, landed, stopped_at
 from waybill.folder import Folder
 from waybill.functions.times import to_utc
 from waybill.jobs.flow import OrderFlow
-from waybill.jobs.load import backfill_range, load_increment
+from waybill.jobs.load import backfill_range, catch_up, load_increment
 from waybill.jobs.upkeep import compact_by_month, repair_sinks
 from waybill.operators.curation import curate_orders
 from waybill.schemas import LANDING, LINE
 from waybill.storage.cursor import FIRST_CURSOR, Cursor
-from waybill.storage.sinks import ConnectorSink, CuratedStore
+from waybill.storage.sinks import AppendOnlyStore, ConnectorSink, FolderSink
 from waybill.storage.tables import SnapshotTable
 
 ROWS = [
@@ -110,11 +110,36 @@ def test_both_sinks_gain_a_column_and_keep_it(landing, store, cursor):
         )
 
 
-def test_a_mirror_gets_the_same_rows(spark, tmp_path, landing, store, cursor):
-    mirror = ConnectorSink("orc", {"path": f"{tmp_path}/mirror"})
-    mirrored = CuratedStore(store.warehouse, store.folder, f"{tmp_path}/state", [mirror])
-    load_increment(landing, mirrored, cursor)
-    assert_rows(spark.read.orc(f"{tmp_path}/mirror"), store.warehouse.read())
+@pytest.mark.parametrize("stop", [ConnectorSink, FolderSink])
+def test_an_outside_warehouse_gets_each_row_once_despite_a_stop(spark, tmp_path, cursor, stop):
+    landing = frame(spark, LANDING, [ROWS[0], *ROWS])
+    outside = ConnectorSink("orc", {"path": f"{tmp_path}/outside"})
+    store = AppendOnlyStore(outside, FolderSink(spark, f"{tmp_path}/folder"), str(tmp_path))
+    with stopped_at(stop, "append"):
+        load_increment(landing.where("id <= 2"), store, cursor)
+    assert catch_up(landing, store, cursor).run_no == 2
+    files = spark.read.orc(f"{tmp_path}/outside").inputFiles()
+    assert catch_up(landing, store, cursor) is None
+    assert sorted(spark.read.orc(f"{tmp_path}/outside").inputFiles()) == sorted(files)
+    for stored in (spark.read.orc(f"{tmp_path}/outside"), store.folder.read()):
+        assert_rows(stored.drop("batch_id", "load_date"), curate_orders(landing))
+
+
+def test_a_store_refuses_the_batches_of_another_cursor(spark, tmp_path, landing, store, cursor):
+    load_increment(landing.where("id = 1"), store, cursor)
+    fresh = Cursor(spark, f"{tmp_path}/fresh")
+    with pytest.raises(ValueError, match="one cursor or checkpoint"):
+        load_increment(landing, store, fresh)
+    assert fresh.position() == FIRST_CURSOR
+
+
+def test_loads_neither_double_nor_skip_rows_around_a_backfill(landing, store, cursor):
+    load_increment(landing.where("id <= 1"), store, cursor)
+    backfill_range(landing, store, "2024-03-02", "2024-03-08")
+    assert_both_hold(store, landing.where("id != 2"))
+    for seen in (landing.where("id <= 3"), landing):
+        load_increment(seen, store, cursor)
+        assert_both_hold(store, landing)
 
 
 def test_a_backfill_replaces_its_range_and_nothing_else(landing, store, cursor):

@@ -1,6 +1,9 @@
 """Reading order extracts. The faulty lines are made up for the tests."""
 
+import csv
+import random
 from decimal import Decimal
+from itertools import pairwise
 
 import pytest
 
@@ -8,6 +11,7 @@ from tests.compare import assert_rows, rows_of
 from tests.rows import RECORD, at, extract_file, extract_line, frame, stopped_at
 from waybill import schemas
 from waybill.jobs.extract import OrderLog, Tally, append_order_log
+from waybill.operators.csv_lines import join_quoted_lines
 from waybill.operators.extract import order_fields, type_orders
 from waybill.session import setting
 from waybill.sources.csv_files import read_lines, read_order_csv
@@ -118,3 +122,15 @@ def test_a_load_accounts_for_every_line_and_survives_a_stop(spark, tmp_path):
     assert log.records.read().count() == 4
     with pytest.raises(ValueError, match="another extract"):
         append_order_log(lines.where("line_no < 5"), log, "2024-03-02")
+
+
+def test_records_across_lines_agree_with_a_plain_csv_reader(spark):
+    pick, lines, expected = random.Random(1), [], []
+    for name in "abc":
+        texts = ["".join(pick.choices('"",,a', k=pick.randrange(6))) for _ in range(300)]
+        lines += [(name, number, text) for number, text in enumerate(texts, 1)]
+        reader = csv.reader(f"{text}\n" for text in texts)
+        for start, end in pairwise([0, *(reader.line_num for _ in reader)]):
+            expected.append((name, start + 1, "\n".join(texts[start:end])))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        assert_rows(join_quoted_lines(frame(spark, schemas.LINE, lines)), expected)

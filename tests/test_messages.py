@@ -11,13 +11,16 @@ from tests.compare import assert_rows, connect, in_order, rows_of
 from tests.rows import at, encoded, envelope, frame, landed, record, stopped_at
 from waybill import schemas
 from waybill.functions.times import to_utc
+from waybill.jobs import land
 from waybill.jobs.collect import fetch_orders, publish_new_orders
-from waybill.jobs.land import Landing, land_messages, land_topic
+from waybill.jobs.drain import Drain
+from waybill.jobs.land import Landing, archive_landing, land_messages, land_topic
+from waybill.operators.enrichment import listed_sellers
 from waybill.operators.messages import flatten_messages
 from waybill.plans import intake, steps
 from waybill.plans.catalog import with_shared_views
 from waybill.reports.data_quality import payload_key_audit
-from waybill.sources.topic import Topic, envelopes_from_kafka
+from waybill.sources.topic import OrderedTopic, Topic, envelopes_from_kafka
 from waybill.storage.cursor import Cursor
 from waybill.storage.tables import BatchTable
 
@@ -42,6 +45,9 @@ REASONS = [
     (encoded("{} more"), "json"),
     (encoded("{},{}"), "json"),
     (encoded("{}]}"), "json"),
+    (encoded('{"order_id":"x"}],"z":[1'), "json"),
+    (encoded('{"order_id":"x"},{}],"z":[1'), "json"),
+    (encoded('{"order_id":"x"}],"closed":true}'), "json"),
     (encoded('{"price": "n/a"}'), "field"),
     (encoded('{"price": " "}'), "field"),
     (encoded('{"price": 100000000}'), "field"),
@@ -52,6 +58,7 @@ REASONS = [
     (encoded(" {}\n"), None),
     (encoded('{"Price": "n/a", "seller_ids": 7}'), None),
     (encoded('{"price": "n/a", "price": 1}'), None),
+    (encoded('{"seller_ids":{"a":1,"a":2}}'), None),
 ]
 
 
@@ -74,6 +81,7 @@ def test_each_unusable_message_names_its_stage(spark):
     [
         ("payment_type", [("", None), (" ", " ")]),
         ("price", [("1.00005", Decimal("1.0001")), (-1.00005, Decimal("-1.0001")), ("", None)]),
+        ("log_time", [(f"2023-05-01T{t}", at("2023-05-01 10:20")) for t in ("10:20Z", "12:20+02")]),
         ("product_id", [(["", None], ["", None]), ("", None), ([], [])]),
         ("seller_ids", [(s, json.dumps(s)) for s in (None, [], ["a", 'b",c\\'], {"a": [1, 2]})]),
     ],
@@ -84,6 +92,22 @@ def test_values_as_they_land(spark, name, sent_and_landed):
     assert_rows(messages.select(name, "reason"), [(value, None) for _, value in sent_and_landed])
 
 
+def test_a_bare_amount_is_rounded_on_all_its_digits(spark):
+    envelopes = [envelope("a", encoded('{"price": 1.00004999999999999999}'))]
+    assert flatten_messages(frame(spark, schemas.ENVELOPE, envelopes)).first().price == 1
+
+
+def test_only_the_strings_of_a_whole_array_are_sellers(spark):
+    lists = [
+        ('[7, true, {"a": 1, "a": "s"}, null, ["s"], "s1", "", "\\"7"]', ["s1", "", '"7']),
+        (' [ "end" ] ', ["end"]),
+        ("[]", []),
+        *[(text, None) for text in ('["s1"] junk', '["s"],["end"]]', '["s"]]', '"s"', "null", "")],
+    ]
+    texts = frame(spark, "seller_ids string", [(text,) for text, _ in lists])
+    assert_rows(texts.select("*", listed_sellers()), lists)
+
+
 def test_a_very_long_message_is_read_whole(spark):
     sellers = [f"seller {n}" for n in range(20_000)] + ["\\" * 20_000]
     envelopes = frame(spark, schemas.ENVELOPE, [envelope("a", encoded(record(seller_ids=sellers)))])
@@ -190,6 +214,7 @@ def test_each_key_lands_once(spark, tmp_path):
     )
     assert_rows(land_messages(pull, landing).select("id", "ack_id"), [(42, "b"), (43, "c")])
     assert land_messages(pull, landing).isEmpty()
+    assert landing.records.batches() == [0, 1]
     assert_rows(landing.records.read().where("id = 41"), before)
     assert landing.records.read().count() == 3
     assert_rows(landing.rejects.read().select("ack_id", "reason"), [("f", "base64")])
@@ -213,3 +238,58 @@ def test_a_pull_is_acknowledged_only_after_it_has_landed(spark, tmp_path):
         land_topic(topic, landing)
     assert [land_topic(topic, landing), land_topic(topic, landing)] == [1, 0]
     assert_rows(landing.records.read().select("payment_installments"), [(9,)])
+
+
+def pull_of(spark, *orders):
+    envelopes = [envelope(f"for {order}", encoded(record(order_id=order))) for order in orders]
+    return frame(spark, schemas.ENVELOPE, envelopes)
+
+
+def test_archived_and_gathered_keys_stay_held(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(land, "PULLS_PER_KEY_TABLE", 2)
+    landing = Landing.at(spark, f"{tmp_path}/landing")
+    for batch in ([landed(1, "2024-03-01")], [landed(2, "2024-03-02"), landed(3, "2024-03-03")]):
+        landing.records.append(frame(spark, schemas.LANDING, batch))
+    cursor = Cursor(spark, f"{tmp_path}/cursor", starts_at="2024-03-02")
+    with stopped_at(BatchTable, "archive"):
+        archive_landing(landing, cursor, "2024-03-09")
+    for cutoff in ("2024-03-09", "2024-01-01"):
+        assert archive_landing(landing, cursor, cutoff) == to_utc("2024-03-02")
+    land_messages(pull_of(spark, "o1", "o2", "o3", "o4"), landing)
+
+    assert_rows(landing.archived().select("order_id"), [("o1",), ("o2",)])
+    assert_rows(landing.live().select("order_id"), [("o3",), ("o4",)])
+    assert not (tmp_path / "landing/records/batches/batch_id=0").exists()
+    held = landing.held_keys(schemas.RECORD_KEY, to_utc("2024-03-09"))
+    assert held.count() == 4
+    assert all("/keys/" in path or "batch_id=2/" in path for path in held.inputFiles())
+
+
+def test_a_drain_accounts_for_every_message_across_a_stop(spark, tmp_path):
+    topic = OrderedTopic(spark, f"{tmp_path}/topic", chunk_size=2, file_format="json")
+    broken = frame(spark, schemas.ENVELOPE, [envelope("broken", "%")])
+    topic.forward(pull_of(spark, "b").union(broken), ["ack_id"])
+    topic.publish_messages(frame(spark, schemas.RECORD, [record(order_id=o) for o in "baa"]))
+    landing, drain = Landing.at(spark, f"{tmp_path}/landing"), Drain(spark, f"{tmp_path}/drain")
+    with stopped_at(drain.receipts, "append"):
+        drain.run(topic, landing, pull_size=4)
+    for _ in range(2):
+        drain.run(topic, landing, pull_size=4)
+    assert_rows(
+        drain.receipts.read().select("position", "chunk_no", "pull_no", "order_id", "outcome"),
+        [
+            (1, None, 1, None, "rejected"),
+            (2, None, 1, "b", "landed"),
+            (3, 1, 1, "a", "landed"),
+            (4, 1, 1, "a", "repeat"),
+            (5, 2, 2, "b", "repeat"),
+        ],
+    )
+    assert landing.records.read().count() == 2
+
+
+def test_a_topic_file_holds_at_most_a_chunk(spark, tmp_path):
+    topic = Topic(spark, str(tmp_path), chunk_size=2)
+    topic.forward(pull_of(spark, *"abcde").coalesce(1))
+    sizes = topic.published().groupBy("_metadata.file_name").count()
+    assert_rows(sizes.select("count"), [(2,), (2,), (1,)])

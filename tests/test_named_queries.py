@@ -9,6 +9,8 @@ QUERIES = named_queries()
 RESUMABLE = (
     "build_order_view",
     "load_order_extract",
+    "drain_topic_backlog",
+    "archive_landing",
     "message_rejects",
     "recover_missed_rows",
     "extract_to_warehouse",

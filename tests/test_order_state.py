@@ -8,6 +8,7 @@ from tests.compare import assert_rows, rows_of
 from tests.rows import at, frame, landed, record, stopped_at
 from waybill.jobs.daily_scorecard import DailyScorecard
 from waybill.jobs.order_state import CurrentOrders, StatusHistory
+from waybill.reports.regional import state_scorecard
 from waybill.schemas import DELIVERED, LANDING, RECORD, REVIEW, SELLER
 from waybill.storage.journal import Journal
 from waybill.storage.tables import KeyedTable
@@ -80,3 +81,18 @@ def test_daily_reports_retract_corrected_orders_and_never_change(spark, tmp_path
         scorecard.refresh(landing, sellers, reviews)
     later_days = [(date(2024, 3, day), "BB", 1, 4.0, 3.0) for day in (2, 4, 5)]
     assert_rows(scorecard.read(), first_day + later_days)
+
+
+def test_the_newest_date_stays_open_and_later_days_touch_only_their_orders(spark, tmp_path):
+    correction = {"order_id": "o1", "log_time": at("2024-03-02"), DELIVERED: at("2023-05-06")}
+    times = ["2024-03-01 10:00", "2024-03-01 20:00", "2024-03-02"]
+    rows = [*(landed(n, t) for n, t in enumerate(times, 1)), landed(4, "2024-03-03", **correction)]
+    landing, sellers = frame(spark, LANDING, rows), frame(spark, SELLER, [("s1", None, None, "AA")])
+    reviews = frame(spark, REVIEW, [(1, "o1", 2, None, None), (2, "o3", 5, None, None)])
+    scorecard = DailyScorecard(spark, str(tmp_path))
+    for last_id in (1, 3, 4):
+        scorecard.refresh(landing.where(F.col("id") <= last_id), sellers, reviews)
+    days = [(1, 2, 2.0, 2.0), (2, 3, 2.0, 3.5), (3, 3, 3.0, 3.5)]
+    assert_rows(scorecard.read(), [(date(2024, 3, day), "AA", *rest) for day, *rest in days])
+    assert_rows(state_scorecard(landing, sellers, reviews), [("AA", *days[-1][1:])])
+    assert_rows(spark.read.parquet(f"{tmp_path}/orders/slot=2").select("order_id"), [("o1",)])

@@ -1,5 +1,7 @@
 """Tables, scratch space, static files and databases."""
 
+import json
+import shutil
 from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
@@ -8,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, plan_of
-from tests.rows import frame, landed
+from tests.rows import at, frame, landed
 from waybill import schemas
+from waybill.folder import Folder
 from waybill.jobs.static_data import refresh_dimension
 from waybill.scratch import scratch_dir, scratch_scope
 from waybill.sources.csv_files import read_dimension, write_dimension
@@ -31,6 +34,28 @@ def test_an_unfinished_batch_is_invisible_and_gets_replaced(spark, tmp_path):
     assert_rows(table.read(), [("a", 1), ("c", 3)])
 
 
+def test_an_increment_is_found_without_looking_at_older_batches(spark, tmp_path):
+    times = schemas.layout(time=schemas.TIME)
+    table = BatchTable(spark, str(tmp_path), times, tracked=["time"])
+    table.append(frame(spark, times, [(at("2024-03-01"),)]))
+    note = json.loads((tmp_path / "_commits/1.json").read_text())
+    for batch in range(1, 500):
+        shutil.copytree(tmp_path / "batches/batch_id=0", tmp_path / f"batches/batch_id={batch}")
+        copy = note | {"batch": batch, "so_far": note["so_far"] | {"batch_id": batch}}
+        (tmp_path / f"_commits/{batch + 1}.json").write_text(json.dumps(copy))
+    for rows in ([(at("2024-03-03"),)], [], [(at("2024-02-01"),)]):
+        table.append(frame(spark, times, rows))
+
+    with (
+        mock.patch.object(Folder, "numbers", side_effect=AssertionError),
+        mock.patch.object(Folder, "exists", autospec=True, side_effect=Folder.exists) as looks,
+    ):
+        increment = table.read_after("time", "2024-03-01")
+    assert_rows(increment, [(at("2024-03-03"),)])
+    assert all("batch_id=500/" in path for path in increment.inputFiles())
+    assert looks.call_count < 30 and table.next_batch() == 502
+
+
 def test_a_snapshot_can_be_rebuilt_from_itself_in_bounded_space(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

@@ -1,7 +1,7 @@
 """Streams that get their rows late, out of order and twice, and that are stopped on the way."""
 
 import time
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, assert_rows, connect, rows_of
 from tests.rows import at, encoded, envelope, frame, landed, record, stopped_at
 from waybill import schemas
+from waybill.folder import Folder
 from waybill.jobs.land import Landing
 from waybill.operators.curation import curate_orders
 from waybill.plans import streams
@@ -89,6 +90,22 @@ def test_curation_resumes_after_a_stop_between_the_sinks(spark, tmp_path, store)
         assert_rows(sink, curate_orders(frame(spark, schemas.LANDING, rows)))
 
 
+def test_a_stream_sees_no_unfinished_batch_and_a_store_no_second_stream(spark, tmp_path, store):
+    inbox = new_inbox(spark, schemas.LANDING)
+
+    def catch_up(checkpoint):
+        flow.stream_curate(inbox.stream(), store, checkpoint, CATCH_UP).awaitTermination()
+
+    with stopped_at(Folder, "write_json"):
+        deliver(inbox, landed(1), landed(2))
+    catch_up(tmp_path / "first")
+    deliver(inbox, landed(1), landed(2))
+    catch_up(tmp_path / "first")
+    with pytest.raises(Exception, match="one cursor or checkpoint"):
+        catch_up(tmp_path / "second")
+    assert store.warehouse_rows().count() == store.folder_rows().count() == 2
+
+
 def test_curation_runs_on_an_interval(spark, tmp_path, store):
     landing = Landing.at(spark, f"{tmp_path}/landing").records
     interval = timedelta(seconds=0.2)
@@ -184,6 +201,18 @@ def test_a_lag_alert_waits_for_the_deadline_and_fires_during_silence(spark, tmp_
     assert_rows(emitted(overdue, tmp_path).select("order_id", "due_at"), [("o2", due), ("o3", due)])
 
 
+def test_the_lag_monitor_reports_a_backlog_once(spark, tmp_path):
+    log, landing = new_inbox(spark, schemas.RECORD), Landing.at(spark, f"{tmp_path}/in").records
+    monitor = alerts.LagMonitor(landing, f"{tmp_path}/alerts", f"{tmp_path}/state")
+    deliver(landing, landed(1))
+    just_now = record(order_id="not yet due", log_time=datetime.now(UTC).replace(tzinfo=None))
+    for logged in ([just_now], [record(), record(order_id="lost")], [record(order_id="lost")]):
+        deliver(log, *logged)
+        monitor.start(log.stream(), CATCH_UP).awaitTermination()
+    told = spark.read.parquet(f"{tmp_path}/alerts").select("order_id", "due_at")
+    assert_rows(told, [("lost", at("2024-03-01 10:05"))])
+
+
 def test_a_review_alerts_once_whichever_side_comes_first(spark, tmp_path):
     reviews, landing = new_inbox(spark, schemas.REVIEW), new_inbox(spark, schemas.LANDING)
     flagged = alerts.late_review_alerts(reviews.stream(), landing.stream())

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from waybill.folder import Folder
 from waybill.functions.times import to_utc
 from waybill.jobs.collect import publish_new_orders
+from waybill.jobs.database import DatabaseLanding, collect_in_database
 from waybill.jobs.extract import OrderLog, append_order_log
 from waybill.jobs.flow import OrderFlow
-from waybill.jobs.land import Landing, land_topic
-from waybill.jobs.load import BACKFILL_CLOCKS, backfill_range, load_increment
+from waybill.jobs.land import Landing, archive_landing, land_topic
+from waybill.jobs.load import BACKFILL_CLOCKS, backfill_range, catch_up
 from waybill.jobs.recover import recover_missed_rows
 from waybill.jobs.static_data import refresh_dimension
 from waybill.jobs.upkeep import compact_by_month, repair_sinks
@@ -21,18 +22,25 @@ from waybill.operators.csv_lines import parse_lines
 from waybill.operators.curation import curate_orders
 from waybill.operators.increments import orders_between
 from waybill.plans.catalog import named_queries
-from waybill.schemas import CATEGORY_DICTIONARY, REJECTED_RECORD
+from waybill.schemas import CATEGORY_DICTIONARY, REJECTED_MESSAGE, REJECTED_RECORD
 from waybill.session import get_session
 from waybill.sources.csv_files import read_lines, write_dimension
 from waybill.sources.database import DatabaseTable, read_jdbc_increment
 from waybill.sources.marketplace import Marketplace
 from waybill.sources.topic import Topic
 from waybill.storage.cursor import FIRST_CURSOR, Cursor, Increment
-from waybill.storage.sinks import DAY, CuratedStore, FolderSink, WarehouseSink
+from waybill.storage.sinks import (
+    DAY,
+    AppendOnlyStore,
+    ConnectorSink,
+    CuratedStore,
+    FolderSink,
+    WarehouseSink,
+)
 from waybill.storage.tables import BATCH, BatchTable, SnapshotTable
 from waybill.streaming import alerts, views
 from waybill.streaming import flow as streams
-from waybill.streaming.runner import CATCH_UP, EVERY_FIVE_MINUTES, Interval, append_to_folder
+from waybill.streaming.runner import CATCH_UP, EVERY_FIVE_MINUTES, Interval
 
 Arguments = argparse.Namespace
 VIEWS = {
@@ -76,6 +84,12 @@ OPTIONS = {
     "jdbc-option": {**_PAIRS, "help": "one of Spark's JDBC options, such as user"},
     "warehouse": {"help": "name of the warehouse table in Spark's catalog"},
     "warehouse-location": {"help": "folder for the warehouse table's files"},
+    "warehouse-format": {"help": "Spark data source of an outside warehouse that takes appends"},
+    "warehouse-option": {**_PAIRS, "help": "an option of that data source, such as table or path"},
+    "database": {"help": "jdbc: URL of the database that holds the log and the landing table"},
+    "log-table": {"default": "order_log", "help": "name of the log table in the database"},
+    "multiline": {"action": "store_true", "help": "quoted fields may hold line breaks"},
+    "chunk-size": {"type": int, "help": "most messages in one file of the topic"},
     "folder": {"help": "Parquet folder of curated rows"},
     "log-time": {**_TIME, "help": "log time of the extract, which also names the load"},
     "now": {**_TIME, "help": "records logged later wait for the next run"},
@@ -89,6 +103,7 @@ OPTIONS = {
     "max-files": {"type": int, "help": "most message files to pull at a time"},
 }
 _STORE = "warehouse warehouse-location folder state"
+_ANY_WAREHOUSE = "warehouse warehouse-location warehouse-format warehouse-option"
 _DATABASE = "table load-column jdbc-option"
 
 
@@ -97,6 +112,15 @@ def _store(spark: SparkSession, args: Arguments) -> CuratedStore:
     return CuratedStore(warehouse, FolderSink(spark, args.folder), args.state)
 
 
+def _any_store(spark: SparkSession, args: Arguments) -> CuratedStore | AppendOnlyStore:
+    if args.warehouse_format and not args.warehouse:
+        outside = ConnectorSink(args.warehouse_format, dict(args.warehouse_option))
+        return AppendOnlyStore(outside, FolderSink(spark, args.folder), args.state)
+    if args.warehouse_format or not (args.warehouse and args.warehouse_location):
+        raise SystemExit("give either --warehouse and --warehouse-location, or --warehouse-format")
+    return _store(spark, args)
+
+
 def _cursor(spark: SparkSession, args: Arguments) -> Cursor:
     return Cursor(spark, f"{args.state}/cursor")
 
@@ -105,11 +129,12 @@ def _invalid_records(spark: SparkSession, args: Arguments) -> BatchTable:
     return BatchTable(spark, f"{args.state}/rejects", REJECTED_RECORD)
 
 
-def _landed(spark: SparkSession, args: Arguments, since: datetime = FIRST_CURSOR) -> DataFrame:
+def _landed(spark: SparkSession, args: Arguments, since: datetime | None = None) -> DataFrame:
     if not args.landing.startswith("jdbc:"):
-        return Landing.at(spark, args.landing).records.read_existing()
+        records = Landing.at(spark, args.landing).records.existing()
+        return records.read_after("load_timestamp", since) if since else records.read()
     table = DatabaseTable(args.landing, args.table, dict(args.jdbc_option))
-    rows = read_jdbc_increment(spark, table, since, clock=args.load_column)
+    rows = read_jdbc_increment(spark, table, since or FIRST_CURSOR, clock=args.load_column)
     return rows.withColumnRenamed(args.load_column, "load_timestamp")
 
 
@@ -158,15 +183,16 @@ def query(spark: SparkSession, args: Arguments) -> None:
 def load_extract(spark: SparkSession, args: Arguments) -> None:
     """Append order CSV files to the order log, setting faulty lines aside."""
     log = OrderLog.at(spark, args.log)
-    tally = append_order_log(read_lines(spark, args.source), log, args.log_time)
+    tally = append_order_log(read_lines(spark, args.source), log, args.log_time, args.multiline)
     print(f"{tally.accepted} lines accepted, {tally.rejected} rejected, {tally.skipped} skipped")
 
 
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Publish the log's new valid records as messages."""
-    log = OrderLog.at(spark, args.log).records.read_existing()
-    topic, invalid = Topic(spark, args.topic), _invalid_records(spark, args)
-    _tell(publish_new_orders(log, topic, invalid, _cursor(spark, args), args.now))
+    cursor, log = _cursor(spark, args), OrderLog.at(spark, args.log).records.existing()
+    topic, invalid = Topic(spark, args.topic, args.chunk_size), _invalid_records(spark, args)
+    logged = log.read_after("log_time", cursor.position())
+    _tell(publish_new_orders(logged, topic, invalid, cursor, args.now))
 
 
 def land(spark: SparkSession, args: Arguments) -> None:
@@ -178,7 +204,7 @@ def land(spark: SparkSession, args: Arguments) -> None:
 
 def recover(spark: SparkSession, args: Arguments) -> None:
     """Land the log rows that turned up behind the cursor of publish."""
-    log = OrderLog.at(spark, args.log).records.read_existing()
+    log = OrderLog.at(spark, args.log).records.existing().read()
     position = _cursor(spark, args).position()
     added = recover_missed_rows(log, Landing.at(spark, args.landing), position)
     print(f"rows recovered: {added.count()}")
@@ -187,8 +213,25 @@ def recover(spark: SparkSession, args: Arguments) -> None:
 def load(spark: SparkSession, args: Arguments) -> None:
     """Curate the landing rows past the cursor into the warehouse table and the Parquet folder."""
     _refuse_shared_state(spark, args, "checkpoint")
-    cursor = _cursor(spark, args)
-    _tell(load_increment(_landed(spark, args, cursor.position()), _store(spark, args), cursor))
+    store, cursor = _any_store(spark, args), _cursor(spark, args)
+    _tell(catch_up(_landed(spark, args, cursor.position()), store, cursor))
+
+
+def collect(spark: SparkSession, args: Arguments) -> None:
+    """Publish and land new records where the log and the landing table are in a database."""
+    log, table = (
+        DatabaseTable(args.database, name, dict(args.jdbc_option))
+        for name in (args.log_table, args.table)
+    )
+    landing = DatabaseLanding(table, BatchTable(spark, f"{args.state}/unusable", REJECTED_MESSAGE))
+    topic, invalid = Topic(spark, args.topic, args.chunk_size), _invalid_records(spark, args)
+    _tell(collect_in_database(log, topic, landing, invalid, _cursor(spark, args), args.now))
+
+
+def archive(spark: SparkSession, args: Arguments) -> None:
+    """Move the landing rows up to a time to the archive, as far as the load's cursor has come."""
+    until = archive_landing(Landing.at(spark, args.landing), _cursor(spark, args), args.until)
+    print(f"archived up to {until}")
 
 
 def run_flow(spark: SparkSession, args: Arguments) -> None:
@@ -198,9 +241,9 @@ def run_flow(spark: SparkSession, args: Arguments) -> None:
 
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
-    """Curate a past range afresh, as far as the load's cursor has come."""
-    landing, store = _landed(spark, args), _store(spark, args)
-    backfill_range(landing, store, args.since, args.until, args.clock, _load_position(spark, args))
+    """Curate a past range afresh. Later loads double none of its rows."""
+    _refuse_shared_state(spark, args, "checkpoint")
+    backfill_range(_landed(spark, args), _store(spark, args), args.since, args.until, args.clock)
 
 
 def repair(spark: SparkSession, args: Arguments) -> None:
@@ -223,7 +266,7 @@ def stream_land(spark: SparkSession, args: Arguments) -> None:
     """Keep moving log records over the topic into the landing table."""
     _, consumer = streams.stream_to_landing(
         OrderLog.at(spark, args.log).records.stream(),
-        Topic(spark, args.topic),
+        Topic(spark, args.topic, args.chunk_size),
         Landing.at(spark, args.landing, look_back=args.look_back),
         _invalid_records(spark, args),
         f"{args.state}/checkpoint",
@@ -240,7 +283,7 @@ def stream_curate(spark: SparkSession, args: Arguments) -> None:
     """Keep curating landing rows into the warehouse table and the Parquet folder."""
     _refuse_shared_state(spark, args, "cursor")
     landing = Landing.at(spark, args.landing).records.stream()
-    store, checkpoint = _store(spark, args), f"{args.state}/checkpoint"
+    store, checkpoint = _any_store(spark, args), f"{args.state}/checkpoint"
     streams.stream_curate(landing, store, checkpoint, _interval(args)).awaitTermination()
 
 
@@ -260,12 +303,8 @@ def watch(spark: SparkSession, args: Arguments) -> None:
 
 def alert_on_lag(spark: SparkSession, args: Arguments) -> None:
     """Keep appending an alert for each logged record that does not land within five minutes."""
-    log = OrderLog.at(spark, args.log).records.stream()
-    landing = Landing.at(spark, args.landing).records.stream()
-    overdue = alerts.landing_lag_alerts(log, landing, alerts.wall_clock(spark))
-    append_to_folder(
-        overdue, args.target, f"{args.state}/checkpoint", args.every
-    ).awaitTermination()
+    monitor = alerts.LagMonitor(Landing.at(spark, args.landing).records, args.target, args.state)
+    monitor.start(OrderLog.at(spark, args.log).records.stream(), args.every).awaitTermination()
 
 
 def refresh_dictionary(spark: SparkSession, args: Arguments) -> None:
@@ -286,17 +325,19 @@ def export_static(spark: SparkSession, args: Arguments) -> None:
 # Each command with its required and its optional options.
 COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, str]] = {
     query: ("data", "output work-dir set"),
-    load_extract: ("source log", "log-time"),
-    publish: ("log topic state", "now"),
+    load_extract: ("source log", "log-time multiline"),
+    publish: ("log topic state", "now chunk-size"),
     land: ("topic landing", "look-back"),
     recover: ("log landing state", ""),
-    load: (f"landing {_STORE}", _DATABASE),
+    collect: ("database topic state", "log-table table jdbc-option now chunk-size"),
+    load: ("landing folder state", f"{_ANY_WAREHOUSE} {_DATABASE}"),
+    archive: ("landing state until", ""),
     run_flow: ("source root warehouse log-time", ""),
     backfill: (f"landing {_STORE} since until", f"clock {_DATABASE}"),
     repair: (f"landing {_STORE}", _DATABASE),
     compact: ("folder target", ""),
-    stream_land: ("log topic landing state", "every once max-files look-back"),
-    stream_curate: (f"landing {_STORE}", "every once"),
+    stream_land: ("log topic landing state", "every once max-files chunk-size look-back"),
+    stream_curate: ("landing folder state", f"{_ANY_WAREHOUSE} every once"),
     watch: ("view landing target", "data every once"),
     alert_on_lag: ("log landing target state", "every"),
     refresh_dictionary: ("source target", ""),

@@ -46,6 +46,25 @@ class Folder:
         pattern = rf"/{re.escape(prefix)}(\d+){re.escape(suffix)}[,}}]"
         return sorted(int(number) for number in re.findall(pattern, listing))
 
+    def last_number(self, suffix: str, first: int = 1) -> int:
+        """The last of the entries ``<n><suffix>`` that count up from first, or first - 1.
+
+        Having no gaps, they are searched by doubling and halving, and never listed.
+        """
+        last, step = first - 1, 1
+        while self.exists(f"{last + step}{suffix}"):
+            last, step = last + step, 2 * step
+        while step := step // 2:
+            last += step * self.exists(f"{last + step}{suffix}")
+        return last
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that is not taken, in one step."""
+        target = self._child(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
+            raise FileExistsError(f"{self.path}/{new_name} was written by another run")
+
     def read_json(self, name: str) -> Any:
         """The content of a file that write_json wrote."""
         stream = self._fs.open(self._child(name))
@@ -59,14 +78,13 @@ class Folder:
 
     def write_bytes(self, name: str, content: bytes) -> None:
         """Add a new file, which appears whole or not at all."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by another run")
+        self.move(draft, name)
 
 
 class ScratchFolder(Folder):

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from waybill.functions.times import Instant, or_now
 from waybill.operators.increments import orders_between
 from waybill.operators.rejects import split_invalid
-from waybill.sources.topic import Topic
+from waybill.sources.topic import OrderedTopic, Topic
 from waybill.storage.cursor import Cursor, Increment
 from waybill.storage.tables import BatchTable
 
@@ -18,7 +18,11 @@ def fetch_orders(
 
 
 def publish_new_orders(
-    log: DataFrame, topic: Topic, rejects: BatchTable, cursor: Cursor, now: Instant | None = None
+    log: DataFrame,
+    topic: Topic | OrderedTopic,
+    rejects: BatchTable,
+    cursor: Cursor,
+    now: Instant | None = None,
 ) -> Increment | None:
     """Publish the valid records past the cursor, keep the invalid ones, and advance the cursor.
 

@@ -1,17 +1,23 @@
 """The regional report as it stood after each day's load."""
 
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, DecimalType
 
+from waybill.operators.increments import orders_between
+from waybill.operators.joins import among
 from waybill.operators.keys import latest_per_key
 from waybill.operators.orders import VERSION, delivered_versions, with_reviews
 from waybill.operators.sums import as_scorecard, scorecard_terms, state_sums, summed
-from waybill.schemas import DOUBLE, LONG, TEXT, TIME, layout
-from waybill.storage.journal import Journal
-from waybill.storage.tables import BatchTable
+from waybill.schemas import LONG, TEXT, TIME, layout
+from waybill.scratch import materialize, scratch_scope
+from waybill.storage.cursor import Cursor, Increment
+from waybill.storage.tables import KeyedTable, SnapshotTable, no_rows
+
+# The load date given to what earlier runs have stored.
+_BEFORE = date(1970, 1, 1)
 
 
 def _reigns(versions: DataFrame) -> DataFrame:
@@ -22,51 +28,51 @@ def _reigns(versions: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("order_id").orderBy("load_date")
     version = F.struct(*VERSION)
     leaders = versions.withColumn("_leads", version == F.max(version).over(by_day)).where("_leads")
-    replaced_on = F.lead("load_date").over(by_day)
-    return leaders.withColumn("replaced_on", replaced_on).drop("_leads", *VERSION)
-
-
-def _reports(
-    versions: DataFrame, sellers: DataFrame, reviews: DataFrame, days: list[date]
-) -> DataFrame:
-    """The report of each day. Orders are summed once per span of days, not once per day."""
-    span = ("load_date", "replaced_on")
-    terms = with_reviews(_reigns(versions), reviews).select("seller_ids", *span, *scorecard_terms())
-    covered = F.filter(
-        F.lit(days),
-        lambda day: (day >= F.col("load_date")) & ~(day >= F.col("replaced_on")).eqNullSafe(True),
+    return leaders.withColumn("replaced_on", F.lead("load_date").over(by_day)).drop("_leads")
+
+
+def _changes(reigns: DataFrame, sellers: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per state and day, what new versions add to the sums less what replaced ones take back."""
+    exact = F.col("review_score").cast("decimal(26, 16)")
+    terms = with_reviews(reigns, reviews).withColumn("review_score", exact)
+    events = F.expr("stack(2, load_date, 1, replaced_on, -1) AS (day, sign)")
+    terms = terms.select("seller_ids", events, *scorecard_terms()).where("day IS NOT NULL")
+    signed = {name: F.expr(f"if(sign > 0, {name}, -{name})") for name in terms.columns[3:]}
+    terms = terms.withColumns(signed).drop("sign").withColumnRenamed("day", "load_date")
+    return state_sums(terms, sellers, "load_date")
+
+
+def _fingerprint(sellers: DataFrame, reviews: DataFrame) -> str:
+    """A checksum, which needs no shuffle, of all that the report takes from the two tables."""
+    hashes = sellers.select(F.xxhash64("seller_id", "seller_state").alias("hash")).union(
+        reviews.select(F.xxhash64("review_id", "order_id", "review_score"))
     )
-    daily = state_sums(terms, sellers, *span).withColumn("load_date", F.explode(covered))
-    key = ("load_date", "seller_state")
-    return as_scorecard(summed(daily.drop("replaced_on"), *key), *key)
+    return str(hashes.agg(F.sum(F.col("hash").cast("decimal(28, 0)"))).first()[0])
 
 
 class DailyScorecard:
-    """Stores one report per load date. Reports that are stored never change.
+    """Stores one report per load date. The newest date stays open, and earlier ones never change.
 
-    Landing rows are read once: each day leaves behind only the latest version of each order.
+    A run reads the landing rows past its cursor, looks up only the orders and reviews that they
+    touch, and adds the differences to the last sums. If the sellers or reviews have changed in the
+    meantime, it sums all orders afresh, so the newest report is always that of the whole table.
     """
 
-    VERSIONS = layout(
-        order_id=TEXT,
-        load_date=DateType(),
-        log_time=TIME,
-        id=LONG,
-        delivery_time=LONG,
-        seller_ids=TEXT,
-    )
-    REPORTS = layout(
+    ORDERS = layout(order_id=TEXT, log_time=TIME, id=LONG, delivery_time=LONG, seller_ids=TEXT)
+    SUMS = layout(
         load_date=DateType(),
         seller_state=TEXT,
         orders=LONG,
-        avg_delivery_days=DOUBLE,
-        avg_review_score=DOUBLE,
+        hours=LONG,
+        scored_orders=LONG,
+        score=DecimalType(38, 16),
+        fingerprint=TEXT,
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self._versions = BatchTable(spark, f"{path}/versions", self.VERSIONS)
-        self._reports = BatchTable(spark, f"{path}/reports", self.REPORTS)
-        self._runs = Journal(spark, f"{path}/runs")
+        self._orders = KeyedTable(spark, f"{path}/orders", self.ORDERS, ["order_id"])
+        self._sums = SnapshotTable(spark, f"{path}/sums")
+        self._cursor = Cursor(spark, f"{path}/cursor")
 
     def refresh(
         self,
@@ -75,30 +81,46 @@ class DailyScorecard:
         reviews: DataFrame,
         through: date | None = None,
     ) -> None:
-        """Add the reports of the load dates after the last reported one.
-
-        ``through`` is the last date whose load is complete, by default the last in landing.
-        """
-        dated = landing.withColumn("load_date", F.to_date("load_timestamp"))
-        if unfinished := self._runs.interrupted():
-            self._report(unfinished, dated, sellers, reviews)
-        run = self._runs.last_begun()
-        waiting = dated.where(F.col("load_date") > self._runs.plan(run)[-1]) if run else dated
-        if through:
-            waiting = waiting.where(F.col("load_date") <= through)
-        days = waiting.agg(F.sort_array(F.collect_set("load_date"))).first()[0]
-        if days:
-            self._runs.begin(run + 1, [day.isoformat() for day in days])
-            self._report(run + 1, dated, sellers, reviews)
-
-    def _report(self, run: int, dated: DataFrame, sellers: DataFrame, reviews: DataFrame) -> None:
-        days = [date.fromisoformat(day) for day in self._runs.plan(run)]
-        loaded = dated.where(F.col("load_date").between(days[0], days[-1]))
+        """Take in the rows loaded since the last call, if wanted only up to the date through."""
+        if unfinished := self._cursor.interrupted():
+            self._report(unfinished, landing, sellers, reviews)
+        end = through and datetime.combine(through, time.max)
+        if increment := self._cursor.claim(landing, "load_timestamp", end):
+            self._report(increment, landing, sellers, reviews)
+
+    def _sums_before(self, batch: int) -> DataFrame:
+        return self._sums.read(batch - 1) if batch else no_rows(self._sums.spark, self.SUMS)
+
+    @scratch_scope()
+    def _report(
+        self, run: Increment, landing: DataFrame, sellers: DataFrame, reviews: DataFrame
+    ) -> None:
+        batch, day, fingerprint = run.run_no - 1, F.col("load_date"), _fingerprint(sellers, reviews)
+        loaded = orders_between(landing, run.since, run.until, "load_timestamp")
+        loaded = loaded.withColumn("load_date", F.to_date("load_timestamp"))
+        days = loaded.agg(F.sort_array(F.collect_set(day))).first()[0]
         versions = delivered_versions(loaded, "load_date", "seller_ids")
-        self._versions.append(latest_per_key(versions, ["order_id", "load_date"], VERSION), run)
-        self._reports.append(_reports(self._versions.read(), sellers, reviews, days), run)
-        self._runs.finish(run)
+        versions = materialize(latest_per_key(versions, ["order_id", "load_date"], VERSION))
+
+        earlier = self._sums_before(batch)
+        carried = earlier.where((day == run.since.date()) & (F.col("fingerprint") == fingerprint))
+        touched = None if carried.isEmpty() else materialize(versions.select("order_id").distinct())
+        held = self._orders.read(touched, before=batch).withColumn("load_date", F.lit(_BEFORE))
+        reigns = materialize(_reigns(held.unionByName(versions)))
+        self._orders.merge(reigns.where((day > _BEFORE) & F.isnull("replaced_on")), batch)
+        if touched is None:
+            terms = _changes(reigns, sellers, reviews)
+        else:
+            terms = _changes(reigns, sellers, among(reviews, touched, ["order_id"]))
+            terms = terms.where(day > _BEFORE).unionByName(carried.drop("fingerprint"))
+
+        in_force = F.explode(F.filter(F.lit(days), lambda reported: reported >= day))
+        sums = summed(terms.withColumn("load_date", in_force), "load_date", "seller_state")
+        sums = sums.where("orders > 0").withColumn("fingerprint", F.lit(fingerprint))
+        self._sums.replace(earlier.where(day < days[0]).unionByName(sums), batch)
+        self._cursor.commit(run)
 
     def read(self) -> DataFrame:
         """All stored reports, one row per load date and seller state."""
-        return self._reports.read()
+        sums = self._sums_before(self._sums.next_version())
+        return as_scorecard(sums, "load_date", "seller_state")

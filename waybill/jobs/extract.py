@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.times import Instant, or_now
-from waybill.operators.csv_lines import IS_DATA_LINE
+from waybill.operators.csv_lines import IS_DATA_LINE, join_quoted_lines
 from waybill.operators.extract import order_fields, stamp_arrival, type_orders
 from waybill.operators.rejects import split_rejects
 from waybill.schemas import RECORD, REJECTED_LINE
-from waybill.scratch import cached
+from waybill.scratch import cached, materialize, scratch_scope
 from waybill.storage.journal import Journal
 from waybill.storage.tables import BatchTable
 
@@ -27,7 +27,7 @@ class OrderLog:
     def at(cls, spark: SparkSession, path: str) -> "OrderLog":
         """Open the log at a path. It is created by its first load."""
         return cls(
-            BatchTable(spark, f"{path}/records", RECORD),
+            BatchTable(spark, f"{path}/records", RECORD, tracked=["log_time"]),
             BatchTable(spark, f"{path}/rejects", REJECTED_LINE),
             Journal(spark, f"{path}/loads"),
         )
@@ -42,12 +42,18 @@ class Tally:
     skipped: int
 
 
-def append_order_log(lines: DataFrame, log: OrderLog, log_time: Instant | None = None) -> Tally:
+@scratch_scope()
+def append_order_log(
+    lines: DataFrame, log: OrderLog, log_time: Instant | None = None, multiline: bool = False
+) -> Tally:
     """Parse, type and stamp extract lines, append them to the log, and keep the faulty ones.
 
     The log time, in whole seconds, names the load. Repeating a load under it adds nothing, and
-    other lines are refused under it, since the collector's cursor may already have passed.
+    other lines are refused under it, since the collector's cursor may already have passed. With
+    multiline, quoted fields may hold line breaks, and a record counts as the line that begins it.
     """
+    if multiline:
+        lines = materialize(join_quoted_lines(lines))
     log_time = or_now(log_time)
     load = int(log_time.timestamp())
     content = lines.selectExpr(

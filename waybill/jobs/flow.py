@@ -32,8 +32,8 @@ class OrderFlow:
         Each stage knows what it has done, so after a stop the same call picks up the rest.
         """
         append_order_log(lines, self.log, log_time)
-        publish_new_orders(
-            self.log.records.read(), self.topic, self.invalid_records, self.collector_cursor
-        )
+        logged = self.log.records.read_after("log_time", self.collector_cursor.position())
+        publish_new_orders(logged, self.topic, self.invalid_records, self.collector_cursor)
         land_topic(self.topic, self.landing)
-        return load_increment(self.landing.records.read(), self.store, self.load_cursor)
+        landed = self.landing.records.read_after("load_timestamp", self.load_cursor.position())
+        return load_increment(landed, self.store, self.load_cursor)

@@ -3,26 +3,48 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.functions.times import Instant, or_now
+from waybill.functions.times import Instant, or_now, to_utc
 from waybill.operators.extract import stamp_arrival
 from waybill.operators.increments import orders_between
+from waybill.operators.joins import null_safe_join
 from waybill.operators.keys import Order, first_per_key, first_published, new_rows_only
 from waybill.operators.messages import first_logged, flatten_messages
 from waybill.operators.ordering import with_row_number
 from waybill.operators.rejects import split_rejects
 from waybill.schemas import INT, LANDING, RECORD_KEY, REJECTED_MESSAGE
-from waybill.scratch import cached, materialize, scratch_scope
+from waybill.scratch import materialize, scratch_scope
 from waybill.sources.topic import Topic
-from waybill.storage.tables import BatchTable
+from waybill.storage.cursor import FIRST_CURSOR, Cursor
+from waybill.storage.journal import Journal
+from waybill.storage.tables import BatchTable, SnapshotTable
+
+# After this many pulls their keys are gathered into the one narrow table of all landed keys.
+PULLS_PER_KEY_TABLE = 48
+
+
+class LandingTarget(Protocol):
+    """Where messages can land: a Landing in a folder, or a table in a database."""
+
+    rejects: BatchTable
+
+    def held_keys(self, keys: Sequence[str], now: datetime) -> DataFrame:
+        """The keys that must not land again."""
+
+    def last_id(self) -> int:
+        """The greatest id so far, or 0."""
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Store new rows, and return them as stored."""
 
 
 @dataclass(frozen=True)
 class Landing:
-    """The landing table, and the messages that could not be stored in it.
+    """The landing table, its archive, and the messages that could not be stored in it.
 
     Each pull is checked against all landed keys. Where the bus is known not to redeliver after
     some time, ``look_back`` limits the check, and so the cost of a pull, to that much load time.
@@ -30,6 +52,9 @@ class Landing:
 
     records: BatchTable
     rejects: BatchTable
+    key_table: SnapshotTable
+    gatherings: Journal
+    archivings: Journal
     look_back: timedelta | None = None
 
     @classmethod
@@ -41,27 +66,70 @@ class Landing:
         look_back: timedelta | None = None,
     ) -> "Landing":
         """Open the table at a path. A new one can start with the rows of an older table."""
-        records = BatchTable(spark, f"{path}/records", LANDING)
+        records = BatchTable(spark, f"{path}/records", LANDING, tracked=("load_timestamp", "id"))
         if start_with is not None:
             records.append(start_with, batch=0)
-        return cls(records, BatchTable(spark, f"{path}/rejects", REJECTED_MESSAGE), look_back)
+        return cls(
+            records,
+            BatchTable(spark, f"{path}/rejects", REJECTED_MESSAGE),
+            SnapshotTable(spark, f"{path}/keys", slots=2),
+            Journal(spark, f"{path}/gatherings"),
+            Journal(spark, f"{path}/archivings"),
+            look_back,
+        )
 
-    def remembered(self, now: datetime) -> DataFrame:
-        """The rows whose keys must not land again."""
-        since = None if self.look_back is None else now - self.look_back
-        return orders_between(self.records.read(), since, None, "load_timestamp")
+    def held_keys(self, keys: Sequence[str], now: datetime) -> DataFrame:
+        """The keys that must not land again. Of record keys, only a few batches are opened."""
+        if self.look_back is not None:
+            return self.records.read_after("load_timestamp", now - self.look_back).select(*keys)
+        if tuple(keys) != RECORD_KEY:
+            return self.records.read().select(*keys)
+        gathered, end = self.key_table.next_version(), self.records.next_batch()
+        start = self.gatherings.plan(gathered) if gathered else 0
+        held = self.records.read(range(start, end)).select(*keys)
+        held = held.union(self.key_table.read()) if gathered else held
+        if end - start < PULLS_PER_KEY_TABLE:
+            return held
+        if not self.gatherings.is_begun(gathered + 1):
+            self.gatherings.begin(gathered + 1, end)
+        return self.key_table.replace(held)
 
     def last_id(self) -> int:
-        """The greatest id so far. It is in the last batch, unless that is empty."""
-        batches = self.records.batches()
-        for searched in (batches[-1:], batches):
-            if (greatest := self.records.read(searched).agg(F.max("id")).first()[0]) is not None:
-                return greatest
-        return 0
+        return self.records.greatest("id") or 0
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Store a pull. Batch 0 is left to the rows that a table may start with."""
+        return self.records.read([self.records.append(rows, max(1, self.records.next_batch()))])
 
     def added_since_start(self) -> DataFrame:
         """The rows that have landed in a table that was started with older ones."""
-        return self.records.read(self.records.batches()[1:])
+        return self.records.read(range(1, self.records.next_batch()))
+
+    def archived_until(self) -> datetime:
+        """The load time up to which rows are archived."""
+        last = self.archivings.last_begun()
+        return to_utc(self.archivings.plan(last)) if last else FIRST_CURSOR
+
+    def live(self) -> DataFrame:
+        """The rows that are not archived. ``records`` reads both kinds, as a backfill needs to."""
+        return self.records.read_after("load_timestamp", self.archived_until())
+
+    def archived(self) -> DataFrame:
+        return orders_between(self.records.read(), None, self.archived_until(), "load_timestamp")
+
+
+def archive_landing(landing: Landing, load_cursor: Cursor, cutoff: Instant) -> datetime:
+    """Archive the rows up to cutoff that the load has passed, and return how far that is.
+
+    Batches are moved and not rewritten, so a stop can neither lose nor double rows, and their keys
+    stay held. The files of a batch that straddles the time follow once a later call passes it.
+    Streams of the table must have read the rows by then.
+    """
+    until = min(to_utc(cutoff), load_cursor.position())
+    if until > landing.archived_until():
+        landing.archivings.begin(landing.archivings.last_begun() + 1, until.isoformat())
+    landing.records.archive("load_timestamp", landing.archived_until())
+    return landing.archived_until()
 
 
 def keep_rejects(unusable: DataFrame, rejects: BatchTable) -> None:
@@ -72,7 +140,7 @@ def keep_rejects(unusable: DataFrame, rejects: BatchTable) -> None:
 
 def append_landing(
     messages: DataFrame,
-    landing: Landing,
+    landing: LandingTarget,
     loaded_at: Instant | None = None,
     keys: Sequence[str] = RECORD_KEY,
     prefer: Order | None = None,
@@ -80,21 +148,25 @@ def append_landing(
     """Append the flattened messages whose keys have not landed, and return the added rows.
 
     Of several messages with one key the least by ``prefer`` lands, by default the first
-    published. Added rows continue the table's ids in the order of their ack ids.
+    published. Added rows continue the table's ids in the order of their ack ids. The pull is staged
+    once, only its new keys are sorted, and if it has none, no batch is stored.
     """
-    loaded_at = or_now(loaded_at)
-    messages = messages.withColumn("data", F.when(F.isnotnull("reason"), F.col("data")))
-    with scratch_scope(), cached(messages):
-        usable, unusable = split_rejects(messages)
-        firsts = materialize(first_per_key(usable.drop("data"), keys, prefer or first_published()))
+    loaded_at, is_unusable = or_now(loaded_at), F.isnotnull("reason")
+    # An unusable message has no key to go by, so each delivery of one is a group of its own.
+    delivery = F.when(is_unusable, F.struct(*REJECTED_MESSAGE.names))
+    marked = messages.withColumn("_delivery", delivery).drop("data")
+    firsts = first_per_key(marked, [*keys, "_delivery"], prefer or first_published())
+    with scratch_scope():
+        usable, unusable = split_rejects(materialize(firsts))
         if not unusable.isEmpty():
-            keep_rejects(unusable, landing.rejects)
-        unseen = new_rows_only(firsts, landing.remembered(loaded_at), keys)
-        added = with_row_number(unseen, ["ack_id", *keys], "id").withColumns(
+            keep_rejects(unusable.select("_delivery.*"), landing.rejects)
+        offered = usable.select(*dict.fromkeys(["ack_id", *keys]))
+        unseen = new_rows_only(offered, landing.held_keys(keys, loaded_at), keys)
+        ids = with_row_number(unseen, offered.columns, "id")
+        added = null_safe_join(usable, ids, offered.columns, "inner").withColumns(
             {"id": F.col("id") + landing.last_id(), "delivery_attempt": F.lit(None).cast(INT)}
         )
-        batch = landing.records.append(stamp_arrival(added, "load_timestamp", loaded_at))
-    return landing.records.read([batch])
+        return landing.add(stamp_arrival(added, "load_timestamp", loaded_at))
 
 
 def land_messages(
@@ -104,13 +176,13 @@ def land_messages(
     return append_landing(flatten_messages(envelopes), landing, loaded_at)
 
 
-def land_topic(topic: Topic, landing: Landing) -> int:
+def land_topic(topic: Topic, landing: LandingTarget, loaded_at: Instant | None = None) -> int:
     """Land and acknowledge every waiting batch of a topic, and return how many there were.
 
     The messages of a batch share their publish time, so the record logged first wins its key.
     """
     pulls = 0
     for envelopes in topic.pulls():
-        append_landing(flatten_messages(envelopes), landing, prefer=first_logged())
+        append_landing(flatten_messages(envelopes), landing, loaded_at, prefer=first_logged())
         pulls += 1
     return pulls

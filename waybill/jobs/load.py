@@ -6,12 +6,14 @@ from waybill.functions.times import Instant
 from waybill.operators.curation import curate_orders
 from waybill.operators.increments import in_range, orders_between
 from waybill.storage.cursor import Cursor, Increment
-from waybill.storage.sinks import CuratedStore
+from waybill.storage.sinks import AppendOnlyStore, CuratedStore
 
 BACKFILL_CLOCKS = ("publish_time", "load_timestamp")
 
 
-def load_increment(landing: DataFrame, store: CuratedStore, cursor: Cursor) -> Increment | None:
+def load_increment(
+    landing: DataFrame, store: CuratedStore | AppendOnlyStore, cursor: Cursor
+) -> Increment | None:
     """One scheduled run: curate the rows past the cursor, write both sinks, advance the cursor.
 
     Returns the range that was loaded, or None if the run had nothing to do.
@@ -19,13 +21,21 @@ def load_increment(landing: DataFrame, store: CuratedStore, cursor: Cursor) -> I
     increment = cursor.claim(landing, "load_timestamp")
     if increment:
         rows = orders_between(landing, increment.since, increment.until, "load_timestamp")
-        store.write_fanout(curate_orders(rows), increment.run_no)
+        store.write_fanout(curate_orders(rows), increment.run_no, increment)
         cursor.commit(increment)
     else:
         store.declare(curate_orders(landing))
     return increment
 
 
+def catch_up(
+    landing: DataFrame, store: CuratedStore | AppendOnlyStore, cursor: Cursor
+) -> Increment | None:
+    """Finish a stopped run, if there is one, then load what is new. Returns the last range."""
+    resumed = cursor.interrupted() and load_increment(landing, store, cursor)
+    return load_increment(landing, store, cursor) or resumed
+
+
 def backfill_range(
     landing: DataFrame,
     store: CuratedStore,
@@ -36,8 +46,9 @@ def backfill_range(
 ) -> None:
     """Replace the stored rows of a past range by curating that range afresh.
 
-    Only the load dates that the range touches are rewritten, and no cursor moves. Where a
-    scheduled load will go on, pass its position as loaded_until: it appends all later rows itself.
+    Only the load dates that the range touches are rewritten, and no cursor moves. Rows that the
+    scheduled load has yet to reach are stored too, unless loaded_until leaves them to it. Either
+    way that load will not double them.
     """
     if clock not in BACKFILL_CLOCKS:
         raise ValueError(f"clock must be one of {BACKFILL_CLOCKS}, not {clock!r}")

@@ -6,7 +6,7 @@ from pyspark.sql.types import BooleanType
 
 from waybill.operators.curation import drop_incomplete
 from waybill.operators.history import status_periods, status_sightings
-from waybill.operators.joins import matching
+from waybill.operators.joins import among
 from waybill.operators.keys import latest_per_key
 from waybill.schemas import DELIVERED, INT, TEXT, TIME, layout
 from waybill.scratch import materialize, scratch_scope
@@ -85,9 +85,10 @@ class StatusHistory:
         """Take in an increment and work out the periods anew for the orders that it touches."""
         self._sightings.append(status_sightings(records))
         for batch in range(self._periods.next_batch(), self._sightings.next_batch()):
-            touched = self._sightings.read([batch]).select("order_id").distinct()
-            theirs = matching(self._sightings.read(), touched, ["order_id"])
-            self._periods.merge(status_periods(status_sightings(theirs)), batch)
+            with scratch_scope():
+                touched = materialize(self._sightings.read([batch]).select("order_id").distinct())
+                theirs = among(self._sightings.read(), touched, ["order_id"])
+                self._periods.merge(status_periods(status_sightings(theirs)), batch)
 
     def read(self) -> DataFrame:
         """The periods of all orders."""

@@ -4,12 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waybill.operators.ordering import with_running_totals
 from waybill.operators.row_work import with_parsed
 
 IS_DATA_LINE = r"line_no > 1 AND line_text NOT IN ('', '\r')"
 DIALECT = {"escape": '"'}
 # One field: a quoted part if it starts with a quote, then everything up to the next comma.
 _FIELD = r'(?>"(?:[^"]++|"")*+"?)?+[^,]*+'
+# Any number of whole fields, and then one whose quote is still open at the end.
+_ENDS_IN_QUOTES = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+
+
+def join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Put the lines of each record together, under the number of its first line.
+
+    Whether a line starts inside quotes depends on all the lines before it, and yet no task reads a
+    whole file. Each line either sets that state, keeps it or flips it. So the state after a line is
+    the parity of the flips since the last line that set it, which running totals give.
+    """
+    from_outside = F.col("line_text").rlike(_ENDS_IN_QUOTES)
+    from_inside = F.concat(F.lit('"'), "line_text").rlike(_ENDS_IN_QUOTES)
+    file, order = ["file_name"], ["line_no"]
+    effects = {"flips": from_outside, "sets": from_outside == from_inside}
+    marks = lines.select(*file, *order, *[e.cast("int").alias(name) for name, e in effects.items()])
+    marks = with_running_totals(marks, file, order, {"stretch": "sets"})
+    marks = with_running_totals(marks, [*file, "stretch"], order, {"flipped": "flips"})
+    marks = marks.selectExpr(*file, *order, "1 - flipped % 2 AS ends")
+    marks = with_running_totals(marks, file, order, {"ended": "ends"})
+    records = lines.join(marks, [*file, *order]).groupBy(*file, F.expr("ended - ends"))
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+    text = F.array_join(parts["line_text"], "\n").alias("line_text")
+    return records.agg(F.min("line_no").alias("line_no"), text).select(*lines.columns)
 
 
 def parse_lines(lines: DataFrame, layout: StructType) -> DataFrame:

@@ -32,11 +32,13 @@ def with_row_number(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number the rows from 1 without gaps. The order must leave no ties."""
     ranged = _in_ranges(rows, order)
     sizes = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.min("_place").alias("first"))
-    rows_before = F.coalesce(F.sum("size").over(_earlier_ranges()), F.lit(0))
-    shifts = sizes.select("_range", (rows_before + 1 - F.col("first")).alias("_shift"))
     # There is one shift per shuffle partition, however many rows there are.
-    numbered = ranged.join(F.broadcast(shifts), "_range")
-    return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
+    shifts, next_number = [0], 1
+    for number, size, first in sorted(sizes.collect()):
+        shifts[number:] = [0] * (number - len(shifts)) + [next_number - first]
+        next_number += size
+    shift = F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})[_range]")
+    return ranged.select(*rows.columns, (F.col("_place") + shift).alias(name))
 
 
 def with_running_totals(

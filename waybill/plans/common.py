@@ -1,12 +1,15 @@
 """What the named queries share: their default dates and the place where they store things."""
 
+import atexit
 import hashlib
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from waybill.functions.times import Instant
 from waybill.scratch import scratch_dir
-from waybill.storage.cursor import Cursor
+from waybill.storage.cursor import FIRST_CURSOR, Cursor
 from waybill.storage.sinks import CuratedStore
 from waybill.storage.tables import BatchTable, SnapshotTable
 
@@ -25,6 +28,13 @@ class Workspace:
         self.root = str(work_dir).rstrip("/") if work_dir else scratch_dir(spark, "work")
         digest = hashlib.sha256(self.root.encode()).hexdigest()
         self.warehouse_table = f"curated_orders_{digest[:16]}"
+        if not work_dir and spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(self._forget_table)
+
+    def _forget_table(self) -> None:
+        """Scratch files go with the application, so a lasting catalog must not list them."""
+        if SparkContext._active_spark_context is self.spark.sparkContext:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.warehouse_table}")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -32,8 +42,8 @@ class Workspace:
     def curated_store(self) -> CuratedStore:
         return CuratedStore.under(self.spark, self.path("curated"), self.warehouse_table)
 
-    def cursor(self) -> Cursor:
-        return Cursor(self.spark, self.path("cursor"))
+    def cursor(self, starts_at: Instant = FIRST_CURSOR) -> Cursor:
+        return Cursor(self.spark, self.path("cursor"), starts_at)
 
     def batches(self, name: str, schema: StructType) -> BatchTable:
         return BatchTable(self.spark, self.path(name), schema)

@@ -1,12 +1,15 @@
 """From the shop's tables and CSV extracts, through the log and the bus, to the landing table."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill import schemas
 from waybill.functions.times import Instant
-from waybill.jobs import recover
+from waybill.jobs import land, recover
 from waybill.jobs.collect import fetch_orders, publish_new_orders
+from waybill.jobs.drain import Drain
 from waybill.jobs.extract import OrderLog, append_order_log
 from waybill.jobs.flow import OrderFlow
 from waybill.jobs.land import Landing, keep_rejects, land_messages
@@ -18,7 +21,8 @@ from waybill.plans.common import AS_OF, COLLECTOR_CURSOR, PULLED_AT, Workspace
 from waybill.reports.regional import scorecard_with_arrivals
 from waybill.schemas import RECORD_KEY
 from waybill.sources.marketplace import Marketplace
-from waybill.sources.topic import Topic
+from waybill.sources.replay import daily_slices
+from waybill.sources.topic import OrderedTopic, Topic
 
 
 def build_order_view(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -95,6 +99,46 @@ def land_order_messages(
     return land_messages(shop.messages, landing, loaded_at).drop("id", "delivery_attempt")
 
 
+def drain_topic_backlog(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    chunk_size: int = 1_000,
+    pull_size: int = 10_000,
+    bus_format: str = "parquet",
+    bus_options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Publish the log behind the waiting messages, land them all, and tell what became of each."""
+    shop, work = Marketplace(spark, data_dir), Workspace(spark, work_dir)
+    topic = OrderedTopic(spark, work.path("topic"), chunk_size, bus_format, bus_options)
+    waiting = shop.messages.distinct().join(shop.arrivals, "ack_id", "left")
+    topic.forward(waiting, keys.nulls_last("arrived_at", "ack_id"), batch=0)
+    invalid = work.batches("rejects", schemas.REJECTED_RECORD)
+    publish_new_orders(shop.log, topic, invalid, work.cursor(), AS_OF)
+    drain = Drain(spark, work.path("drain"))
+    drain.run(topic, Landing.at(spark, work.path("landing"), start_with=shop.landing), pull_size)
+    return drain.receipts.read()
+
+
+def archive_landing(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    loaded_until: Instant = "2024-03-13",
+    cutoff: Instant = "2024-03-14",
+) -> DataFrame:
+    """Archive old rows of a copy of the landing table, land the waiting messages, and list both."""
+    shop, work = Marketplace(spark, data_dir), Workspace(spark, work_dir)
+    landing = Landing.at(spark, work.path("landing"))
+    for batch, day in enumerate(daily_slices(shop.landing, "load_timestamp")):
+        landing.records.append(day, batch)
+    land.archive_landing(landing, work.cursor(starts_at=loaded_until), cutoff)
+    land_messages(shop.messages, landing, PULLED_AT)
+    shown = ("ack_id", "load_timestamp", "publish_time", "log_time", *RECORD_KEY)
+    archived = landing.archived().selectExpr("'archive' AS store", *shown)
+    return archived.union(landing.live().selectExpr("'live'", *shown))
+
+
 def message_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the waiting messages that are unusable, with the stage at which each fails."""
     _, unusable = rejects.split_rejects(flatten_messages(Marketplace(spark, data_dir).messages))

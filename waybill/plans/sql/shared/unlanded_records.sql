@@ -1,16 +1,6 @@
 -- The first logged valid record of each key that has not landed, in the landing table's types.
 SELECT * EXCLUDE (place)
-FROM (
-    SELECT * EXCLUDE (errors) REPLACE (
-        nullif(order_id, '') AS order_id, nullif(customer_id, '') AS customer_id,
-        nullif(order_status, '') AS order_status, nullif(payment_type, '') AS payment_type,
-        payment_value::DECIMAL(12, 4) AS payment_value, price::DECIMAL(12, 4) AS price,
-        freight_value::DECIMAL(12, 4) AS freight_value,
-        coalesce(replace(to_json(seller_ids)::VARCHAR, '","', '", "'), 'null') AS seller_ids
-    )
-    FROM ordered_log
-    WHERE errors = ''
-) AS m
+FROM landable_records AS m
 WHERE NOT EXISTS (
     SELECT 1 FROM order_landing AS l
     WHERE l.order_id IS NOT DISTINCT FROM m.order_id

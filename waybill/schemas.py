@@ -86,6 +86,7 @@ LANDING = layout(
     delivery_attempt=INT,
 )
 ENVELOPE = layout(ack_id=TEXT, message=layout(data=TEXT, publish_time=TIME, ordering_key=TEXT))
+ARRIVAL = layout(ack_id=TEXT, arrived_at=TIME)
 LINE = layout(file_name=TEXT, line_no=LONG, line_text=TEXT)
 
 REJECTED_LINE = layout(file_name=TEXT, line_no=LONG, reason=TEXT, line_text=TEXT)

@@ -11,3 +11,10 @@ def estimated_bytes(rows: DataFrame) -> int:
 def file_count(rows: DataFrame) -> int:
     """How many files the rows come from. ``inputFiles`` would fetch their names one by one."""
     return len(rows._jdf.inputFiles())
+
+
+def reads_only_files(rows: DataFrame) -> bool:
+    """Whether every source of the rows is a scan of files."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    kinds = (leaves.apply(place).getClass().getSimpleName() for place in range(leaves.size()))
+    return all(kind == "FileSourceScanExec" for kind in kinds)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.folder import Folder
-from waybill.operators.csv_lines import DIALECT
+from waybill.operators.csv_lines import DIALECT, join_quoted_lines
 from waybill.operators.extract import order_fields
 from waybill.scratch import materialize
 
@@ -34,9 +34,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(shifts, block).select("file_name", line_no, "line_text")
 
 
-def read_order_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The 18 fields, as text, of every order line in the extract files of a folder."""
-    return order_fields(read_lines(spark, path))
+def read_order_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """The 18 fields, as text, of every order line in the extract files of a folder.
+
+    With multiline, quoted fields may hold line breaks. Large files are still read by many tasks.
+    """
+    lines = read_lines(spark, path)
+    return order_fields(join_quoted_lines(lines) if multiline else lines)
 
 
 def write_dimension(rows: DataFrame, path: str) -> None:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import ArrayType, DataType, TimestampNTZType
 from waybill.functions.json_text import json_strings
 from waybill.functions.times import Instant, to_utc
 from waybill.operators.increments import orders_between
-from waybill.schemas import TEXT, TIME, types_of
+from waybill.schemas import LIST_COLUMNS, TEXT, TIME, types_of
 
 ROWS_PER_TRIP = 10_000
 # The database's times have no zone. Read as Spark's usual timestamps, they would take the JVM's.
@@ -49,6 +50,34 @@ def _sql_time(value: Instant) -> str:
     return f"{{ts '{to_utc(value):%Y-%m-%d %H:%M:%S.%f}'}}"
 
 
+def _sql_range(clock: str, since: Instant, until: Instant | None) -> str:
+    after = f'"{clock}" > {_sql_time(since)}'
+    return after if until is None else f'{after} AND "{clock}" <= {_sql_time(until)}'
+
+
+def _span(spark: SparkSession, table: DatabaseTable, column: str, wanted: str) -> tuple:
+    """The least and the greatest value of a column among the wanted rows, by the database."""
+    span = f'SELECT MIN("{column}") AS low, MAX("{column}") AS high FROM {table.name}'
+    return table.reader(spark).load(query=f"{span} WHERE {wanted}").collect()[0]
+
+
+def _with_lists(rows: DataFrame, *names: str) -> DataFrame:
+    """Read back the lists that were stored as JSON."""
+    kinds = types_of(rows.schema)
+    return rows.withColumns({name: json_strings(name) for name in names if kinds.get(name) == TEXT})
+
+
+def read_jdbc_log(
+    spark: SparkSession, table: DatabaseTable, since: Instant, until: Instant, connections: int = 8
+) -> DataFrame:
+    """The log rows with ``since < log_time <= until``, each connection reading one period."""
+    low, high = _span(spark, table, "log_time", _sql_range("log_time", since, until))
+    cuts = [low + (high - low) * n / connections for n in range(1, connections)] if low else []
+    periods = [_sql_range("log_time", *ends) for ends in pairwise([since, *cuts, until])]
+    rows = table.reader(spark).jdbc(table.url, table.name, predicates=periods)
+    return _with_lists(_retyped(rows, ZONELESS, TIME), *LIST_COLUMNS)
+
+
 def read_jdbc_increment(
     spark: SparkSession,
     table: DatabaseTable,
@@ -63,18 +92,11 @@ def read_jdbc_increment(
     The database filters the rows, and it also reports the span of ``split_by`` among them. Cutting
     up that serial number shares the rows evenly even when most were loaded in the same instant.
     """
-    wanted = f'"{clock}" > {_sql_time(since)}'
-    if until is not None:
-        wanted += f' AND "{clock}" <= {_sql_time(until)}'
-    span = f'SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {table.name}'
-    low, high = table.reader(spark).load(query=f"{span} WHERE {wanted}").collect()[0]
-
+    low, high = _span(spark, table, split_by, _sql_range(clock, since, until))
     reader = table.reader(spark).option("dbtable", table.name)
     if low is not None:
         reader = reader.options(
             partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=connections
         )
     rows = orders_between(_retyped(reader.load(), ZONELESS, TIME), since, until, clock)
-    if types_of(rows.schema).get("product_id") == TEXT:
-        rows = rows.withColumn("product_id", json_strings("product_id"))
-    return rows
+    return _with_lists(rows, "product_id")

@@ -33,6 +33,7 @@ class Marketplace:
     csv_lines = _table("csv_lines", schemas.LINE)
     log = _table("order_log", schemas.RECORD)
     messages = _table("order_messages", schemas.ENVELOPE)
+    arrivals = _table("message_arrivals", schemas.ARRIVAL)
     landing = _table("order_landing", schemas.LANDING)
     reviews = _table("order_reviews", schemas.REVIEW)
     sellers = _table("sellers", schemas.SELLER)

@@ -36,6 +36,12 @@ def time_slices(rows: DataFrame, clock: str, slices: int = PERIODS) -> list[Data
     return _between(rows, clock, _cuts(rows, clock, slices))
 
 
+def daily_slices(rows: DataFrame, clock: str) -> list[DataFrame]:
+    """Cut rows into the days that they span, each up to and including the midnight that ends it."""
+    midnight = F.expr(f"unix_micros({clock}) + pmod(-unix_micros({clock}), 86400000000)")
+    return _between(rows, clock, rows.agg(F.sort_array(F.collect_set(midnight))).first()[0][:-1])
+
+
 def replay(rows: DataFrame, clock: str, path: str, slices: int = PERIODS) -> Iterator[DataFrame]:
     """Yield the stream of a folder again and again, each time after another period has arrived.
 

@@ -1,31 +1,34 @@
-"""The message bus. A folder of JSON envelopes serves as a topic."""
+"""The message bus. A folder of envelopes serves as a topic."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.folder import Folder
 from waybill.functions.parsing import to_base64
 from waybill.functions.times import Instant
+from waybill.operators.keys import Order
 from waybill.operators.messages import to_envelopes
+from waybill.operators.ordering import with_row_number
 from waybill.operators.row_work import spread
-from waybill.schemas import ENVELOPE
-from waybill.storage.journal import Journal
+from waybill.schemas import ENVELOPE, LONG, RECORD, RECORD_KEY, layout, types_of
+from waybill.scratch import scratch_scope
 from waybill.storage.tables import BatchTable
 
-_FILE_OPTIONS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
-    # A publisher that was interrupted replaces its files, and the new ones are then delivered.
-    "ignoreMissingFiles": "true",
-}
+_FILE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"}
 
 
 class Topic:
-    """Envelopes in numbered batches, which can be pulled by a job or followed as a stream."""
+    """Envelopes in numbered batches, which can be pulled by a job or followed as a stream.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With chunk_size no file holds more messages than that, which also bounds a pull of max_files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, chunk_size: int | None = None):
         self._messages = BatchTable(spark, f"{path}/messages", ENVELOPE, "json", _FILE_OPTIONS)
-        self._acknowledged = Journal(spark, f"{path}/acknowledged")
+        self._acknowledged = Folder(spark, f"{path}/acknowledged")
+        self._chunk_size = chunk_size
 
     def publish_messages(
         self,
@@ -37,30 +40,87 @@ class Topic:
         """Publish one message per record. A batch that is already published is left alone.
 
         Records that agree in the ``together`` columns share a file, so no pull separates them.
+        Such files are not cut into chunks.
         """
-        records = records.repartition(*together) if together else spread(records)
-        self.forward(to_envelopes(records, published_at), batch)
+        if together:
+            self._messages.append(to_envelopes(records.repartition(*together), published_at), batch)
+        else:
+            self.forward(to_envelopes(spread(records), published_at), batch)
 
     def forward(self, envelopes: DataFrame, batch: int | None = None) -> None:
         """Publish ready-made envelopes, such as those pulled from another bus."""
-        self._messages.append(envelopes, batch)
+        self._messages.append(envelopes, batch, maxRecordsPerFile=self._chunk_size or 0)
 
     def published(self) -> DataFrame:
         """Every envelope ever published, acknowledged or not."""
         return self._messages.read()
 
     def pulls(self) -> Iterator[DataFrame]:
-        """The unacknowledged batches in order. Each is acknowledged once it has been handled."""
-        for batch in self._messages.batches():
-            if not self._acknowledged.is_finished(batch):
-                yield self._messages.read([batch])
-                self._acknowledged.finish(batch)
+        """The batches after the last acknowledged. Each is acknowledged once it is handled."""
+        done = self._acknowledged.last_number(".json")
+        for commit in range(done + 1, self._messages.last_commit() + 1):
+            batch = self._messages.batch_of(commit)
+            if commit == self._messages.last_commit() and not self._messages.has(batch):
+                return
+            yield self._messages.read([batch])
+            self._acknowledged.write_json(f"{commit}.json", batch)
 
     def read_messages(self, max_files: int | None = None) -> DataFrame:
         """The envelopes as a stream that pulls at most max_files files at a time."""
         return self._messages.stream(max_files)
 
 
+class OrderedTopic:
+    """A topic in which every message has a ``position``, so that pulls can be counted in messages.
+
+    Publishing sorts the messages. In a format with statistics a pull then reads only its own.
+    """
+
+    SCHEMA = layout(**types_of(ENVELOPE), position=LONG, chunk_no=LONG)
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        chunk_size: int = 1_000,
+        file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
+    ):
+        options, tracked = {**_FILE_OPTIONS, **(options or {})}, ("position", "chunk_no")
+        self._messages = BatchTable(spark, path, self.SCHEMA, file_format, options, tracked)
+        self._chunk_size = chunk_size
+
+    def publish_messages(
+        self, records: DataFrame, batch: int | None = None, published_at: Instant | None = None
+    ) -> None:
+        """Publish records by log time and key, in chunks of which only the last may be smaller."""
+        order = list(dict.fromkeys(["log_time", *RECORD_KEY, *RECORD.names]))
+        chunks_before = self._messages.greatest("chunk_no") or 0
+        chunk_no = F.expr(f"{chunks_before} + 1 + (place - 1) DIV {self._chunk_size}")
+        with scratch_scope():
+            placed = with_row_number(records, order, "place")
+            envelopes = to_envelopes(placed, published_at, "place")
+            self._append(envelopes.withColumn("chunk_no", chunk_no), batch)
+
+    def forward(self, envelopes: DataFrame, order: Order, batch: int | None = None) -> None:
+        """Take over envelopes from another bus, in the given order. They belong to no chunk."""
+        with scratch_scope():
+            placed = with_row_number(envelopes, order, "place")
+            self._append(placed.withColumn("chunk_no", F.lit(None).cast(LONG)), batch)
+
+    def _append(self, placed: DataFrame, batch: int | None) -> None:
+        self._messages.append(placed.withColumn("position", F.col("place") + self.end()), batch)
+
+    def end(self) -> int:
+        """The position of the last message, or 0."""
+        return self._messages.greatest("position") or 0
+
+    def pull(self, after: int, through: int) -> DataFrame:
+        """The envelopes with ``after < position <= through``."""
+        waiting = self._messages.read_beyond("position", after)
+        return waiting.where(F.col("position").between(after + 1, through))
+
+
 def envelopes_from_kafka(records: DataFrame) -> DataFrame:
     """Envelopes for the rows of Spark's Kafka source, so that Kafka can take the folder's place."""
     message = F.struct(

@@ -29,8 +29,9 @@ class Cursor:
     the same range, whatever has arrived in between, and so can repeat the same writes.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, starts_at: Instant = FIRST_CURSOR):
         self._journal = Journal(spark, path)
+        self._start = to_utc(starts_at)
 
     def _increment(self, run_no: int) -> Increment:
         plan = self._journal.plan(run_no)
@@ -45,7 +46,7 @@ class Cursor:
         """The greatest clock value that a committed run has read."""
         run_no = self._journal.last_begun()
         if not run_no:
-            return FIRST_CURSOR
+            return self._start
         last = self._increment(run_no)
         return last.until if self._journal.is_finished(run_no) else last.since
 

@@ -35,8 +35,8 @@ class Journal:
         return self._folder.exists(f"{step}.finished")
 
     def last_begun(self) -> int:
-        """The greatest step that was begun, or 0 in a new journal."""
-        return max(self._folder.numbers("", ".begun"), default=0)
+        """The last begun of the steps that count up from 1, or 0 in a new journal."""
+        return self._folder.last_number(".begun")
 
     def interrupted(self) -> int | None:
         """The last step, of those numbered from 1, if it was begun but not finished."""

@@ -4,16 +4,20 @@ Both are partitioned by load_date, and each row carries the batch_id of the load
 """
 
 from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.folder import Folder
-from waybill.scratch import cached
+from waybill.functions.times import collect_time, to_utc
+from waybill.operators.increments import high_water_mark, in_range
+from waybill.scratch import cached, materialize, scratch_scope
 from waybill.session import setting
-from waybill.sizes import file_count
+from waybill.sizes import reads_only_files
+from waybill.storage.cursor import FIRST_CURSOR, Increment
 from waybill.storage.journal import Journal
 from waybill.storage.tables import BATCH
 
@@ -35,6 +39,30 @@ def _days_of(rows: DataFrame) -> list[str]:
     return rows.agg(F.sort_array(F.collect_set(F.col(DAY).cast("string")))).first()[0]
 
 
+def _read_once(rows: DataFrame) -> AbstractContextManager:
+    """Make sure that two writes get the same rows.
+
+    A DataFrame over files keeps its list of them, so reading it twice gives the same rows, and
+    more cheaply than a cache. Any other source, such as a database, is read once.
+    """
+    return nullcontext() if reads_only_files(rows) else cached(rows)
+
+
+def _is_retry(appends: Journal, batch: int, origin: Increment | str) -> bool:
+    """Note where a batch comes from, and refuse one whose number came from elsewhere before."""
+    if isinstance(origin, Increment):
+        origin = f"the load after {origin.since.isoformat()} up to {origin.until.isoformat()}"
+    if not appends.is_begun(batch):
+        appends.begin(batch, origin)
+        return False
+    if (earlier := appends.plan(batch)) != origin:
+        raise ValueError(
+            f"batch {batch} of this store came from {earlier}, not from {origin}: "
+            "a store must be fed by one cursor or checkpoint"
+        )
+    return True
+
+
 class FolderSink:
     """A Parquet folder. Files written before a column was added read it as null."""
 
@@ -114,10 +142,7 @@ class WarehouseSink:
 
 @dataclass(frozen=True)
 class ConnectorSink:
-    """Any other system that Spark can append to, such as a cloud warehouse.
-
-    An append cannot be taken back there, so a batch that is retried may arrive twice.
-    """
+    """Any other system that Spark can read and append to, such as a cloud warehouse."""
 
     file_format: str
     options: Mapping[str, str] = field(repr=False)
@@ -125,6 +150,47 @@ class ConnectorSink:
     def append(self, rows: DataFrame) -> None:
         rows.write.format(self.file_format).options(**self.options).mode("append").save()
 
+    def read(self, like: DataFrame) -> DataFrame:
+        """The stored rows in the columns of like. Only files must be told their schema."""
+        reader = like.sparkSession.read.format(self.file_format).options(**self.options)
+        stored = (reader.schema(like.schema) if "path" in self.options else reader).load()
+        return stored.to(like.schema.toNullable())
+
+
+class AppendOnlyStore:
+    """An outside warehouse that takes only appends, and the Parquet folder.
+
+    Nothing can be taken back there. So a retry reads what each sink holds of its batch, and appends
+    just the rows that are missing.
+    """
+
+    def __init__(self, warehouse: ConnectorSink, folder: FolderSink, state: str):
+        self.warehouse = warehouse
+        self.folder = folder
+        self._appends = Journal(folder.spark, f"{state}/appends")
+
+    def declare(self, curated: DataFrame) -> None:
+        """Make the folder readable. The warehouse is not touched until there are rows for it."""
+        Folder(curated.sparkSession, self.folder.path).create()
+
+    def write_fanout(self, curated: DataFrame, batch: int, origin: Increment | str = "") -> None:
+        """Append a batch to the warehouse, then the same rows to the folder."""
+        is_retry = _is_retry(self._appends, batch, origin)
+        if self._appends.is_finished(batch):
+            return
+        rows = _labelled(curated, batch)
+        with _read_once(rows), scratch_scope():
+            for sink in (self.warehouse, self.folder):
+                sink.append(self._missing(rows, batch, sink) if is_retry else rows)
+        self._appends.finish(batch)
+
+    @staticmethod
+    def _missing(rows: DataFrame, batch: int, sink: ConnectorSink | FolderSink) -> DataFrame:
+        # Appending no rows creates a sink that the stopped run did not reach.
+        sink.append(rows.limit(0))
+        written = sink.read(rows).where((F.col(BATCH) == batch) & F.col(DAY).isin(*_days_of(rows)))
+        return materialize(rows.exceptAll(written.select(*rows.columns)))
+
 
 class CuratedStore:
     """Writes to both sinks so that a stop at any point, then a retry, leaves each row once.
@@ -133,19 +199,13 @@ class CuratedStore:
     may write.
     """
 
-    def __init__(
-        self,
-        warehouse: WarehouseSink,
-        folder: FolderSink,
-        state: str,
-        mirrors: Sequence[ConnectorSink] = (),
-    ):
+    def __init__(self, warehouse: WarehouseSink, folder: FolderSink, state: str):
         self.warehouse = warehouse
         self.folder = folder
-        self._mirrors = mirrors
         self._spark = warehouse.spark
         self._appends = Journal(self._spark, f"{state}/appends")
         self._rewrites = Journal(self._spark, f"{state}/rewrites")
+        self._backfills = Journal(self._spark, f"{state}/backfills")
         self._staging = f"{state}/staged_rows"
 
     @classmethod
@@ -167,29 +227,39 @@ class CuratedStore:
         self.warehouse.declare(_labelled(curated, REBUILT))
         Folder(self._spark, self.folder.path).create()
 
-    def write_fanout(self, curated: DataFrame, batch: int) -> None:
-        """Append a batch to the warehouse, then the same rows to the folder and any mirrors."""
+    def write_fanout(self, curated: DataFrame, batch: int, origin: Increment | str = "") -> None:
+        """Append a batch to the warehouse, then the same rows to the folder.
+
+        ``origin`` is the load's range or the stream's name. A load takes the place of any rows
+        that a backfill has put in its range ahead of it.
+        """
+        is_retry = _is_retry(self._appends, batch, origin)
         if self._appends.is_finished(batch):
             return
         self._finish_rewrite()
         rows = _labelled(curated, batch)
-        # A DataFrame over files keeps its list of them, so reading it twice gives the same rows,
-        # and more cheaply than a cache. Any other source, such as a database, is read once.
-        with nullcontext() if file_count(rows) else cached(rows):
-            if self._appends.is_begun(batch):
+        with _read_once(rows):
+            if isinstance(origin, Increment) and origin.since < self._backfilled_until():
+                self._replace(in_range("load_timestamp", origin.since, origin.until), rows)
+            elif is_retry:
                 self._replace(F.col(BATCH) == batch, rows)
             else:
-                self._appends.begin(batch)
                 self.warehouse.append(rows)
                 self.folder.append(rows)
-            for mirror in self._mirrors:
-                mirror.append(rows)
         self._appends.finish(batch)
 
+    def _backfilled_until(self) -> datetime:
+        last = self._backfills.last_begun()
+        return to_utc(self._backfills.plan(last)) if last else FIRST_CURSOR
+
     def replace_where(self, condition: Column, curated: DataFrame) -> None:
         """Put curated in the place of the stored rows that meet the condition."""
         self._finish_rewrite()
-        self._replace(condition, _labelled(curated, REBUILT))
+        with _read_once(curated):
+            newest = collect_time(high_water_mark(curated, "load_timestamp"))
+            if newest and newest > self._backfilled_until():
+                self._backfills.begin(self._backfills.last_begun() + 1, newest.isoformat())
+            self._replace(condition, _labelled(curated, REBUILT))
 
     def replace_all(self, curated: DataFrame) -> None:
         """Make both sinks hold exactly the curated rows. A new store needs no staging for that."""

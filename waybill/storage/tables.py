@@ -1,18 +1,22 @@
 """Three ways to keep a table in a folder: append batches, replace it whole, or merge by key."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.folder import Folder
-from waybill.operators.joins import lookup, matching
+from waybill.functions.times import EPOCH, Instant, micros, to_utc
+from waybill.operators.increments import rows_after
+from waybill.operators.joins import among, lookup
 from waybill.operators.keys import latest_per_key
-from waybill.schemas import INT, layout, types_of
+from waybill.schemas import INT, TIME, layout, types_of
 
 BATCH = "batch_id"
 SLOT = "slot"
+_LIVE, _ARCHIVE = "batches", "_archive"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -23,8 +27,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 class BatchTable:
     """An append-only table with one subfolder per numbered batch.
 
-    A batch counts once Spark has marked its write as successful. Writing a finished batch again
-    does nothing and writing an interrupted one replaces the remains, so no retry doubles rows.
+    A batch is written out of sight and then renamed into place, so jobs and streams see it whole
+    or not at all. Writing a finished batch again does nothing, so no retry doubles rows.
+
+    Each commit leaves a note with the greatest value so far of the ``tracked`` columns, which are
+    times or integers. By those a reader finds the batches past its cursor without listing or
+    opening the older ones.
     """
 
     def __init__(
@@ -34,61 +42,122 @@ class BatchTable:
         schema: StructType,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
+        tracked: Sequence[str] = (),
     ):
         self.spark = spark
         self.schema = schema
         self._folder = Folder(spark, path)
+        self._commits = Folder(spark, f"{self._folder.path}/_commits")
         self._format = file_format
         self._options = dict(options or {})
+        self._tracked = tracked
+
+    def _home(self, batch: int) -> str | None:
+        places = (f"{shelf}/{BATCH}={batch}" for shelf in (_LIVE, _ARCHIVE))
+        return next(filter(self._folder.exists, places), None)
+
+    def _notes(self) -> Iterator[dict]:
+        """The notes from the newest back, but for any whose writer stopped before the rename."""
+        notes = (self._commits.read_json(f"{n}.json") for n in range(self.last_commit(), 0, -1))
+        return (note for note in notes if self.has(note["batch"]))
 
-    def _batch_path(self, batch: int | str) -> str:
-        return f"{self._folder.path}/{BATCH}={batch}"
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.format(self._format).schema(self.schema).options(**self._options)
+        return reader.load([f"{self._folder.path}/{folder}" for folder in folders])
+
+    def _shelved(self, shelf: str) -> dict[int, str]:
+        return {n: f"{shelf}/{BATCH}={n}" for n in self._folder.numbers(f"{shelf}/{BATCH}=", "")}
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        return self._folder.numbers(f"{BATCH}=", "/_SUCCESS")
+        return sorted(self._shelved(_LIVE) | self._shelved(_ARCHIVE))
 
     def has(self, batch: int) -> bool:
-        return self._folder.exists(f"{BATCH}={batch}/_SUCCESS")
+        return self._home(batch) is not None
+
+    def last_commit(self) -> int:
+        """Commits count up from 1 in the order of writing, whatever their batches' numbers."""
+        return self._commits.last_number(".json")
+
+    def batch_of(self, commit: int) -> int:
+        return self._commits.read_json(f"{commit}.json")["batch"]
+
+    def greatest(self, column: str) -> int | None:
+        """The greatest value so far of a tracked column, or of batch_id. Times are microseconds."""
+        return next(self._notes(), {"so_far": {}})["so_far"].get(column)
 
     def next_batch(self) -> int:
-        return max(self.batches(), default=-1) + 1
+        last = self.greatest(BATCH)
+        return 0 if last is None else last + 1
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> int:
-        """Store rows as the given batch, by default the next one, and return its number."""
+    def append(self, rows: DataFrame, batch: int | None = None, **options) -> int:
+        """Store rows as the given batch, by default the next one, and return its number.
+
+        A table with tracked columns does not keep a batch that turns out to be empty.
+        """
         batch = self.next_batch() if batch is None else batch
-        if not self.has(batch):
-            writer = rows.select(*self.schema.names).write.format(self._format)
-            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.options(**self._options).mode("overwrite").save(self._batch_path(batch))
+        if self.has(batch):
+            return batch
+        draft = f"_drafts/{batch}"
+        writer = rows.select(*self.schema.names).write.format(self._format).mode("overwrite")
+        writer.options(**self._options, **options).save(f"{self._folder.path}/{draft}")
+        own = self._greatest_in(draft)
+        if own or not self._tracked:
+            before = next(self._notes(), {"so_far": {}})["so_far"]
+            raised = {key: max(n, before.get(key, n)) for key, n in (own | {BATCH: batch}).items()}
+            note = {"batch": batch, "own": own, "so_far": before | raised}
+            self._commits.write_json(f"{self.last_commit() + 1}.json", note)
+            self._folder.move(draft, f"{_LIVE}/{BATCH}={batch}")
         return batch
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, by default all."""
-        batches = self.batches() if batches is None else batches
-        if not batches:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.format(self._format).schema(self.schema).options(**self._options)
-        return reader.load([self._batch_path(batch) for batch in batches])
+    def _greatest_in(self, folder: str) -> dict[str, int]:
+        if not self._tracked:
+            return {}
+        kinds = types_of(self.schema)
+        values = [F.unix_micros(name) if kinds[name] == TIME else name for name in self._tracked]
+        found = self._load([folder]).agg(*map(F.max, values)).first()
+        return {name: value for name, value in zip(self._tracked, found) if value is not None}
 
-    def read_existing(self) -> DataFrame:
-        """All rows of a table that must exist, so that a mistyped path is not taken for no rows."""
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        """The rows of those of the given batches that are finished, by default of all."""
+        if batches is None:
+            return self._load([*(self._shelved(_LIVE) | self._shelved(_ARCHIVE)).values()])
+        return self._load([*filter(None, map(self._home, batches))])
+
+    def read_beyond(self, column: str, value: int) -> DataFrame:
+        """The whole batches in which a tracked column exceeds a value."""
+        recent = takewhile(lambda note: note["so_far"].get(column, value) > value, self._notes())
+        batches = {note["batch"] for note in recent if note["own"].get(column, value) > value}
+        return self.read(sorted(batches))
+
+    def read_after(self, clock: str, since: Instant) -> DataFrame:
+        """The rows that are later than since by a tracked clock. No older batch is opened."""
+        return rows_after(self.read_beyond(clock, micros(to_utc(since) - EPOCH)), clock, since)
+
+    def existing(self) -> "BatchTable":
+        """This table, which must exist, so that a mistyped path is not taken for no rows."""
         if not self._folder.exists():
             raise FileNotFoundError(f"no table has been stored at {self._folder.path}")
-        return self.read()
+        return self
 
-    def stream(self, max_files: int | None = None) -> DataFrame:
-        """The table as a stream that takes at most max_files new files per batch.
+    def archive(self, clock: str, until: Instant) -> None:
+        """Move the batches with nothing after until to the archive, which streams do not see."""
+        live, limit = self._shelved(_LIVE), micros(to_utc(until) - EPOCH)
+        for note in takewhile(lambda _: live, self._notes()):
+            if (folder := live.pop(note["batch"], None)) and note["own"][clock] <= limit:
+                self._folder.move(folder, f"{_ARCHIVE}/{BATCH}={note['batch']}")
 
-        A stream sees files, not batches. If a writer dies in the moment of committing its files,
-        the rows that were already visible come again with the retry.
-        """
-        self._folder.create()
+    def stream(self, max_files: int | None = None) -> DataFrame:
+        """The finished batches as a stream that takes at most max_files new files at a time."""
+        live = Folder(self.spark, f"{self._folder.path}/{_LIVE}")
+        live.create()
         reader = self.spark.readStream.format(self._format).schema(self.schema)
         reader = reader.options(**self._options, recursiveFileLookup=True)
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        return reader.load(self._folder.path)
+        return reader.load(live.path)
 
 
 class SnapshotTable:
@@ -106,11 +175,11 @@ class SnapshotTable:
 
     def version(self) -> int | None:
         """The version in force, counted from 0, or None if there is none yet."""
-        return max(self._published.numbers("", ".json"), default=None)
+        upcoming = self.next_version()
+        return upcoming - 1 if upcoming else None
 
     def next_version(self) -> int:
-        current = self.version()
-        return 0 if current is None else current + 1
+        return self._published.last_number(".json", first=0) + 1
 
     def has(self, version: int) -> bool:
         return self._published.exists(f"{version}.json")
@@ -189,7 +258,7 @@ class KeyedTable:
             return no_rows(self._batches.spark, self._schema)
         rows = self._in_force(last)
         if keys is not None:
-            rows = matching(rows, keys, self._key)
+            rows = among(rows, keys, self._key)
         return self._newest(rows) if last % self._full_every else rows.drop(SLOT)
 
     def merge(self, rows: DataFrame, batch: int | None = None) -> None:

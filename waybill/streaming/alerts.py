@@ -4,18 +4,23 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from waybill.functions.times import interval_text
+from waybill.functions.times import collect_time, instant, interval_text, or_now
 from waybill.operators.curation import drop_incomplete
-from waybill.schemas import DELIVERED, PROMISED, RECORD_KEY
+from waybill.operators.joins import not_matching
+from waybill.schemas import DELIVERED, INT, PROMISED, RECORD_KEY, TEXT, TIME, layout
+from waybill.scratch import materialize, scratch_scope
+from waybill.storage.tables import BatchTable, SnapshotTable
 from waybill.streaming.dedup import distinct_stream
+from waybill.streaming.runner import EVERY_FIVE_MINUTES, Interval, for_each_batch
 
 LANDING_DEADLINE = timedelta(minutes=5)
 POOR_SCORE = 2
 
 
 def wall_clock(spark: SparkSession) -> DataFrame:
-    """Ticks for landing_lag_alerts that follow the present time."""
+    """A stream of the present time, which keeps a query going while other input is silent."""
     return spark.readStream.format("rate").load().select("timestamp")
 
 
@@ -31,7 +36,8 @@ def landing_lag_alerts(
     Both streams must come in the order of their own clocks, give or take ``disorder``. A record is
     judged and forgotten once both have passed its deadline, so the state stays small. ``ticks``, a
     stream of times that both are known to have reached, lets deadlines pass while a stream is
-    silent, which is just what happens when the collector is down.
+    silent, which is just what happens when the collector is down. Where records can turn up with
+    an old log time, use LagMonitor.
     """
     record = ["log_time", *RECORD_KEY]
     due_at = F.col("log_time") + F.lit(deadline)
@@ -47,6 +53,58 @@ def landing_lag_alerts(
     return overdue.select(*record, due_at.alias("due_at"))
 
 
+class LagMonitor:
+    """Alerts on the records of a live log that miss their deadline by the wall clock.
+
+    It has no watermark, so a record is judged however long after its log time it turns up. Records
+    wait in a small table until they are due, and are then looked up in the stored landing table.
+    """
+
+    RECORD = ("log_time", *RECORD_KEY)
+    ALERT = layout(
+        log_time=TIME, order_id=TEXT, order_item_id=INT, payment_sequential=INT, due_at=TIME
+    )
+
+    def __init__(
+        self,
+        landing: BatchTable,
+        target: str,
+        state: str,
+        deadline: timedelta = LANDING_DEADLINE,
+        grace: timedelta = timedelta(minutes=1),
+    ):
+        """``grace`` is how long after its load time a pull may take to show in the table."""
+        self.alerts = BatchTable(landing.spark, target, self.ALERT, tracked=["log_time"])
+        self._waiting = SnapshotTable(landing.spark, f"{state}/waiting")
+        self._checkpoint = f"{state}/checkpoint"
+        self._landing, self._deadline, self._grace = landing, deadline, grace
+
+    def start(self, log: DataFrame, interval: Interval = EVERY_FIVE_MINUTES) -> StreamingQuery:
+        """Follow a stream of log rows, from where an earlier query on this state stopped."""
+        ticks = wall_clock(log.sparkSession).toDF("log_time")
+        records = log.select(*self.RECORD).unionByName(ticks, allowMissingColumns=True)
+        return for_each_batch(records.dropna(), self._judge, self._checkpoint, interval)
+
+    def _judge(self, logged: DataFrame, batch: int) -> None:
+        is_due = F.col("due_at") <= instant(or_now(None) - self._grace)
+        with scratch_scope():
+            records = materialize(logged, self._landing.spark)
+            records = records.withColumn("due_at", F.col("log_time") + F.lit(self._deadline))
+            records = records.union(self._waiting.read(batch - 1)) if batch else records
+            self._alert(records.where(is_due).distinct())
+            self._waiting.replace(records.where(~is_due), batch)
+
+    def _alert(self, due: DataFrame) -> None:
+        if oldest := collect_time(due.agg(F.min("log_time"))):
+            since, logged_at = oldest - timedelta(microseconds=1), F.col("log_time")
+            on_time = self._landing.read_after("load_timestamp", since).where(
+                F.col("load_timestamp").between(logged_at, logged_at + F.lit(self._deadline))
+            )
+            told = self.alerts.read_after("log_time", since)
+            settled = on_time.select(*self.RECORD).union(told.select(*self.RECORD)).distinct()
+            self.alerts.append(not_matching(due, settled, self.RECORD))
+
+
 def late_review_alerts(
     reviews: DataFrame, landing: DataFrame, poor_score: int = POOR_SCORE, lanes: int = 8
 ) -> DataFrame:

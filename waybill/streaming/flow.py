@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from waybill.folder import Folder
 from waybill.jobs.land import Landing, append_landing
 from waybill.operators.curation import curate_orders
 from waybill.operators.messages import first_logged, flatten_messages
@@ -12,7 +13,7 @@ from waybill.operators.rejects import split_invalid
 from waybill.schemas import RECORD_KEY
 from waybill.scratch import cached
 from waybill.sources.topic import Topic
-from waybill.storage.sinks import CuratedStore
+from waybill.storage.sinks import AppendOnlyStore, CuratedStore
 from waybill.storage.tables import BatchTable
 from waybill.streaming.runner import CATCH_UP, EVERY_FIVE_MINUTES, Interval, for_each_batch
 
@@ -30,8 +31,10 @@ def stream_to_topic(
     def publish(records: DataFrame, batch: int) -> None:
         with cached(records):
             valid, invalid = split_invalid(records)
-            rejects.append(invalid, batch)
-            topic.publish_messages(valid, batch, together=together)
+            if not invalid.isEmpty():
+                rejects.append(invalid, batch)
+            if not valid.isEmpty():
+                topic.publish_messages(valid, batch, together=together)
 
     return for_each_batch(log, publish, checkpoint, interval)
 
@@ -74,14 +77,19 @@ def stream_to_landing(
 
 def stream_curate(
     landing: DataFrame,
-    store: CuratedStore,
+    store: CuratedStore | AppendOnlyStore,
     checkpoint: str,
     interval: Interval = EVERY_FIVE_MINUTES,
 ) -> StreamingQuery:
     """Curate landing rows as they arrive. An interval without new rows writes nothing.
 
-    The store tells batches apart by number, so it must be fed by this one checkpoint only.
+    The store tells batches apart by number, so it refuses those of any other checkpoint.
     """
+
+    def write(rows: DataFrame, batch: int) -> None:
+        query = Folder(rows.sparkSession, checkpoint).read_json("metadata")["id"]
+        store.write_fanout(rows, batch, f"the stream {query}")
+
     curated = curate_orders(landing)
     store.declare(curated)
-    return for_each_batch(curated, store.write_fanout, checkpoint, interval)
+    return for_each_batch(curated, write, checkpoint, interval)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from waybill.functions.times import micros, period_start
 from waybill.operators.curation import drop_incomplete
 from waybill.operators.enrichment import with_seller_states
-from waybill.operators.joins import matching, not_matching
+from waybill.operators.joins import among, not_matching
 from waybill.operators.keys import latest_per_key
 from waybill.operators.orders import VERSION, delivered_orders, order_scores
 from waybill.operators.sums import as_scorecard, scorecard_terms, summed
@@ -195,7 +195,7 @@ class LiveScorecard(LiveView):
         return delivered_orders(landing, "seller_ids")
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        scores = matching(order_scores(self._reviews), changes, ["order_id"])
+        scores = order_scores(among(self._reviews, changes, ["order_id"]))
         reviewed = changes.join(scores, "order_id", "left")
         current = materialize(with_seller_states(reviewed, self._sellers))
         self._orders.merge(current, batch)
