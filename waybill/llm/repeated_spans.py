@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.arrays import (
+    GOLDEN,
     changes,
     cut_bytes,
     in_company,
@@ -33,7 +34,7 @@ from waybill.llm.arrays import (
     stable_order,
     text_bytes,
 )
-from waybill.llm.corpus import document_texts
+from waybill.llm.corpus import attach, document_texts
 from waybill.llm.suffix_array import SuffixSorter
 from waybill.llm.tasks import Batches, Columns, map_groups, map_slices, sliced
 from waybill.scratch import materialize, stores_result
@@ -53,7 +54,7 @@ def _anchors(data: np.ndarray, length: int, anchor_length: int) -> np.ndarray:
     hashes = np.zeros(len(data) - anchor_length + 1, np.uint64)
     for step in [*range(0, anchor_length - 8, 8), anchor_length - 8]:
         hashes += words[step : step + len(hashes)]
-        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes *= GOLDEN
         hashes ^= hashes >> 29
     covered, choices = 1, length - anchor_length + 1
     while step := min(covered, choices - covered):
@@ -131,11 +132,11 @@ def _suspect_passages(texts: DataFrame, length: int) -> DataFrame:
         order = stable_order(seen["tag"])
         is_repeated = seen["tag"] == 0
         is_repeated[order[in_company(changes(seen["tag"][order]))]] = True
-        seen = seen[is_repeated]
-        return seen["doc_id"].copy(), seen["start"].copy(), seen["start"] + seen["windows"] + length - 1
+        doc_ids, starts, windows = (seen[name][is_repeated] for name in _SIGHTING.names[1:])
+        return doc_ids, starts, starts + windows + length - 1
 
-    sightings = map_slices(texts, sight_anchors, "part long, sightings binary")
-    suspect = map_groups(sightings.groupBy("part"), keep_repeated, "doc_id long, start int, end int")
+    sightings = map_slices(texts, sight_anchors, "part long, sightings binary").groupBy("part")
+    suspect = map_groups(sightings, keep_repeated, "doc_id long, start int, end int")
 
     def cut_passages(batch: pa.RecordBatch) -> Columns:
         data, offsets = text_bytes(batch["text"])
@@ -143,7 +144,7 @@ def _suspect_passages(texts: DataFrame, length: int) -> DataFrame:
         passages = _excerpts(data, offsets[rows] + starts, ends - starts)
         return batch["doc_id"].take(rows), starts, passages
 
-    marked = texts.join(materialize(_merged(suspect)), "doc_id")
+    marked = attach(texts, materialize(_merged(suspect)))
     return materialize(map_slices(marked, cut_passages, "doc_id long, start int, bytes binary"))
 
 
@@ -166,8 +167,8 @@ def _fragments(passages: DataFrame, length: int, anchor_length: int) -> DataFram
                 continue
             (row,) = batch.to_pylist()
             for at in range(0, len(row["bytes"]) - length + 1, _MAX_RUN):
-                piece = row["bytes"][at : at + _MAX_RUN + length - 1]
-                yield pa.RecordBatch.from_pylist([row | {"start": row["start"] + at, "bytes": piece}])
+                text, start = row["bytes"][at : at + _MAX_RUN + length - 1], row["start"] + at
+                yield pa.RecordBatch.from_pylist([row | {"start": start, "bytes": text}])
 
     schema = "anchor long, doc_id long, start int, bytes binary"
     return map_slices(passages, cut_fragments, schema, short_passages)
@@ -269,7 +270,7 @@ def remove_repeated_spans(
         kept = cut_bytes(data[stays], offsets_of(sizes - removed))
         return batch["doc_id"], sizes, batch["spans"], kept
 
-    marked = texts.join(_repeated_spans(texts, length, block_bytes), "doc_id", "left")
+    marked = attach(texts, _repeated_spans(texts, length, block_bytes), "left")
     marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
     schema = "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
     return map_slices(marked, cut_out, schema)
