@@ -61,7 +61,7 @@ _SYMBOL_BITS = 12
 _BOUNDARY, _SILENT = 0, (1 << _SYMBOL_BITS) - 1
 _SMOOTHING, _LEAST_CHANCE = 5.0, 1e-7
 _SENTENCE_MARKS = ".,;:?\"'"
-_CHUNK = 48
+_CHUNK, _ROUND = 48, 8192
 
 
 def _tokens(texts: pa.Array) -> pa.ListArray:
@@ -196,9 +196,11 @@ class Restorer:
         is_open = text.any_in_token(has_choice) & text.any_in_token(is_letter)
         text = _Characters(tokens.filter(is_open))
         lattice, bounds = _Lattice(text), offsets_of(text.sizes)
-        # Very long tokens are searched in chunks, which bounds the number of steps.
-        chunks = runs((np.arange(bounds[-1]) - bounds[text.tokens]) % _CHUNK == 0)
-        spelled = lattice.shown[self._best_edges(lattice, *chunks)].tobytes().decode("utf-32-le")
+        # Chunks bound the steps that a very long token takes, and rounds bound the memory.
+        starts, sizes = runs((np.arange(bounds[-1]) - bounds[text.tokens]) % _CHUNK == 0)
+        rounds = (slice(at, at + _ROUND) for at in range(0, len(starts), _ROUND))
+        paths = (self._best_edges(lattice, starts[some], sizes[some]) for some in rounds)
+        spelled = b"".join(lattice.shown[edges].tobytes() for edges in paths).decode("utf-32-le")
         words = [spelled[start:end].replace("\0", "").strip() for start, end in pairwise(bounds)]
         return pc.replace_with_mask(tokens, pa.array(is_open), pa.array(words, tokens.type))
 
@@ -217,7 +219,7 @@ class Restorer:
         return np.where(is_idle, states, following), np.where(is_idle, 0, costs)
 
     def _best_edges(self, lattice: _Lattice, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Search all chunks in step, and return each character's edge on its chunk's best path."""
+        """Search adjoining chunks in step, and return each character's edge on the best path."""
         chunks, trail = np.arange(len(starts)), []
         states, totals = np.zeros(len(starts), np.uint64), np.zeros(len(starts))
         for step in range(sizes.max(initial=0)):
@@ -236,7 +238,7 @@ class Restorer:
         best, paths = np.zeros(sizes.sum(), int), np.zeros(0, int)
         for at, edges, parents, is_last in reversed(trail):
             paths = np.concatenate([paths, np.flatnonzero(is_last)])
-            best[at[paths]], paths = edges[paths], parents[paths]
+            best[at[paths] - starts[0]], paths = edges[paths], parents[paths]
         return best
 
 

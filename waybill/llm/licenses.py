@@ -50,8 +50,8 @@ SPELLINGS = {
 # A line that claims a copyright, unlike one that a line break happens to start with that word.
 # "All rights reserved" on the next line belongs to it.
 _COPYRIGHT_LINE = (
-    r"(?m)^[^\p{L}\p{N}\n©(]*+(?:copyright:? *+(?:\(c\)|[©\d<\[{])|©|\(c\) *+\d{4}).*+"
-    r"(?:\R[^\p{L}\p{N}\n]*+all rights reserved[^\p{L}\p{N}\n]*$)?"
+    r"(?md)^[^\p{L}\p{N}\n©(]*+(?:copyright:? *+(?:\(c\)|[©\d<\[{])|©|\(c\) *+\d{4}).*+"
+    r"(?:\n[^\p{L}\p{N}\n]*+all rights reserved[^\p{L}\p{N}\n]*$)?"
 )
 _LIST_MARK = r"^[^\p{L}\p{N}]*+(?:\d{1,2}|[a-h]|i{2,3})[.)]\s+(?=\S)"
 

@@ -10,6 +10,7 @@ models of SentencePiece and ``tokenizers``, and scores add up in double precisio
 """
 
 import math
+from collections import deque
 from collections.abc import Callable, Mapping
 from functools import cached_property
 
@@ -39,6 +40,7 @@ class UnigramCounter:
     ):
         self._scores = {piece.replace(_WORD_MARK, " "): score for piece, score in scores.items()}
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
+        self._longest = max(map(len, scores))
         self._byte_fallback, self._normalize = byte_fallback, normalize
 
     @classmethod
@@ -77,7 +79,8 @@ class UnigramCounter:
         return Memo(count_words)
 
     def _viterbi(self, word: str) -> int:
-        scores, counts, after_unknown = [0.0], [0], False
+        scores, counts = deque([0.0], self._longest), deque([0], self._longest)
+        after_unknown = False
         matches, no_more = self._automaton.iter(word), (-1, (0, 0.0))
         end, (length, score) = next(matches, no_more)
         for at, character in enumerate(word):
