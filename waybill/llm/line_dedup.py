@@ -12,16 +12,18 @@ variant that is skipped in this way belongs to one line alone.
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.corpus import document_texts, one_row_per_id
+from waybill.llm.corpus import attach, document_texts, one_row_per_id, pick_documents
 from waybill.operators.joins import lookup, matching
 from waybill.operators.row_work import with_parsed
 from waybill.scratch import materialize, stores_result
 
-_WHITE_SPACE = " \t\x0b\x0c\r\n"
+_WHITE_SPACE = " \t\x0b\x0c\r"
 # Lengths are rounded down to a multiple of this, so that near lines are cut at the same places.
 _FRAME_STEP = 8
 
@@ -36,14 +38,23 @@ def _square_root(frame: Column) -> Column:
     return F.greatest(F.sqrt(frame).cast("int"), F.lit(1))
 
 
-def _trimmed(text: Column | str) -> Column:
-    return F.btrim(text, F.lit(_WHITE_SPACE))
+def _trimmed(name: str) -> Column:
+    """Trimming a set of characters indexes the whole text, so the ends are looked at first."""
+    text = F.col(name)
+    is_padded = reduce(or_, (text.startswith(pad) | text.endswith(pad) for pad in _WHITE_SPACE))
+    return F.when(is_padded, F.btrim(text, F.lit(_WHITE_SPACE))).otherwise(text)
 
 
 def _digest(*texts: Column | str) -> Column:
     return F.unhex(F.substring(F.sha2(F.concat_ws("\n", *texts), 256), 1, 32))
 
 
+def _frames(length: Column) -> list[Column]:
+    """The rounded length of a text, and that of a neighbour which is one character shorter."""
+    lengths = (length, F.greatest(length - 1, F.lit(0)))
+    return [size - size % _FRAME_STEP for size in lengths]
+
+
 def _cuts(text: str, parts: Parts) -> Column:
     """The ways to delete one part of a text, as the characters left at its head and its tail.
 
@@ -57,13 +68,24 @@ def _cuts(text: str, parts: Parts) -> Column:
 
         return F.transform(F.sequence(F.lit(1), parts(frame)), cut)
 
-    frames = [F.floor((F.length(text) - less) / _FRAME_STEP) * _FRAME_STEP for less in (0, 1)]
-    frames = F.array_distinct(F.array(*[F.greatest(frame, F.lit(0)) for frame in frames]))
+    frames = F.array_distinct(F.array(*_frames(F.length(text))))
     return F.array_distinct(F.flatten(F.transform(frames, cuts_of)))
 
 
-def _outside(text: str, cut: Column) -> list[Column]:
-    return [F.left(text, cut["head"]), F.right(text, cut["tail"])]
+def _marks(texts: DataFrame) -> DataFrame:
+    """The place and digest of each line that is not blank, and hashes of what _halves leaves."""
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = lines.withColumn("line", _trimmed("line")).where("line != ''")
+    frame, shorter = _frames(F.col("size"))
+    own, more = (
+        [F.xxhash64(side("line", F.shiftright(size, 1))) for side in (F.left, F.right)]
+        for size in (frame, shorter)
+    )
+    return lines.withColumn("size", F.length("line")).select(
+        F.struct("doc_id", "line_no").alias("place"),
+        _digest("line").alias("digest"),
+        F.when(frame == shorter, F.array(*own)).otherwise(F.array(*own, *more)).alias("halves"),
+    )
 
 
 def _shared(rows: DataFrame, key: str) -> DataFrame:
@@ -72,20 +94,20 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
 
 def _narrowed(gaps: DataFrame, parts: Parts) -> DataFrame:
     """Replace each gap by those of its parts whose context another line shares."""
-    cut = F.col("cut")
-    inner = gaps.withColumn("cut", F.explode(_cuts("gap", parts))).select(
+    head, tail = F.col("head"), F.col("tail")
+    inner = gaps.select("*", F.inline(_cuts("gap", parts))).select(
         "place",
-        _digest(F.hex("context"), *_outside("gap", cut)).alias("context"),
-        F.substr("gap", cut["head"] + 1, F.length("gap") - cut["head"] - cut["tail"]).alias("gap"),
+        _digest(F.hex("context"), F.left("gap", head), F.right("gap", tail)).alias("context"),
+        F.substr("gap", head + 1, F.length("gap") - head - tail).alias("gap"),
     )
     return _shared(materialize(inner), "context")
 
 
 def _whole_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
     """The lines at the given places, each as a gap without a context."""
-    wanted = places.select("place.*").groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
-    split = with_parsed(texts.join(wanted, "doc_id"), "lines", F.split("text", "\n"))
-    picked = F.transform("wanted", lambda n: F.struct(n.alias("line_no"), F.get("lines", n).alias("line")))
+    wanted = places.select("place.*").groupBy("doc_id").agg(F.collect_set("line_no").alias("nos"))
+    split = with_parsed(pick_documents(texts, materialize(wanted)), "lines", F.split("text", "\n"))
+    picked = F.expr("transform(nos, n -> struct(n AS line_no, lines[n] AS line))")
     return split.select("doc_id", F.inline(picked)).select(
         F.struct("doc_id", "line_no").alias("place"),
         F.lit(b"").alias("context"),
@@ -142,12 +164,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     columns are ignored, and an empty table gives an empty result.
     """
     texts = document_texts(docs)
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("line", _trimmed("line")).where("line != ''")
-    halves = F.transform(_cuts("line", _halves), lambda cut: F.xxhash64(*_outside("line", cut)))
-    place = F.struct("doc_id", "line_no").alias("place")
-    marks = materialize(lines.select(place, _digest("line").alias("digest"), halves.alias("halves")))
-
+    marks = materialize(_marks(texts))
     first = F.min(F.struct("place", "halves")).alias("first")
     distinct = materialize(marks.groupBy("digest").agg(first, F.count("*").alias("copies")))
     copied = distinct.where("copies > 1").select("digest", F.col("first.place").alias("first"))
@@ -157,7 +174,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     if max_edits == 1:
         # The halves were hashed during the scan, so only lines that share one are fetched again.
         halved = distinct.select("first.place", F.explode("first.halves").alias("half"))
-        gaps = _whole_lines(texts, materialize(_shared(halved, "half")))
+        gaps = _whole_lines(texts, _shared(halved, "half"))
         gaps = _narrowed(_narrowed(gaps, _halves), _square_root)
     else:
         gaps = _whole_lines(texts, distinct.select("first.place"))
@@ -179,7 +196,7 @@ def drop_repeated_lines(
     docs = one_row_per_id(docs)
     numbers = F.sort_array(F.collect_list("line_no")).alias("gone")
     gone = repeated_lines(docs, max_edits).groupBy("doc_id").agg(numbers)
-    marked = docs.select("doc_id", F.struct("*").alias("row")).join(gone, "doc_id", "left")
+    marked = attach(docs.select("doc_id", F.struct("*").alias("row")), gone, "left")
     marked = with_parsed(marked, "lines", F.when(F.isnotnull("gone"), F.split("row.text", "\n")))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     text = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
