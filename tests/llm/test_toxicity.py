@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.texts import documents, odd_rows, prose, table
 from waybill.llm import queries
-from waybill.llm.toxicity import fit_toxicity
+from waybill.llm.toxicity import Lexicon, fit_toxicity
 
 INSULTS = ["idiot", "loser", "stupid", "worthless"]
 LABELS = "doc_id long, toxic int"
@@ -61,6 +61,12 @@ def test_disguised_insults_score_like_plain_ones_and_odd_rows_are_clean(spark, m
     assert all(0 <= score < 0.5 for score in scores.values())
 
 
+def test_neither_padding_nor_repetition_changes_the_evidence():
+    texts = ["idiot losers", "idiot losers" + " ba" * 5_000, "idiot losers " * 500, ""]
+    features = Lexicon({"idiot ": 3.0, "loser": 4.0, "los": 1.0}).features(pa.array(texts))
+    assert list(features[:, 0]) == [5, 5, 5, 0]
+
+
 def test_nothing_is_toxic_without_examples(spark):
     blank = fit_toxicity(documents(spark, []), table(spark, [], LABELS))
     assert documents(spark, [(1, "stup1d")]).select(blank.score(spark)).first()[0] < 0.5

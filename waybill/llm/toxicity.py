@@ -2,8 +2,9 @@
 
 A word's *cues* are the word itself and its beginnings, which stand for inflections and compounds
 that the labels do not show. A cue weighs as much as it is demonstrably more frequent in toxic
-texts, and a word as much as its strongest cue. A logistic regression turns the sum of a text's
-weights and its number of words into a probability.
+texts, and a word as much as its strongest cue. A text's evidence is the Euclidean norm of the
+weights of its distinct words, in which a few clear insults outweigh many vague or repeated words.
+A logistic regression turns that and the length of the text into a probability.
 """
 
 from collections.abc import Mapping
@@ -53,11 +54,15 @@ class Lexicon:
         return Memo(weigh)
 
     def features(self, restored: pa.Array) -> np.ndarray:
-        """For each restored text, the logarithms of its words' weight and of their number."""
+        """For each restored text, its evidence and the logarithm of its number of words."""
         split = pc.ascii_split_whitespace(restored)
-        rows = pc.list_parent_indices(split)
-        weights = np.bincount(rows, self._weights_of(split.flatten()), len(split))
-        return np.log1p(np.column_stack([weights, split.value_lengths()]))
+        weights = self._weights_of(split.flatten()).to_numpy()
+        hits = np.flatnonzero(weights)
+        rows = split.offsets.to_numpy().searchsorted(hits, "right") - 1
+        words = split.flatten().take(hits).dictionary_encode().indices.to_numpy()
+        firsts = np.unique(rows << 32 | words, return_index=True)[1]
+        squares = np.bincount(rows[firsts], weights[hits[firsts]] ** 2, len(split))
+        return np.column_stack([np.sqrt(squares), np.log1p(split.value_lengths())])
 
 
 def _logistic(features: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
@@ -152,7 +157,7 @@ def _regression(examples: DataFrame, without_toxic: Lexicon, without_clean: Lexi
             features[side] = lexicon.features(batch["text"].filter(side))
         return batch["doc_id"], is_toxic, *features.T
 
-    schema = "doc_id long, toxic boolean, weight double, words double"
+    schema = "doc_id long, toxic boolean, evidence double, words double"
     described = map_slices(examples, describe, schema).toArrow().sort_by("doc_id")
     _, labels, *features = (column.to_numpy() for column in described.columns)
     design, coefficients = np.column_stack([np.ones(len(labels)), *features]), np.zeros(3)
