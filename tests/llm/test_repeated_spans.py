@@ -57,6 +57,7 @@ def test_removed_spans_equal_brute_force(spark, length, block_bytes):
     rows = [(i, f"{prose(rng, i % 9)}{passage}{prose(rng, i % 7)}") for i in range(10, 130)]
     rows += [(-5, long_text), (3, reworded(rng, long_text, 20)), (4, passage * 2)]
     rows += [(200, "x" * 70_000), (201, "x" * 49), (202, "x" * 50), (203, "y" + "x" * 80_000)]
+    rows += [(204, "again " * 20_000), (205, "and " + "again " * 12_000 + "no more")]
     # The halves of a window in two successive documents do not make a window.
     halves = "0123456789" * 3, "ABCDEFGHIJ" * 3
     rows += [(210, halves[0]), (211, halves[1]), (212, "".join(halves))]
