@@ -233,3 +233,10 @@ def test_theme_shares_add_up_in_every_state(spark, sample_dir):
     themes = learning.review_complaint_themes(spark, sample_dir).toPandas()
     assert {"delivery", "product"} <= set(themes.subject)
     assert np.allclose(themes.groupby("seller_state").state_share.sum(), 1)
+
+
+def test_the_orders_behind_delivery_themes_were_the_slow_ones(spark, sample_dir):
+    themes = learning.review_text_themes(spark, sample_dir).groupBy("subject")
+    mean_days = F.expr("sum(complaints * avg_delivery_days) / sum(complaints)")
+    days = dict(themes.agg(mean_days).collect())
+    assert days.pop("delivery") > max(days.values())

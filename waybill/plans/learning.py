@@ -18,6 +18,7 @@ from waybill.models import (
 from waybill.models.complaint_themes import complaint_themes
 from waybill.models.hubs import demand_by_prefix, place_hubs
 from waybill.models.offsets import OffsetModel
+from waybill.operators.joins import lookup
 from waybill.operators.orders import delivered_orders, reviewed_orders
 from waybill.plans.common import Workspace
 from waybill.schemas import PURCHASED
@@ -113,3 +114,11 @@ def review_complaint_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the themes of poor reviews and report their shares per seller state."""
     shop = Marketplace(spark, data_dir)
     return complaint_themes(shop.reviews, shop.landing, shop.sellers)
+
+
+def review_text_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the themes per seller state from the full texts of poor reviews, not their comments."""
+    shop = Marketplace(spark, data_dir)
+    written = lookup(shop.reviews.drop("review_comment"), shop.review_texts, "review_id", "inner")
+    reviews = written.withColumnRenamed("review_text", "review_comment")
+    return complaint_themes(reviews, shop.landing, shop.sellers)

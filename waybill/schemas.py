@@ -112,6 +112,7 @@ PAYMENT = layout(
 REVIEW = layout(
     review_id=LONG, order_id=TEXT, review_score=INT, review_comment=TEXT, review_time=TIME
 )
+REVIEW_TEXT = layout(review_id=LONG, review_text=TEXT)
 SELLER = layout(seller_id=TEXT, seller_zip_prefix=TEXT, seller_city=TEXT, seller_state=TEXT)
 BUYER = layout(customer_id=TEXT, customer_zip_prefix=TEXT, customer_city=TEXT, customer_state=TEXT)
 PRODUCT = layout(product_id=TEXT, product_category_name=TEXT, product_weight_g=INT)

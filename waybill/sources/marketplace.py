@@ -36,6 +36,7 @@ class Marketplace:
     arrivals = _table("message_arrivals", schemas.ARRIVAL)
     landing = _table("order_landing", schemas.LANDING)
     reviews = _table("order_reviews", schemas.REVIEW)
+    review_texts = _table("review_texts", schemas.REVIEW_TEXT)
     sellers = _table("sellers", schemas.SELLER)
     buyers = _table("buyers", schemas.BUYER)
     products = _table("products", schemas.PRODUCT)
