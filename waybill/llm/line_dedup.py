@@ -68,7 +68,7 @@ def _cuts(text: str, parts: Parts) -> Column:
 
         return F.transform(F.sequence(F.lit(1), parts(frame)), cut)
 
-    frames = F.array_distinct(F.array(*_frames(F.length(text))))
+    frames = F.array_distinct(F.array(*_frames(F.length(text).cast("long"))))
     return F.array_distinct(F.flatten(F.transform(frames, cuts_of)))
 
 
