@@ -61,7 +61,7 @@ _SYMBOL_BITS = 12
 _BOUNDARY, _SILENT = 0, (1 << _SYMBOL_BITS) - 1
 _SMOOTHING, _LEAST_CHANCE = 5.0, 1e-7
 _SENTENCE_MARKS = ".,;:?\"'"
-_CHUNK, _ROUND = 48, 8192
+_CHUNK, _GROUP = 48, 8192
 
 
 def _tokens(texts: pa.Array) -> pa.ListArray:
@@ -196,10 +196,10 @@ class Restorer:
         is_open = text.any_in_token(has_choice) & text.any_in_token(is_letter)
         text = _Characters(tokens.filter(is_open))
         lattice, bounds = _Lattice(text), offsets_of(text.sizes)
-        # Chunks bound the steps that a very long token takes, and rounds bound the memory.
+        # Chunks bound the steps that a very long token takes, and groups of them the memory.
         starts, sizes = runs((np.arange(bounds[-1]) - bounds[text.tokens]) % _CHUNK == 0)
-        rounds = (slice(at, at + _ROUND) for at in range(0, len(starts), _ROUND))
-        paths = (self._best_edges(lattice, starts[some], sizes[some]) for some in rounds)
+        groups = (slice(at, at + _GROUP) for at in range(0, len(starts), _GROUP))
+        paths = (self._best_edges(lattice, starts[some], sizes[some]) for some in groups)
         spelled = b"".join(lattice.shown[edges].tobytes() for edges in paths).decode("utf-32-le")
         words = [spelled[start:end].replace("\0", "").strip() for start, end in pairwise(bounds)]
         return pc.replace_with_mask(tokens, pa.array(is_open), pa.array(words, tokens.type))

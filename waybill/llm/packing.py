@@ -81,8 +81,8 @@ def _ranked(pieces: DataFrame) -> DataFrame:
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add to each piece its sequence_id, from 0, and its ``offset`` there, which leaves no gaps.
 
-    ``pieces`` has doc_id, piece and length. Only the number of pieces of each length reaches the
-    driver. Pieces of equal length are placed in an order that follows from their doc_id and piece.
+    ``pieces`` has doc_id, piece and length. Only the number of pieces of each length is
+    collected. Pieces of equal length are placed in an order that follows from doc_id and piece.
 
     A piece whose length is null, below 1 or above capacity gets nulls. Repeated rows are placed
     separately, other columns pass through, and an empty table gives an empty result.

@@ -50,7 +50,7 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
 
 
 class _Forest:
-    """The root page, on the driver, and the stored members of its cells."""
+    """The root page, which every task gets, and the stored members of its cells."""
 
     def __init__(self, vectors: DataFrame, task_bytes: int):
         squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
@@ -97,6 +97,8 @@ class _Forest:
         width, length = self.width, self.length
 
         def search_subtree(members: pa.RecordBatch, visits: pa.RecordBatch) -> Columns:
+            if not len(visits):
+                return [], [], []
             stored, asked = (_matrix(side["vector"], width) for side in (members, visits))
             tree = MetricTree(members["vec_id"].to_numpy(), stored, length)
             query_ids, floors = visits["vec_id"].to_numpy(), visits["floor"].to_numpy()
