@@ -118,6 +118,15 @@ def test_a_collector_in_a_database_resumes_amid_its_inserts(spark, run, database
     assert_rows(stored, [("o1", '["b", "a"]'), ("o2", '["b", "a"]')])
 
 
+def test_records_travel_over_a_connector_with_the_columns_of_kafka(spark, run, tmp_path):
+    bus = "--topic orders --bus parquet --bus-option path=@/broker"
+    run("load-extract --source @/orders.csv --log @/log")
+    run(f"publish --log @/log --state @/collector {bus}")
+    run(f"stream-land --log @/log --landing @/in --state @/relay --once --max-files 9 {bus}")
+    assert spark.read.parquet(f"{tmp_path}/broker").count() == 4
+    assert_rows(spark.read.parquet(f"{tmp_path}/in/records").select("order_id"), [("o1",), ("o2",)])
+
+
 def test_a_mistyped_source_is_an_error(run):
     with pytest.raises(FileNotFoundError):
         run("load --landing @/nowhere STORE")

@@ -27,7 +27,7 @@ from waybill.session import get_session
 from waybill.sources.csv_files import read_lines, write_dimension
 from waybill.sources.database import DatabaseTable, read_jdbc_increment
 from waybill.sources.marketplace import Marketplace
-from waybill.sources.topic import Topic
+from waybill.sources.topic import BrokerTopic, Topic
 from waybill.storage.cursor import FIRST_CURSOR, Cursor, Increment
 from waybill.storage.sinks import (
     DAY,
@@ -77,7 +77,9 @@ OPTIONS = {
     "root": {"help": "folder for the tables and cursors of all stages"},
     "state": {"help": "folder for this job's cursor or checkpoint"},
     "log": {"help": "folder of the order log"},
-    "topic": {"help": "folder of the message topic"},
+    "topic": {"help": "folder of the message topic, or with --bus its name"},
+    "bus": {"help": "Spark connector of a message broker, such as kafka"},
+    "bus-option": {**_PAIRS, "help": "an option of that connector, such as its servers"},
     "landing": {"help": "folder of the landing table, or the jdbc: URL of its database"},
     "table": {"default": "order_landing", "help": "name of the landing table in the database"},
     "load-column": {"default": "load_timestamp", "help": "the database's column of load times"},
@@ -100,10 +102,11 @@ OPTIONS = {
     "every": {**_SPAN, "default": EVERY_FIVE_MINUTES, "help": "how often to look for new rows"},
     "look-back": {**_SPAN, "help": "look for redeliveries only among rows loaded this recently"},
     "once": {"action": "store_true", "help": "take what has arrived, then stop"},
-    "max-files": {"type": int, "help": "most message files to pull at a time"},
+    "max-files": {"type": int, "help": "most files, or with --bus messages, to pull at a time"},
 }
 _STORE = "warehouse warehouse-location folder state"
 _ANY_WAREHOUSE = "warehouse warehouse-location warehouse-format warehouse-option"
+_TOPIC = "chunk-size bus bus-option"
 _DATABASE = "table load-column jdbc-option"
 
 
@@ -121,6 +124,12 @@ def _any_store(spark: SparkSession, args: Arguments) -> CuratedStore | AppendOnl
     return _store(spark, args)
 
 
+def _topic(spark: SparkSession, args: Arguments) -> Topic | BrokerTopic:
+    if args.bus:
+        return BrokerTopic(spark, args.topic, args.bus, dict(args.bus_option))
+    return Topic(spark, args.topic, args.chunk_size)
+
+
 def _cursor(spark: SparkSession, args: Arguments) -> Cursor:
     return Cursor(spark, f"{args.state}/cursor")
 
@@ -190,7 +199,7 @@ def load_extract(spark: SparkSession, args: Arguments) -> None:
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Publish the log's new valid records as messages."""
     cursor, log = _cursor(spark, args), OrderLog.at(spark, args.log).records.existing()
-    topic, invalid = Topic(spark, args.topic, args.chunk_size), _invalid_records(spark, args)
+    topic, invalid = _topic(spark, args), _invalid_records(spark, args)
     logged = log.read_after("log_time", cursor.position())
     _tell(publish_new_orders(logged, topic, invalid, cursor, args.now))
 
@@ -266,7 +275,7 @@ def stream_land(spark: SparkSession, args: Arguments) -> None:
     """Keep moving log records over the topic into the landing table."""
     _, consumer = streams.stream_to_landing(
         OrderLog.at(spark, args.log).records.stream(),
-        Topic(spark, args.topic, args.chunk_size),
+        _topic(spark, args),
         Landing.at(spark, args.landing, look_back=args.look_back),
         _invalid_records(spark, args),
         f"{args.state}/checkpoint",
@@ -326,7 +335,7 @@ def export_static(spark: SparkSession, args: Arguments) -> None:
 COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, str]] = {
     query: ("data", "output work-dir set"),
     load_extract: ("source log", "log-time multiline"),
-    publish: ("log topic state", "now chunk-size"),
+    publish: ("log topic state", f"now {_TOPIC}"),
     land: ("topic landing", "look-back"),
     recover: ("log landing state", ""),
     collect: ("database topic state", "log-table table jdbc-option now chunk-size"),
@@ -336,7 +345,7 @@ COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, str]] = {
     backfill: (f"landing {_STORE} since until", f"clock {_DATABASE}"),
     repair: (f"landing {_STORE}", _DATABASE),
     compact: ("folder target", ""),
-    stream_land: ("log topic landing state", "every once max-files chunk-size look-back"),
+    stream_land: ("log topic landing state", f"every once max-files look-back {_TOPIC}"),
     stream_curate: ("landing folder state", f"{_ANY_WAREHOUSE} every once"),
     watch: ("view landing target", "data every once"),
     alert_on_lag: ("log landing target state", "every"),

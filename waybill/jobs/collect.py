@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from waybill.functions.times import Instant, or_now
 from waybill.operators.increments import orders_between
 from waybill.operators.rejects import split_invalid
-from waybill.sources.topic import OrderedTopic, Topic
+from waybill.sources.topic import BrokerTopic, OrderedTopic, Topic
 from waybill.storage.cursor import Cursor, Increment
 from waybill.storage.tables import BatchTable
 
@@ -19,7 +19,7 @@ def fetch_orders(
 
 def publish_new_orders(
     log: DataFrame,
-    topic: Topic | OrderedTopic,
+    topic: Topic | OrderedTopic | BrokerTopic,
     rejects: BatchTable,
     cursor: Cursor,
     now: Instant | None = None,

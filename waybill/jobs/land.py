@@ -21,7 +21,7 @@ from waybill.scratch import materialize, scratch_scope
 from waybill.sources.topic import Topic
 from waybill.storage.cursor import FIRST_CURSOR, Cursor
 from waybill.storage.journal import Journal
-from waybill.storage.tables import BatchTable, SnapshotTable
+from waybill.storage.tables import BatchTable, SnapshotTable, no_rows
 
 # After this many pulls their keys are gathered into the one narrow table of all landed keys.
 PULLS_PER_KEY_TABLE = 48
@@ -149,7 +149,7 @@ def append_landing(
 
     Of several messages with one key the least by ``prefer`` lands, by default the first
     published. Added rows continue the table's ids in the order of their ack ids. The pull is staged
-    once, only its new keys are sorted, and if it has none, no batch is stored.
+    once, only its new keys are sorted, and if it has none, nothing is written.
     """
     loaded_at, is_unusable = or_now(loaded_at), F.isnotnull("reason")
     # An unusable message has no key to go by, so each delivery of one is a group of its own.
@@ -163,6 +163,8 @@ def append_landing(
         offered = usable.select(*dict.fromkeys(["ack_id", *keys]))
         unseen = new_rows_only(offered, landing.held_keys(keys, loaded_at), keys)
         ids = with_row_number(unseen, offered.columns, "id")
+        if ids.isEmpty():
+            return no_rows(landing.rejects.spark, LANDING)
         added = null_safe_join(usable, ids, offered.columns, "inner").withColumns(
             {"id": F.col("id") + landing.last_id(), "delivery_attempt": F.lit(None).cast(INT)}
         )

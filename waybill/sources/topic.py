@@ -1,6 +1,7 @@
-"""The message bus. A folder of envelopes serves as a topic."""
+"""The message bus. A topic is a folder of envelopes, or lives on a broker."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from waybill.folder import Folder
 from waybill.functions.parsing import to_base64
 from waybill.functions.times import Instant
 from waybill.operators.keys import Order
-from waybill.operators.messages import to_envelopes
+from waybill.operators.messages import encode_orders, to_envelopes
 from waybill.operators.ordering import with_row_number
 from waybill.operators.row_work import spread
 from waybill.schemas import ENVELOPE, LONG, RECORD, RECORD_KEY, layout, types_of
@@ -17,6 +18,9 @@ from waybill.scratch import scratch_scope
 from waybill.storage.tables import BatchTable
 
 _FILE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"}
+_KAFKA_COLUMNS = (
+    "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+)
 
 
 class Topic:
@@ -130,3 +134,43 @@ def envelopes_from_kafka(records: DataFrame) -> DataFrame:
     )
     ack_id = F.concat_ws("-", "topic", "partition", "offset")
     return records.select(ack_id.alias("ack_id"), message.alias("message"))
+
+
+@dataclass(frozen=True)
+class BrokerTopic:
+    """A topic on Kafka, or on any bus whose Spark connector has the same columns.
+
+    A retried publisher sends its messages again, and landing absorbs the copies.
+    """
+
+    spark: SparkSession
+    name: str
+    connector: str = "kafka"
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def publish_messages(
+        self,
+        records: DataFrame,
+        batch: int | None = None,
+        published_at: Instant | None = None,
+        together: Sequence[str] = (),
+    ) -> None:
+        """Publish one message per record. The broker numbers and stamps them itself.
+
+        Records that agree in the ``together`` columns share a partition, in the order of the log.
+        """
+        if together:
+            records = records.repartition(*together).sortWithinPartitions(*RECORD.names)
+        key = F.to_json(F.struct(*together)) if together else F.lit(None)
+        messages = encode_orders(records).select(key.cast("binary"), F.unbase64("data"))
+        writer = messages.toDF("key", "value").write.format(self.connector).mode("append")
+        writer.options(**self.options, topic=self.name).save()
+
+    def read_messages(self, max_messages: int | None = None) -> DataFrame:
+        """The envelopes, from the earliest, as a stream that pulls at most so many at a time."""
+        options = {"subscribe": self.name, "startingOffsets": "earliest", **self.options}
+        if max_messages is not None:
+            options["maxOffsetsPerTrigger"] = max_messages
+        reader = self.spark.readStream.format(self.connector).options(**options)
+        reader = reader.schema(_KAFKA_COLUMNS) if "path" in options else reader
+        return envelopes_from_kafka(reader.load())

@@ -12,7 +12,7 @@ from waybill.operators.messages import first_logged, flatten_messages
 from waybill.operators.rejects import split_invalid
 from waybill.schemas import RECORD_KEY
 from waybill.scratch import cached
-from waybill.sources.topic import Topic
+from waybill.sources.topic import BrokerTopic, Topic
 from waybill.storage.sinks import AppendOnlyStore, CuratedStore
 from waybill.storage.tables import BatchTable
 from waybill.streaming.runner import CATCH_UP, EVERY_FIVE_MINUTES, Interval, for_each_batch
@@ -20,7 +20,7 @@ from waybill.streaming.runner import CATCH_UP, EVERY_FIVE_MINUTES, Interval, for
 
 def stream_to_topic(
     log: DataFrame,
-    topic: Topic,
+    topic: Topic | BrokerTopic,
     rejects: BatchTable,
     checkpoint: str,
     interval: Interval = EVERY_FIVE_MINUTES,
@@ -53,7 +53,7 @@ def stream_from_topic(
 
 def stream_to_landing(
     log: DataFrame,
-    topic: Topic,
+    topic: Topic | BrokerTopic,
     landing: Landing,
     invalid_records: BatchTable,
     checkpoint: str,
@@ -62,8 +62,9 @@ def stream_to_landing(
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the publisher and the consumer that move a log stream into the landing table.
 
-    max_files limits each pull. A limited pull may take part of a published batch, so the messages
-    of one key are then published together and the limit cannot change which of them lands.
+    max_files limits each pull, on a broker in messages. A limited pull may take part of a published
+    batch, so the messages of one key are then published together and the limit cannot change which
+    of them lands.
     """
     together = () if max_files is None else RECORD_KEY
     publisher = stream_to_topic(
