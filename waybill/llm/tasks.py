@@ -15,6 +15,8 @@ from waybill.folder import ScratchFolder
 from waybill.scratch import shared_root
 
 SLICE_BYTES = 4 << 20
+# Spark buffers each batch on both sides, outside the heap. This size makes two slices.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 
 # The columns of a result in the order of its schema, each as an array or a list.
 Columns = Sequence[Iterable]
@@ -23,7 +25,7 @@ Batches = Iterator[pa.RecordBatch]
 _shipped_to: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library. If it runs from an archive, they already can."""
     package = Path(__file__).resolve().parents[1]
     application = spark.sparkContext.applicationId
@@ -40,6 +42,12 @@ def ship_library(spark: SparkSession) -> None:
     _shipped_to.add(application)
 
 
+def _prepare(spark: SparkSession) -> None:
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
+
 def slices(rows, limit: int = SLICE_BYTES) -> Iterator:
     """Halve an Arrow array or batch until each part is within the limit or is a single row."""
     if len(rows) > 1 and rows.nbytes > limit:
@@ -47,6 +55,8 @@ def slices(rows, limit: int = SLICE_BYTES) -> Iterator:
         yield from slices(rows[len(rows) // 2 :], limit)
     elif len(rows):
         yield rows
+        # Workers outlive their tasks, and would otherwise hold on to their peak memory.
+        pa.default_memory_pool().release_unused()
 
 
 def whole(table: pa.Table) -> pa.RecordBatch:
@@ -75,7 +85,7 @@ def map_slices(
     cut: Callable[[Batches], Iterable] = sliced,
 ) -> DataFrame:
     """Turn each slice of rows into any number of rows. ``cut`` may choose the slices itself."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     make = _batch_maker(schema)
 
     def run(batches):
@@ -94,7 +104,7 @@ def map_groups(
     groups: GroupedData, function: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
     """Turn each group into any number of rows. The caller must have bounded the groups' size."""
-    ship_library(groups.session)
+    _prepare(groups.session)
     make = _batch_maker(schema)
 
     def run(group: pa.Table) -> pa.Table:
@@ -108,7 +118,7 @@ def map_cogroups(
     left: GroupedData, right: GroupedData, function: Callable[..., Columns], schema: str
 ) -> DataFrame:
     """Like map_groups, for the two groups that share each key."""
-    ship_library(left.session)
+    _prepare(left.session)
     make = _batch_maker(schema)
 
     def run(first, second):
@@ -122,7 +132,7 @@ def map_values(
     spark: SparkSession, values: Column, function: Callable[[pa.Array], Iterable], data_type: str
 ) -> Column:
     """A column computed from another, slice by slice."""
-    ship_library(spark)
+    _prepare(spark)
     kind = to_arrow_type(DataType.fromDDL(data_type))
 
     def run(batch: pa.Array) -> pa.Array:
