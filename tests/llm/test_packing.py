@@ -19,7 +19,7 @@ from waybill.llm.token_ids import Encoder
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 WHITE_SPACE = [*" \n\t\r\x1c\x85\xa0\u2003\u3000", "  ", "\n\n"]
-AWKWARD = [*WHITE_SPACE, *".,'aZé中😀1", "'s", "the", "<|endoftext|>"]
+AWKWARD = [*WHITE_SPACE, *".,'aZéíß×中😀1", "'s", "the", "<|endoftext|>"]
 
 
 def sequences(patterns) -> int:

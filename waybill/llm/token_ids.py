@@ -1,16 +1,24 @@
 """The token ids of a ``tokenizers`` file, with each distinct word encoded only once."""
 
 import json
+import re
+from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from waybill.llm.arrays import Memo, cut_words, offsets_of, text_bytes
 
 _WORDS_PER_CALL = 256
+# Latin letters after an optional space, which the byte-level pattern never splits.
+_SIMPLE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]*$"
+# Byte-level vocabularies spell the bytes that are not printable by the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLINGS = [0x100 + _UNPRINTABLE.index(n) if n in _UNPRINTABLE else n for n in range(256)]
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
@@ -34,11 +42,33 @@ def _splits_into_words(definition: dict) -> bool:
         return False
     for token in definition["added_tokens"]:
         content = np.frombuffer(token["content"].encode(), np.uint8)
-        if token["lstrip"] or token["rstrip"] or len(_safe_cuts(content)):
+        is_affected = len(_safe_cuts(content)) or re.match(_SIMPLE_WORD, token["content"])
+        if is_affected or token["lstrip"] or token["rstrip"]:
             return False
     return split.get("use_regex", True) and not split["add_prefix_space"]
 
 
+def _encode_simple(tokenizer: Tokenizer, words: Sequence[str]) -> pa.Array:
+    """Simple words go straight to the model, which takes half the time."""
+    tokenize = tokenizer.model.tokenize
+    ids, offsets = [], [0]
+    for word in words:
+        spelled = word.encode().decode("latin-1").translate(_BYTE_SPELLINGS)
+        ids += [token.id for token in tokenize(spelled)]
+        offsets.append(len(ids))
+    return pa.ListArray.from_arrays(offsets, np.array(ids, np.uint32))
+
+
+def _encode_any(tokenizer: Tokenizer, words: Sequence[str]) -> pa.Array:
+    ids, sizes = [], np.zeros(len(words), np.int64)
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        some = words[start : start + _WORDS_PER_CALL]
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        ids += encoding.ids
+        np.add.at(sizes[start:], encoding.word_ids, 1)
+    return pa.ListArray.from_arrays(offsets_of(sizes), np.array(ids, np.uint32))
+
+
 class Encoder:
     """Gives what ``Tokenizer.encode(text, add_special_tokens=False)`` gives.
 
@@ -56,14 +86,13 @@ class Encoder:
         tokenizer.no_padding()
 
         def encode_words(words: pa.Array) -> pa.Array:
-            ids, sizes = [], np.zeros(len(words), np.int64)
-            texts = words.to_numpy(zero_copy_only=False).tolist()
-            for start in range(0, len(texts), _WORDS_PER_CALL):
-                some = texts[start : start + _WORDS_PER_CALL]
-                encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-                ids += encoding.ids
-                np.add.at(sizes[start:], encoding.word_ids, 1)
-            return pa.ListArray.from_arrays(offsets_of(sizes), np.array(ids, np.uint32))
+            matches = pc.match_substring_regex(words, _SIMPLE_WORD)
+            is_simple = matches.to_numpy(zero_copy_only=False) & self._by_words
+            texts = words.to_numpy(zero_copy_only=False)
+            others = _encode_any(tokenizer, texts[~is_simple].tolist())
+            ids = pa.concat_arrays([others, _encode_simple(tokenizer, texts[is_simple])])
+            places = np.where(is_simple, len(others) + np.cumsum(is_simple), np.cumsum(~is_simple))
+            return ids.take(places - 1)
 
         return Memo(encode_words)
 
