@@ -19,6 +19,7 @@ from waybill.session import shuffle_partitions
 
 CAPACITY = 1024
 
+_LANES_PER_TASK = 2
 _SLOTS = pa.schema(
     (name, pa.int64()) for name in ("of_length", "first", "end", "each", "sequence", "after")
 )
@@ -69,13 +70,15 @@ def _slots(patterns: Sequence[Pattern]) -> Iterator[tuple]:
 
 def _ranked(pieces: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0, in lanes, so that no length falls to one task."""
-    lanes = shuffle_partitions(pieces.sparkSession)
+    lanes = _LANES_PER_TASK * shuffle_partitions(pieces.sparkSession)
     pieces = pieces.withColumn("lane", F.pmod(F.xxhash64("row.doc_id", "row.piece"), F.lit(lanes)))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     starts = pieces.groupBy("length", "lane").count().withColumn("earlier", earlier)
     in_lane = Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece")
-    rank = F.col("earlier") + F.row_number().over(in_lane) - 1
-    return pieces.join(starts, ["length", "lane"]).select("row", "length", rank.alias("rank"))
+    # Numbered first, the pieces are already where the join needs them, and are shuffled only once.
+    numbered = pieces.withColumn("place", F.row_number().over(in_lane))
+    ranked = numbered.join(starts, ["length", "lane"])
+    return ranked.selectExpr("row", "length", "earlier + place - 1 AS rank")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
