@@ -14,8 +14,6 @@ so they travel together as one short *fragment*.
 Hashes only decide where a window goes. Whether it is repeated is decided on its bytes.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -40,7 +38,8 @@ from waybill.llm.tasks import Batches, Columns, map_groups, map_slices, sliced
 from waybill.scratch import materialize, stores_result
 from waybill.session import shuffle_partitions
 
-BLOCK_BYTES = 1 << 20
+# The fragments that are suffix-sorted together. So few keep the sort in the processor's cache.
+BLOCK_BYTES = 1 << 17
 # The text whose anchors one task counts at a time.
 CENSUS_BYTES = 8 << 20
 
@@ -148,10 +147,12 @@ def _suspect_passages(texts: DataFrame, length: int) -> DataFrame:
     return materialize(map_slices(marked, cut_passages, "doc_id long, start int, bytes binary"))
 
 
-def _fragments(passages: DataFrame, length: int, anchor_length: int) -> DataFrame:
+def _fragments(passages: DataFrame, length: int) -> DataFrame:
+    """Cut passages into fragments. A shorter anchor than before makes for fewer of them."""
+
     def cut_fragments(batch: pa.RecordBatch) -> Columns:
         data, offsets = text_bytes(batch["bytes"])
-        anchors, rows, starts, sizes = _anchor_runs(data, offsets, length, anchor_length)
+        anchors, rows, starts, sizes = _anchor_runs(data, offsets, length, max(8, length // 3))
         return (
             anchors.view(np.int64),
             batch["doc_id"].take(rows),
@@ -174,22 +175,29 @@ def _fragments(passages: DataFrame, length: int, anchor_length: int) -> DataFram
     return map_slices(passages, cut_fragments, schema, short_passages)
 
 
-def _blocks(batches: Batches, limit: int, whole_anchors: bool) -> Batches:
-    """Gather fragments, sorted by anchor, into blocks of about limit bytes."""
+def _blocks(batches: Batches, limit: int) -> Batches:
+    """Gather rows into blocks of about limit bytes."""
     held = []
     for part in sliced(batches, limit):
         held.append(part)
         if sum(batch.nbytes for batch in held) >= limit:
-            block = pa.concat_batches(held)
-            anchors = block["anchor"].to_numpy()
-            end = np.searchsorted(anchors, anchors[-1]) if whole_anchors else len(block)
-            if end:
-                yield block[:end]
-            held = [block[end:]]
-    if sum(map(len, held)):
+            yield pa.concat_batches(held)
+            held = []
+    if held:
         yield pa.concat_batches(held)
 
 
+def _carried_over(blocks: Batches) -> Batches:
+    """Begin each block with the first copy of each window of the anchor that came last."""
+    carried = []
+    for block in blocks:
+        block = pa.concat_batches([*carried, block])
+        yield block
+        anchors = block["anchor"].to_numpy()
+        last = block[anchors.searchsorted(anchors[-1]) :]
+        carried = [last.take(pc.index_in(pc.unique(last["bytes"]), last["bytes"]))]
+
+
 def _repeated_windows(fragments: pa.Array, doc_ids: np.ndarray, length: int) -> np.ndarray:
     """For each window of each fragment in turn, whether a lesser document has it too."""
     coded = fragments.dictionary_encode()
@@ -205,41 +213,66 @@ def _repeated_windows(fragments: pa.Array, doc_ids: np.ndarray, length: int) ->
     return first_doc[ranges(offsets[which], windows[which])] < np.repeat(doc_ids, windows[which])
 
 
-def _judged(fragments: DataFrame, length: int, block_bytes: int, whole_anchors: bool) -> DataFrame:
-    """The spans that are repeated, and with their ``bytes`` those that are still undecided."""
+def _judged(fragments: DataFrame, length: int, block_bytes: int, is_final: bool) -> DataFrame:
+    """The stretches of fragments that are repeated, and with their ``bytes`` the undecided ones.
+
+    Each has its fragment's ``start``, the bytes to ``skip`` from there, and its size.
+    """
 
     def sort_block(block: pa.RecordBatch) -> Columns:
         anchors, doc_ids = block["anchor"].to_numpy(), block["doc_id"].to_numpy()
         data, offsets = text_bytes(block["bytes"])
         windows = np.diff(offsets) - length + 1
-        is_repeated = _repeated_windows(block["bytes"], doc_ids, length)
         rows = np.repeat(np.arange(len(block)), windows)
+        # An anchor that only one document has here needs no sorting.
+        firsts, counts = runs(changes(anchors))
+        is_shared = np.repeat(doc_ids[firsts] != doc_ids[firsts + counts - 1], counts)
+        is_repeated, shared = np.zeros(len(rows), bool), block["bytes"].filter(is_shared)
+        is_repeated[is_shared[rows]] = _repeated_windows(shared, doc_ids[is_shared], length)
+
         heads, sizes = runs(changes(rows, is_repeated))
-        at_edge = np.isin(anchors, [] if whole_anchors else anchors[[0, -1]])
+        at_edge = np.isin(anchors, [] if is_final else anchors[[0, -1]])
         wanted = is_repeated[heads] | at_edge[rows[heads]]
         heads, sizes = heads[wanted], sizes[wanted] + length - 1
         rows, is_open = rows[heads], ~is_repeated[heads]
-        within = heads - offsets_of(windows)[rows]
-        starts = block["start"].to_numpy()[rows] + within
-        undecided = _excerpts(data, offsets[rows] + within, sizes * is_open)
-        return doc_ids[rows], starts, starts + sizes, pc.if_else(is_open, undecided, None)
+        skips = heads - offsets_of(windows)[rows]
+        excerpts = _excerpts(data, offsets[rows] + skips, sizes * is_open)
+        undecided = pc.if_else(is_open, excerpts, None)
+        return doc_ids[rows], block["start"].take(rows), skips, sizes, undecided
+
+    def cut(batches: Batches) -> Batches:
+        blocks = _blocks(batches, block_bytes)
+        return _carried_over(blocks) if is_final else blocks
+
+    start = fragments.schema["start"].dataType.simpleString()
+    schema = f"doc_id long, start {start}, skip int, size int, bytes binary"
+    return map_slices(fragments.sortWithinPartitions("anchor", "doc_id"), sort_block, schema, cut)
 
-    in_order = fragments.sortWithinPartitions("anchor", "doc_id", "start")
-    cut = partial(_blocks, limit=block_bytes, whole_anchors=whole_anchors)
-    schema = "doc_id long, start int, end int, bytes binary"
-    return materialize(map_slices(in_order, sort_block, schema, cut))
+
+def _single_windows(passages: DataFrame, length: int) -> DataFrame:
+    """Each document's distinct windows as fragments, anchored by all their bytes.
+
+    ``start`` is a list of all the places where the document has the window.
+    """
+    windows = passages.withColumn("skip", F.expr(f"explode(sequence(0, size - {length}))"))
+    distinct = windows.groupBy("doc_id", F.expr(f"substring(bytes, skip + 1, {length}) AS bytes"))
+    starts = F.expr("collect_list(start + skip) AS start")
+    return distinct.agg(starts).withColumn("anchor", F.xxhash64("bytes"))
 
 
 @stores_result
 def _repeated_spans(texts: DataFrame, length: int, block_bytes: int) -> DataFrame:
-    fragments = _fragments(_suspect_passages(texts, length), length, max(8, length // 3))
+    fragments = _fragments(_suspect_passages(texts, length), length)
     ranged = fragments.repartitionByRange("anchor", "doc_id", "start")
-    first = _judged(ranged, length, block_bytes, whole_anchors=False)
-    undecided = first.where("bytes IS NOT NULL").drop("end")
+    first = _judged(ranged, length, block_bytes, is_final=False)
+    first = materialize(first.selectExpr("doc_id", "start + skip AS start", "size", "bytes"))
     # Each block has left only one document's copies of a window, so no window is frequent now.
-    windows = _fragments(undecided, length, length).repartition("anchor")
-    second = _judged(windows, length, block_bytes, whole_anchors=True)
-    return _merged(first.union(second).where("bytes IS NULL"))
+    windows = _single_windows(first.where("bytes IS NOT NULL"), length).repartition("anchor")
+    second = _judged(windows, length, block_bytes, is_final=True)
+    second = second.withColumn("start", F.explode("start"))
+    repeated = first.where("bytes IS NULL").drop("bytes")
+    repeated = repeated.union(second.selectExpr("doc_id", "start + skip", "size"))
+    return _merged(repeated.withColumn("end", F.col("start") + F.col("size")))
 
 
 def remove_repeated_spans(
