@@ -39,7 +39,7 @@ from waybill.scratch import materialize, stores_result
 from waybill.session import shuffle_partitions
 
 # The fragments that are suffix-sorted together. So few keep the sort in the processor's cache.
-BLOCK_BYTES = 1 << 17
+BLOCK_BYTES = 1 << 18
 # The text whose anchors one task counts at a time.
 CENSUS_BYTES = 8 << 20
 
