@@ -4,6 +4,7 @@ import base64
 import json
 from datetime import timedelta
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 
@@ -288,6 +289,64 @@ def test_a_drain_accounts_for_every_message_across_a_stop(spark, tmp_path):
     assert landing.records.read().count() == 2
 
 
+def backlog_of(spark, path, orders):
+    """A topic with one message per letter, under falling ack ids. A ``%`` is an unusable one."""
+    bodies = [order if order == "%" else encoded(record(order_id=order)) for order in orders]
+    envelopes = [envelope(str(99 - n), body) for n, body in enumerate(bodies)]
+    topic, waiting = OrderedTopic(spark, f"{path}/topic"), frame(spark, schemas.ENVELOPE, envelopes)
+    topic.forward(waiting, [waiting.ack_id.desc()])
+    return topic
+
+
+def test_more_pulls_take_no_more_spark_jobs(spark, tmp_path):
+    topic, context, jobs = backlog_of(spark, tmp_path, "abcdefgh"), spark.sparkContext, {}
+    for pulls in (1, 8):
+        path = f"{tmp_path}/{pulls}"
+        landing, drain = Landing.at(spark, f"{path}/landing"), Drain(spark, f"{path}/drain")
+        context.setLocalProperty("spark.jobGroup.id", path)
+        try:
+            drain.run(topic, landing, pull_size=8 // pulls)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert landing.records.read().count() == 8
+        assert drain.receipts.batches() == landing.records.batches() == [*range(1, pulls + 1)]
+        jobs[pulls] = len(context.statusTracker().getJobIdsForGroup(path))
+    assert 0 < jobs[8] < 1.5 * jobs[1]
+
+
+@pytest.mark.parametrize("step", ["begin", "append", "finish"])
+def test_a_drain_that_has_read_ahead_resumes_behind_its_last_finished_pull(spark, tmp_path, step):
+    topic = backlog_of(spark, tmp_path, "abc%daxbedf")
+    before = frame(spark, schemas.LANDING, [landed(10, order_id="x")])
+    landing = Landing.at(spark, f"{tmp_path}/landing", start_with=before)
+    drain = Drain(spark, f"{tmp_path}/drain")
+    target = drain.receipts if step == "append" else drain._pulls
+    proceed = getattr(target, step)
+
+    def stop_in_third_pull(*args):
+        if args[-1 if step == "append" else 0] == 3:
+            raise InterruptedError
+        return proceed(*args)
+
+    with mock.patch.object(target, step, stop_in_third_pull), pytest.raises(InterruptedError):
+        drain.run(topic, landing, pull_size=2)
+    assert drain.receipts.batches() == ([1, 2, 3] if step == "finish" else [1, 2])
+    assert landing.last_id() == (13 if step == "begin" else 14)
+
+    drain.run(topic, landing, pull_size=2, read_ahead=2)
+    others = {4: "rejected", 6: "repeat", 7: "repeat", 8: "repeat", 10: "repeat"}
+    assert_rows(
+        drain.receipts.read().select("position", "pull_no", "outcome"),
+        [(n, (n + 1) // 2, others.get(n, "landed")) for n in range(1, 12)],
+    )
+    assert_rows(landing.records.read().select("id", "order_id"), enumerate("xbacdef", 10))
+    assert_rows(landing.rejects.read().select("data", "reason"), [("%", "base64")])
+    assert landing.records.batches() == [0, 1, 2, 3, 4, 5]
+    times = [landing.records.read([batch]).first().load_timestamp for batch in range(6)]
+    assert times == sorted(set(times))
+    assert not list(tmp_path.glob("**/_drafts/*"))
+
+
 def test_a_topic_file_holds_at_most_a_chunk(spark, tmp_path):
     topic = Topic(spark, str(tmp_path), chunk_size=2)
     topic.forward(pull_of(spark, *"abcde").coalesce(1))

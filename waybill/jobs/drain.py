@@ -1,6 +1,6 @@
 """Working off a topic in pulls of a fixed number of messages, accounting for each message."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.jobs.land import Landing, append_landing
@@ -9,7 +9,7 @@ from waybill.schemas import INT, LONG, RECORD_KEY, TEXT, layout
 from waybill.scratch import materialize, scratch_scope
 from waybill.sources.topic import OrderedTopic
 from waybill.storage.journal import Journal
-from waybill.storage.tables import BatchTable
+from waybill.storage.tables import BatchTable, Drafts
 
 
 class Drain:
@@ -32,26 +32,65 @@ class Drain:
         self.receipts = BatchTable(spark, f"{path}/receipts", self.RECEIPT)
         self._pulls = Journal(spark, f"{path}/pulls")
 
-    def run(self, topic: OrderedTopic, landing: Landing, pull_size: int = 10_000) -> None:
-        """Land all waiting messages. A pull that was stopped is repeated with the same ones."""
+    def run(
+        self, topic: OrderedTopic, landing: Landing, pull_size: int = 10_000, read_ahead: int = 500
+    ) -> None:
+        """Land all waiting messages. A pull that was stopped is repeated with the same ones.
+
+        Up to ``read_ahead`` pulls are decoded together and share one scan of the landed keys.
+        Each is then stored and finished by itself, in order.
+        """
+        if pull_size < 1 or read_ahead < 1:
+            raise ValueError("pull_size and read_ahead must be at least 1")
         if unfinished := self._pulls.interrupted():
-            self._land(unfinished, topic, landing)
-        pull_no, end = self._pulls.last_begun(), topic.end()
-        for after in range(self._pulls.plan(pull_no)["through"] if pull_no else 0, end, pull_size):
-            pull_no += 1
-            plan = {"after": after, "through": min(after + pull_size, end)}
-            self._pulls.begin(pull_no, plan | {"last_id": landing.last_id()})
-            self._land(pull_no, topic, landing)
+            self._land(unfinished, self._pulls.plan(unfinished)["through"], topic, landing)
+        last, end, stride = self._pulls.last_begun(), topic.end(), pull_size * read_ahead
+        for after in range(self._pulls.plan(last)["through"] if last else 0, end, stride):
+            first = self._pulls.last_begun() + 1
+            self._begin(first, after, min(after + pull_size, end), landing)
+            self._land(first, min(after + stride, end), topic, landing)
+
+    def _begin(self, pull_no: int, after: int, through: int, landing: Landing) -> None:
+        plan = {"after": after, "through": through, "last_id": landing.last_id()}
+        self._pulls.begin(pull_no, plan)
 
     @scratch_scope()
-    def _land(self, pull_no: int, topic: OrderedTopic, landing: Landing) -> None:
-        plan = self._pulls.plan(pull_no)
-        messages = materialize(flatten_messages(topic.pull(plan["after"], plan["through"])))
-        append_landing(messages, landing, prefer=["position"])
-        # Rows that a stopped attempt at this pull has stored count as landed too.
-        landed = landing.records.read_beyond("id", plan["last_id"]).select("ack_id", "id")
+    def _land(self, first: int, end: int, topic: OrderedTopic, landing: Landing) -> None:
+        """Land a pull that is begun, and those of its size that follow up to the position end."""
+        plan = self._pulls.plan(first)
+        start, size = plan["after"], plan["through"] - plan["after"]
+        pulled = topic.pull(start, end).withColumn(
+            "pull_no", F.expr(f"{first} + (position - {start} - 1) DIV {size}")
+        )
+        new_rows, receipts = self._draft(pulled, first, landing)
+        for pull_no, after in enumerate(range(start, end, size), first):
+            if pull_no > first:
+                self._begin(pull_no, after, min(after + size, end), landing)
+            if pull_no in new_rows.written:
+                landing.add(new_rows.written[pull_no])
+            self.receipts.append(receipts.written[pull_no], pull_no)
+            self._pulls.finish(pull_no)
+
+    def _draft(self, pulled: DataFrame, first: int, landing: Landing) -> tuple[Drafts, Drafts]:
+        """Keep the unusable messages, and write each pull's new rows and receipts out of sight."""
+        new_rows, receipts = Drafts(landing.records, "pull_no"), Drafts(self.receipts, "pull_no")
+        unusable_body = F.when(F.isnotnull("reason"), F.col("data"))
+        messages = materialize(flatten_messages(pulled).withColumn("data", unusable_body))
+        # A load may move its cursor between two pulls, so each needs a later time than the last.
+        loaded_at = F.timestamp_micros(F.unix_micros("load_timestamp") + F.col("pull_no") - first)
+        append_landing(
+            messages,
+            landing,
+            prefer=["position"],
+            id_order=["pull_no", "ack_id"],
+            store=lambda rows: new_rows.write(rows.withColumn("load_timestamp", loaded_at)),
+        )
+        # Rows that a stopped attempt at the first pull has stored count as landed too.
+        stored = landing.records.read_beyond("id", self._pulls.plan(first)["last_id"])
+        landed = new_rows.read().unionByName(stored.withColumn("pull_no", F.lit(first)))
+        delivery = ["pull_no", "ack_id"]
+        judged = messages.join(landed.select(*delivery, "id"), delivery, "left")
         outcome = "if(reason IS NOT NULL, 'rejected', if(id IS NULL, 'repeat', 'landed'))"
         columns = {name: F.when(F.isnull("reason"), F.col(name)) for name in RECORD_KEY}
-        columns |= {"pull_no": F.lit(pull_no).cast(LONG), "outcome": F.expr(outcome)}
-        self.receipts.append(messages.join(landed, "ack_id", "left").withColumns(columns), pull_no)
-        self._pulls.finish(pull_no)
+        receipts.write(judged.withColumns(columns | {"outcome": F.expr(outcome)}))
+        return new_rows, receipts

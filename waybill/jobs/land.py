@@ -1,6 +1,6 @@
 """Storing pulled messages in the landing table, each record key once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import Protocol
@@ -21,7 +21,7 @@ from waybill.scratch import materialize, scratch_scope
 from waybill.sources.topic import Topic
 from waybill.storage.cursor import FIRST_CURSOR, Cursor
 from waybill.storage.journal import Journal
-from waybill.storage.tables import BatchTable, SnapshotTable, no_rows
+from waybill.storage.tables import BatchTable, Draft, SnapshotTable, no_rows
 
 # After this many pulls their keys are gathered into the one narrow table of all landed keys.
 PULLS_PER_KEY_TABLE = 48
@@ -97,7 +97,7 @@ class Landing:
     def last_id(self) -> int:
         return self.records.greatest("id") or 0
 
-    def add(self, rows: DataFrame) -> DataFrame:
+    def add(self, rows: DataFrame | Draft) -> DataFrame:
         """Store a pull. Batch 0 is left to the rows that a table may start with."""
         return self.records.read([self.records.append(rows, max(1, self.records.next_batch()))])
 
@@ -144,12 +144,15 @@ def append_landing(
     loaded_at: Instant | None = None,
     keys: Sequence[str] = RECORD_KEY,
     prefer: Order | None = None,
+    id_order: Sequence[str] = ("ack_id",),
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Append the flattened messages whose keys have not landed, and return the added rows.
 
     Of several messages with one key the least by ``prefer`` lands, by default the first
-    published. Added rows continue the table's ids in the order of their ack ids. The pull is staged
-    once, only its new keys are sorted, and if it has none, nothing is written.
+    published. Added rows continue the table's ids in ``id_order``. The pull is staged once, only
+    its new keys are sorted, and if it has none, nothing is written. A caller that adds the rows to
+    the table in several batches has them handed to ``store`` instead.
     """
     loaded_at, is_unusable = or_now(loaded_at), F.isnotnull("reason")
     # An unusable message has no key to go by, so each delivery of one is a group of its own.
@@ -160,7 +163,7 @@ def append_landing(
         usable, unusable = split_rejects(materialize(firsts))
         if not unusable.isEmpty():
             keep_rejects(unusable.select("_delivery.*"), landing.rejects)
-        offered = usable.select(*dict.fromkeys(["ack_id", *keys]))
+        offered = usable.select(*dict.fromkeys([*id_order, *keys]))
         unseen = new_rows_only(offered, landing.held_keys(keys, loaded_at), keys)
         ids = with_row_number(unseen, offered.columns, "id")
         if ids.isEmpty():
@@ -168,7 +171,7 @@ def append_landing(
         added = null_safe_join(usable, ids, offered.columns, "inner").withColumns(
             {"id": F.col("id") + landing.last_id(), "delivery_attempt": F.lit(None).cast(INT)}
         )
-        return landing.add(stamp_arrival(added, "load_timestamp", loaded_at))
+        return (store or landing.add)(stamp_arrival(added, "load_timestamp", loaded_at))
 
 
 def land_messages(

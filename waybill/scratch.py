@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
@@ -26,9 +26,9 @@ def shared_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def scratch_dir(spark: SparkSession, label: str) -> str:
+def scratch_dir(spark: SparkSession, label: str, parent: str | None = None) -> str:
     """A new empty folder that lasts until the enclosing scope, or else the application, ends."""
-    folder = ScratchFolder(spark, shared_root(spark), label)
+    folder = ScratchFolder(spark, parent or shared_root(spark), label)
     if scope := _open_scope.get():
         scope.callback(folder.remove)
     return folder.path
@@ -42,9 +42,13 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Free the disk of a write's shuffle files at once, as nothing reads them after it."""
+    return setting(spark, _SHUFFLE_CLEANUP, "true")
+
+
 def _store(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    # Nothing reads the shuffle files once the rows are stored, so their disk is freed at once.
-    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+    with freeing_shuffles(rows.sparkSession):
         rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -17,6 +17,8 @@ from waybill.schemas import ENVELOPE, LONG, RECORD, RECORD_KEY, layout, types_of
 from waybill.scratch import scratch_scope
 from waybill.storage.tables import BatchTable
 
+# Decoding costs far more than reading, so files stay small enough to be shared evenly among tasks.
+MESSAGES_PER_FILE = 50_000
 _FILE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"}
 _KAFKA_COLUMNS = (
     "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
@@ -90,7 +92,11 @@ class OrderedTopic:
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
     ):
-        options, tracked = {**_FILE_OPTIONS, **(options or {})}, ("position", "chunk_no")
+        defaults = {**_FILE_OPTIONS, "maxRecordsPerFile": MESSAGES_PER_FILE}
+        if file_format == "parquet":
+            # The usual Snappy leaves much of the redundancy of base64 in place.
+            defaults["compression"] = "zstd"
+        options, tracked = {**defaults, **(options or {})}, ("position", "chunk_no")
         self._messages = BatchTable(spark, path, self.SCHEMA, file_format, options, tracked)
         self._chunk_size = chunk_size
 

@@ -1,9 +1,10 @@
 """Three ways to keep a table in a folder: append batches, replace it whole, or merge by key."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,11 +13,13 @@ from waybill.functions.times import EPOCH, Instant, micros, to_utc
 from waybill.operators.increments import rows_after
 from waybill.operators.joins import among, lookup
 from waybill.operators.keys import latest_per_key
-from waybill.schemas import INT, TIME, layout, types_of
+from waybill.schemas import INT, LONG, TIME, layout, types_of
+from waybill.scratch import freeing_shuffles, scratch_dir
 
 BATCH = "batch_id"
 SLOT = "slot"
-_LIVE, _ARCHIVE = "batches", "_archive"
+_DRAFT_NO = "draft_no"
+_LIVE, _ARCHIVE, _DRAFTS = "batches", "_archive", "_drafts"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -24,6 +27,14 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+@dataclass(frozen=True)
+class Draft:
+    """A batch that is written but out of sight, and the greatest values of its tracked columns."""
+
+    folder: str
+    greatest: dict[str, int]
+
+
 class BatchTable:
     """An append-only table with one subfolder per numbered batch.
 
@@ -92,33 +103,42 @@ class BatchTable:
         last = self.greatest(BATCH)
         return 0 if last is None else last + 1
 
-    def append(self, rows: DataFrame, batch: int | None = None, **options) -> int:
-        """Store rows as the given batch, by default the next one, and return its number.
+    def append(self, rows: DataFrame | Draft, batch: int | None = None, **options) -> int:
+        """Store rows or a draft as the given batch, by default the next one, and return its number.
 
         A table with tracked columns does not keep a batch that turns out to be empty.
         """
         batch = self.next_batch() if batch is None else batch
         if self.has(batch):
             return batch
-        draft = f"_drafts/{batch}"
-        writer = rows.select(*self.schema.names).write.format(self._format).mode("overwrite")
-        writer.options(**self._options, **options).save(f"{self._folder.path}/{draft}")
-        own = self._greatest_in(draft)
+        draft = rows if isinstance(rows, Draft) else self._draft(rows, batch, **options)
+        own = draft.greatest
         if own or not self._tracked:
             before = next(self._notes(), {"so_far": {}})["so_far"]
             raised = {key: max(n, before.get(key, n)) for key, n in (own | {BATCH: batch}).items()}
             note = {"batch": batch, "own": own, "so_far": before | raised}
             self._commits.write_json(f"{self.last_commit() + 1}.json", note)
-            self._folder.move(draft, f"{_LIVE}/{BATCH}={batch}")
+            self._folder.move(draft.folder, f"{_LIVE}/{BATCH}={batch}")
         return batch
 
+    def _draft(self, rows: DataFrame, batch: int, **options) -> Draft:
+        folder = f"{_DRAFTS}/{batch}"
+        writer = rows.select(*self.schema.names).write.format(self._format).mode("overwrite")
+        writer.options(**self._options, **options).save(f"{self._folder.path}/{folder}")
+        return Draft(folder, self._greatest_in(folder))
+
+    def _maxima(self) -> list[Column]:
+        kinds = types_of(self.schema)
+        values = [F.unix_micros(name) if kinds[name] == TIME else name for name in self._tracked]
+        return [F.max(value) for value in values]
+
+    def _by_column(self, maxima: Sequence[int | None]) -> dict[str, int]:
+        return {name: value for name, value in zip(self._tracked, maxima) if value is not None}
+
     def _greatest_in(self, folder: str) -> dict[str, int]:
         if not self._tracked:
             return {}
-        kinds = types_of(self.schema)
-        values = [F.unix_micros(name) if kinds[name] == TIME else name for name in self._tracked]
-        found = self._load([folder]).agg(*map(F.max, values)).first()
-        return {name: value for name, value in zip(self._tracked, found) if value is not None}
+        return self._by_column(self._load([folder]).agg(*self._maxima()).first())
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of those of the given batches that are finished, by default of all."""
@@ -160,6 +180,40 @@ class BatchTable:
         return reader.load(live.path)
 
 
+class Drafts:
+    """Many batches of a table, written in one go so that appending each of them runs no job.
+
+    There is one draft for each value of the integer column ``by``. Those that have not been
+    appended when the enclosing scratch scope ends are removed with it.
+    """
+
+    def __init__(self, table: BatchTable, by: str):
+        self._table = table
+        self._by = by
+        self._path = scratch_dir(table.spark, "batches", f"{table._folder.path}/{_DRAFTS}")
+        self.written: dict[int, Draft] = {}
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Write all the drafts, and return their rows as stored."""
+        table = self._table
+        numbered = rows.select(*table.schema.names, F.col(self._by).alias(_DRAFT_NO))
+        writer = numbered.hint("rebalance", _DRAFT_NO).write.format(table._format).mode("append")
+        with freeing_shuffles(rows.sparkSession):
+            writer.options(**table._options).partitionBy(_DRAFT_NO).save(self._path)
+        stored, home = self.read(), self._path.removeprefix(f"{table._folder.path}/")
+        summary = stored.groupBy(self._by).agg(F.count("*"), *table._maxima())
+        for number, _, *maxima in summary.collect():
+            self.written[number] = Draft(f"{home}/{_DRAFT_NO}={number}", table._by_column(maxima))
+        return stored
+
+    def read(self) -> DataFrame:
+        """The rows that are not yet appended, each with its value of ``by``."""
+        table = self._table
+        reader = table.spark.read.format(table._format).options(**table._options)
+        rows = reader.schema(layout(**types_of(table.schema), **{_DRAFT_NO: LONG})).load(self._path)
+        return rows.withColumn(self._by, F.col(_DRAFT_NO)).drop(_DRAFT_NO)
+
+
 class SnapshotTable:
     """A table that is replaced whole, while readers keep seeing the previous version.
 
