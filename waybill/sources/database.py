@@ -1,4 +1,4 @@
-"""Order tables in a relational database, reached over JDBC."""
+"""Order tables in a relational database, reached over JDBC or kept in a SQLite file."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -12,6 +12,7 @@ from waybill.functions.json_text import json_strings
 from waybill.functions.times import Instant, to_utc
 from waybill.operators.increments import orders_between
 from waybill.schemas import LIST_COLUMNS, TEXT, TIME, types_of
+from waybill.sources.sqlite import SqliteTable
 
 ROWS_PER_TRIP = 10_000
 # The database's times have no zone. Read as Spark's usual timestamps, they would take the JVM's.
@@ -25,12 +26,21 @@ def _retyped(rows: DataFrame, old: DataType, new: DataType) -> DataFrame:
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A table and the connection to it. ``options`` are Spark's JDBC options, such as user."""
+    """A table and the connection to it. ``options`` are Spark's JDBC options, such as user.
+
+    The URL is a JDBC one, or ``sqlite:<path>`` for a database that needs no server.
+    """
 
     url: str = field(repr=False)
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @property
+    def sqlite(self) -> SqliteTable | None:
+        """The table in its SQLite file, if the URL names one."""
+        scheme, _, path = self.url.partition(":")
+        return SqliteTable(path, self.name) if scheme == "sqlite" else None
+
     def reader(self, spark: SparkSession) -> DataFrameReader:
         options = {"url": self.url, "fetchsize": ROWS_PER_TRIP, **self.options}
         return spark.read.format("jdbc").options(preferTimestampNTZ=True, **options)
@@ -40,9 +50,12 @@ class DatabaseTable:
         if lists_as_json:
             lists = [f.name for f in rows.schema if isinstance(f.dataType, ArrayType)]
             rows = rows.withColumns({name: F.to_json(name) for name in lists})
-        options = {"url": self.url, "batchsize": ROWS_PER_TRIP, **self.options}
-        writer = _retyped(rows, TIME, ZONELESS).write.format("jdbc").mode("append")
-        writer.options(**options, dbtable=self.name).save()
+        rows = _retyped(rows, TIME, ZONELESS)
+        if self.sqlite:
+            self.sqlite.append(rows)
+        else:
+            options = {"url": self.url, "batchsize": ROWS_PER_TRIP, **self.options}
+            rows.write.format("jdbc").mode("append").options(**options, dbtable=self.name).save()
 
 
 def _sql_time(value: Instant) -> str:
@@ -91,12 +104,17 @@ def read_jdbc_increment(
 
     The database filters the rows, and it also reports the span of ``split_by`` among them. Cutting
     up that serial number shares the rows evenly even when most were loaded in the same instant.
+    In SQLite the table's own row id serves as that number.
     """
-    low, high = _span(spark, table, split_by, _sql_range(clock, since, until))
-    reader = table.reader(spark).option("dbtable", table.name)
-    if low is not None:
-        reader = reader.options(
-            partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=connections
-        )
-    rows = orders_between(_retyped(reader.load(), ZONELESS, TIME), since, until, clock)
+    if table.sqlite:
+        rows = table.sqlite.read_range(spark, clock, since, until, connections)
+    else:
+        low, high = _span(spark, table, split_by, _sql_range(clock, since, until))
+        reader = table.reader(spark).option("dbtable", table.name)
+        if low is not None:
+            reader = reader.options(
+                partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=connections
+            )
+        rows = reader.load()
+    rows = orders_between(_retyped(rows, ZONELESS, TIME), since, until, clock)
     return _with_lists(rows, "product_id")
