@@ -3,13 +3,16 @@
 import sqlite3
 from contextlib import closing
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.rows import at, frame, landed
-from waybill.schemas import LANDING
+from tests.rows import at, frame, landed, record
+from waybill.cli import main
+from waybill.jobs.database import DatabaseLanding
+from waybill.schemas import LANDING, RECORD
 from waybill.sources.database import DatabaseTable, read_jdbc_increment
 
 
@@ -80,3 +83,34 @@ def test_a_task_that_fails_amid_its_inserts_stores_nothing(spark, table):
     with pytest.raises(Exception, match="UNIQUE"):
         table.append(frame(spark, "id long", [(2,), (1,), (3,)]).coalesce(1))
     assert run_sql(table, "SELECT id FROM order_landing") == [(1,)]
+
+
+def test_the_collector_resumes_amid_its_inserts_and_lands_each_key_once(spark, table, tmp_path):
+    later = {"log_time": at("2024-03-03 00:00:00.000001"), "order_status": "shipped"}
+    logged = [
+        *(record(order_id=order) for order in ("o1", "o2", "o2")),
+        record(order_id="unpriced", price=None),
+        *(record(order_id=order, **later) for order in ("o1", "O1", "o1 ")),
+        record(order_id="ahead", log_time=at("2024-03-09")),
+    ]
+    DatabaseTable(table.url, "order_log").append(frame(spark, RECORD, logged), lists_as_json=True)
+    command = f"collect --database {table.url} --topic {tmp_path}/t --state {tmp_path}/s --now"
+    add = DatabaseLanding.add
+
+    def add_a_part(landing, rows):
+        add(landing, rows.where("order_id = 'o2'"))
+        raise InterruptedError
+
+    with mock.patch.object(DatabaseLanding, "add", add_a_part), pytest.raises(InterruptedError):
+        main([*command.split(), "2024-03-02"])
+    assert run_sql(table, "SELECT order_id FROM order_landing") == [("o2",)]
+    for now in ("2024-03-02", "2024-03-04", "2024-03-04"):
+        main([*command.split(), now])
+
+    stored = read_jdbc_increment(spark, table, "2000-01-01")
+    first = [("o1", "delivered", 2), ("o2", "delivered", 2)]
+    second = [("O1", "shipped", 4), ("o1 ", "shipped", 4)]
+    assert_rows(stored.select("order_id", "order_status", F.day("load_timestamp")), first + second)
+    deliveries = "SELECT COUNT(DISTINCT id), COUNT(ack_id), COUNT(publish_time) FROM order_landing"
+    assert run_sql(table, deliveries) == [(4, 4, 4)]
+    assert_rows(spark.read.parquet(f"{tmp_path}/s/rejects").select("order_id"), [("unpriced",)])

@@ -88,7 +88,7 @@ OPTIONS = {
     "warehouse-location": {"help": "folder for the warehouse table's files"},
     "warehouse-format": {"help": "Spark data source of an outside warehouse that takes appends"},
     "warehouse-option": {**_PAIRS, "help": "an option of that data source, such as table or path"},
-    "database": {"help": "jdbc: URL of the database that holds the log and the landing table"},
+    "database": {"help": "jdbc: or sqlite: URL of the database with the log and the landing table"},
     "log-table": {"default": "order_log", "help": "name of the log table in the database"},
     "multiline": {"action": "store_true", "help": "quoted fields may hold line breaks"},
     "chunk-size": {"type": int, "help": "most messages in one file of the topic"},

@@ -35,6 +35,8 @@ class DatabaseLanding:
         return self.read().select(*keys)
 
     def last_id(self) -> int:
+        if self.table.sqlite:
+            return self.table.sqlite.span(self.rejects.spark, "id")[1]
         greatest = f'SELECT MAX("id") AS last_id FROM {self.table.name}'
         return self.table.reader(self.rejects.spark).load(query=greatest).collect()[0][0] or 0
 

@@ -83,11 +83,14 @@ def _with_lists(rows: DataFrame, *names: str) -> DataFrame:
 def read_jdbc_log(
     spark: SparkSession, table: DatabaseTable, since: Instant, until: Instant, connections: int = 8
 ) -> DataFrame:
-    """The log rows with ``since < log_time <= until``, each connection reading one period."""
-    low, high = _span(spark, table, "log_time", _sql_range("log_time", since, until))
-    cuts = [low + (high - low) * n / connections for n in range(1, connections)] if low else []
-    periods = [_sql_range("log_time", *ends) for ends in pairwise([since, *cuts, until])]
-    rows = table.reader(spark).jdbc(table.url, table.name, predicates=periods)
+    """The log rows with ``since < log_time <= until``, each connection reading one part."""
+    if table.sqlite:
+        rows = table.sqlite.read_range(spark, "log_time", since, until, connections)
+    else:
+        low, high = _span(spark, table, "log_time", _sql_range("log_time", since, until))
+        cuts = [low + (high - low) * n / connections for n in range(1, connections)] if low else []
+        periods = [_sql_range("log_time", *ends) for ends in pairwise([since, *cuts, until])]
+        rows = table.reader(spark).jdbc(table.url, table.name, predicates=periods)
     return _with_lists(_retyped(rows, ZONELESS, TIME), *LIST_COLUMNS)
 
 
